@@ -15,27 +15,34 @@ BLOCK_ROWS = 2**15
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    depth: int = 1,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add `previous_<column>` from the row before, within a non-null `key` and in an `order` without ties.
+    """Add `<column>_back<n>` from n rows earlier, for n up to `depth`, within a non-null `key`.
 
-    Keys of up to `block_rows` rows use a window. Longer ones are numbered by a range sort across all tasks
-    and joined to themselves one number apart.
+    `order` must have no ties. Keys of up to `block_rows` rows use a window. Longer ones are numbered by a
+    range sort across all tasks and joined to themselves n numbers apart.
     """
+    steps = range(1, depth + 1)
 
     def by_window(short: DataFrame) -> DataFrame:
         history = Window.partitionBy(key).orderBy(*order)
-        return short.withColumns({f"previous_{name}": F.lag(name).over(history) for name in columns})
+        return short.withColumns({f"{c}_back{n}": F.lag(c, n).over(history) for n in steps for c in columns})
 
     long_keys = rows.groupBy(key).count().where(f"count > {block_rows:d}").select(key)
     if long_keys.isEmpty():
         return by_window(rows)
 
     long_keys = materialize(long_keys)
-    numbered = number_rows(lookup(rows, long_keys, [key], "left_semi"), [key, *order], "_number")
-    before = numbered.selectExpr(key, "_number + 1 AS _number", *(f"{c} AS previous_{c}" for c in columns))
-    by_number = numbered.join(before, ["_number", key], "left").drop("_number")
-    return by_window(lookup(rows, long_keys, [key], "left_anti")).unionByName(by_number)
+    joined = numbered = number_rows(lookup(rows, long_keys, [key], "left_semi"), [key, *order], "_number")
+    for n in steps:
+        earlier = numbered.selectExpr(key, f"_number + {n} AS _number", *(f"{c} AS {c}_back{n}" for c in columns))
+        joined = joined.join(earlier, ["_number", key], "left")
+    return by_window(lookup(rows, long_keys, [key], "left_anti")).unionByName(joined.drop("_number"))
 
 
 def streaks(

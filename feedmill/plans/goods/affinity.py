@@ -27,7 +27,7 @@ def purchase_rank(lines: DataFrame) -> DataFrame:
     """Each title's PageRank on the graph that links a buyer's order to the same buyer's next one."""
     steps = with_previous(purchases(lines), "email", ["date", "line_no"], ["good_title"])
     links = steps.groupBy(
-        F.expr("nullif(previous_good_title, good_title) AS source"), F.expr("good_title AS target")
+        F.expr("nullif(good_title_back1, good_title) AS source"), F.expr("good_title AS target")
     ).agg(F.expr("count(*) AS weight"))
     return pagerank(links).toDF("good_title", "score")
 

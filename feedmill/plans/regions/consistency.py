@@ -27,13 +27,13 @@ def revisions(reports: DataFrame) -> DataFrame:
         "report_id", "region_id", "fetched_at", "dates", *(f"{name}.v AS {name}" for name in _SERIES)
     )
     paired = with_previous(
-        compact, "region_id", ["fetched_at", "report_id"], ["dates", *_SERIES], _REPORTS_PER_WINDOW
+        compact, "region_id", ["fetched_at", "report_id"], ["dates", *_SERIES], block_rows=_REPORTS_PER_WINDOW
     )
-    values = ", ".join(f"'{name}', get(previous_{name}, old_pos), get({name}, pos)" for name in _SERIES)
+    values = ", ".join(f"'{name}', get({name}_back1, old_pos), get({name}, pos)" for name in _SERIES)
     return (
-        paired.where("previous_dates IS NOT NULL")
+        paired.where("dates_back1 IS NOT NULL")
         .selectExpr("*", "posexplode(dates) AS (pos, date)")
-        .selectExpr("*", "int(array_position(previous_dates, date)) - 1 AS old_pos")
+        .selectExpr("*", "int(array_position(dates_back1, date)) - 1 AS old_pos")
         .selectExpr("*", f"stack({len(_SERIES)}, {values}) AS (series, old_value, new_value)")
         .where("if(old_value != new_value, array_position(dates, date) = pos + 1, false)")
         .select("report_id", "date", "series", "region_id", "old_value", "new_value")
