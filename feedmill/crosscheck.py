@@ -22,6 +22,11 @@ def _with_dependencies(name: str) -> list[str]:
     return list(dict.fromkeys([*(step for other in used for step in _with_dependencies(other)), name]))
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, of queries and of the steps that they share."""
+    return set(_statements())
+
+
 def duckdb_sql(name: str) -> str:
     """The statement `name` as one runnable query."""
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name))

@@ -117,7 +117,10 @@ class OrdersJob:
         self.staging = Staging(work / "staging")
 
     def run(self, run_at: datetime, retry: bool = False) -> RunReport:
-        """Do one run. With `retry`, one that was alerted or rejected is extracted afresh and tried again."""
+        """Do one run. With `retry`, one that was alerted or rejected is extracted afresh and tried again.
+
+        A run that is done after a later one only inserts, because its payment statuses are out of date.
+        """
         return self.catch_up([run_at], retry)[0]
 
     def catch_up(self, runs: Sequence[datetime] | None = None, retry: bool = False) -> list[RunReport]:
@@ -172,7 +175,13 @@ class OrdersJob:
         return RunReport.from_json(folder.read_text(name)) if (folder / name).exists() else None
 
     def _is_staged(self, run_at: datetime) -> bool:
-        return all(self.staging.has(name, [run_at]) for name in INPUT_NAMES)
+        return all(self.staging.has(name, [run_at]) for name in (*INPUT_NAMES, "order_rejects", "payment_rejects"))
+
+    def _is_overtaken(self, run_at: datetime) -> bool:
+        """Whether a later run has been published, whose payment statuses this one must not undo."""
+        folder = self.work / "runs"
+        later = (name for name in folder.names() if name.removesuffix(".json") > run_label(run_at))
+        return any(RunReport.from_json(folder.read_text(name)).outcome == "published" for name in later)
 
     def _gate(self, runs: Sequence[datetime]) -> dict[datetime, tuple[InputCheck, ...]]:
         """Each run's input checks. An unguarded job makes none."""
@@ -206,7 +215,8 @@ class OrdersJob:
             outcome = "rejected"
         else:
             batch = self.staging.require("batch", [run_at])
-            outcome, counts = "published", self.target.upsert(batch, UPDATE_COLUMNS, run_label(run_at))
+            update_columns = () if self._is_overtaken(run_at) else UPDATE_COLUMNS
+            outcome, counts = "published", self.target.upsert(batch, update_columns, run_label(run_at))
         if self.guarded and counts.inserted:
             size = self.target.count()
         return RunReport(run_at, outcome, failed, *counts, size, alert, bad_keys, checks)

@@ -68,7 +68,7 @@ def frequent_services(requests: DataFrame, min_share: float = 0.005) -> DataFram
         requests.where("service_name IS NOT NULL")
         .selectExpr(f"approx_top_k(service_name, {k}, {max(k, _TRACKED_NAMES)}) AS found", "count(*) AS total")
         .selectExpr("inline(found) AS (service_name, orders)", "total")
-        .where(f"orders >= floor({min_share}D * total)")
+        .where(F.expr("orders / total") >= min_share)
         .drop("total")
     )
 

@@ -4,8 +4,7 @@ Spark's CSV reader compares headers without regard to case, skips the columns th
 and cannot say which record of a file a row was. So files are cut into records and fields with column
 expressions. Both readers here return one row per record, the header included:
 
-* `record_no` orders the records of a file. It is 0 for the header.
-* `record` is the text as written.
+* `record` is the text as written, and `is_header` tells whether it is its file's first.
 * `problem` is `empty` or `bad_header` on a header row, `wrong_width` or `wrong_type` on another, or null.
 * The layout's fields follow, typed.
 """
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 from feedmill.functions.dates import parse_timestamp
 from feedmill.functions.parsing import csv_fields, csv_records, once
 from feedmill.functions.text import parse_integer
+from feedmill.operators.reshape import stack
+from feedmill.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class CsvLayout:
 def parse_csv_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
     """Cut each file's `body` into typed records, without a shuffle. The other columns are carried along.
 
-    Records are numbered without gaps. A file whose header is refused gives its header row alone.
+    `record_no` numbers a file's records from 0, the header. A refused file gives its header row alone.
     """
     carried = [name for name in files.columns if name != "body"]
     records = (
@@ -70,21 +71,49 @@ def parse_csv_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
             "problem",
             "posexplode(if(problem IS NULL, records, array(get(records, 0)))) AS (record_no, record)",
         )
+        .selectExpr(*carried, "bigint(record_no) AS record_no", "record", "record_no = 0 AS is_header", "problem")
     )
-    return _type_records(records, layout, carried)
+    return _type_records(records, layout)
+
+
+def scan_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """Read files too large for one task, each in many splits. They must have no quoted line breaks.
+
+    `position` orders the records by file path and then as they stand in the file. A refused file gives its
+    header row alone, without a position.
+    """
+    lines = spark.read.text(path).where("value != ''").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS record"
+    )
+    headers = (
+        lines.where("split = 0")
+        .withColumn("stamp", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.expr("min_by(record, stamp) AS record"))
+        .withColumns({"is_header": F.lit(True), "problem": layout.header_problem(F.col("record"))})
+    )
+    headers = materialize(headers)
+    records = (
+        lines.where(layout.header_problem(F.col("record")).isNotNull())
+        .selectExpr("file", "struct(file, split, monotonically_increasing_id() AS stamp) AS position", "record")
+        .join(headers.where("problem IS NOT NULL"), "file", "left_anti")
+        .withColumn("is_header", F.lit(False))
+    )
+    return _type_records(stack(records, headers), layout)
 
 
 def good_records(records: DataFrame) -> DataFrame:
     """The typed records that passed every check."""
-    return records.where("record_no > 0 AND problem IS NULL").drop("record", "problem")
+    return records.where("NOT is_header AND problem IS NULL").drop("record", "is_header", "problem")
 
 
 def rejected_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """The refused files and the bad records of the others, as written and with a `reason`."""
-    return records.where("problem IS NOT NULL").drop(*layout.names).withColumnRenamed("problem", "reason")
+    rejected = records.where("problem IS NOT NULL")
+    return rejected.drop("is_header", *layout.names).withColumnRenamed("problem", "reason")
 
 
-def _type_records(records: DataFrame, layout: CsvLayout, carried: list[str]) -> DataFrame:
+def _type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     texts = F.transform(csv_fields(F.col("record")), lambda text: F.when(~text.isin(*layout.null_tokens), text))
     values = F.struct(
         *(field.parse(F.get("_texts", index)).alias(field.name) for index, field in enumerate(layout.fields))
@@ -96,10 +125,8 @@ def _type_records(records: DataFrame, layout: CsvLayout, carried: list[str]) ->
         records.select("*", once(texts).alias("_texts"))
         .select("*", F.inline(F.array(values)))
         .selectExpr(
-            *carried,
-            "CAST(record_no AS bigint) AS record_no",
-            "record",
-            f"""CASE WHEN record_no = 0 THEN problem
+            *(name for name in records.columns if name != "problem"),
+            f"""CASE WHEN is_header THEN problem
                      WHEN size(_texts) != {len(layout.fields)} THEN 'wrong_width'
                      WHEN {unreadable} THEN 'wrong_type' END AS problem""",
             *layout.names,

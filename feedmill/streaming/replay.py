@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedmill.session import in_parallel
 from feedmill.sources.tables import read_table
@@ -17,13 +17,14 @@ _ROWS_PER_PARTITION = 500_000
 
 
 class Replay:
-    """A table, unchanged, as a stream that receives consecutive ranges of the whole-number column `order`."""
+    """A table, unchanged, as a stream that receives consecutive ranges of the non-null number `order`."""
 
-    def __init__(self, rows: DataFrame, order: str, folder: Folder, deliveries: int = DELIVERIES) -> None:
+    def __init__(self, rows: DataFrame, order: Column, folder: Folder, deliveries: int = DELIVERIES) -> None:
         self._waiting, self._inbox = folder / "waiting", (folder / "inbox").create()
-        low, high, self.row_count = rows.selectExpr(f"min({order})", f"max({order})", "count(*)").first()
-        share = f"({order} - {low or 0}D) / {(high or 0) - (low or 0) + 1}D"
-        cut = rows.selectExpr("*", f"least(int({share} * {deliveries}), {deliveries - 1}) AS delivery")
+        ordered = rows.withColumn("_order", order)
+        low, high, self.row_count = ordered.selectExpr("nvl(min(_order), 0)", "nvl(max(_order), 0)", "count(*)").first()
+        share = f"(_order - {low}D) / {high - low + 1}D"
+        cut = ordered.selectExpr(*rows.columns, f"least(int({share} * {deliveries}), {deliveries - 1}) AS delivery")
         cut.write.partitionBy("delivery").parquet(self._waiting.path)
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.path)
@@ -45,7 +46,7 @@ def replay_tables(
     work = scratch_folder(spark, "stream")
     tables = {name: read_table(spark, data_dir, name) for name in names}
     replays = in_parallel(
-        spark, *(partial(Replay, rows, rows.columns[0], work / name) for name, rows in tables.items())
+        spark, *(partial(Replay, rows, rows[0], work / name) for name, rows in tables.items())
     )
     job = make_job(*(replay.stream for replay in replays), work=work / "job")
     size = sum(replay.row_count for replay in replays)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +71,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, name: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB `query`, in which the statement `name` can be read as the table `result`."""
+    with duck(data_dir) as connection:
+        connection.execute(f"CREATE VIEW result AS {duckdb_sql(name)}")
+        return connection.sql(query).fetchall()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first. Doubles decide last, since they may differ by rounding."""
 
@@ -111,6 +121,40 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, at_call: int = 1, after: bool = False) -> Iterator[None]:
+    """Raise `Stopped` instead of the given call of a method, or just `after` it."""
+    original, calls = getattr(owner, method), count(1)
+
+    def replacement(*arguments, **options):
+        if next(calls) != at_call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stopped
+
+    with patch.object(owner, method, replacement):
+        yield
+
+
+@contextmanager
+def side_by_side(request, prepare: Callable[..., Callable[[], None]]) -> Iterator[dict[object, Future]]:
+    """Start `prepare(**parameters)()` for each selected test that uses the requesting fixture.
+
+    One small query leaves most cores idle, so several run at once and each test waits for its own.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {test: pool.submit(prepare(**test.callspec.params)) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
