@@ -23,19 +23,19 @@ def once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
-    """The text decoded as `schema`; null unless it is exactly one well-formed JSON value of that shape.
+def json_envelope(text: Column | str, schema: str) -> Column:
+    """The text decoded inside an envelope, for `json_value` to take it out of.
 
     Plain `from_json` accepts trailing junk, takes an object for a list of one, and may return the readable
     start of a cut-off document. None of that passes inside an envelope whose end must be reached.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('[{"values":['), text, F.lit('],"closed":true}]')),
-        f"array<struct<values: array<{schema}>, closed: boolean>>",
-        _STANDARD_JSON,
-    )
-    whole = F.filter(envelope, lambda found: found["closed"] & (F.array_size(found["values"]) == 1))
-    return F.get(F.get(whole, 0)["values"], 0)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    return F.from_json(wrapped, f"struct<values: array<{schema}>, closed: boolean>", _STANDARD_JSON)
+
+
+def json_value(envelope: str) -> Column:
+    """What is in the column `envelope`; null unless it is exactly one well-formed value of the right shape."""
+    return F.expr(f"if({envelope}.closed AND array_size({envelope}.values) = 1, get({envelope}.values, 0), NULL)")
 
 
 def csv_records(text: Column) -> Column:
@@ -45,14 +45,14 @@ def csv_records(text: Column) -> Column:
 
 
 def csv_fields(record: Column) -> Column:
-    """All fields of one CSV record, unquoted and untrimmed.
+    """All fields of one CSV record as written, still with their quotes.
 
     `from_csv` does not tell how many fields there were, and a U+FFFF in one row garbles its next row.
     """
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"|"(")|"', "$1")
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+def csv_unquote(field: Column) -> Column:
+    """The text of a CSV field, untrimmed."""
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)

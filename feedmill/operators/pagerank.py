@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,18 +45,31 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
             before, mass = mass, _step(moves, mass, node_count)
         state = materialize(mass.join(before.toDF("id", "mass_before").hint("shuffle_hash"), "id"))
         mass = state.drop("mass_before")
-        drift, waiting, total = state.selectExpr(
-            f"max(abs(mass - mass_before)) FILTER (WHERE id != {_JUMP_NODE})",
-            f"max(mass_before) FILTER (WHERE id = {_JUMP_NODE})",
-            f"sum(mass) FILTER (WHERE id != {_JUMP_NODE})",
-        ).first()
-        # If no node drifts by more than a share e of what it gets from jumps, none is off its limit by more
-        # than that share. Dividing by the total widens this to 2e / (1 - e).
-        error = drift / (waiting * (1 - _LINGER) / node_count)
-        if 2 * error <= tolerance * (1 - error):
+        error, total = _error_bound(state, node_count, damping)
+        # Dividing by the total, itself off by as much, widens an error e to 2e / (1 - 2e) at most.
+        if 2 * error <= tolerance * (1 - 2 * error):
             return nodes.join(mass, "id").select("node", (F.col("mass") / total).alias("score"))
 
 
+def _error_bound(state: DataFrame, node_count: int, damping: float) -> tuple[float, float]:
+    """The largest share by which a node's mass can be off its limit, and the total mass of the real nodes.
+
+    A node's error is the sum of the last step's drifts over all walks that lead to it. That is at most the
+    largest drift as a share of what a node gets from jumps. It is also at most the largest relative drift
+    times the mean length of such walks, which damping keeps logarithmic. The second bound suits hubs.
+    """
+    is_real = f"FILTER (WHERE id != {_JUMP_NODE})"
+    drift, relative_drift, total, waiting = state.selectExpr(
+        f"max(abs(mass - mass_before)) {is_real}",
+        f"max(abs(mass / mass_before - 1)) {is_real}",
+        f"sum(mass) {is_real}",
+        f"max(mass_before) FILTER (WHERE id = {_JUMP_NODE})",
+    ).first()
+    from_jumps = waiting * (1 - _LINGER) / node_count
+    walk_length = 2 + log(node_count / (1 - damping) ** 2, 1 / damping)
+    return min(drift / from_jumps, relative_drift * walk_length), total
+
+
 def _moves(links: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The walk as `(id, next_id, chance)`."""
     ends = lookup(lookup(links, nodes, {"source": "node"}), nodes, {"target": "node"}, suffix="_next")

@@ -37,8 +37,8 @@ def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal the rows of a small input to all cores, ahead of costly work on each row.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a small input to all cores by an evenly filled `key`, ahead of costly work on each row.
 
     A few megabytes of compressed documents are read by one task but take long to parse. An input large
     enough to fill the cores by itself is returned as it is, without a shuffle.
@@ -48,4 +48,4 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    return rows.repartition(cores, unique_key) if size < cores * _SPREAD_BYTES_PER_CORE else rows
+    return rows.repartition(cores, key) if size < cores * _SPREAD_BYTES_PER_CORE else rows

@@ -13,6 +13,8 @@ from feedmill.storage import materialize
 
 BLOCK_ROWS = 2**15
 
+_STREAK_COLUMNS = ("key", "streak_no", "value", "length", "starts", "ends")
+
 
 def with_previous(
     rows: DataFrame,
@@ -28,21 +30,17 @@ def with_previous(
     range sort across all tasks and joined to themselves n numbers apart.
     """
     steps = range(1, depth + 1)
+    history = Window.partitionBy(key).orderBy(*order)
+    short, long = _split_by_key_size(rows, key, block_rows)
+    windowed = short.withColumns({f"{c}_back{n}": F.lag(c, n).over(history) for n in steps for c in columns})
+    if long is None:
+        return windowed
 
-    def by_window(short: DataFrame) -> DataFrame:
-        history = Window.partitionBy(key).orderBy(*order)
-        return short.withColumns({f"{c}_back{n}": F.lag(c, n).over(history) for n in steps for c in columns})
-
-    long_keys = rows.groupBy(key).count().where(f"count > {block_rows:d}").select(key)
-    if long_keys.isEmpty():
-        return by_window(rows)
-
-    long_keys = materialize(long_keys)
-    joined = numbered = number_rows(lookup(rows, long_keys, [key], "left_semi"), [key, *order], "_number")
+    joined = numbered = number_rows(long, [key, *order], "_number")
     for n in steps:
         earlier = numbered.selectExpr(key, f"_number + {n} AS _number", *(f"{c} AS {c}_back{n}" for c in columns))
         joined = joined.join(earlier, ["_number", key], "left")
-    return by_window(lookup(rows, long_keys, [key], "left_anti")).unionByName(joined.drop("_number"))
+    return windowed.unionByName(joined.drop("_number"))
 
 
 def streaks(
@@ -52,49 +50,74 @@ def streaks(
 
     `position` is a unique whole number that orders the rows, and `key` is not null. The result has `key`,
     `streak_no` from 1, `value`, `length`, `starts` (the first row's `time`) and `ends` (the next streak's
-    start). Streaks are found inside blocks of `block_rows` positions. Only a block's first and last streak
-    can continue in another block, so just those two meet the rest of their key.
+    start). A key of more than `block_rows` rows is handled in blocks of that many positions.
     """
-    in_block = f"PARTITION BY {key}, block ORDER BY"
-    in_key = f"PARTITION BY {key} ORDER BY first_position"
-
-    def is_change(window: str) -> str:
-        return f"(row_number() OVER ({window}) = 1 OR {value} IS DISTINCT FROM lag({value}) OVER ({window}))"
-
-    pieces = (
-        rows.selectExpr(key, position, value, time, f"{position} DIV {block_rows:d} AS block")
-        .selectExpr("*", f"{is_change(f'{in_block} {position}')} AS is_start")
-        .selectExpr("*", f"count_if(is_start) OVER ({in_block} {position}) AS piece_no")
-        .groupBy(key, "block", "piece_no", value)
-        .agg(
-            F.expr("count(*) AS length"),
-            F.expr(f"min({position}) AS first_position"),
-            F.expr(f"min_by({time}, {position}) AS starts"),
+    rows = rows.selectExpr(f"{key} AS key", f"{position} AS position", f"{value} AS value", f"{time} AS starts")
+    short, long = _split_by_key_size(rows, "key", block_rows)
+    found = _streaks_within(short, "key").select(*_STREAK_COLUMNS)
+    if long is not None:
+        blocks = long.selectExpr("*", f"position DIV {block_rows:d} AS block")
+        found = found.unionByName(_join_blocks(materialize(_streaks_within(blocks, "key, block"))))
+    return found.withColumnsRenamed({"key": key, "value": value})
+
+
+def _split_by_key_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most `limit` rows, and those of longer keys if there are any."""
+    long_keys = rows.groupBy(key).count().where(f"count > {limit:d}").select(key)
+    if not long_keys.count():
+        return rows, None
+    long_keys = materialize(long_keys)
+    return lookup(rows, long_keys, [key], "left_anti"), lookup(rows, long_keys, [key], "left_semi")
+
+
+def _is_change(window: str) -> str:
+    return f"(row_number() OVER ({window}) = 1 OR value IS DISTINCT FROM lag(value) OVER ({window}))"
+
+
+def _streaks_within(rows: DataFrame, group: str) -> DataFrame:
+    """The first row of each streak in a group, with its `streak_no`, `length`, `ends` and `is_last`."""
+    in_order = f"PARTITION BY {group} ORDER BY position"
+    return (
+        rows.selectExpr(
+            "*",
+            f"{_is_change(in_order)} AS is_start",
+            f"row_number() OVER ({in_order}) AS row_no",
+            f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS row_count",
         )
+        .where("is_start")
         .selectExpr(
-            "*",
-            f"lead(starts) OVER ({in_block} piece_no) AS ends",
-            f"piece_no > 1 AND lead(piece_no) OVER ({in_block} piece_no) IS NOT NULL AS is_inner",
+            *rows.columns,
+            f"bigint(row_number() OVER ({in_order})) AS streak_no",
+            f"coalesce(lead(row_no) OVER ({in_order}), row_count + 1) - row_no AS length",
+            f"lead(starts) OVER ({in_order}) AS ends",
+            f"lead(row_no) OVER ({in_order}) IS NULL AS is_last",
         )
     )
+
+
+def _join_blocks(pieces: DataFrame) -> DataFrame:
+    """Turn the streaks of blocks into those of whole keys.
+
+    Only a block's first and last piece can continue in another block, so just those two meet the rest of
+    their key. The pieces between them are renumbered from their block's last piece.
+    """
+    in_key = "PARTITION BY key ORDER BY position"
+    pieces = pieces.withColumnRenamed("streak_no", "piece_no")
     outer = (
-        pieces.where("NOT is_inner")
+        pieces.where("piece_no = 1 OR is_last")
         .selectExpr(
             "*",
-            f"if(piece_no = 1, int({is_change(in_key)}), piece_no - 1) AS step",
-            f"if(block = lead(block) OVER ({in_key}), ends, lead(starts) OVER ({in_key})) AS next_start",
+            f"if(piece_no = 1, int({_is_change(in_key)}), piece_no - 1) AS step",
+            f"if(is_last, lead(starts) OVER ({in_key}), ends) AS next_start",
         )
         .selectExpr("*", f"sum(step) OVER ({in_key}) AS streak_no")
     )
-    joined_up = outer.groupBy(key, "streak_no", value).agg(
+    joined_up = outer.groupBy("key", "streak_no", "value").agg(
         F.expr("sum(length) AS length"),
-        F.expr("min_by(starts, first_position) AS starts"),
-        F.expr("max_by(next_start, first_position) AS ends"),
-    )
-    offsets = outer.where("piece_no > 2").selectExpr(key, "block", "streak_no - piece_no AS streaks_before")
-    inner = (
-        pieces.where("is_inner")
-        .join(offsets, [key, "block"])
-        .selectExpr(key, "streaks_before + piece_no AS streak_no", value, "length", "starts", "ends")
+        F.expr("min_by(starts, position) AS starts"),
+        F.expr("max_by(next_start, position) AS ends"),
     )
-    return joined_up.unionByName(inner)
+    offsets = outer.where("is_last").selectExpr("key", "block", "streak_no - piece_no AS streaks_before")
+    inner = pieces.where("piece_no > 1 AND NOT is_last").join(offsets, ["key", "block"])
+    renumbered = inner.withColumn("streak_no", F.expr("streaks_before + piece_no"))
+    return joined_up.unionByName(renumbered.select(*_STREAK_COLUMNS))

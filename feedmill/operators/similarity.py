@@ -15,7 +15,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 
 from feedmill.operators.joins import lookup
-from feedmill.operators.reshape import stack
+from feedmill.operators.reshape import spread, stack
 from feedmill.storage import materialize
 
 _PIECES = 5
@@ -39,11 +39,12 @@ def within_edit_distance(
 
     candidates = []
     while True:
-        texts, names = _into_buckets(texts, "text", text_gaps), _into_buckets(names, "name", name_gaps)
+        texts = _into_buckets(spread(texts, "text"), "text", text_gaps)
+        names = _into_buckets(spread(names, "name"), "name", name_gaps)
         # Names that differ in no more than `max_distance` characters cannot be told apart any further.
         sizes = names.where(f"length(rest) > {max_distance}").groupBy("bucket").count()
         crowded = sizes.where(f"count > {bucket_names:d}").select("bucket")
-        if crowded.isEmpty():
+        if not crowded.count():
             candidates.append(_same_bucket(texts, names))
             break
         crowded = materialize(crowded)

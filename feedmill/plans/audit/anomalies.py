@@ -57,7 +57,7 @@ def score_orders(
         return [_deviation(measure, group, *shop[measure]) for group in ("buyer", "good_title")]
 
     def score(impossible: str, deviation: Column) -> Column:
-        return F.when(F.expr(impossible), IMPOSSIBLE_SCORE).otherwise(F.round(F.greatest(deviation, F.lit(0)), 3))
+        return F.when(F.expr(impossible), IMPOSSIBLE_SCORE).otherwise(F.rint(F.greatest(deviation, F.lit(0)) * 100) / 100)
 
     repricing = F.expr(f"abs(log_price - ln(latest_price)) / {_LEAST_SPREAD}")
     scores = {
@@ -97,9 +97,9 @@ def _deviation(measure: str, group: str, shop_mean: float, shop_square: float) -
     """How many standard deviations a row's measure lies above the other rows of its group."""
     sums = f"{group}_{measure}"
     weight = f"(nvl({sums}[0] - 1, 0) + {_PRIOR_ORDERS})"
-    mean = f"(nvl({sums}[1] - {measure}, 0) + {_PRIOR_ORDERS * shop_mean}D) / {weight}"
+    mean = f"((nvl({sums}[1] - {measure}, 0) + {_PRIOR_ORDERS * shop_mean}D) / {weight})"
     square = f"(nvl({sums}[2] - {measure} * {measure}, 0) + {_PRIOR_ORDERS * shop_square}D) / {weight}"
-    return F.expr(f"({measure} - {mean}) / sqrt(greatest({square} - pow({mean}, 2), {_LEAST_SPREAD**2}))")
+    return F.expr(f"({measure} - {mean}) / sqrt(greatest({square} - {mean} * {mean}, {_LEAST_SPREAD**2}D))")
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

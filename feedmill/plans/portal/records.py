@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.parsing import once, parse_json
 from feedmill.functions.text import contains_ignoring_case
 from feedmill.operators.reshape import spread
+from feedmill.sources.json_documents import with_document
 from feedmill.sources.landing import is_table
 from feedmill.sources.tables import SCHEMAS, read_table
 
@@ -33,9 +33,9 @@ def read_catalog(spark: SparkSession, place: str) -> DataFrame:
     """The list of datasets, from the portal's JSON file or from a Parquet table. Bad JSON is an error."""
     if is_table(place):
         return spark.read.schema(SCHEMAS["portal_catalog"]).parquet(place)
-    datasets = F.coalesce(parse_json("value", CATALOG_DOCUMENT), F.raise_error(f"{place} is not a JSON array"))
+    datasets = F.coalesce("document", F.raise_error(f"{place} is not a JSON array"))
     return (
-        spark.read.text(place, wholetext=True)
+        with_document(spark.read.text(place, wholetext=True).toDF("body"), CATALOG_DOCUMENT)
         .select(F.posexplode(datasets).alias("list_pos", "entry"))
         .selectExpr("entry.Id dataset_id", "list_pos", "entry.CategoryId category_code", "entry.Caption caption")
     )
@@ -63,22 +63,19 @@ def page_records(pages: DataFrame, *cells: str, keep_unreadable: bool = False) -
     """
     carried = [name for name in pages.columns if name != "body"]
     fields = ", ".join("{}: {}".format(*CELLS[name]) for name in cells)
-    records = parse_json("body", f"array<struct<Cells: struct<{fields}>>>")
     return (
-        spread(pages, "page_id")
-        .select(*carried, once(records).alias("records"))
-        .where("records IS NULL OR size(records) > 0" if keep_unreadable else "size(records) > 0")
-        .selectExpr(*carried, "posexplode_outer(records) AS (pos, record)")
+        with_document(spread(pages, "page_id"), f"array<struct<Cells: struct<{fields}>>>")
+        .where("document IS NULL OR size(document) > 0" if keep_unreadable else "size(document) > 0")
+        .selectExpr(*carried, "posexplode_outer(document) AS (pos, record)")
         .selectExpr(*carried, "pos", *(f"record.Cells.{CELLS[name][0]} AS {name}" for name in cells))
     )
 
 
 def field_census(pages: DataFrame) -> DataFrame:
     """Per dataset and key found under `Cells`: in how many records it has a value, is null, or is absent."""
-    records = parse_json("body", "array<struct<Cells: map<string, string>>>")
     counts = (
-        spread(pages, "page_id")
-        .select("dataset_id", F.explode(records).alias("record"))
+        with_document(spread(pages, "page_id"), "array<struct<Cells: map<string, string>>>")
+        .selectExpr("dataset_id", "explode(document) AS record")
         .selectExpr("dataset_id", "posexplode_outer(record.Cells) AS (pos, field, value)")
         .groupBy("dataset_id", "field", F.expr("value IS NULL AS is_null"), F.expr("nvl(pos, 0) = 0 AS is_first"))
         .count()

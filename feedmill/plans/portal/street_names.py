@@ -1,12 +1,13 @@
 """Learning which spellings mean the same street, so that a ranking counts each street once.
 
 Case, spacing, abbreviations and word order are settled by rule. Misspellings are harder, because many real
-streets are one letter apart. What gives a slip away is that it creates a run of three letters that other
-street names hardly ever have. So a name is taken for a misspelling of a similar one only if
+streets are one letter apart. What gives a slip away is that it does not look like the other street names.
+So a model of which letter follows which is learnt from all the names, and a name is taken for a misspelling
+of another only if
 
-* they are at most two edits apart (one if short) and have the same numbers, as in "1st" and "2nd Lane";
+* they are at most two edits apart and have the same numbers, unlike "1st" and "2nd Lane";
 * both occur in some one town, and the other has at least as many sites; and
-* going by all the records, the letters in which it differs are far rarer than those of the other.
+* the other is so much likelier under the model, and so much commoner, that this outweighs how rare slips are.
 """
 
 from __future__ import annotations
@@ -35,13 +36,13 @@ SHORT_FORMS = {
     "наб.": "набережная",
 }
 
-_LETTERS_PER_EDIT = 8
+# The odds against a slip. A wrong letter could have been any of about 30, so each one is that much rarer.
+_ODDS_AGAINST_LOST_OR_EXTRA_LETTER = 100
+_ODDS_AGAINST_WRONG_LETTER = 3000
 
-# One particular slip spoils at most this share of the records that have the right letters.
-_SLIP_RATE = 0.01
-
-# The right letters must be seen this many times as often as the suspect name.
-_LEAST_ODDS = 5
+# After two letters seen fewer times than this, the model goes mostly by the second letter alone.
+_BACKOFF = 10
+_UNSEEN_LETTER_CHANCE = 0.01
 
 
 def resolve_streets(sites: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def resolve_streets(sites: DataFrame) -> DataFrame:
     `misspelling` for one that was learnt. A spelling without any word is left out.
     """
     usage = materialize(_usage(sites))
-    names = materialize(usage.groupBy("name").agg(F.expr("sum(sites) AS sites")))
+    names = materialize(_weighed_names(usage))
     spellings = materialize(
         lookup(usage, _misspellings(names, usage), ["name"], "left")
         .groupBy("spelling", F.expr("meant IS NOT NULL AS is_misspelt"), F.expr("nvl(meant, name) AS name"))
@@ -83,41 +84,50 @@ def _usage(sites: DataFrame) -> DataFrame:
     )
 
 
-def _misspellings(names: DataFrame, usage: DataFrame) -> DataFrame:
-    """`(name, meant)` for the misspelt names. What is meant is never itself a misspelling."""
-    near = within_edit_distance(names.selectExpr("name AS text"), names).toDF("name", "meant", "distance")
-    near = near.where(f"distance = 1 OR distance = 2 AND length(meant) >= {2 * _LETTERS_PER_EDIT}")
-    near = lookup(near.where(digits("name") == digits("meant")), names, ["name"])
-    near = lookup(near, names, {"meant": "name"}, suffix="_meant").where("sites <= sites_meant")
+def _weighed_names(usage: DataFrame) -> DataFrame:
+    """`(name, sites, weight)`, the weight being the log of its sites times its chance under a trigram model.
 
-    towns = usage.select("name", "town").distinct()
-    neighbours = lookup(lookup(near, towns, ["name"]), towns, {"meant": "name", "town": "town"}, "left_semi")
-
-    own, other = _trigrams("name"), _trigrams("meant")
-    differing = (
-        neighbours.drop("town")
-        .distinct()
-        .selectExpr("*", f"stack(2, true, array_except({own}, {other}), false, array_except({other}, {own}))")
-        .selectExpr(*near.columns, "col0 AS is_own", "explode(col1) AS trigram")
+    A letter's own occurrence is taken out of the counts, so a slip cannot vouch for itself.
+    """
+    letters = (
+        usage.groupBy("name")
+        .agg(F.expr("sum(sites) AS sites"))
+        .selectExpr("*", "explode(regexp_extract_all('  ' || name || ' ', '(?s)(?=(...)).')) AS trigram")
     )
-    seen = names.selectExpr(f"explode({own}) AS trigram", "sites").groupBy("trigram").agg(F.expr("sum(sites) AS seen"))
-    slips = materialize(
-        lookup(differing, seen, ["trigram"])
-        .groupBy(*near.columns)
-        .agg(
-            F.expr("min(seen - sites) FILTER (WHERE is_own) AS own_elsewhere"),
-            F.expr("min(seen) FILTER (WHERE NOT is_own) AS other_seen"),
-        )
-        .selectExpr("*", "nvl(other_seen, sites_meant) AS evidence")
-        .where(f"own_elsewhere <= {_SLIP_RATE} * evidence AND evidence >= {_LEAST_ODDS} * sites")
+
+    def others_with(start: int, length: int) -> str:
+        return f"(sum(count) OVER (PARTITION BY middle, substr(trigram, {start}, {length})) - 1)"
+
+    after_one = f"({others_with(2, 2)} + {_UNSEEN_LETTER_CHANCE}D) / ({others_with(2, 1)} + 1)"
+    after_two = f"(count - 1 + {_BACKOFF} * {after_one}) / ({others_with(1, 2)} + {_BACKOFF})"
+    model = (
+        letters.groupBy("trigram")
+        .count()
+        .selectExpr("*", "substr(trigram, 2, 1) AS middle")
+        .repartition("middle")
+        .selectExpr("trigram", f"{after_two} AS chance")
     )
-    final = lookup(slips, slips.select("name").distinct(), {"meant": "name"}, "left_anti")
-    return keep_first(final, ["name"], ["distance", F.desc("sites_meant"), "meant"]).select("name", "meant")
+    scored = lookup(letters, model, ["trigram"]).groupBy("name", "sites")
+    return scored.agg(F.expr("ln(sites) + sum(ln(chance)) AS weight"))
 
 
-def _trigrams(name: str) -> str:
-    """The distinct runs of three characters in a name, counting a space at each end."""
-    return f"array_distinct(regexp_extract_all(' ' || {name} || ' ', '(?s)(?=(...)).'))"
+def _misspellings(names: DataFrame, usage: DataFrame) -> DataFrame:
+    """`(name, meant)` for the misspelt names. What is meant is never itself a misspelling."""
+    near = within_edit_distance(names.selectExpr("name AS text"), names).toDF("name", "meant", "distance")
+    near = near.where(F.expr("distance > 0") & (digits("name") == digits("meant")))
+    resized = "abs(length(name) - length(meant))"
+    against = (
+        f"{resized} * ln({_ODDS_AGAINST_LOST_OR_EXTRA_LETTER}) + (distance - {resized}) * ln({_ODDS_AGAINST_WRONG_LETTER})"
+    )
+    likely = (
+        lookup(lookup(near, names, ["name"]), names, {"meant": "name"}, suffix="_meant")
+        .selectExpr("*", f"weight_meant - weight - ({against}) AS log_odds")
+        .where("log_odds > 0 AND sites <= sites_meant")
+    )
+    towns = usage.select("name", "town").distinct()
+    slips = materialize(lookup(lookup(likely, towns, ["name"]), towns, {"meant": "name", "town": "town"}, "left_semi"))
+    final = lookup(slips, slips.select("name"), {"meant": "name"}, "left_anti")
+    return keep_first(final, ["name"], [F.desc(F.round("log_odds", 6)), "meant"]).select("name", "meant")
 
 
 def street_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

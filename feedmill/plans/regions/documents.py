@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.functions.parsing import once, parse_json
 from feedmill.operators.dedup import keep_last
 from feedmill.operators.reshape import spread
 from feedmill.plans.regions.series import MAX_REGION_POPULATION, SERIES_COLUMNS, by_date
+from feedmill.sources.json_documents import with_document
 from feedmill.sources.tables import REGION_INFO, SERIES, read_table
 
 # The fields of a statistics document, under the names that the feeds use.
@@ -30,9 +30,8 @@ def decode_documents(docs: DataFrame) -> DataFrame:
     has_series = "array_size(entry.cases) > 0 AND array_size(entry.cured) > 0"
     lacks_series = f"entry.info.population <= {MAX_REGION_POPULATION} AND ({has_series}) IS NOT TRUE"
     return (
-        spread(docs, "doc_id")
-        .select(*carried, once(parse_json("body", DOCUMENT)).alias("doc"))
-        .selectExpr("*", f"doc.{ROOT_FIELD}.dates", f"map_values(doc.{ROOT_FIELD}.data) AS entries")
+        with_document(spread(docs, "doc_id"), DOCUMENT)
+        .selectExpr("*", f"document.{ROOT_FIELD}.dates", f"map_values(document.{ROOT_FIELD}.data) AS entries")
         .selectExpr(
             "*",
             f"array_size(filter(entries, entry -> {lacks_info})) AS without_info",
@@ -40,8 +39,8 @@ def decode_documents(docs: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *carried,
-            f"""CASE WHEN doc IS NULL THEN 'unreadable'
-                     WHEN doc.{ROOT_FIELD} IS NULL THEN 'no_root'
+            f"""CASE WHEN document IS NULL THEN 'unreadable'
+                     WHEN document.{ROOT_FIELD} IS NULL THEN 'no_root'
                      WHEN dates IS NULL THEN 'no_dates'
                      WHEN entries IS NULL THEN 'no_data'
                      WHEN without_info > 0 THEN 'no_info'

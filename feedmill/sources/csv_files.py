@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import parse_timestamp
-from feedmill.functions.parsing import csv_fields, csv_records, once
+from feedmill.functions.parsing import csv_fields, csv_records, csv_unquote, once
 from feedmill.functions.text import parse_integer
 from feedmill.operators.reshape import stack
 from feedmill.storage import materialize
@@ -54,7 +54,8 @@ class CsvLayout:
     def header_problem(self, header: Column) -> Column:
         """`empty` without a header, `bad_header` unless it has exactly the headings, otherwise null."""
         expected = F.lit([field.heading for field in self.fields])
-        return F.when(header.isNull(), "empty").when(csv_fields(header) != expected, "bad_header")
+        found = F.transform(csv_fields(header), csv_unquote)
+        return F.when(header.isNull(), "empty").when(found != expected, "bad_header")
 
 
 def parse_csv_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -93,8 +94,9 @@ def scan_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
         .withColumns({"is_header": F.lit(True), "problem": layout.header_problem(F.col("record"))})
     )
     headers = materialize(headers)
+    is_no_header = layout.header_problem(F.col("record")).isNotNull()
     records = (
-        lines.where(layout.header_problem(F.col("record")).isNotNull())
+        lines.where(~F.col("record").contains(layout.fields[0].heading) | is_no_header)
         .selectExpr("file", "struct(file, split, monotonically_increasing_id() AS stamp) AS position", "record")
         .join(headers.where("problem IS NOT NULL"), "file", "left_anti")
         .withColumn("is_header", F.lit(False))
@@ -114,20 +116,22 @@ def rejected_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def _type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    texts = F.transform(csv_fields(F.col("record")), lambda text: F.when(~text.isin(*layout.null_tokens), text))
+    """Add the layout's fields and settle `problem`. Each step ends in a generator, for the reason given at `once`."""
+    places = dict(enumerate(layout.fields))
+    tokens = ", ".join(f"'{token}'" for token in layout.null_tokens)
+    texts = F.struct(*(csv_unquote(F.expr(f"get(_fields, {n})")).alias(f"_text{n}") for n in places))
     values = F.struct(
-        *(field.parse(F.get("_texts", index)).alias(field.name) for index, field in enumerate(layout.fields))
-    )
-    unreadable = " OR ".join(
-        f"(`{name}` IS NULL AND _texts[{index}] IS NOT NULL)" for index, name in enumerate(layout.names)
+        *(field.parse(F.expr(f"if(_text{n} IN ({tokens}), NULL, _text{n})")).alias(field.name) for n, field in places.items())
     )
+    unreadable = " OR ".join(f"`{field.name}` IS NULL AND _text{n} NOT IN ({tokens})" for n, field in places.items())
     return (
-        records.select("*", once(texts).alias("_texts"))
+        records.select("*", once(csv_fields(F.col("record"))).alias("_fields"))
+        .select("*", F.inline(F.array(texts)))
         .select("*", F.inline(F.array(values)))
         .selectExpr(
             *(name for name in records.columns if name != "problem"),
             f"""CASE WHEN is_header THEN problem
-                     WHEN size(_texts) != {len(layout.fields)} THEN 'wrong_width'
+                     WHEN size(_fields) != {len(places)} THEN 'wrong_width'
                      WHEN {unreadable} THEN 'wrong_type' END AS problem""",
             *layout.names,
         )

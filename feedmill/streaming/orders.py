@@ -72,10 +72,8 @@ def publish_on_payment(
     target.create()
 
     def write(statuses: DataFrame, _: str) -> None:
-        paid = statuses.toDF("written_uuid", "payment_status").join(awaiting.drop("payment_status"), "written_uuid")
-        with cached(statuses), cached(paid):
-            statuses.count()
-            target.upsert(paid, UPDATE_COLUMNS)
+        stored = materialize(statuses).toDF("written_uuid", "payment_status")
+        target.upsert(awaiting.drop("payment_status").join(stored, "written_uuid"), UPDATE_COLUMNS)
 
     return StreamJob(latest_payments(entries), write, target.read, work)
 

@@ -13,7 +13,6 @@ from feedmill.storage import Folder, scratch_folder
 from feedmill.streaming.runner import StreamJob
 
 DELIVERIES = 3
-_ROWS_PER_PARTITION = 500_000
 
 
 class Replay:
@@ -49,10 +48,7 @@ def replay_tables(
         spark, *(partial(Replay, rows, rows[0], work / name) for name, rows in tables.items())
     )
     job = make_job(*(replay.stream for replay in replays), work=work / "job")
-    size = sum(replay.row_count for replay in replays)
-    partitions = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_PARTITION)
-
-    query = job.start(every="0 seconds", partitions=partitions)
+    query = job.start(every="0 seconds", max_keys=sum(replay.row_count for replay in replays))
     try:
         for number in range(DELIVERIES):
             for replay in replays:

@@ -13,13 +13,26 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.storage import Folder
 
-# State is never evicted, so it is kept off the heap. These apply only where the session has no setting.
-_STATE_DEFAULTS = {
+# State is never evicted, so it is kept off the heap unless it is known to stay below `_HEAP_STATE_KEYS`.
+_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_HEAP_STATE_KEYS = 1_000_000
+
+# State is split to use all cores from the first number of keys per partition, and further from the second.
+_KEYS_PER_PARTITION = (25_000, 1_000_000)
+
+# On a `file:` path Hadoop writes checksums itself, and Spark's default manager forks processes for each file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _STARTING = Lock()
 
 
@@ -42,30 +55,40 @@ class StreamJob:
         table = KeyedTable(work / "table", totals.schema, key)
         return cls(totals, lambda rows, _: table.put(rows), table.read, work)
 
-    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None, max_keys: int | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going with a batch `every` interval, like "1 minute".
 
-        `partitions` splits the state. It counts on the first start only, and defaults to the session's
-        number of shuffle partitions.
+        `max_keys` is about how many keys the state will ever hold. It sizes the state on the first start.
+        Without it, the state goes to RocksDB in as many parts as the session has shuffle partitions.
         """
-        spark = self.work.spark
-        settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", (self.work / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda rows, batch_id: self.write(rows, f"batch{batch_id}"))
         )
-        with _STARTING, _settings(spark, settings):
+        with _STARTING, _settings(self.work.spark, self._tuning(max_keys)):
             return writer.start()
 
-    def drain(self, partitions: int | None = None) -> DataFrame:
+    def drain(self, max_keys: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the resulting table."""
-        self.start(partitions=partitions).awaitTermination()
+        self.start(max_keys=max_keys).awaitTermination()
         return self.result()
 
+    def _tuning(self, max_keys: int | None) -> dict[str, str]:
+        """Settings for this stream. The session's own choice of state store and checkpoint manager wins."""
+        spark = self.work.spark
+        defaults = {
+            **(_DISK_STATE if max_keys is None or max_keys > _HEAP_STATE_KEYS else {}),
+            **(_MOUNTED_CHECKPOINT if self.work.parent.path.startswith("file:") else {}),
+        }
+        settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+        if max_keys is not None:
+            most, fewest = (max_keys // keys + 1 for keys in _KEYS_PER_PARTITION)
+            partitions = max(fewest, min(most, spark.sparkContext.defaultParallelism))
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        return settings
+
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.dates import age_in_years, days_begun, parse_timestamp, run_label
 from feedmill.functions.money import total_price
-from feedmill.functions.parsing import csv_fields, csv_records, parse_json
+from feedmill.functions.parsing import csv_fields, csv_records, csv_unquote
 from feedmill.functions.series import value_at, value_or_zero_at
 from feedmill.functions.text import comma_field, contains_ignoring_case, is_uuid, parse_integer, words
+from feedmill.sources.json_documents import with_document
 from tests.helpers import small, uuid_of
 
 
@@ -76,7 +77,12 @@ def test_series_values_by_position(spark):
 def test_json_must_be_one_whole_value_of_the_declared_shape(spark):
     refused = ['[{"a": 1}, {"a"', '[{"a": 1}', '[{"a": 1}] x', "[]]", "[], []", '{"a": 1}', "[{'a': 1}]", "null", "", None]
     expected = {' [{"a": 1},\n{"b": 2}] ': [1, None], "[]": [], **dict.fromkeys(refused)}
-    assert_maps(spark, "string", parse_json("x", "array<struct<a: int>>")["a"], expected)
+    decoded = with_document(small(spark, "body string", zip(expected)), "array<struct<a: int>>")
+    assert dict(decoded.select("body", "document.a").collect()) == expected
+
+
+def parse_csv(text):
+    return F.transform(csv_records(text), lambda record: F.transform(csv_fields(record), csv_unquote))
 
 
 FIELD = st.text(alphabet='ab ,"\r\n\\#\0￿я😀', max_size=6)
@@ -90,13 +96,12 @@ FIELD = st.text(alphabet='ab ,"\r\n\\#\0
 def test_csv_reads_back_what_python_writes(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
-    parsed = F.transform(csv_records(F.col("x")), csv_fields)
-    assert_maps(spark, "string", parsed, {text.getvalue(): records})
+    assert_maps(spark, "string", parse_csv(F.col("x")), {text.getvalue(): records})
 
 
 def test_csv_field_of_a_million_quotes(spark):
     text = F.concat(F.lit('a,"'), F.repeat(F.lit('""x'), 1_000_000), F.lit('"\nb'))
-    lengths = F.transform(csv_records(text), lambda record: F.transform(csv_fields(record), F.length))
+    lengths = F.transform(parse_csv(text), lambda fields: F.transform(fields, F.length))
     assert spark.range(1).select(lengths).first()[0] == [[1, 2_000_000], [1]]
 
 
