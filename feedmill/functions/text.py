@@ -41,8 +41,10 @@ def digits(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
-def words(text: Column | str, spelt_out: Mapping[str, str]) -> Column:
+def words(text: Column | str, spelt_out: Mapping[str, str] | None = None) -> Column:
     """The lower-cased words between spaces and no-break spaces, with whole-word abbreviations spelt out."""
-    long_forms = F.map_from_arrays(F.lit(list(spelt_out)), F.lit(list(spelt_out.values())))
     found = F.regexp_extract_all(F.lower(text), F.lit("[^ \u00a0]+"), 0)
+    if not spelt_out:
+        return found
+    long_forms = F.map_from_arrays(F.lit(list(spelt_out)), F.lit(list(spelt_out.values())))
     return F.transform(found, lambda word: F.coalesce(F.try_element_at(long_forms, word), word))

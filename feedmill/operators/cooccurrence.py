@@ -8,10 +8,13 @@ What remains of oversized baskets is cut into tiles, so that their pairs are spr
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import lookup
+from feedmill.session import in_parallel
 from feedmill.storage import materialize
 
 TILE_ITEMS = 128
@@ -20,50 +23,66 @@ TILE_ITEMS = 128
 def recurring_pairs(rows: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """`(item_a, item_b, baskets, lift)` for items that share at least two baskets, with `item_a < item_b`.
 
-    `rows` has the non-null columns `basket` and `item`; repeats are ignored. Lift is how many times more
-    often the two occur together than they would by chance. `tile_items` never changes the result.
+    `rows` has a unique number `row_id` and the non-null `basket` and `item`; an item counts once per basket.
+    Lift is how many times more often two items occur together than they would by chance. A basket of more
+    than `tile_items` is oversized, which never changes the result.
     """
-    items = rows.select("basket", "item").distinct()
-    items = materialize(lookup(items, items.groupBy("basket").agg(F.expr("count(*) AS size")), ["basket"]))
-    basket_count, largest_size = (
-        items.groupBy("size").count().selectExpr("sum(count DIV size)", "coalesce(max(size), 0)").first()
-    )
-
-    per_item = items.groupBy("item").agg(
+    members = materialize(_members(rows))
+    items = members.groupBy("item").agg(
+        F.expr("min(row_id) AS item_id"),
         F.expr("count(*) AS support"),
-        F.expr(f"max(if(size > {tile_items:d}, struct(size, basket), NULL)) AS left_out"),
+        F.expr(f"max(if(size > {tile_items:d}, struct(size, basket_id), NULL)) AS left_out"),
     )
-    paired = (
-        lookup(items.where("size > 1"), per_item.where("support > 1"), ["item"])
-        .where("left_out IS DISTINCT FROM struct(size, basket)")
-        .selectExpr("*", f"int(ceil(size / {tile_items:d})) AS tiles")
-        .selectExpr("*", "pmod(hash(item), tiles) AS own_tile", "explode(sequence(0, tiles - 1)) AS other_tile")
+    totals = members.selectExpr("count_if(row_id = basket_id)", "coalesce(max(size), 0)")
+    items, (basket_count, largest_size) = in_parallel(
+        rows.sparkSession, partial(materialize, items.where("support > 1")), totals.first
+    )
+
+    members = lookup(members.where("size > 1"), items, ["item"])
+    pairs = _count_pairs(members.where("left_out.basket_id IS DISTINCT FROM basket_id"), tile_items)
+    pairs = lookup(lookup(pairs, items, {"id_a": "item_id"}), items, {"id_b": "item_id"}, suffix="_b")
+    if largest_size > tile_items:
+        oversized = materialize(members.where(f"size > {tile_items:d}").select("basket_id", "item_id"))
+        pairs = _add_left_out_basket(pairs, oversized)
+    return pairs.where("baskets > 1").selectExpr(
+        "least(item, item_b) AS item_a",
+        "greatest(item, item_b) AS item_b",
+        "baskets",
+        f"double(baskets) * {basket_count} / (double(support) * support_b) AS lift",
     )
 
-    def side(own: str, other: str) -> DataFrame:
-        described = (f"{name} AS {name}_{own}" for name in per_item.columns)
-        return paired.selectExpr("basket", f"own_tile AS tile_{own}", f"other_tile AS tile_{other}", *described)
 
-    pairs = (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["basket", "tile_a", "tile_b"])
-        .where("item_a < item_b")
-        .groupBy(*(f"{name}_{own}" for own in "ab" for name in per_item.columns))
-        .agg(F.expr("count(*) AS baskets"))
+def _members(rows: DataFrame) -> DataFrame:
+    """Each basket's distinct items, with its `size`. A basket, like an item, is numbered by its first row."""
+    members = rows.groupBy("basket", "item").agg(F.expr("min(row_id) AS row_id"))
+    baskets = members.groupBy("basket").agg(F.expr("min(row_id) AS basket_id"), F.expr("count(*) AS size"))
+    return lookup(members, baskets, ["basket"]).drop("basket")
+
+
+def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
+    """`(id_a, id_b, baskets)` for the pairs that recur, or that may once a left-out basket is added."""
+    tiled = members.selectExpr("*", f"int(ceil(size / {tile_items:d})) AS tiles").selectExpr(
+        "basket_id",
+        "item_id",
+        "left_out IS NOT NULL AS was_left_out",
+        "pmod(hash(item_id), tiles) AS own_tile",
+        "explode(sequence(0, tiles - 1)) AS other_tile",
+    )
+    left = tiled.toDF("basket_id", "id_a", "left_out_a", "tile_a", "tile_b")
+    right = tiled.toDF("basket_id", "id_b", "left_out_b", "tile_b", "tile_a")
+    return (
+        left.join(right.hint("merge"), ["basket_id", "tile_a", "tile_b"])
+        .where("id_a < id_b")
+        .groupBy("id_a", "id_b")
+        .agg(F.expr("count(*) AS baskets"), F.expr("bool_or(left_out_a AND left_out_b) AS may_gain"))
+        .where("baskets > 1 OR may_gain")
+        .drop("may_gain")
     )
-    if largest_size > tile_items:
-        pairs = _add_left_out_basket(pairs, items.where(f"size > {tile_items:d}"))
-    lift = F.col("baskets").cast("double") * F.lit(basket_count) / F.expr("double(support_a) * support_b")
-    return pairs.where("baskets > 1").select("item_a", "item_b", "baskets", lift.alias("lift"))
 
 
 def _add_left_out_basket(pairs: DataFrame, oversized: DataFrame) -> DataFrame:
     """Of the two items' left-out baskets only the smaller can hold both, so one lookup settles the count."""
-    probes = pairs.selectExpr(
-        "*",
-        "CASE WHEN left_out_a <= left_out_b THEN left_out_a.basket"
-        "     WHEN left_out_a > left_out_b THEN left_out_b.basket END AS basket",
-        "if(left_out_a <= left_out_b, item_b, item_a) AS item",
-    )
-    found = lookup(probes, oversized, ["basket", "item"], "left")
-    return found.withColumn("baskets", F.expr("baskets + int(size IS NOT NULL)"))
+    probes = pairs.selectExpr("*", "least(left_out, left_out_b).basket_id AS basket_id")
+    probes = probes.selectExpr("*", "if(basket_id = left_out.basket_id, id_b, id_a) AS item_id")
+    found = lookup(probes, oversized.selectExpr("*", "1 AS gain"), ["basket_id", "item_id"], "left")
+    return found.withColumn("baskets", F.expr("baskets + coalesce(gain, 0)"))

@@ -1,20 +1,12 @@
-"""Describing the columns of a table, and estimating how well two key columns match."""
+"""Describing the columns of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sketches keep 2^14 entries, for a standard error below 1%.
-SKETCH_BITS = 14
-
-
-def sketch_input(value: str) -> Column:
-    """A value in the form that sketches count. They skip empty text, which is a value like any other."""
-    return F.expr(f"if({value} IS NULL, NULL, xxhash64({value}))")
-
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with exact counts of rows, nulls, distinct values and the commonest value.
@@ -47,21 +39,3 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "if(is_text, max_length, NULL) AS max_length",
         )
     )
-
-
-def estimate_overlap(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """One row that estimates the distinct `left_keys`, `right_keys` and `shared_keys`, from theta sketches.
-
-    Only sketches of a fixed size are shuffled, never the keys.
-    """
-    keys = left.select(sketch_input(left_key).alias("left_key")).unionByName(
-        right.select(sketch_input(right_key).alias("right_key")), allowMissingColumns=True
-    )
-    return keys.selectExpr(
-        f"theta_sketch_agg(left_key, {SKETCH_BITS}) AS left_sketch",
-        f"theta_sketch_agg(right_key, {SKETCH_BITS}) AS right_sketch",
-    ).selectExpr(
-        "theta_sketch_estimate(left_sketch) AS left_keys",
-        "theta_sketch_estimate(right_sketch) AS right_keys",
-        "theta_sketch_estimate(theta_intersection(left_sketch, right_sketch)) AS shared_keys",
-    )

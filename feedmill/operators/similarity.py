@@ -13,7 +13,9 @@ from __future__ import annotations
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedmill.functions.parsing import once
 from feedmill.operators.joins import lookup
 from feedmill.operators.reshape import spread, stack
 from feedmill.storage import materialize
@@ -45,19 +47,15 @@ def within_edit_distance(
         sizes = names.where(f"length(rest) > {max_distance}").groupBy("bucket").count()
         crowded = sizes.where(f"count > {bucket_names:d}").select("bucket")
         if not crowded.count():
-            candidates.append(_same_bucket(texts, names))
+            candidates.append(_matches(texts, names, max_distance))
             break
         crowded = materialize(crowded)
-        candidates.append(_same_bucket(texts, lookup(names, crowded, ["bucket"], "left_anti")))
+        candidates.append(_matches(texts, lookup(names, crowded, ["bucket"], "left_anti"), max_distance))
         texts = materialize(lookup(texts, crowded, ["bucket"], "left_semi"))
         names = materialize(lookup(names, texts.select("bucket").distinct(), ["bucket"], "left_semi"))
 
-    return (
-        stack(*candidates)
-        .selectExpr("text", "name", f"levenshtein(text, name, {max_distance}) AS distance")
-        .where("distance >= 0")
-        .distinct()
-    )
+    distance = once(F.levenshtein("text", "name", max_distance)).alias("distance")
+    return stack(*candidates).distinct().select("text", "name", distance).where("distance >= 0")
 
 
 def _gaps(max_distance: int) -> list[tuple[int, ...]]:
@@ -100,6 +98,8 @@ def _into_buckets(rows: DataFrame, carried: str, gaps: list[tuple[int, ...]]) ->
     )
 
 
-def _same_bucket(texts: DataFrame, names: DataFrame) -> DataFrame:
+def _matches(texts: DataFrame, names: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs of a bucket whose left-out pieces are near enough. All else in them has the same hash."""
     # Spark's size estimates ignore that rows were multiplied, so it is told not to broadcast either side.
-    return texts.select("bucket", "text").join(names.select("bucket", "name").hint("merge"), "bucket")
+    paired = texts.join(names.withColumnRenamed("rest", "name_rest").hint("merge"), "bucket")
+    return paired.where(f"levenshtein(rest, name_rest, {max_distance}) >= 0").select("text", "name")

@@ -57,7 +57,8 @@ def score_orders(
         return [_deviation(measure, group, *shop[measure]) for group in ("buyer", "good_title")]
 
     def score(impossible: str, deviation: Column) -> Column:
-        return F.when(F.expr(impossible), IMPOSSIBLE_SCORE).otherwise(F.rint(F.greatest(deviation, F.lit(0)) * 100) / 100)
+        in_hundredths = F.rint(F.greatest(deviation, F.lit(0)) * 100) / 100
+        return F.when(F.expr(impossible), IMPOSSIBLE_SCORE).otherwise(in_hundredths)
 
     repricing = F.expr(f"abs(log_price - ln(latest_price)) / {_LEAST_SPREAD}")
     scores = {

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.profiling import estimate_overlap, profile_columns
+from feedmill.operators.profiling import profile_columns
 from feedmill.operators.reshape import stack
 from feedmill.operators.sampling import stratified_sample
+from feedmill.operators.sketches import estimate_overlap
 from feedmill.plans.orders.dataset import ORDER_FIELDS, read_feeds
 from feedmill.sources.tables import read_table
 

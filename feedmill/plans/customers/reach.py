@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.profiling import SKETCH_BITS, sketch_input
+from feedmill.operators.sketches import SKETCH_BITS, sketch_input
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources.tables import read_table
 from feedmill.storage import Folder, scratch_folder

@@ -19,7 +19,9 @@ def purchases(lines: DataFrame) -> DataFrame:
 
 def bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of titles that share at least two baskets, a basket being one buyer's titles of one day."""
-    items = purchases(lines).selectExpr("struct(email, date(date) AS day) AS basket", "good_title AS item")
+    items = purchases(lines).selectExpr(
+        "line_no AS row_id", "struct(email, date(date) AS day) AS basket", "good_title AS item"
+    )
     return recurring_pairs(items).toDF("title_a", "title_b", "baskets", "lift")
 
 

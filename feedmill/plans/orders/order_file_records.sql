@@ -4,7 +4,7 @@ WITH files AS (
            regexp_extract_all(regexp_replace(body, '^\x{FEFF}', ''), '(?:"[^"]*"|[^"\r\n])+') AS records
     FROM order_files
 ), split AS (
-    SELECT file_id, run_at, place - 1 AS record_no,
+    SELECT file_id, run_at, place - 1 AS record_no, record,
            [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
             FOR field IN regexp_extract_all(record || ',', '((?:"[^"]*"|[^",])*),', 1)] AS written
     FROM (SELECT *, unnest(records) AS record, generate_subscripts(records, 1) AS place FROM files)
@@ -18,7 +18,7 @@ WITH files AS (
     FROM split
 )
 SELECT file_id, record_no, run_at, id, f[2] AS uuid, f[3] AS good_title, date, amount, f[6] AS username,
-       f[7] AS email,
+       f[7] AS email, record,
        bool_or(
            record_no = 0
            AND written = ['id заказа', 'uuid заказа', 'название товара', 'дата заказа', 'количество', 'ФИО', 'email']

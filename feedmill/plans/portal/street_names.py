@@ -1,13 +1,7 @@
 """Learning which spellings mean the same street, so that a ranking counts each street once.
 
-Case, spacing, abbreviations and word order are settled by rule. Misspellings are harder, because many real
-streets are one letter apart. What gives a slip away is that it does not look like the other street names.
-So a model of which letter follows which is learnt from all the names, and a name is taken for a misspelling
-of another only if
-
-* they are at most two edits apart and have the same numbers, unlike "1st" and "2nd Lane";
-* both occur in some one town, and the other has at least as many sites; and
-* the other is so much likelier under the model, and so much commoner, that this outweighs how rare slips are.
+Case, spacing, abbreviations and word order are settled by rule. Misspellings are learnt from the names
+themselves, and only ever lead to a street that is known in the same town.
 """
 
 from __future__ import annotations
@@ -15,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.text import comma_field, digits, plain_form, words
-from feedmill.operators.dedup import keep_first
+from feedmill.functions.text import comma_field, plain_form, words
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import rank_by_count
-from feedmill.operators.similarity import within_edit_distance
+from feedmill.operators.spelling import misspellings
 from feedmill.plans.portal.records import read_wifi_pages
 from feedmill.plans.portal.streets import STREET_ABBREVIATIONS, street_sites
 from feedmill.storage import materialize
@@ -36,14 +29,6 @@ SHORT_FORMS = {
     "наб.": "набережная",
 }
 
-# The odds against a slip. A wrong letter could have been any of about 30, so each one is that much rarer.
-_ODDS_AGAINST_LOST_OR_EXTRA_LETTER = 100
-_ODDS_AGAINST_WRONG_LETTER = 3000
-
-# After two letters seen fewer times than this, the model goes mostly by the second letter alone.
-_BACKOFF = 10
-_UNSEEN_LETTER_CHANCE = 0.01
-
 
 def resolve_streets(sites: DataFrame) -> DataFrame:
     """One row per `spelling` as written, with the `street` it means and that street's points and place.
@@ -52,9 +37,9 @@ def resolve_streets(sites: DataFrame) -> DataFrame:
     `misspelling` for one that was learnt. A spelling without any word is left out.
     """
     usage = materialize(_usage(sites))
-    names = materialize(_weighed_names(usage))
+    slips = misspellings(usage.selectExpr("name", "town AS context", "sites AS uses"))
     spellings = materialize(
-        lookup(usage, _misspellings(names, usage), ["name"], "left")
+        lookup(usage, slips, ["name"], "left")
         .groupBy("spelling", F.expr("meant IS NOT NULL AS is_misspelt"), F.expr("nvl(meant, name) AS name"))
         .agg(F.expr("sum(sites) AS sites"), F.expr("sum(points) AS points"))
     )
@@ -84,52 +69,6 @@ def _usage(sites: DataFrame) -> DataFrame:
     )
 
 
-def _weighed_names(usage: DataFrame) -> DataFrame:
-    """`(name, sites, weight)`, the weight being the log of its sites times its chance under a trigram model.
-
-    A letter's own occurrence is taken out of the counts, so a slip cannot vouch for itself.
-    """
-    letters = (
-        usage.groupBy("name")
-        .agg(F.expr("sum(sites) AS sites"))
-        .selectExpr("*", "explode(regexp_extract_all('  ' || name || ' ', '(?s)(?=(...)).')) AS trigram")
-    )
-
-    def others_with(start: int, length: int) -> str:
-        return f"(sum(count) OVER (PARTITION BY middle, substr(trigram, {start}, {length})) - 1)"
-
-    after_one = f"({others_with(2, 2)} + {_UNSEEN_LETTER_CHANCE}D) / ({others_with(2, 1)} + 1)"
-    after_two = f"(count - 1 + {_BACKOFF} * {after_one}) / ({others_with(1, 2)} + {_BACKOFF})"
-    model = (
-        letters.groupBy("trigram")
-        .count()
-        .selectExpr("*", "substr(trigram, 2, 1) AS middle")
-        .repartition("middle")
-        .selectExpr("trigram", f"{after_two} AS chance")
-    )
-    scored = lookup(letters, model, ["trigram"]).groupBy("name", "sites")
-    return scored.agg(F.expr("ln(sites) + sum(ln(chance)) AS weight"))
-
-
-def _misspellings(names: DataFrame, usage: DataFrame) -> DataFrame:
-    """`(name, meant)` for the misspelt names. What is meant is never itself a misspelling."""
-    near = within_edit_distance(names.selectExpr("name AS text"), names).toDF("name", "meant", "distance")
-    near = near.where(F.expr("distance > 0") & (digits("name") == digits("meant")))
-    resized = "abs(length(name) - length(meant))"
-    against = (
-        f"{resized} * ln({_ODDS_AGAINST_LOST_OR_EXTRA_LETTER}) + (distance - {resized}) * ln({_ODDS_AGAINST_WRONG_LETTER})"
-    )
-    likely = (
-        lookup(lookup(near, names, ["name"]), names, {"meant": "name"}, suffix="_meant")
-        .selectExpr("*", f"weight_meant - weight - ({against}) AS log_odds")
-        .where("log_odds > 0 AND sites <= sites_meant")
-    )
-    towns = usage.select("name", "town").distinct()
-    slips = materialize(lookup(lookup(likely, towns, ["name"]), towns, {"meant": "name", "town": "town"}, "left_semi"))
-    final = lookup(slips, slips.select("name"), {"meant": "name"}, "left_anti")
-    return keep_first(final, ["name"], [F.desc(F.round("log_odds", 6)), "meant"]).select("name", "meant")
-
-
 def street_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a Wi-Fi street with the street that it means, and that street's total and place."""
     return resolve_streets(street_sites(read_wifi_pages(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""The most-ordered services. Names compare exactly, and requests without a name count as one service."""
+"""The most-ordered services. Unless said otherwise, names compare exactly and a null name is one service."""
 
 from __future__ import annotations
 
@@ -8,8 +8,13 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.ranking import top_k
+from feedmill.functions.text import words
+from feedmill.operators.joins import lookup
+from feedmill.operators.ranking import rank_by_count, top_k
+from feedmill.operators.sketches import by_merge_group
+from feedmill.operators.spelling import misspellings
 from feedmill.sources.tables import read_table
+from feedmill.storage import materialize
 
 # A frequent-items sketch of this size miscounts by less than 0.03% of all rows.
 _TRACKED_NAMES = 10_000
@@ -59,20 +64,48 @@ def monthly_ranking(requests: DataFrame, k: int = 10) -> DataFrame:
 
 
 def frequent_services(requests: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The named services with about `min_share` of the requests or more, from one fixed-size sketch.
+    """The named services with about `min_share` of the requests or more, from fixed-size sketches.
 
     Counts may be slightly high but are never low, so no service above the share is missed.
     """
     k = ceil(2 / min_share)
+    tracked = max(k, _TRACKED_NAMES)
+    # The sketches are merged as one group, because an ungrouped merge fails on an empty partition.
     return (
-        requests.where("service_name IS NOT NULL")
-        .selectExpr(f"approx_top_k(service_name, {k}, {max(k, _TRACKED_NAMES)}) AS found", "count(*) AS total")
-        .selectExpr("inline(found) AS (service_name, orders)", "total")
+        by_merge_group(requests.where("service_name IS NOT NULL"))
+        .agg(F.expr(f"approx_top_k_accumulate(service_name, {tracked}) AS sketch"), F.expr("count(*) AS total"))
+        .groupBy(F.expr("total > 0"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {k})) AS (service_name, orders)", "total")
         .where(F.expr("orders / total") >= min_share)
         .drop("total")
     )
 
 
+def resolved_ranking(requests: DataFrame) -> DataFrame:
+    """All named services with their place, after merging recased, padded and misspelt names.
+
+    A service goes by its commonest spelling, and `stray_orders` counts the requests under the others.
+    """
+    spellings = materialize(
+        requests.groupBy("service_name")
+        .agg(F.expr("count(*) AS uses"))
+        .withColumns({"name": F.array_join(words("service_name"), " "), "context": F.lit("")})
+        .where("name != ''")
+    )
+    services = materialize(
+        lookup(spellings, misspellings(spellings), ["name"], "left")
+        .groupBy(F.expr("coalesce(meant, name) AS name"))
+        .agg(
+            F.expr("min_by(service_name, struct(-uses, service_name)) AS service_name"),
+            F.expr("sum(uses) AS orders"),
+            F.expr("sum(uses) - max(uses) AS stray_orders"),
+            F.expr("count(*) AS spellings"),
+        )
+    )
+    return rank_by_count(services.drop("name"), "orders")
+
+
 def top_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-ordered city services."""
     return most_ordered(read_table(spark, data_dir, "service_orders"))
@@ -83,6 +116,11 @@ def top_services_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_ranking(read_table(spark, data_dir, "service_orders"))
 
 
+def services_resolved_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every service's requests and place, with those filed under a variant or misspelt name counted in."""
+    return resolved_ranking(read_table(spark, data_dir, "service_orders"))
+
+
 def approx_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services that take at least half a percent of all requests, with approximate counts."""
     return frequent_services(read_table(spark, data_dir, "service_orders"))

@@ -1,6 +1,7 @@
 """Every query in one place. Each takes a session and a data folder, and its docstring says what it returns."""
 
 from feedmill.plans.audit.anomalies import order_anomaly_scores
+from feedmill.plans.audit.lateness import feed_arrival_delays
 from feedmill.plans.audit.losses import (
     ambiguous_join_keys,
     orders_dropped_reasons,
@@ -22,6 +23,7 @@ from feedmill.plans.orders.ingest import (
     dimensions_ingest_database,
     order_files_check,
     orders_ingest_csv,
+    orders_ingest_rejects,
     payment_docs_check,
     payments_ingest_json,
 )
@@ -53,7 +55,12 @@ from feedmill.plans.regions.trends import regional_growth_fit, regional_incidenc
 from feedmill.plans.sales.reports import approx_order_value_quantiles, revenue_by_age_band, top_goods_monthly
 from feedmill.plans.sales.summary import revenue_summary_refresh
 from feedmill.plans.services.forecast import service_demand_forecast
-from feedmill.plans.services.rankings import approx_top_services, top_services, top_services_monthly
+from feedmill.plans.services.rankings import (
+    approx_top_services,
+    services_resolved_ranking,
+    top_services,
+    top_services_monthly,
+)
 from feedmill.streaming.monitors import stream_feed_gap_alerts, stream_payment_flips, stream_unpaid_order_alerts
 from feedmill.streaming.orders import stream_order_files_ingest, stream_orders_first_per_id, stream_refresh_upsert
 from feedmill.streaming.rankings import stream_street_points, stream_top_services
@@ -71,6 +78,7 @@ __all__ = [
     "customer_order_summary",
     "customer_segments",
     "dimensions_ingest_database",
+    "feed_arrival_delays",
     "goods_alias_groups",
     "goods_bought_together",
     "goods_purchase_rank",
@@ -85,6 +93,7 @@ __all__ = [
     "orders_dropped_reasons",
     "orders_duplicate_conflicts",
     "orders_ingest_csv",
+    "orders_ingest_rejects",
     "orders_join_funnel",
     "orders_key_check",
     "orders_load_database",
@@ -116,6 +125,7 @@ __all__ = [
     "revenue_by_age_band",
     "revenue_summary_refresh",
     "service_demand_forecast",
+    "services_resolved_ranking",
     "stream_feed_gap_alerts",
     "stream_order_files_ingest",
     "stream_orders_first_per_id",

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedmill.operators.dedup import keep_last
-from feedmill.operators.joins import lookup
 from feedmill.operators.merge import UpsertCounts, upsert_changes
 from feedmill.operators.reshape import conform
 from feedmill.storage import Folder
@@ -66,17 +66,13 @@ class KeyedTable:
         The snapshot is not shuffled as long as the changed keys and `keys` are small enough to broadcast.
         """
         snapshot, changes = self._live(self._versions())
-
-        def scan(versions: list[_Version]) -> DataFrame:
-            rows = self._scan(versions)
-            return rows if keys is None else self._match(rows, keys, "left_semi")
-
-        if not changes:
-            return scan(snapshot).drop("change", "version")
-        changed = scan(changes)
-        current = changed if len(changes) == 1 else keep_last(changed, [self.key], ["version"])
-        if snapshot:
-            current = self._match(scan(snapshot), changed, "left_anti").unionByName(current)
+        if keys is not None:
+            current = self._newest(snapshot + changes, keys)
+        elif snapshot and changes:
+            unchanged = self._match(self._scan(snapshot), self._scan(changes), "left_anti")
+            current = unchanged.unionByName(self._newest(changes))
+        else:
+            current = self._newest(snapshot + changes)
         return current.drop("change", "version")
 
     def count(self) -> int:
@@ -112,8 +108,12 @@ class KeyedTable:
         versions = self._versions()
         self._write(self.read(), _SNAPSHOT, "", versions)
 
+    def _newest(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(versions) if keys is None else self._match(self._scan(versions), keys, "left_semi")
+        return keep_last(rows, [self.key], ["version"]) if len(versions) > 1 else rows
+
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, keys, [self.key], how, nulls_match=True)
+        return rows.join(keys.selectExpr(f"`{self.key}` AS _key"), F.expr(f"`{self.key}` <=> _key"), how)
 
     def _versions(self) -> list[_Version]:
         return [_Version.parse(name) for name in self.folder.names(_PREFIX)]

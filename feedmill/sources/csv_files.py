@@ -116,23 +116,22 @@ def rejected_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def _type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add the layout's fields and settle `problem`. Each step ends in a generator, for the reason given at `once`."""
-    places = dict(enumerate(layout.fields))
+    """Add the layout's fields and settle `problem`. Each step is a generator, for the reason given at `once`."""
     tokens = ", ".join(f"'{token}'" for token in layout.null_tokens)
-    texts = F.struct(*(csv_unquote(F.expr(f"get(_fields, {n})")).alias(f"_text{n}") for n in places))
-    values = F.struct(
-        *(field.parse(F.expr(f"if(_text{n} IN ({tokens}), NULL, _text{n})")).alias(field.name) for n, field in places.items())
-    )
-    unreadable = " OR ".join(f"`{field.name}` IS NULL AND _text{n} NOT IN ({tokens})" for n, field in places.items())
+    texts, values, unreadable = [], [], []
+    for n, field in enumerate(layout.fields):
+        texts.append(csv_unquote(F.expr(f"get(_fields, {n})")).alias(f"_text{n}"))
+        values.append(field.parse(F.expr(f"if(_text{n} IN ({tokens}), NULL, _text{n})")).alias(field.name))
+        unreadable.append(f"`{field.name}` IS NULL AND _text{n} NOT IN ({tokens})")
     return (
         records.select("*", once(csv_fields(F.col("record"))).alias("_fields"))
-        .select("*", F.inline(F.array(texts)))
-        .select("*", F.inline(F.array(values)))
+        .select("*", F.inline(F.array(F.struct(*texts))))
+        .select("*", F.inline(F.array(F.struct(*values))))
         .selectExpr(
             *(name for name in records.columns if name != "problem"),
             f"""CASE WHEN is_header THEN problem
-                     WHEN size(_fields) != {len(places)} THEN 'wrong_width'
-                     WHEN {unreadable} THEN 'wrong_type' END AS problem""",
+                     WHEN size(_fields) != {len(layout.fields)} THEN 'wrong_width'
+                     WHEN {' OR '.join(unreadable)} THEN 'wrong_type' END AS problem""",
             *layout.names,
         )
     )

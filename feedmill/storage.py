@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
@@ -18,19 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-@dataclass(frozen=True)
 class Folder:
     """A path that every executor can reach. `folder / "name"` is a child."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, parent: Folder | None = None) -> None:
+        self.spark = spark
+        self.path = path
+        self._parent = parent
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @property
     def parent(self) -> Folder:
-        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).getParent().toString())
+        return self._parent or Folder(self.spark, self.uri.rpartition("/")[0] + "/")
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     @cached_property
     def _hadoop_path(self):
@@ -38,6 +46,8 @@ class Folder:
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -92,10 +102,8 @@ class Folder:
         """
         draft = self.draft()
         write(draft.path)
-        for name in also_clear:
-            (draft / name).create()
-        for name in draft.names():
-            (draft / name).move_to(self / name)
+        for name in sorted({*draft.names(), *also_clear}):
+            (draft / name).create().move_to(self / name)
 
     def publish_text(self, name: str, text: str) -> None:
         """Put a small text file into this folder, whole or not at all."""

@@ -3,45 +3,37 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.reshape import spread
 from feedmill.plans.orders.batch import loadable_rows, with_owners
 from feedmill.plans.orders.dataset import ORDER_FIELDS, first_goods, first_orders, latest_payments, read_feeds
 from feedmill.plans.orders.ingest import ORDER_LAYOUT
 from feedmill.plans.orders.target import UPDATE_COLUMNS, Target, copy_of_target
-from feedmill.session import cached, in_parallel
+from feedmill.session import cached
 from feedmill.sources.csv_files import good_records, parse_csv_files, rejected_records
 from feedmill.sources.tables import DEFAULT_RUN_AT
 from feedmill.storage import Folder, materialize
 from feedmill.streaming.replay import replay_tables
-from feedmill.streaming.runner import StreamJob
+from feedmill.streaming.runner import StreamJob, append_once
 
 
 def ingest_files(files: DataFrame, work: Folder) -> StreamJob:
     """Append the good records of arriving order files to `records`, and the rest to `rejects`, exactly once."""
 
-    def parse(batch: DataFrame) -> DataFrame:
-        return parse_csv_files(spread(batch, "file_id"), ORDER_LAYOUT)
-
     def accepted(records: DataFrame) -> DataFrame:
         return good_records(records).select("file_id", "record_no", "run_at", *ORDER_FIELDS)
 
     def write(records: DataFrame, label: str) -> None:
         with cached(records):
-            outputs = {"records": accepted(records), "rejects": rejected_records(records, ORDER_LAYOUT)}
-            appends = (
-                partial((work / name / f"batch={label}").publish_once, rows.write.parquet)
-                for name, rows in outputs.items()
-            )
-            in_parallel(work.spark, *appends)
-
-    parsed = parse(files)
-    schema = accepted(parsed).schema
-    return StreamJob(parsed, write, lambda: (work / "records").read_table(schema).drop("batch"), work)
+            append_once(work, label, records=accepted(records), rejects=rejected_records(records, ORDER_LAYOUT))
+
+    def ingested() -> DataFrame:
+        return (work / "records").read_table(accepted(parsed).schema).drop("batch")
+
+    parsed = parse_csv_files(files, ORDER_LAYOUT)
+    return StreamJob(parsed, write, ingested, work)
 
 
 def first_lines(lines: DataFrame, work: Folder) -> StreamJob:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedmill.operators.joins import lookup
 from feedmill.plans.regions.documents import (
     NEWEST_LAST,
     decode_documents,
@@ -13,43 +13,43 @@ from feedmill.plans.regions.documents import (
     invalid_documents,
     newest_valid,
 )
-from feedmill.plans.regions.series import SERIES_COLUMNS
-from feedmill.operators.joins import lookup
 from feedmill.plans.regions.export import EXPORT_SCHEMA
-from feedmill.session import cached, in_parallel
+from feedmill.plans.regions.series import SERIES_COLUMNS
+from feedmill.session import cached
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.storage import Folder
 from feedmill.streaming.replay import replay_tables
-from feedmill.streaming.runner import StreamJob
+from feedmill.streaming.runner import StreamJob, append_once
+
+_CURRENT_DOCUMENTS = "feed_id bigint, fetched_at timestamp_ntz, doc_id bigint, batch string"
 
 
 def export_series(docs: DataFrame, work: Folder) -> StreamJob:
     """Keep the rows of each feed's newest valid document, in whatever order documents arrive.
 
-    The rows of a newer document are appended to `rows`, and then the table `current` is pointed at it. That
-    one write replaces all of the feed's rows, even by none. Invalid documents are reported in `invalid`.
+    The rows of a newer document are appended to `rows`, and then the table `current` is pointed at them.
+    That one write replaces all of the feed's rows, even by none. Invalid documents are reported in `invalid`.
     """
-    current = KeyedTable(work / "current", "feed_id bigint, fetched_at timestamp_ntz, doc_id bigint", "feed_id")
-    age = f"struct({', '.join(NEWEST_LAST)})"
+    current = KeyedTable(work / "current", _CURRENT_DOCUMENTS, "feed_id")
+    recency = f"struct({', '.join(NEWEST_LAST)})"
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(decode_documents(batch)) as decoded:
             newer = (
                 newest_valid(decoded, "feed_id")
-                .join(current.read().selectExpr("feed_id", f"{age} AS stored"), "feed_id", "left")
-                .where(f"stored IS NULL OR {age} > stored")
-            )
-            outputs = {"rows": flatten_documents(newer, "feed_id", "doc_id"), "invalid": invalid_documents(decoded)}
-            appends = (
-                partial((work / name / f"batch={label}").publish_once, rows.write.parquet)
-                for name, rows in outputs.items()
+                .join(current.read().selectExpr("feed_id", f"{recency} AS stored"), "feed_id", "left")
+                .where(f"stored IS NULL OR {recency} > stored")
             )
-            in_parallel(work.spark, *appends)
-            current.put(newer, label)
+            rows = flatten_documents(newer, "feed_id", "doc_id")
+            append_once(work, label, rows=rows, invalid=invalid_documents(decoded))
+            current.put(newer.withColumn("batch", F.lit(label)), label)
 
     def current_rows() -> DataFrame:
-        rows = (work / "rows").read_table(f"{EXPORT_SCHEMA}, doc_id bigint")
-        return lookup(rows, current.read(), ["doc_id"], "left_semi").select("feed_id", "doc_id", *SERIES_COLUMNS)
+        documents = current.read()
+        batches_in_use = [row.batch for row in documents.select("batch").distinct().collect()]
+        rows = (work / "rows").read_table(f"{EXPORT_SCHEMA}, doc_id bigint, batch string")
+        rows = lookup(rows.where(F.col("batch").isin(batches_in_use)), documents, ["doc_id"], "left_semi")
+        return rows.select("feed_id", "doc_id", *SERIES_COLUMNS)
 
     return StreamJob(docs, write, current_rows, work)
 

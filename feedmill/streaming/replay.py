@@ -38,9 +38,10 @@ class Replay:
 def replay_tables(
     spark: SparkSession, data_dir: str, names: Sequence[str], make_job: Callable[..., StreamJob]
 ) -> DataFrame:
-    """Run `make_job(*streams, work=folder)` over whole tables, a batch per delivery, and return its result.
+    """Run `make_job(*streams, work=folder)` over whole tables, and return its result.
 
-    Each table arrives in the order of its first column.
+    Each table arrives in a few deliveries, in the order of its first column. As under a scheduler, the job
+    stops after each delivery and resumes from its checkpoint for the next.
     """
     work = scratch_folder(spark, "stream")
     tables = {name: read_table(spark, data_dir, name) for name in names}
@@ -48,12 +49,8 @@ def replay_tables(
         spark, *(partial(Replay, rows, rows[0], work / name) for name, rows in tables.items())
     )
     job = make_job(*(replay.stream for replay in replays), work=work / "job")
-    query = job.start(every="0 seconds", max_keys=sum(replay.row_count for replay in replays))
-    try:
-        for number in range(DELIVERIES):
-            for replay in replays:
-                replay.deliver(number)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    for number in range(DELIVERIES):
+        for replay in replays:
+            replay.deliver(number)
+        job.drain(max_keys=sum(replay.row_count for replay in replays))
     return job.result()

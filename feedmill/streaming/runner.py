@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill.session import in_parallel
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.storage import Folder
 
@@ -65,22 +67,22 @@ class StreamJob:
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", (self.work / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda rows, batch_id: self.write(rows, f"batch{batch_id}"))
+            .foreachBatch(lambda rows, batch_id: self.write(rows, f"{batch_id:08d}"))
         )
         with _STARTING, _settings(self.work.spark, self._tuning(max_keys)):
             return writer.start()
 
-    def drain(self, max_keys: int | None = None) -> DataFrame:
-        """Process everything that has arrived, and return the resulting table."""
+    def drain(self, max_keys: int | None = None) -> StreamJob:
+        """Process everything that has arrived, and return when that is done."""
         self.start(max_keys=max_keys).awaitTermination()
-        return self.result()
+        return self
 
     def _tuning(self, max_keys: int | None) -> dict[str, str]:
         """Settings for this stream. The session's own choice of state store and checkpoint manager wins."""
         spark = self.work.spark
         defaults = {
             **(_DISK_STATE if max_keys is None or max_keys > _HEAP_STATE_KEYS else {}),
-            **(_MOUNTED_CHECKPOINT if self.work.parent.path.startswith("file:") else {}),
+            **(_MOUNTED_CHECKPOINT if self.work.uri.startswith("file:") else {}),
         }
         settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
         if max_keys is not None:
@@ -90,6 +92,14 @@ class StreamJob:
         return settings
 
 
+def append_once(work: Folder, label: str, **tables: DataFrame) -> None:
+    """Add a batch to each named table under `work`, as the folder `batch=<label>`, unless it is there."""
+    appends = (
+        partial((work / name / f"batch={label}").publish_once, rows.write.parquet) for name, rows in tables.items()
+    )
+    in_parallel(work.spark, *appends)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the block only. A stream takes its own copy of them as it starts."""

@@ -75,5 +75,6 @@ def test_segments_are_tight_and_numbered_by_spending(spark, data_dir):
 
 @pytest.mark.parametrize(("spent", "segments"), [([5.0], [0]), ([0.1] * 3, [0] * 3), ([9.0, 1.0, 9.0], [1, 0, 1])])
 def test_segments_of_fewer_distinct_customers_than_segments(spark, spent, segments):
-    habits = small(spark, "id int, recency_days int, orders int, spent double", [(n, 3, 1, s) for n, s in enumerate(spent)])
+    rows = [(n, 3, 1, total) for n, total in enumerate(spent)]
+    habits = small(spark, "id int, recency_days int, orders int, spent double", rows)
     assert rows_of(with_segments(habits), "id", "segment") == list(enumerate(segments))

@@ -63,7 +63,7 @@ def test_uuid_form(spark):
 def test_text_helpers(spark):
     assert_maps(spark, "string", comma_field("x", 1), {"a, b, c, d": " b", "a,": "", "a": None, None: None})
     assert_maps(spark, "string", contains_ignoring_case("x", "Wi.Fi"), {"WI.FI!": True, "wi-fi": False, None: None})
-    spelt = {" УЛ.  Мира ": ["улица", "мира"], "ул.Мира": ["ул.мира"], " ": []}
+    spelt = {" УЛ.\u00a0 Мира ": ["улица", "мира"], "ул.Мира": ["ул.мира"], " ": []}
     assert_maps(spark, "string", words("x", {"ул.": "улица"}), spelt)
 
 
@@ -75,7 +75,8 @@ def test_series_values_by_position(spark):
 
 
 def test_json_must_be_one_whole_value_of_the_declared_shape(spark):
-    refused = ['[{"a": 1}, {"a"', '[{"a": 1}', '[{"a": 1}] x', "[]]", "[], []", '{"a": 1}', "[{'a': 1}]", "null", "", None]
+    refused = ['[{"a": 1}, {"a"', '[{"a": 1}', '[{"a": 1}] x', "[]]", "[], []", '{"a": 1}', "[{'a': 1}]"]
+    refused += ["null", "", None]
     expected = {' [{"a": 1},\n{"b": 2}] ': [1, None], "[]": [], **dict.fromkeys(refused)}
     decoded = with_document(small(spark, "body string", zip(expected)), "array<struct<a: int>>")
     assert dict(decoded.select("body", "document.a").collect()) == expected
@@ -85,7 +86,7 @@ def parse_csv(text):
     return F.transform(csv_records(text), lambda record: F.transform(csv_fields(record), csv_unquote))
 
 
-FIELD = st.text(alphabet='ab ,"\r\n\\#\0￿я😀', max_size=6)
+FIELD = st.text(alphabet='ab ,"\r\n\\#\0\uffffя😀', max_size=6)
 
 
 @settings(max_examples=15, deadline=None, database=None)

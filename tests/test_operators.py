@@ -125,9 +125,10 @@ def test_streaks(spark, block_rows):
 
 
 def test_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
-    rows = spark.range(200_202).selectExpr("id", "CASE WHEN id < 1 THEN 1 WHEN id < 101 THEN 2 WHEN id < 202 THEN 3 END s")
+    stratum = "CASE WHEN id < 1 THEN 1 WHEN id < 101 THEN 2 WHEN id < 202 THEN 3 END AS s"
+    rows = spark.range(200_202).selectExpr("id", stratum)
     sample = rows_of(stratified_sample(rows, ["s"], "id", 100, seed=1))
-    assert Counter(stratum for _, stratum in set(sample)) == {1: 1, 2: 1, 3: 2, None: 2000}
+    assert Counter(s for _, s in set(sample)) == {1: 1, 2: 1, 3: 2, None: 2000}
     assert sample == rows_of(stratified_sample(rows.repartition(7), ["s"], "id", 100, seed=1))
     assert len(set(sample) & set(rows_of(stratified_sample(rows, ["s"], "id", 100, seed=2)))) < 60
 
@@ -190,4 +191,5 @@ def test_recurring_pairs_with_oversized_baskets(spark, tile_items):
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(a, b, n, n * len(baskets) / (support[a] * support[b])) for (a, b), n in shared.items() if n > 1]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    assert_rows(recurring_pairs(small(spark, "basket int, item int", rows + rows[:70]), tile_items), expected)
+    table = small(spark, "row_id int, basket int, item int", [(n, *row) for n, row in enumerate(rows + rows[:70])])
+    assert_rows(recurring_pairs(table, tile_items), expected)

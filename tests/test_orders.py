@@ -98,7 +98,7 @@ def tiny_splits(spark):
 
 
 def test_a_large_export_keeps_its_order_across_splits(spark, tmp_path, tiny_splits):
-    (tmp_path / "1.csv").write_text("﻿" + order_file(*((n % 50, n, n) for n in range(3000))) + "\r\n\r\nbroken")
+    (tmp_path / "1.csv").write_text("\ufeff" + order_file(*((n % 50, n, n) for n in range(3000))) + "\r\n\r\nbroken")
     (tmp_path / "2.csv").write_text(order_file((0, 0, -1), (50, 50, 50)))
     (tmp_path / "0.csv").write_text(order_file((0, 0, -2)).replace("email", "Email"))
     assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10

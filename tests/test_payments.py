@@ -13,7 +13,8 @@ from tests.helpers import frame, rows_of, sql_rows, table_rows
 
 
 def test_risk_ranks_later_failures_and_is_calibrated(spark, large_data_dir):
-    success = dict(sql_rows(large_data_dir, "latest_payments", "SELECT uuid, success FROM result WHERE uuid IS NOT NULL"))
+    statuses = "SELECT uuid, success FROM result WHERE uuid IS NOT NULL"
+    success = dict(sql_rows(large_data_dir, "latest_payments", statuses))
     expected = [
         (order["line_no"], not success[order["uuid"]])
         for order in first_per_id(table_rows(large_data_dir, "order_feed"), "line_no")
@@ -31,9 +32,10 @@ def test_risk_ranks_later_failures_and_is_calibrated(spark, large_data_dir):
 
 @pytest.mark.parametrize("later_success", [True, False])
 def test_a_scored_order_s_payment_is_not_learnt_even_through_a_shared_uuid(spark, later_success):
-    orders = [("early", 1), ("shared", 1), ("shared", 9)]
-    lines = ({"line_no": n, "id": n, "uuid": uuid, "date": datetime(2020, month, 1)} for n, (uuid, month) in enumerate(orders))
-    entries = [{"entry_no": 1, "uuid": "early", "success": True}, {"entry_no": 2, "uuid": "shared", "success": later_success}]
+    orders = [("early", datetime(2020, 1, 1)), ("shared", datetime(2020, 1, 1)), ("shared", datetime(2020, 9, 1))]
+    lines = ({"line_no": n, "id": n, "uuid": uuid, "date": placed} for n, (uuid, placed) in enumerate(orders))
+    outcomes = [("early", True), ("shared", later_success)]
+    entries = ({"entry_no": n, "uuid": uuid, "success": success} for n, (uuid, success) in enumerate(outcomes))
     inputs = OrderInputs.from_feeds(
         frame(spark, "order_feed", lines),
         frame(spark, "payment_feed", entries),

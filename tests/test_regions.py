@@ -45,7 +45,8 @@ def test_series_line_up_with_dates_and_totals_are_dropped(land, export, tmp_path
     total = {"info": {"name": "total", "population": 25_000_001}}
     long = region(" long ", [1, 2, 3, 4], population=25_000_000, deaths=series(7))
     land(1, 1, 1, document("cab", long, region("", [5, 6], deaths=[]), total))
-    assert main(["export-series", f"--documents={export.source}", f"--folder={export.folder.path}", "--run-date=2020-06-01"]) == 0
+    places = [f"--documents={export.source}", f"--folder={export.folder.path}"]
+    assert main(["export-series", *places, "--run-date=2020-06-01"]) == 0
 
     expected = [(1, "c", 1, 0, 7, " long "), (1, "a", 2, 1, None, " long "), (1, "b", 3, None, None, " long ")]
     expected += [(1, "c", 5, 0, 0, ""), (1, "a", 6, 1, 0, ""), (1, "b", None, None, None, "")]
@@ -69,7 +70,7 @@ def test_an_invalid_document_is_reported_and_replaces_nothing(land, export):
 
 def test_a_rerun_replaces_one_day_and_a_stopped_one_nothing(land, export):
     def snapshots():
-        return [(day.day, *rest) for day, *rest in rows_of(export.read_snapshots(), "snapshot_date", "feed_id", "region")]
+        return rows_of(export.read_snapshots().selectExpr("day(snapshot_date)", "feed_id", "region"))
 
     for doc_id, feed_id, day in [(1, 1, 1), (2, 1, 2), (3, 2, 2), (4, 1, 3)]:
         land(doc_id, feed_id, day, document("a", region("old", [1])))

@@ -8,21 +8,31 @@ import pytest
 from feedmill import queries
 from feedmill.cli import main
 from feedmill.plans.services.forecast import forecast_demand
-from feedmill.plans.services.rankings import frequent_services
+from feedmill.plans.services.rankings import frequent_services, resolved_ranking
 from tests.helpers import assert_rows, frame, rows_of, table_rows, write_data_folder
 
 START = date(2020, 5, 24)
 
 
 def test_tied_services_go_by_code_point_with_the_unnamed_last(spark, tmp_path, capsys):
-    names = [None, "😀", "￿", *"hgfedcbZ", "h"]
+    names = [None, "😀", "\uffff", *"hgfedcbZ", "h"]
     data_dir = write_data_folder(tmp_path / "data", service_orders=[{"service_name": name} for name in names])
     assert main(["query", "top_services", data_dir, f"--output={tmp_path / 'top'}"]) == 0
-    expected = [(place, name, 1 + (name == "h")) for place, name in enumerate("hZbcdefg￿😀", 1)]
+    expected = [(place, name, 1 + (name == "h")) for place, name in enumerate("hZbcdefg\uffff😀", 1)]
     assert_rows(spark.read.parquet(str(tmp_path / "top")), expected)
     assert main(["list"]) == 0 and "top_services: The ten" in capsys.readouterr().out
 
 
+def test_variant_and_misspelt_names_count_for_their_service(spark):
+    # The names are made up, and two are misspelt on purpose.
+    counts = {"Boat permit": 30, "BOAT  permit ": 2, "Boat pemit": 1, "Boat pwrmit": 1, "Goat permit": 3}
+    counts |= {None: 9, " ": 1}
+    counts |= {f"{thing} {paper}": 5 for thing in ("Boat", "Goat") for paper in ("licence", "tax")}
+    requests = frame(spark, "service_orders", ({"service_name": name} for name in Counter(counts).elements()))
+    others = [(name, 5, 0, 1, 2) for name, count in counts.items() if count == 5]
+    assert_rows(resolved_ranking(requests), [("Boat permit", 34, 4, 4, 1), *others, ("Goat permit", 3, 0, 1, 6)])
+
+
 def test_frequent_services_among_more_names_than_the_sketch_holds(spark):
     names = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 198 = 1 THEN 'just above' WHEN id % 252 = 2 THEN 'below'"
     requests = spark.range(300_000).selectExpr(f"{names} ELSE string(id) END AS service_name")

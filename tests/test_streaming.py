@@ -60,7 +60,7 @@ def drain_until_stopped(job, after_writing):
         raise Stopped
 
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        StreamJob(job.updates, write, job.result, job.work).drain(partitions=2)
+        StreamJob(job.updates, write, job.result, job.work).drain()
 
 
 def stop_and_resume(spark, name, data_dir):
@@ -78,7 +78,7 @@ def stop_and_resume(spark, name, data_dir):
     drain_until_stopped(job_after_delivery(0), after_writing=False)
     job_after_delivery(0).drain()
     drain_until_stopped(job_after_delivery(1), after_writing=True)
-    assert_matches_sql(job_after_delivery(2).drain(), name, data_dir)
+    assert_matches_sql(job_after_delivery(2).drain().result(), name, data_dir)
     assert (work / "job" / "checkpoint" / "commits").names() == ["0", "1", "2"]
 
 
@@ -99,7 +99,7 @@ def test_raw_files_are_ingested_as_they_land(spark, folder, tmp_path):
 
     def drain():
         files = read_landed(spark, str(run.parent), "order_files", streaming=True)
-        return rows_of(ingest_files(files, folder / "job").drain(), "file_id", "record_no", "run_at", "id")
+        return rows_of(ingest_files(files, folder / "job").drain().result(), "file_id", "record_no", "run_at", "id")
 
     (run / "orders-1.csv").write_text(f"{HEADER}\nbroken\n\n7,,,,,,")
     assert drain() == [(1, 2, DEFAULT_RUN_AT, 7)]
