@@ -17,10 +17,14 @@ _JUMP_NODE = -1
 _LINGER = 0.25
 
 _STEPS_PER_CHECKPOINT = 6
-_TASK_NODES = 100_000
 
+# No node has more moves than there are nodes, so up to this size a hub's moves fit one task.
+TASK_NODES = 100_000
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+
+def pagerank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 0.001, task_nodes: int = TASK_NODES
+) -> DataFrame:
     """`(node, score)` for `links (source, target, weight)`, which has one row per pair and weights above 0.
 
     A row with a null `source` only declares its target as a node. A node without outgoing links always
@@ -42,7 +46,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     mass = moves.where(f"id = {_JUMP_NODE}").selectExpr("next_id AS id", "chance AS mass")
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            before, mass = mass, _step(moves, mass, node_count)
+            before, mass = mass, _step(moves, mass, split_hubs=node_count > task_nodes)
         state = materialize(mass.join(before.toDF("id", "mass_before").hint("shuffle_hash"), "id"))
         mass = state.drop("mass_before")
         error, total = _error_bound(state, node_count, damping)
@@ -84,10 +88,6 @@ def _moves(links: DataFrame, nodes: DataFrame, node_count: int, damping: float)
     )
 
 
-def _step(moves: DataFrame, mass: DataFrame, node_count: int) -> DataFrame:
-    # No node has more moves than there are nodes, so a small graph needs no join that can split a hub.
-    if node_count <= _TASK_NODES:
-        carried = moves.join(mass.hint("shuffle_hash"), "id")
-    else:
-        carried = lookup(moves, mass, ["id"])
+def _step(moves: DataFrame, mass: DataFrame, split_hubs: bool) -> DataFrame:
+    carried = lookup(moves, mass, ["id"]) if split_hubs else moves.join(mass.hint("shuffle_hash"), "id")
     return carried.groupBy(F.expr("next_id AS id")).agg(F.expr("sum(mass * chance) AS mass"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _REPEATS_PER_ROW = 10_000
@@ -48,4 +49,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    return rows.repartition(cores, key) if size < cores * _SPREAD_BYTES_PER_CORE else rows
+    return rows.repartition(cores, F.xxhash64(key)) if size < cores * _SPREAD_BYTES_PER_CORE else rows

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import plain_form
@@ -50,21 +50,17 @@ def score_orders(
 
     compared = measured
     for group in ("buyer", "good_title"):
-        sums = (F.expr(f"array(count({m}), sum({m}), sum({m} * {m})) AS {group}_{m}") for m in _MEASURES)
-        compared = lookup(compared, measured.groupBy(group).agg(*sums), [group], "left")
+        habits = lookup(compared, _habits(measured, group, shop), [group], nulls_match=True)
+        compared = habits.selectExpr(*compared.columns, *(f"{_deviation(m)} AS {m}_for_{group}" for m in _MEASURES))
 
-    def deviations(measure: str) -> list[Column]:
-        return [_deviation(measure, group, *shop[measure]) for group in ("buyer", "good_title")]
+    def score(impossible: str, deviation: str) -> Column:
+        return F.expr(f"if({impossible}, {IMPOSSIBLE_SCORE}D, rint(greatest({deviation}, 0) * 100) / 100)")
 
-    def score(impossible: str, deviation: Column) -> Column:
-        in_hundredths = F.rint(F.greatest(deviation, F.lit(0)) * 100) / 100
-        return F.when(F.expr(impossible), IMPOSSIBLE_SCORE).otherwise(in_hundredths)
-
-    repricing = F.expr(f"abs(log_price - ln(latest_price)) / {_LEAST_SPREAD}")
+    repricing = f"abs(log_price - ln(latest_price)) / {_LEAST_SPREAD}D"
     scores = {
-        "amount_score": score("amount <= 0", F.least(*map(F.abs, deviations("log_amount")))),
-        "price_score": score("price <= 0", F.greatest(F.abs(deviations("log_price")[0]), repricing)),
-        "timing_score": score("date > seen_at", F.least(*deviations("odd_hour"))),
+        "amount_score": score("amount <= 0", "least(abs(log_amount_for_buyer), abs(log_amount_for_good_title))"),
+        "price_score": score("price <= 0", f"greatest(abs(log_price_for_buyer), {repricing})"),
+        "timing_score": score("date > seen_at", "least(odd_hour_for_buyer, odd_hour_for_good_title)"),
     }
     return (
         compared.withColumns(scores)
@@ -94,13 +90,24 @@ def _describe(orders: DataFrame, customers: DataFrame, listings: DataFrame) -> D
     return priced.selectExpr("*", "ln(amount) AS log_amount", "ln(price) AS log_price")
 
 
-def _deviation(measure: str, group: str, shop_mean: float, shop_square: float) -> Column:
-    """How many standard deviations a row's measure lies above the other rows of its group."""
-    sums = f"{group}_{measure}"
-    weight = f"(nvl({sums}[0] - 1, 0) + {_PRIOR_ORDERS})"
-    mean = f"((nvl({sums}[1] - {measure}, 0) + {_PRIOR_ORDERS * shop_mean}D) / {weight})"
-    square = f"(nvl({sums}[2] - {measure} * {measure}, 0) + {_PRIOR_ORDERS * shop_square}D) / {weight}"
-    return F.expr(f"({measure} - {mean}) / sqrt(greatest({square} - {mean} * {mean}, {_LEAST_SPREAD**2}D))")
+def _habits(measured: DataFrame, group: str, shop: Row) -> DataFrame:
+    """Per group and measure: the count, sum and sum of squares, with the shop's mean and mean square mixed in."""
+    moments = []
+    for measure in _MEASURES:
+        mean, square = shop[measure]
+        moments += [
+            f"double(count({measure}) + {_PRIOR_ORDERS - 1}) AS {measure}_others",
+            f"sum({measure}) + {_PRIOR_ORDERS * mean}D AS {measure}_sum",
+            f"sum({measure} * {measure}) + {_PRIOR_ORDERS * square}D AS {measure}_squares",
+        ]
+    return measured.groupBy(group).agg(*map(F.expr, moments))
+
+
+def _deviation(measure: str) -> str:
+    """How many standard deviations a row's measure lies above the other rows in the `_habits` joined to it."""
+    mean = f"({measure}_sum - {measure}) / {measure}_others"
+    variance = f"({measure}_squares - {measure} * {measure}) / {measure}_others - pow({mean}, 2)"
+    return f"({measure} - {mean}) / sqrt(greatest({variance}, {_LEAST_SPREAD**2}D))"
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

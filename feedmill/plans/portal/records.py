@@ -28,6 +28,8 @@ CELLS = {
     "y": ("Y", "int"),
 }
 
+_MAX_IDS_IN_FILTER = 10_000
+
 
 def read_catalog(spark: SparkSession, place: str) -> DataFrame:
     """The list of datasets, from the portal's JSON file or from a Parquet table. Bad JSON is an error."""
@@ -46,9 +48,13 @@ def chosen_pages(
 ) -> DataFrame:
     """The pages of datasets in `category` with `word` in their caption, and the dataset's `list_pos`.
 
-    Other pages are never parsed. Where pages lie in `dataset_id=` folders, they are not even opened.
+    Other pages are never parsed. The chosen ids also reach the scan, which then skips the folders or
+    Parquet row groups of other datasets.
     """
     chosen = catalog.where((F.col("category_code") == category) & contains_ignoring_case("caption", word))
+    ids = [row.dataset_id for row in chosen.select("dataset_id").take(_MAX_IDS_IN_FILTER + 1)]
+    if len(ids) <= _MAX_IDS_IN_FILTER:
+        pages = pages.where(f"dataset_id IN ({', '.join(map(str, ids)) or 'NULL'})")
     return pages.join(chosen.select("dataset_id", "list_pos"), "dataset_id")
 
 

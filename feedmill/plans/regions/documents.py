@@ -58,9 +58,18 @@ def invalid_documents(decoded: DataFrame) -> DataFrame:
     return decoded.where("verdict != 'ok'").select("doc_id", "feed_id", "fetched_at", "verdict", "bad_regions")
 
 
-def newest_valid(decoded: DataFrame, *keys: str) -> DataFrame:
-    """The newest valid document per `keys`. An invalid one never hides an older valid one."""
-    return keep_last(decoded.where("verdict = 'ok'"), keys, NEWEST_LAST)
+def valid_documents(decoded: DataFrame) -> DataFrame:
+    """The documents that can be flattened."""
+    return decoded.where("verdict = 'ok'")
+
+
+def without_superseded(decoded: DataFrame, *keys: str) -> DataFrame:
+    """The newest valid document per `keys`, and every invalid one. An invalid one supersedes nothing.
+
+    This is what a job stores in order to write both its rows and its report from one parse.
+    """
+    apart = decoded.selectExpr("*", "if(verdict = 'ok', NULL, doc_id) AS invalid_id")
+    return keep_last(apart, [*keys, "invalid_id"], NEWEST_LAST).drop("invalid_id")
 
 
 def flatten_documents(decoded: DataFrame, *carried: str) -> DataFrame:

@@ -25,13 +25,14 @@ from feedmill.plans.regions.documents import (
     decode_documents,
     flatten_documents,
     invalid_documents,
-    newest_valid,
+    valid_documents,
+    without_superseded,
 )
-from feedmill.session import cached, in_parallel
+from feedmill.session import in_parallel
 from feedmill.sinks.csv_export import csv_writer, read_csv_export
 from feedmill.sources.landing import read_landed
 from feedmill.sources.tables import table_path
-from feedmill.storage import Folder, scratch_folder
+from feedmill.storage import Folder, materialize, scratch_folder
 
 EXPORT_SCHEMA = "feed_id bigint, date string, infected bigint, recovered bigint, dead bigint, region string"
 
@@ -47,29 +48,33 @@ class SeriesExport:
         """The daily run: overwrite the current export and write the snapshot of `run_date`."""
         in_parallel(self.folder.spark, self.write_current, partial(self.write_snapshots, run_date))
 
-    def write_current(self) -> None:
-        """Replace the current export, whole or not at all, and report the invalid documents."""
-        with cached(decode_documents(self._documents())) as decoded:
-            rows = _replace_feeds(self.read_current(), decoded, ["feed_id"])
-            in_parallel(
-                self.folder.spark,
-                partial((self.folder / "current").publish, csv_writer(rows.orderBy("date", "region", "feed_id")).save),
-                partial((self.folder / "invalid").publish, invalid_documents(decoded).write.parquet),
-            )
+    def write_current(self, since: date | None = None) -> None:
+        """Replace the current export, whole or not at all, and report the invalid documents.
+
+        Pass the day of the last export as `since`, so that the documents before it are not read again.
+        """
+        latest = materialize(without_superseded(decode_documents(self._documents(since)), "feed_id"))
+        rows = _replace_feeds(self.read_current(), latest, ["feed_id"]).orderBy("date", "region", "feed_id")
+        in_parallel(
+            self.folder.spark,
+            partial((self.folder / "current").publish, csv_writer(rows).save),
+            partial((self.folder / "invalid").publish, invalid_documents(latest).write.parquet),
+        )
 
     def write_snapshots(self, run_date: date | None = None) -> None:
         """Write the snapshot of `run_date`, or of every day with documents. Other days stay as they are."""
-        docs, written = self._documents(), self.read_snapshots()
+        docs, written = self._documents(since=run_date), self.read_snapshots()
         if run_date:
-            fetched_at = F.col("fetched_at")
-            docs = docs.where((fetched_at >= timestamp(run_date)) & (fetched_at < timestamp(run_date + timedelta(1))))
+            docs = docs.where(F.col("fetched_at") < timestamp(run_date + timedelta(days=1)))
         docs = docs.selectExpr("*", "date(fetched_at) AS snapshot_date")
 
-        days = []
+        keys, days = ["snapshot_date", "feed_id"], []
+        latest = without_superseded(decode_documents(docs), *keys)
         if written is not None:
-            days = [row.snapshot_date for row in docs.select("snapshot_date").distinct().collect()]
+            latest = materialize(latest)
+            days = [row.snapshot_date for row in valid_documents(latest).select("snapshot_date").distinct().collect()]
             written = written.where(F.col("snapshot_date").isin(days))
-        rows = _replace_feeds(written, decode_documents(docs), ["snapshot_date", "feed_id"])
+        rows = _replace_feeds(written, latest, keys)
         (self.folder / "snapshots").publish_partitions(
             csv_writer(rows).partitionBy("snapshot_date").save, (f"snapshot_date={day}" for day in days)
         )
@@ -90,13 +95,14 @@ class SeriesExport:
     def _read(self, name: str, schema: str) -> DataFrame | None:
         return read_csv_export(self.folder / name, schema) if (self.folder / name).exists() else None
 
-    def _documents(self) -> DataFrame:
-        return read_landed(self.folder.spark, self.source, "region_docs")
+    def _documents(self, since: date | None) -> DataFrame:
+        docs = read_landed(self.folder.spark, self.source, "region_docs")
+        return docs.where(F.col("fetched_at") >= timestamp(since)) if since else docs
 
 
-def _replace_feeds(written: DataFrame | None, decoded: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of the newest valid document per `keys`, and the `written` rows of keys that have none."""
-    newest = newest_valid(decoded, *keys)
+def _replace_feeds(written: DataFrame | None, latest: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of the valid documents in `latest`, and the `written` rows of the `keys` that have none."""
+    newest = valid_documents(latest)
     rows = flatten_documents(newest, *keys)
     return rows if written is None else rows.unionByName(lookup(written, newest, keys, "left_anti"))
 

@@ -118,11 +118,12 @@ def rejected_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
 def _type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add the layout's fields and settle `problem`. Each step is a generator, for the reason given at `once`."""
     tokens = ", ".join(f"'{token}'" for token in layout.null_tokens)
-    texts, values, unreadable = [], [], []
+    texts, values, unreadable = [], [], ["false"]
     for n, field in enumerate(layout.fields):
         texts.append(csv_unquote(F.expr(f"get(_fields, {n})")).alias(f"_text{n}"))
         values.append(field.parse(F.expr(f"if(_text{n} IN ({tokens}), NULL, _text{n})")).alias(field.name))
-        unreadable.append(f"`{field.name}` IS NULL AND _text{n} NOT IN ({tokens})")
+        if field.type != "string":
+            unreadable.append(f"`{field.name}` IS NULL AND _text{n} NOT IN ({tokens})")
     return (
         records.select("*", once(csv_fields(F.col("record"))).alias("_fields"))
         .select("*", F.inline(F.array(F.struct(*texts))))

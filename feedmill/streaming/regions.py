@@ -11,13 +11,13 @@ from feedmill.plans.regions.documents import (
     decode_documents,
     flatten_documents,
     invalid_documents,
-    newest_valid,
+    valid_documents,
+    without_superseded,
 )
 from feedmill.plans.regions.export import EXPORT_SCHEMA
 from feedmill.plans.regions.series import SERIES_COLUMNS
-from feedmill.session import cached
 from feedmill.sinks.keyed_table import KeyedTable
-from feedmill.storage import Folder
+from feedmill.storage import Folder, materialize
 from feedmill.streaming.replay import replay_tables
 from feedmill.streaming.runner import StreamJob, append_once
 
@@ -34,15 +34,14 @@ def export_series(docs: DataFrame, work: Folder) -> StreamJob:
     recency = f"struct({', '.join(NEWEST_LAST)})"
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(decode_documents(batch)) as decoded:
-            newer = (
-                newest_valid(decoded, "feed_id")
-                .join(current.read().selectExpr("feed_id", f"{recency} AS stored"), "feed_id", "left")
-                .where(f"stored IS NULL OR {recency} > stored")
-            )
-            rows = flatten_documents(newer, "feed_id", "doc_id")
-            append_once(work, label, rows=rows, invalid=invalid_documents(decoded))
-            current.put(newer.withColumn("batch", F.lit(label)), label)
+        latest = materialize(without_superseded(decode_documents(batch), "feed_id"))
+        newer = (
+            valid_documents(latest)
+            .join(current.read().selectExpr("feed_id", f"{recency} AS stored"), "feed_id", "left")
+            .where(f"stored IS NULL OR {recency} > stored")
+        )
+        append_once(work, label, rows=flatten_documents(newer, "feed_id", "doc_id"), invalid=invalid_documents(latest))
+        current.put(newer.withColumn("batch", F.lit(label)), label)
 
     def current_rows() -> DataFrame:
         documents = current.read()

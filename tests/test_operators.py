@@ -164,6 +164,15 @@ def test_pagerank_with_a_trap_dead_ends_and_lone_nodes(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_pagerank_of_a_graph_treated_as_large(spark):
+    random = Random(6)
+    nodes = [f"n{number}" for number in range(60)]
+    weights = {(source, target): 1 for source in nodes for target in ["n0", *random.sample(nodes, 5)]}
+    links = small(spark, "source string, target string, weight int", [(*pair, 1) for pair in weights])
+    expected = brute_force.exact_pagerank(nodes, weights)
+    assert dict(rows_of(pagerank(links, task_nodes=0))) == pytest.approx(expected, rel=0.001)
+
+
 @pytest.mark.parametrize(("max_distance", "bucket_names"), [(2, 10_000), (2, 3), (1, 3)])
 def test_edit_distance_join_misses_nothing(spark, max_distance, bucket_names):
     random = Random(4)

@@ -67,6 +67,11 @@ def test_an_invalid_document_is_reported_and_replaces_nothing(land, export):
     assert rows_of(export.read_current(), "feed_id", "region") == [(1, "old"), (2, "new")]
     assert rows_of(export.read_invalid(), "doc_id", "verdict") == [(1, "no_series"), (4, "unreadable")]
 
+    land(5, 1, 4, document("a", region("repaired", [1])))
+    export.write_current(since=date(2020, 6, 4))
+    assert rows_of(export.read_current(), "feed_id", "region") == [(1, "repaired"), (2, "new")]
+    assert export.read_invalid().isEmpty()
+
 
 def test_a_rerun_replaces_one_day_and_a_stopped_one_nothing(land, export):
     def snapshots():

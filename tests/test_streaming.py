@@ -17,7 +17,7 @@ from feedmill.streaming.rankings import count_street_points, rank_recent_service
 from feedmill.streaming.regions import export_series
 from feedmill.streaming.replay import Replay
 from feedmill.streaming.runner import StreamJob
-from tests.helpers import Stopped, assert_matches_sql, rows_of, side_by_side
+from tests.helpers import Stopped, assert_matches_sql, frame, rows_of, side_by_side
 from tests.odd_rows import HEADER
 
 FEEDS = ["order_feed", "payment_feed"]
@@ -93,6 +93,24 @@ def test_a_stopped_stream_loses_and_repeats_nothing(request, resumed, name):
     resumed[request.node].result()
 
 
+def test_a_running_job_clears_an_alert_when_late_rows_arrive(spark, folder):
+    lines = Replay(frame(spark, "order_feed", [{"seen_at": DEFAULT_RUN_AT}]), F.lit(0), folder / "lines")
+    entries = Replay(frame(spark, "payment_feed", [{"seen_at": DEFAULT_RUN_AT}]), F.lit(0), folder / "entries")
+    job = watch_feed_gaps(lines.stream, entries.stream, folder / "job")
+    session_settings = spark.conf.getAll
+    query = job.start(every="100 milliseconds", max_keys=1)
+    try:
+        assert spark.conf.getAll == session_settings
+        for feed, expected in [(lines, (1, 0, "no_payments")), (entries, (1, 1, None))]:
+            feed.deliver(0)
+            # The first wait may be answered by a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.result()) == [(DEFAULT_RUN_AT, *expected)]
+    finally:
+        query.stop()
+
+
 def test_raw_files_are_ingested_as_they_land(spark, folder, tmp_path):
     run = tmp_path / "landing" / "run_at=2020-06-07 09%3A00%3A00"
     run.mkdir(parents=True)
