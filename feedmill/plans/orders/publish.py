@@ -135,14 +135,16 @@ class OrdersJob:
 
         reports = {run_at: self._recorded(run_at) for run_at in runs}
         due = [run for run, done in reports.items() if not done or (retry and done.outcome != "published")]
+        begun = {run_at for run_at in due if self._is_staged(run_at)}
         self.target.create()
-        self.stage([run_at for run_at in due if retry or not self._is_staged(run_at)])
+        self.stage([run_at for run_at in due if retry or run_at not in begun])
         checks = self._gate(due)
         bad_keys = self._compile([run_at for run_at in due if all(c.has_rows for c in checks[run_at])])
 
-        size = self.target.count() if self.guarded and due else None
+        size = None
         for run_at in due:
-            report = self._finish(run_at, checks[run_at], bad_keys.get(run_at, 0), size)
+            # A run that was begun earlier may be in the target already, so the size before it is unknown.
+            report = self._finish(run_at, checks[run_at], bad_keys.get(run_at, 0), None if run_at in begun else size)
             (self.work / "runs").publish_text(f"{run_label(run_at)}.json", report.to_json())
             log.info("Job %s: %s", self.name, report)
             reports[run_at], size = report, report.target_rows
@@ -205,10 +207,11 @@ class OrdersJob:
         return dict(violations.groupBy("run_at").count().collect())
 
     def _finish(
-        self, run_at: datetime, checks: tuple[InputCheck, ...], bad_keys: int, size: int | None
+        self, run_at: datetime, checks: tuple[InputCheck, ...], bad_keys: int, size_before: int | None
     ) -> RunReport:
+        """Alert on, reject or publish one staged run."""
         failed = ",".join(check.name for check in checks if not check.has_rows) or None
-        counts, alert = UpsertCounts(), None
+        counts, alert, size = UpsertCounts(), None, None
         if failed:
             outcome, alert = "alerted", self._raise_alert(run_at, failed)
         elif bad_keys:
@@ -217,8 +220,8 @@ class OrdersJob:
             batch = self.staging.require("batch", [run_at])
             update_columns = () if self._is_overtaken(run_at) else UPDATE_COLUMNS
             outcome, counts = "published", self.target.upsert(batch, update_columns, run_label(run_at))
-        if self.guarded and counts.inserted:
-            size = self.target.count()
+        if self.guarded:
+            size = self.target.count() if size_before is None else size_before + counts.inserted
         return RunReport(run_at, outcome, failed, *counts, size, alert, bad_keys, checks)
 
     def _raise_alert(self, run_at: datetime, failed: str) -> str:

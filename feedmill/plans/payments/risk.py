@@ -21,13 +21,16 @@ FEATURES = {
     "log_value": "ln(price * amount)",
     "has_value": "string(coalesce(price * amount > 0, false))",
     "log_amount": "ln(amount)",
-    "time_of_day": "string(hour(date) DIV 2)",
+    "time_of_day": "string(hour(date) DIV 6)",
     "age_band": "string(if(age > 60, 60, age) DIV 5)",
     "mail_domain": "substring_index(lower(trim(email)), '@', -1)",
     "is_customer": "string(customers IS NOT NULL)",
 }
 _FEATURE_SLOTS = 2**12
 
+# A buyer's record is blended with this many average orders.
+_PRIOR_ORDERS = 20
+
 
 def payment_examples(inputs: OrderInputs) -> DataFrame:
     """Each dated order whose payment has an outcome, once, with `failed` and the `FEATURES`."""
@@ -35,30 +38,39 @@ def payment_examples(inputs: OrderInputs) -> DataFrame:
     return (
         with_owners(settled, inputs.customers, inputs.goods, "left")
         .withColumn("age", age_in_years("birth_date", F.col("date")))
-        .selectExpr(
-            "line_no", "uuid", "date", "NOT success AS failed", *(f"{how} AS {name}" for name, how in FEATURES.items())
-        )
+        .withColumns({name: F.expr(how) for name, how in FEATURES.items()})
+        .selectExpr("line_no", "uuid", "email", "date", "NOT success AS failed", *FEATURES)
     )
 
 
 def score_payments(inputs: OrderInputs, split: datetime) -> DataFrame:
     """Fit a logistic regression on the orders before `split`, and give each later one its `risk` of failure.
 
-    An early order that shares its uuid with a later one is not learnt from, since its outcome is the later
-    order's. With nothing to learn from, every risk is one half.
+    One more feature is how much more often than usual the buyer's other early orders failed. An early order
+    that shares its uuid with a later one is not learnt from, since its outcome is the later order's. With
+    nothing to learn from, every risk is one half.
     """
     examples = materialize(payment_examples(inputs))
     is_early = F.col("date") < timestamp(split)
     later = examples.where(~is_early)
     training = lookup(examples.where(is_early), later.select("uuid").distinct(), ["uuid"], "left_anti")
-    training = materialize(training.selectExpr("double(failed) AS label", *FEATURES))
-    if training.isEmpty():
+    training = materialize(training.selectExpr("email", "double(failed) AS label", *FEATURES))
+    (failed_share,) = training.selectExpr("avg(label)").first()
+    if failed_share is None:
         return later.selectExpr("line_no", "failed", "0.5D AS risk")
 
-    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    model = LogisticRegression(family="binomial", regParam=0.003, maxIter=40, tol=1e-4).fit(encoder.transform(training))
+    buyers = training.groupBy("email").agg(F.expr("count(*) AS orders"), F.expr("sum(label) AS failures"))
+    encoder = FeatureHasher(inputCols=[*FEATURES, "buyer_excess"], outputCol="features", numFeatures=_FEATURE_SLOTS)
+
+    def encoded(rows: DataFrame, orders: str, failures: str) -> DataFrame:
+        excess = f"({failures} - {failed_share}D * ({orders})) / ({orders} + {_PRIOR_ORDERS})"
+        described = lookup(rows, buyers, ["email"], "left").selectExpr("*", f"nvl({excess}, 0) AS buyer_excess")
+        return encoder.transform(described)
+
+    learner = LogisticRegression(family="binomial", regParam=0.003, maxIter=40, tol=1e-4)
+    model = learner.fit(encoded(training, "orders - 1", "failures - label"))
     risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(encoder.transform(later)).select("line_no", "failed", risk.alias("risk"))
+    return model.transform(encoded(later, "orders", "failures")).select("line_no", "failed", risk.alias("risk"))
 
 
 def payment_failure_model(spark: SparkSession, data_dir: str, split: datetime = datetime(2020, 5, 1)) -> DataFrame:

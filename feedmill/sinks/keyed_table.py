@@ -52,8 +52,8 @@ class KeyedTable:
         self.compact_after = compact_after
 
     def reachable(self) -> bool:
-        """Whether the folder that holds, or will hold, the table answers."""
-        return self.folder.parent.reachable()
+        """Whether the table's folder exists or can be made."""
+        return self.folder.reachable(create=True)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the typed table, empty or from `rows`, unless it exists."""

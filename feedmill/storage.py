@@ -53,10 +53,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def reachable(self) -> bool:
-        """Like `exists`, but an unknown or silent file system gives False instead of an error."""
+    def reachable(self, create: bool = False) -> bool:
+        """Whether the folder exists or, with `create`, could be made. A silent file system gives False."""
         try:
-            return self.exists()
+            return (self.create() if create else self).exists()
         except (Py4JJavaError, IllegalArgumentException):
             return False
 

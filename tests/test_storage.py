@@ -43,7 +43,14 @@ def test_scratch_lies_in_the_shared_folder_which_a_cluster_must_name(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "x")
-    assert not Folder(spark, "nosuchscheme:///x").reachable()
+
+
+def test_a_table_is_reachable_wherever_its_folder_can_be_made(spark, folder):
+    folder.publish_text("file", "")
+    assert KeyedTable(folder / "not" / "there" / "yet", ORDERS, "k").reachable()
+    assert not KeyedTable(folder / "file" / "table", ORDERS, "k").reachable()
+    assert not KeyedTable(Folder(spark, "nosuchscheme:///x"), ORDERS, "k").reachable()
+    assert not (folder / "absent").reachable()
 
 
 def test_staging_keeps_values_and_replaces_only_the_given_runs(spark, folder):
