@@ -56,8 +56,10 @@ class KeyedTable:
         return self.folder.reachable(create=True)
 
     def create(self, rows: DataFrame | None = None) -> None:
-        """Create the typed table, empty or from `rows`, unless it exists."""
+        """Create the typed table, empty or from `rows`, unless it exists. Its folder must hold nothing else."""
         if not self._versions():
+            if self.folder.names():
+                raise ValueError(f"{self.folder.path} holds other data; pass its rows to create() on a new folder")
             self._write(conform(self.read() if rows is None else rows, self.schema), _SNAPSHOT, "", [])
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:

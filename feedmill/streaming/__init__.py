@@ -3,4 +3,6 @@
 A job takes streaming DataFrames and a work folder for its checkpoint and tables. It processes what has
 arrived and stops, or keeps running if given an interval, and it always resumes where it left off. No job
 sets a watermark: these feeds deliver rows days late, and a late row must still count.
+
+A checkpoint and its tables belong together. To start a job afresh, give it a new work folder.
 """

@@ -72,7 +72,7 @@ def publish_on_payment(
 
 def stream_order_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good record of every order file, ingested as the files arrive."""
-    return replay_tables(spark, data_dir, ["order_files"], ingest_files)
+    return replay_tables(spark, data_dir, ["order_files"], ingest_files, keys_per_row=0)
 
 
 def stream_orders_first_per_id(spark: SparkSession, data_dir: str) -> DataFrame:

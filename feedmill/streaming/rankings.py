@@ -71,4 +71,5 @@ def stream_street_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-ordered services of the last 24 hours, every four hours, kept while requests stream in."""
-    return replay_tables(spark, data_dir, ["service_orders"], rank_recent_services)
+    # A request is remembered once to drop redeliveries, and counted in six windows.
+    return replay_tables(spark, data_dir, ["service_orders"], rank_recent_services, keys_per_row=7)

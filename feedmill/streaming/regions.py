@@ -55,4 +55,4 @@ def export_series(docs: DataFrame, work: Folder) -> StreamJob:
 
 def stream_regional_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed's newest series with one row per region and date, kept while documents stream in."""
-    return replay_tables(spark, data_dir, ["region_docs"], export_series)
+    return replay_tables(spark, data_dir, ["region_docs"], export_series, keys_per_row=0)

@@ -36,21 +36,21 @@ class Replay:
 
 
 def replay_tables(
-    spark: SparkSession, data_dir: str, names: Sequence[str], make_job: Callable[..., StreamJob]
+    spark: SparkSession, data_dir: str, names: Sequence[str], make_job: Callable[..., StreamJob], keys_per_row: int = 1
 ) -> DataFrame:
     """Run `make_job(*streams, work=folder)` over whole tables, and return its result.
 
     Each table arrives in a few deliveries, in the order of its first column. As under a scheduler, the job
-    stops after each delivery and resumes from its checkpoint for the next.
+    stops after each delivery and resumes from its checkpoint for the next. `keys_per_row` is about how much
+    state a row adds; with 0, for a job without state, the session's partitioning is left as it is.
     """
     work = scratch_folder(spark, "stream")
     tables = {name: read_table(spark, data_dir, name) for name in names}
-    replays = in_parallel(
-        spark, *(partial(Replay, rows, rows[0], work / name) for name, rows in tables.items())
-    )
+    replays = in_parallel(spark, *(partial(Replay, rows, rows[0], work / name) for name, rows in tables.items()))
+    max_keys = keys_per_row * sum(replay.row_count for replay in replays) if keys_per_row else None
     job = make_job(*(replay.stream for replay in replays), work=work / "job")
     for number in range(DELIVERIES):
         for replay in replays:
             replay.deliver(number)
-        job.drain(max_keys=sum(replay.row_count for replay in replays))
+        job.drain(max_keys)
     return job.result()

@@ -101,6 +101,26 @@ def test_a_failed_upsert_changes_nothing(spark, table):
     assert_rows(table.read(), [("a", False, 1.0)])
 
 
+def test_a_plain_parquet_folder_is_not_mistaken_for_an_empty_table(spark, folder):
+    (folder / "plain").publish_table(small(spark, ORDERS, [("a", True, 1.0)]))
+    with pytest.raises(ValueError, match="holds other data"):
+        KeyedTable(folder / "plain", ORDERS, "k").create()
+
+
+def test_a_write_is_refused_if_another_job_committed_meanwhile(spark, folder, monkeypatch):
+    table, draft = KeyedTable(folder, ORDERS, "k"), Folder.draft
+
+    def draft_after_a_rival_write(self):
+        monkeypatch.undo()
+        table.put(small(spark, ORDERS, [("a", True, 1.0)]))
+        return draft(self)
+
+    monkeypatch.setattr(Folder, "draft", draft_after_a_rival_write)
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.upsert(small(spark, ORDERS, [("a", False, 2.0)]), ["paid"])
+    assert_rows(table.read(), [("a", True, 1.0)])
+
+
 def test_a_labelled_batch_is_applied_once_even_after_compaction(spark, folder):
     table = KeyedTable(folder, "k int, n int", "k", compact_after=2)
     for n in range(5):
