@@ -4,43 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import lookup
 from feedmill.storage import materialize
 
-# A remainder of this many edges, 16 MB, is cheaper to finish in one task than by further shuffles.
-TASK_EDGES = 1_000_000
+# One order of the nodes serves this many passes in a row, in which a hub gathers all its leaves.
+_PASSES_PER_ORDER = 4
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for the undirected `edges (a, b)` between whole-number nodes.
 
     A component is named by one of its nodes. Nodes that are linked only to themselves are left out.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the
-    name of its neighbour with the lowest hash, itself included. Each pass removes a steady share of the
-    nodes, so even a long chain needs a logarithmic number of passes, and hubs are reduced before shuffling.
+    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020) until no edge is left: every
+    node takes the name of its neighbour with the lowest hash, itself included. A pass removes a steady share of
+    the nodes, so even a long chain needs a logarithmic number of passes, and hubs are reduced before shuffling.
     """
     renamings = []
     edges = materialize(edges.where("a != b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
-    while edges.count() > task_edges:
-        renaming, edges = _contract(edges, seed=len(renamings))
+    while not edges.isEmpty():
+        renaming, edges = _contract(edges, seed=len(renamings) // _PASSES_PER_ORDER)
         renamings.append(renaming)
+    if not renamings:
+        return edges.toDF("node", "component")
 
-    labels = materialize(_label_small_graph(edges))
+    labels = renamings.pop().toDF("node", "component")
     for renaming in reversed(renamings):
         named = lookup(renaming, labels, {"new_name": "node"}, "left")
-        labels = materialize(named.selectExpr("node", "coalesce(component, new_name) AS component"))
-    return labels
+        labels = named.selectExpr("node", "coalesce(component, new_name) AS component")
+    return materialize(labels)
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add each row's `component`. A row without edges is a component of its own."""
-    labelled = lookup(rows, connected_components(edges, task_edges), {node: "node"}, "left")
+    labelled = lookup(rows, connected_components(edges), {node: "node"}, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
@@ -69,23 +69,3 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         "least(new_name, new_name_b) AS a", "greatest(new_name, new_name_b) AS b"
     )
     return renaming, materialize(remaining.distinct())
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # A nested function is sent to the executor by value, so the package need not be installed there.
-    def label(batches):
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, higher := root[root]):
-                root = higher
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -7,12 +7,12 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.components import TASK_EDGES, with_component
+from feedmill.operators.components import with_component
 
 _CELLS_PER_COLUMN = 2**32
 
 
-def with_cluster(points: DataFrame, x: str, y: str, reach: int, task_edges: int = TASK_EDGES) -> DataFrame:
+def with_cluster(points: DataFrame, x: str, y: str, reach: int) -> DataFrame:
     """Add `component`, shared by points that a chain of steps of at most `reach` joins.
 
     `x` and `y` are non-null 32-bit integers. The plane is cut into cells so small that any two points in a
@@ -41,7 +41,7 @@ def with_cluster(points: DataFrame, x: str, y: str, reach: int, task_edges: int
         .join(rims.toDF("b", "other_rim"), "b")
         .where(f"exists(rim, p -> exists(other_rim, q -> {within_reach}))")
     )
-    return with_component(placed, "_cell", edges, task_edges).drop("_cell")
+    return with_component(placed, "_cell", edges).drop("_cell")
 
 
 def _steps_within_reach(side: int, reach: int) -> list[int]:

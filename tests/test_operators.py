@@ -133,13 +133,12 @@ def test_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     assert len(set(sample) & set(rows_of(stratified_sample(rows, ["s"], "id", 100, seed=2)))) < 60
 
 
-@pytest.mark.parametrize("task_edges", [0, 150, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, task_edges):
+def test_components_of_a_chain_a_star_and_random_edges(spark):
     random = Random(3)
     chain = random.sample(range(-100, 100), 200)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (2**63 - 1, -(2**63))]
     edges += [tuple(random.sample(range(2000, 2200), 2)) for _ in range(100)] * 2
-    found = rows_of(connected_components(small(spark, "a bigint, b bigint", [*edges, (5000, 5000)]), task_edges))
+    found = rows_of(connected_components(small(spark, "a bigint, b bigint", [*edges, (5000, 5000)])))
     assert brute_force.partition(found) == brute_force.components(edges)
     assert len(found) == len(dict(found))
 
