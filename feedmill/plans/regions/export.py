@@ -2,7 +2,8 @@
 
 An export folder holds:
 
-* `current/`: the newest valid series of every feed. The files, taken by name, are in date order.
+* `current/`: the newest valid series of every feed. The files, taken by name, are in date order. A hidden
+  file beside them notes the last fetch that they cover.
 * `snapshots/snapshot_date=<day>/`: the series as fetched on that day.
 * `invalid/`: a Parquet report of the documents that the last export could not use.
 
@@ -12,7 +13,7 @@ A feed without a valid document keeps the rows that it already has, so a broken
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from feedmill.sources.tables import table_path
 from feedmill.storage import Folder, materialize, scratch_folder
 
 EXPORT_SCHEMA = "feed_id bigint, date string, infected bigint, recovered bigint, dead bigint, region string"
+_LAST_FETCH = "_last_fetch.txt"
 
 
 @dataclass(frozen=True)
@@ -45,39 +47,27 @@ class SeriesExport:
     folder: Folder
 
     def run(self, run_date: date) -> None:
-        """The daily run: overwrite the current export and write the snapshot of `run_date`."""
-        in_parallel(self.folder.spark, self.write_current, partial(self.write_snapshots, run_date))
+        """The daily run: overwrite the current export and write the snapshot of `run_date`.
 
-    def write_current(self, since: date | None = None) -> None:
-        """Replace the current export, whole or not at all, and report the invalid documents.
-
-        Pass the day of the last export as `since`, so that the documents before it are not read again.
+        It parses, once, only the documents fetched since the last export or since that day began.
         """
-        latest = materialize(without_superseded(decode_documents(self._documents(since)), "feed_id"))
-        rows = _replace_feeds(self.read_current(), latest, ["feed_id"]).orderBy("date", "region", "feed_id")
+        covered = self._last_fetch()
+        since = covered and min(covered + timedelta.resolution, datetime.combine(run_date, time.min))
+        latest = materialize(self._newest_per_day(since))
         in_parallel(
             self.folder.spark,
-            partial((self.folder / "current").publish, csv_writer(rows).save),
-            partial((self.folder / "invalid").publish, invalid_documents(latest).write.parquet),
+            partial(self._replace_current, without_superseded(latest, "feed_id")),
+            partial(self._replace_snapshots, latest.where(F.col("snapshot_date") == run_date)),
         )
 
+    def write_current(self, since: date | None = None) -> None:
+        """Replace the current export, whole or not at all, from all documents or those fetched `since` a day."""
+        self._replace_current(materialize(without_superseded(decode_documents(self._documents(since)), "feed_id")))
+
     def write_snapshots(self, run_date: date | None = None) -> None:
         """Write the snapshot of `run_date`, or of every day with documents. Other days stay as they are."""
-        docs, written = self._documents(since=run_date), self.read_snapshots()
-        if run_date:
-            docs = docs.where(F.col("fetched_at") < timestamp(run_date + timedelta(days=1)))
-        docs = docs.selectExpr("*", "date(fetched_at) AS snapshot_date")
-
-        keys, days = ["snapshot_date", "feed_id"], []
-        latest = without_superseded(decode_documents(docs), *keys)
-        if written is not None:
-            latest = materialize(latest)
-            days = [row.snapshot_date for row in valid_documents(latest).select("snapshot_date").distinct().collect()]
-            written = written.where(F.col("snapshot_date").isin(days))
-        rows = _replace_feeds(written, latest, keys)
-        (self.folder / "snapshots").publish_partitions(
-            csv_writer(rows).partitionBy("snapshot_date").save, (f"snapshot_date={day}" for day in days)
-        )
+        latest = self._newest_per_day(run_date, run_date and run_date + timedelta(days=1))
+        self._replace_snapshots(materialize(latest) if (self.folder / "snapshots").exists() else latest)
 
     def read_current(self) -> DataFrame | None:
         """The current export, or `None` before the first one."""
@@ -90,14 +80,49 @@ class SeriesExport:
 
     def read_invalid(self) -> DataFrame:
         """The documents that the last export could not use."""
-        return (self.folder / "invalid").read_table(INVALID_SCHEMA)
+        return (self.folder / "invalid").latest().read_table(INVALID_SCHEMA)
+
+    def _replace_current(self, latest: DataFrame) -> None:
+        self.folder.finish_swaps()
+        rows = _replace_feeds(self.read_current(), latest, ["feed_id"]).orderBy("date", "region", "feed_id")
+        draft = self.folder.draft()
+        *_, (last_fetch,) = in_parallel(
+            self.folder.spark,
+            partial(csv_writer(rows).save, draft.path),
+            partial((self.folder / "invalid").publish, invalid_documents(latest).write.parquet),
+            latest.agg(F.max("fetched_at")).first,
+        )
+        if covered := last_fetch or self._last_fetch():
+            draft.publish_text(_LAST_FETCH, covered.isoformat())
+        draft.move_to(self.folder / "current")
+
+    def _replace_snapshots(self, latest: DataFrame) -> None:
+        (self.folder / "snapshots").finish_swaps()
+        written, days = self.read_snapshots(), []
+        if written is not None:
+            days = [row.snapshot_date for row in valid_documents(latest).select("snapshot_date").distinct().collect()]
+            written = written.where(F.col("snapshot_date").isin(days))
+        rows = _replace_feeds(written, latest, ["snapshot_date", "feed_id"])
+        (self.folder / "snapshots").publish_partitions(
+            csv_writer(rows).partitionBy("snapshot_date").save, (f"snapshot_date={day}" for day in days)
+        )
+
+    def _last_fetch(self) -> datetime | None:
+        current = (self.folder / "current").latest()
+        return datetime.fromisoformat(current.read_text(_LAST_FETCH)) if current.has_text(_LAST_FETCH) else None
 
     def _read(self, name: str, schema: str) -> DataFrame | None:
-        return read_csv_export(self.folder / name, schema) if (self.folder / name).exists() else None
+        folder = (self.folder / name).latest()
+        return read_csv_export(folder, schema) if folder.exists() else None
 
-    def _documents(self, since: date | None) -> DataFrame:
+    def _documents(self, since: date | None, before: date | None = None) -> DataFrame:
         docs = read_landed(self.folder.spark, self.source, "region_docs")
-        return docs.where(F.col("fetched_at") >= timestamp(since)) if since else docs
+        docs = docs.where(F.col("fetched_at") >= timestamp(since)) if since else docs
+        return docs.where(F.col("fetched_at") < timestamp(before)) if before else docs
+
+    def _newest_per_day(self, since: date | None, before: date | None = None) -> DataFrame:
+        docs = self._documents(since, before).selectExpr("*", "date(fetched_at) AS snapshot_date")
+        return without_superseded(decode_documents(docs), "snapshot_date", "feed_id")
 
 
 def _replace_feeds(written: DataFrame | None, latest: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,13 +2,17 @@
 
 Output is written under a hidden name and renamed into place, so readers never see half of it. Nothing
 here deletes: a replaced folder is kept under `_replaced`, from where a bad run can be rolled back.
+
+A rename cannot overwrite a folder. So a replacement is first renamed into `_incoming`, which commits it, and then
+swapped in. If a job stops in between, `latest` still finds the replacement and `finish_swaps` completes the swap.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterable
-from functools import cached_property
+from functools import cache, cached_property
+from hashlib import sha256
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -40,9 +44,26 @@ class Folder:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def tag(self) -> str:
+        """A short name for this place, by which the job that works here marks what it writes elsewhere."""
+        return sha256(self.uri.encode()).hexdigest()[:16]
+
+    @cached_property
+    def _path_class(self):
+        return self._parent._path_class if self._parent else getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
+
+    @property
+    def _incoming(self) -> Folder:
+        return self.parent / "_incoming" / self.name
 
     @cached_property
     def _file_system(self):
@@ -60,6 +81,10 @@ class Folder:
         except (Py4JJavaError, IllegalArgumentException):
             return False
 
+    def is_empty(self) -> bool:
+        """Whether the folder exists and holds nothing at all."""
+        return self.exists() and len(self._file_system.listStatus(self._hadoop_path)) == 0
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the visible children that start with `prefix`."""
         if not self.exists():
@@ -74,9 +99,30 @@ class Folder:
 
     def move_to(self, destination: Folder) -> None:
         """Rename to `destination`. Whatever stood there is kept under `_replaced` beside it."""
-        parent = destination.parent.create()
+        destination._finish_swap()
         if destination.exists():
-            destination.move_to(parent / "_replaced" / f"{destination._hadoop_path.getName()}-{uuid4().hex}")
+            self._rename(destination._incoming)
+            destination._finish_swap()
+        else:
+            self._rename(destination)
+
+    def latest(self) -> Folder:
+        """Where to read this folder: here, or in its replacement while that is not swapped in yet."""
+        return self._incoming if self._incoming.exists() else self
+
+    def finish_swaps(self) -> None:
+        """Swap in the replacements of this folder's children that a stopped job left waiting."""
+        for name in (self / "_incoming").names():
+            (self / name)._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if self._incoming.exists():
+            if self.exists():
+                self._rename(self.parent / "_replaced" / f"{self.name}-{uuid4().hex}")
+            self._incoming._rename(self)
+
+    def _rename(self, destination: Folder) -> None:
+        destination.parent.create()
         if not self._file_system.rename(self._hadoop_path, destination._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {destination.path}")
 
@@ -115,8 +161,11 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    def has_text(self, name: str) -> bool:
+        return (self / name).latest().exists()
+
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open((self / name)._hadoop_path)
+        stream = self._file_system.open((self / name).latest()._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -136,12 +185,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new path under `spark.checkpoint.dir`. Only a local session may do without that setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmill-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root) / f"feedmill-{purpose}-{uuid4().hex}"
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, root or _local_scratch()) / f"feedmill-{purpose}-{uuid4().hex}"
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="feedmill-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date
+from itertools import count
 
 import pytest
 
@@ -94,6 +95,41 @@ def test_a_rerun_replaces_one_day_and_a_stopped_one_nothing(land, export):
     assert snapshots() == [(1, 1, "old"), (2, 1, "new"), (2, 1, "new"), (2, 2, "old")]
 
 
+def test_a_daily_run_opens_no_document_of_the_day_before(land, export):
+    land(1, 1, 1, document("a", region("first day", [1])))
+    export.run(date(2020, 6, 1))
+    land(1, 1, 1, document("a", region("would be reread", [1])))
+    land(2, 2, 2, document("a", region("second day", [1])))
+    export.run(date(2020, 6, 2))
+    assert rows_of(export.read_current(), "feed_id", "region") == [(1, "first day"), (2, "second day")]
+    assert rows_of(export.read_snapshots(), "snapshot_date", "feed_id") == [(date(2020, 6, n), n) for n in (1, 2)]
+
+
+@pytest.mark.parametrize("name", ["current", "snapshot_date=2020-06-02"])
+def test_a_stop_at_any_rename_of_a_swap_loses_no_feed(land, export, monkeypatch, name):
+    rename = Folder._rename
+    land(9, 9, 1, document("a", region("quiet feed", [1])))
+    land(0, 0, 2, document("a", region("busy feed", [1])))
+    export.run(date(2020, 6, 2))
+
+    def rename_or_stop(source, destination):
+        if name in (source.name, destination.name) and next(renames) == stop:
+            raise Stopped
+        rename(source, destination)
+
+    for stop in (1, 2, 3):
+        land(stop - 1, stop - 1, 2, "spoilt after it was exported")
+        land(stop, stop, 2, document("a", region("busy feed", [1])))
+        renames = count(1)
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Folder, "_rename", rename_or_stop)
+            export.run(date(2020, 6, 2))
+        assert (9,) in rows_of(export.read_current(), "feed_id")
+        export.run(date(2020, 6, 2))
+    assert_rows(export.read_current().select("feed_id"), zip([0, 1, 2, 3, 9]))
+    assert_rows(export.read_snapshots().select("feed_id"), zip([0, 1, 2, 3]))
+
+
 def test_the_forecast_at_least_halves_the_error_of_repeating_the_last_total(spark, large_data_dir):
     last_known = dict(
         sql_rows(
