@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.dates import run_label
 from feedmill.functions.money import cents
+from feedmill.operators.reshape import stack
 from feedmill.plans.orders.batch import loadable_batch
 from feedmill.plans.orders.dataset import OrderInputs
 from feedmill.plans.orders.target import UPDATE_COLUMNS, copy_of_target
-from feedmill.session import in_parallel
+from feedmill.session import cached, in_parallel
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources.tables import DEFAULT_RUN_AT
 from feedmill.storage import Folder, materialize, scratch_folder
@@ -21,18 +22,21 @@ from feedmill.storage import Folder, materialize, scratch_folder
 SUMMARY_SCHEMA = "order_day date, orders bigint, paid_orders bigint, paid_cents bigint, refreshed_by string"
 
 
-def daily_revenue(published: DataFrame) -> DataFrame:
-    """Orders, paid orders and paid cents per day. Whole cents add up the same in any order."""
-    paid_cents = F.when(F.col("payment_status"), cents(F.col("total_price")).cast("bigint"))
+def daily_revenue(published: DataFrame, sign: str = "1") -> DataFrame:
+    """Orders, paid orders and paid cents per day, each row counted `sign` times. Cents add up exactly."""
+    paid = F.expr(f"if(payment_status, {sign}, NULL)")
     return published.groupBy(F.expr("date(date) AS order_day")).agg(
-        F.expr("count(*) AS orders"),
-        F.expr("count_if(payment_status) AS paid_orders"),
-        F.coalesce(F.sum(paid_cents), F.lit(0)).alias("paid_cents"),
+        F.expr(f"sum({sign}) AS orders"),
+        F.coalesce(F.sum(paid), F.lit(0)).alias("paid_orders"),
+        F.coalesce(F.sum(paid * cents(F.col("total_price")).cast("bigint")), F.lit(0)).alias("paid_cents"),
     )
 
 
 class RevenueSummary:
-    """The summary of `target`, kept in `folder`. `refreshed_by` is the label of a day's last batch."""
+    """The summary of `target`, kept in `folder`. `refreshed_by` is the label of a day's last batch.
+
+    Once the summary exists, every batch for the target must go through its `upsert`.
+    """
 
     def __init__(self, target: KeyedTable, folder: Folder) -> None:
         self.target = target
@@ -40,20 +44,25 @@ class RevenueSummary:
 
     def create(self) -> RevenueSummary:
         """Summarise the whole target, unless the summary exists."""
-        self.table.create(daily_revenue(self.target.read()).withColumn("refreshed_by", F.lit(None)))
+        with cached(daily_revenue(self.target.read())) as days:
+            self.table.create(days.withColumn("refreshed_by", F.lit(None)))
         return self
 
     def upsert(self, batch: DataFrame, label: str) -> None:
-        """Upsert a batch into the target, and write anew the days in which it inserted or changed a row.
+        """Upsert a batch into the target, and adjust the days in which it inserted or changed a row.
 
-        Days are recounted rather than adjusted, and both writes carry `label`, so repeating the call counts
-        nothing twice and finishes the work of a call that stopped halfway.
+        Only the changed rows are read: each adds what it is now and takes away what it was. Both writes are
+        labelled, so repeating the call counts nothing twice and finishes a call that stopped halfway.
         """
-        self.target.upsert(batch, UPDATE_COLUMNS, label)
-        # One row per calendar day is small enough to broadcast.
-        days = F.broadcast(self.target.changes(label).selectExpr("date(date) AS touched_day").distinct())
-        touched = self.target.read().join(days, F.expr("date(date) <=> touched_day"), "left_semi")
-        self.table.put(daily_revenue(touched).withColumn("refreshed_by", F.lit(label)), label)
+        own_label = f"summary-{self.table.folder.tag}-{label}"
+        self.target.upsert(batch, UPDATE_COLUMNS, own_label)
+        changes = self.target.changes(own_label)
+        before = changes.where("change = 'update'").withColumn("payment_status", F.col("old_payment_status"))
+        moves = daily_revenue(stack(changes.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))), "sign")
+        with cached(moves):
+            totals = (F.sum(name).alias(name) for name in ("orders", "paid_orders", "paid_cents"))
+            adjusted = stack(moves, self.table.read(keys=moves)).groupBy("order_day").agg(*totals)
+            self.table.put(adjusted.withColumn("refreshed_by", F.lit(label)), label)
 
 
 def revenue_summary_refresh(

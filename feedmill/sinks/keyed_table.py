@@ -1,17 +1,23 @@
-"""Upserts on plain Parquet.
+"""Upserts on plain Parquet, at the cost of the batch and not of the table.
 
-Rewriting a large table for every batch is too slow, and overwriting files that are being read is unsafe.
-So a table is a folder with one full snapshot and a few later folders that hold only changed rows. Each
-appears by a single rename, and a reader takes a key from the newest folder that has it. There must be one
-writer at a time. Folders older than the newest snapshot are history that reads of the table do not touch.
+Keys are hashed to parts of about a million rows. A write adds one folder with only the changed rows, by part,
+and a reader takes a key from the newest folder that has it. A batch reads only the parts of its keys. When a part
+has many layers, its newest are merged; a large old layer joins in only once the changes rival it.
+
+A write takes effect when its small file in `commits/` appears, by a single rename. That file lists the layers
+of every part. There must be one writer at a time. Folders that the newest commit does not list are history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from urllib.parse import quote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,134 +26,197 @@ from feedmill.operators.merge import UpsertCounts, upsert_changes
 from feedmill.operators.reshape import conform
 from feedmill.storage import Folder
 
-_PREFIX = "version="
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_FEWEST_PARTS = 4
 
+# A folder's name, and how many rows of one part it holds.
+_Layer = tuple[str, int]
 
-class _Version(NamedTuple):
-    """One folder of a table, named like `version=00000003-changes-20200607T090000`."""
 
-    name: str
-    number: int
-    kind: str
-    label: str
+@dataclass(frozen=True)
+class _Commit:
+    """The table after a write: each part's layers, oldest first, and its `size` if known. Then what was written."""
 
-    @classmethod
-    def parse(cls, name: str) -> _Version:
-        number, kind, label = name.removeprefix(_PREFIX).split("-", 2)
-        return cls(name, int(number), kind, label)
+    number: int
+    parts: list[list[_Layer]]
+    size: int | None
+    label: str = ""
+    folder: str = ""
+    inserted: int = 0
+    changed: int = 0
 
 
 class KeyedTable:
     """A table with one row per value of `key`.
 
-    A write may carry a `label` that names its batch. A batch whose label is already in the table is not
-    applied again, which makes a restarted job or a replayed micro-batch harmless.
+    A write may carry a `label` that names its batch, and must differ between jobs. A batch whose label is
+    already in the table is not applied again, which makes a restarted job or a replayed micro-batch harmless.
+    Rows are found by `key`, or by the column `found_by`, whose value must never change for a key.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, key: str, compact_after: int = 16) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        key: str,
+        found_by: str | None = None,
+        compact_after: int = 8,
+        part_rows: int = 1_000_000,
+    ) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
+        self.found_by = found_by or key
         self.compact_after = compact_after
+        self.part_rows = part_rows
+        self._known = _Commit(0, self._empty_parts(0), 0)
 
     def reachable(self) -> bool:
         """Whether the table's folder exists or can be made."""
         return self.folder.reachable(create=True)
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._head().number > 0
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the typed table, empty or from `rows`, unless it exists. Its folder must hold nothing else."""
-        if not self._versions():
-            if self.folder.names():
-                raise ValueError(f"{self.folder.path} holds other data; pass its rows to create() on a new folder")
-            self._write(conform(self.read() if rows is None else rows, self.schema), _SNAPSHOT, "", [])
+        if self.exists():
+            return
+        if any(not name.startswith(("version=", "commits", "labels")) for name in self.folder.names()):
+            raise ValueError(f"{self.folder.path} holds other data; pass its rows to create() on a new folder")
+        created = self._known
+        if rows is not None:
+            created = self._write(conform(rows, self.schema), replace(created, parts=self._empty_parts(rows.count())))
+        self._commit(replace(created, size=sum(size for layers in created.parts for _, size in layers)))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `keys`.
+        """The current rows, or only those found by a value in `keys`, which is read twice.
 
-        The snapshot is not shuffled as long as the changed keys and `keys` are small enough to broadcast.
+        A part's oldest layer is not shuffled as long as its later changes and `keys` are small enough to broadcast.
         """
-        snapshot, changes = self._live(self._versions())
-        if keys is not None:
-            current = self._newest(snapshot + changes, keys)
-        elif snapshot and changes:
-            unchanged = self._match(self._scan(snapshot), self._scan(changes), "left_anti")
-            current = unchanged.unionByName(self._newest(changes))
-        else:
-            current = self._newest(snapshot + changes)
-        return current.drop("change", "version")
+        parts = dict(enumerate(self._head().parts))
+        if keys is not None and any(parts.values()):
+            touched = {row[0]: parts[row[0]] for row in keys.select(self._part(len(parts))).distinct().collect()}
+            rows = self._match(self._scan(touched), keys, self.found_by, "left_semi")
+            return self._newest(rows, touched.values())
+        oldest = self._scan({part: layers[:1] for part, layers in parts.items()}).drop("version")
+        later = {part: layers[1:] for part, layers in parts.items()}
+        if not any(later.values()):
+            return oldest
+        changes = self._scan(later)
+        return self._match(oldest, changes, self.key, "left_anti").union(self._newest(changes, later.values()))
 
     def count(self) -> int:
-        """The current number of rows."""
-        return self.read().count()
+        """The current number of rows. Upserts keep it up to date; only after a `put` are the rows counted."""
+        size = self._head().size
+        return self.read().count() if size is None else size
 
     def put(self, rows: DataFrame, label: str = "") -> None:
-        """Insert the rows of new keys and replace those of stored keys. A null key is a key."""
-        versions = self._versions()
-        if not self._labelled(versions, label):
-            self._append(conform(rows, self.schema), label, versions)
+        """Insert the rows of new keys and replace those of stored keys, without reading any. A null key is a key."""
+        if not self._labelled(label):
+            written = self._write(conform(rows, self.schema), self._head())
+            self._tidy(self._commit(replace(written, label=label, size=None)))
 
     def upsert(self, batch: DataFrame, update_columns: Sequence[str], label: str = "") -> UpsertCounts:
         """Insert new keys and give stored keys the batch's `update_columns`. Only changes are written.
 
-        The batch's key must be unique and not null. The batch is read twice, so pass a stored or cached one.
+        The batch's key must be unique and not null. The batch is read repeatedly, so pass a stored or cached one.
         """
-        versions = self._versions()
-        written = self._labelled(versions, label)
-        if not written:
-            batch = conform(batch, self.schema)
-            changes = upsert_changes(self.read(keys=batch), batch, self.key, update_columns)
-            written = [self._append(changes, label, versions)]
-        counts = self._scan(written).selectExpr("count_if(change = 'insert')", "count_if(change = 'update')")
-        return UpsertCounts(*counts.first())
+        if not (written := self._labelled(label)):
+            head, batch = self._head(), conform(batch, self.schema)
+            written = self._write(upsert_changes(self.read(keys=batch), batch, self.key, update_columns), head)
+            size = None if head.size is None else head.size + written.inserted
+            self._tidy(self._commit(replace(written, label=label, size=size)))
+        return UpsertCounts(written.inserted, written.changed)
 
     def changes(self, label: str) -> DataFrame:
-        """The rows that the upsert with this label wrote, with `change` being `insert` or `update`."""
-        return self._scan(self._labelled(self._versions(), label)).drop("version")
-
-    def compact(self) -> None:
-        """Write the current rows as a new snapshot, so that reads have no changes to resolve."""
-        versions = self._versions()
-        self._write(self.read(), _SNAPSHOT, "", versions)
+        """The rows that the upsert with this label wrote, with `change` and each replaced `old_<column>`."""
+        old = [StructField(f"old_{field.name}", field.dataType) for field in self.schema]
+        schema = StructType([*self.schema, StructField("change", StringType()), *old])
+        if not (written := self._labelled(label)):
+            raise LookupError(f"{self.folder.path} has no batch {label}")
+        return (self.folder / written.folder).read_table(schema).drop("part")
 
-    def _newest(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(versions) if keys is None else self._match(self._scan(versions), keys, "left_semi")
-        return keep_last(rows, [self.key], ["version"]) if len(versions) > 1 else rows
+    def _empty_parts(self, n_rows: int) -> list[list[_Layer]]:
+        return [[] for _ in range(max(_FEWEST_PARTS, n_rows // self.part_rows))]
 
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return rows.join(keys.selectExpr(f"`{self.key}` AS _key"), F.expr(f"`{self.key}` <=> _key"), how)
+    def _part(self, n_parts: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.found_by).cast(self.schema[self.found_by].dataType)), n_parts)
 
-    def _versions(self) -> list[_Version]:
-        return [_Version.parse(name) for name in self.folder.names(_PREFIX)]
+    def _scan(self, parts: dict[int, list[_Layer]]) -> DataFrame:
+        paths = [f"{self.folder.path}/{name}/part={part}" for part, layers in parts.items() for name, _ in layers]
+        reader = self.folder.spark.read.schema(StructType([*self.schema, StructField("version", StringType())]))
+        return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths).drop("part")
 
-    @staticmethod
-    def _labelled(versions: list[_Version], label: str) -> list[_Version]:
-        return [version for version in versions if label and version.label == label]
+    def _newest(self, rows: DataFrame, parts: Iterable[list[_Layer]]) -> DataFrame:
+        overlap = any(len(layers) > 1 for layers in parts)
+        return (keep_last(rows, [self.key], ["version"]) if overlap else rows).drop("version")
 
     @staticmethod
-    def _live(versions: list[_Version]) -> tuple[list[_Version], list[_Version]]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        snapshot = [version for version in versions if version.kind == _SNAPSHOT][-1:]
-        return snapshot, versions[versions.index(snapshot[0]) + 1 :] if snapshot else versions
-
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        extras = [StructField("change", StringType()), StructField("version", StringType())]
-        reader = self.folder.spark.read.schema(StructType([*self.schema, *extras]))
-        if versions:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / version.name).path for version in versions))
-
-    def _append(self, rows: DataFrame, label: str, versions: list[_Version]) -> _Version:
-        written = self._write(rows, _CHANGES, label, versions)
-        if len(self._live([*versions, written])[1]) >= self.compact_after:
-            self.compact()
-        return written
-
-    def _write(self, rows: DataFrame, kind: str, label: str, versions: list[_Version]) -> _Version:
-        draft = self.folder.draft()
-        rows.write.parquet(draft.path)
-        if self._versions()[-1:] != versions[-1:]:
+    def _match(rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+        return rows.join(keys.selectExpr(f"`{column}` AS _key"), F.expr(f"`{column}` <=> _key"), how)
+
+    def _write(self, rows: DataFrame, base: _Commit) -> _Commit:
+        """Write `rows` as a new layer on the parts of `base`. Nobody sees them until the result is committed."""
+        name = f"version={base.number + 1:012d}-{uuid4().hex}"
+        parted = rows.withColumn("part", self._part(len(base.parts))).hint("rebalance", "part")
+        parted.sortWithinPartitions("part", self.found_by).write.partitionBy("part").parquet((self.folder / name).path)
+        sizes, changes = Counter(), Counter()
+        written = (self.folder / name).read_table("change string, part int")
+        for part, change, count in written.groupBy("part", "change").count().collect():
+            sizes[part] += count
+            changes[change] += count
+        parts = [[*layers, (name, sizes[part])] if sizes[part] else layers for part, layers in enumerate(base.parts)]
+        return _Commit(base.number, parts, base.size, "", name, changes["insert"], changes["update"])
+
+    def _tidy(self, head: _Commit) -> None:
+        """Deal the table out anew each time it has doubled. Otherwise merge layers in the parts that have many."""
+        at_least = sum(max((size for _, size in layers), default=0) for layers in head.parts)
+        if at_least > 2 * self.part_rows * len(head.parts):
+            self._commit(self._write(self.read(), replace(head, parts=self._empty_parts(at_least))))
+            return
+        stay = [layers if len(layers) <= self.compact_after else _settled(layers) for layers in head.parts]
+        merged = {part: layers[len(stay[part]) :] for part, layers in enumerate(head.parts)}
+        if any(merged.values()):
+            self._commit(self._write(self._newest(self._scan(merged), merged.values()), replace(head, parts=stay)))
+
+    def _commit(self, written: _Commit) -> _Commit:
+        commit = replace(written, number=written.number + 1)
+        if self._is_committed(commit.number):
             raise RuntimeError(f"Another job wrote to {self.folder.path} meanwhile; nothing was changed")
-        name = f"{_PREFIX}{versions[-1].number + 1 if versions else 0:08d}-{kind}-{label}"
-        draft.move_to(self.folder / name)
-        return _Version.parse(name)
+        if commit.label:
+            (self.folder / "labels").publish_text(quote(commit.label, safe=""), str(commit.number))
+        (self.folder / "commits").publish_text(f"{commit.number}.json", json.dumps(asdict(commit)))
+        self._known = commit
+        return commit
+
+    def _is_committed(self, number: int) -> bool:
+        return (self.folder / "commits" / f"{number}.json").exists()
+
+    def _load(self, number: int) -> _Commit:
+        return _Commit(**json.loads((self.folder / "commits").read_text(f"{number}.json")))
+
+    def _head(self) -> _Commit:
+        """The newest commit. Commits are numbered without gaps, so it is found without listing the history."""
+        number, step = self._known.number, 1
+        while step:
+            number, step = (number + step, 2 * step) if self._is_committed(number + step) else (number, step // 2)
+        if number != self._known.number:
+            self._known = self._load(number)
+        return self._known
+
+    def _labelled(self, label: str) -> _Commit | None:
+        """A label's file is written just before its commit, so it counts only if that commit bears it out."""
+        labels, name = self.folder / "labels", quote(label, safe="")
+        if label and labels.has_text(name) and self._is_committed(number := int(labels.read_text(name))):
+            commit = self._load(number)
+            return commit if commit.label == label else None
+        return None
+
+
+def _settled(layers: list[_Layer]) -> list[_Layer]:
+    """The old layers to leave alone: up to the last that is over twice the size of the two or more after it."""
+    stay = len(layers) - 2
+    while stay and layers[stay - 1][1] <= 2 * sum(size for _, size in layers[stay:]):
+        stay -= 1
+    return layers[:stay]

@@ -1,8 +1,12 @@
 """Folders, staging, CSV exports and the two kinds of keyed table."""
 
+from collections import Counter
+from contextlib import nullcontext
 from datetime import date, datetime
 from types import SimpleNamespace
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sinks.staging import Staging
 from feedmill.sources.database import Database, embedded_database
 from feedmill.storage import Folder, scratch_folder
-from tests.helpers import assert_rows, small
+from tests.helpers import Stopped, assert_rows, small, stopping
 from tests.odd_rows import TEXTS
 
 MONDAY, TUESDAY = datetime(2020, 6, 1, 1), datetime(2020, 6, 2, 1)
@@ -57,8 +61,10 @@ def test_staging_keeps_values_and_replaces_only_the_given_runs(spark, folder):
     staging = Staging(folder)
     assert staging.load("notes", [MONDAY]) is None
     staging.save("notes", small(spark, "text string", zip(TEXTS)), [MONDAY, TUESDAY])
+    assert len((folder / "notes").names("copy=")) == 1
+    assert_rows(staging.load("notes", [MONDAY, TUESDAY]), zip(TEXTS))
     staging.save("notes", small(spark, "text string", []), [TUESDAY])
-    assert_rows(staging.load("notes", [MONDAY]), [(text, MONDAY) for text in TEXTS])
+    assert_rows(staging.load("notes", [MONDAY]), zip(TEXTS))
     assert_rows(staging.load("notes", [TUESDAY]), [])
     with pytest.raises(LookupError, match="notes"):
         staging.require("notes", [MONDAY, datetime(2020, 6, 3)])
@@ -108,14 +114,14 @@ def test_a_plain_parquet_folder_is_not_mistaken_for_an_empty_table(spark, folder
 
 
 def test_a_write_is_refused_if_another_job_committed_meanwhile(spark, folder, monkeypatch):
-    table, draft = KeyedTable(folder, ORDERS, "k"), Folder.draft
+    table, write = KeyedTable(folder, ORDERS, "k"), KeyedTable._write
 
-    def draft_after_a_rival_write(self):
+    def write_after_a_rival(*arguments):
         monkeypatch.undo()
-        table.put(small(spark, ORDERS, [("a", True, 1.0)]))
-        return draft(self)
+        KeyedTable(folder, ORDERS, "k").put(small(spark, ORDERS, [("a", True, 1.0)]))
+        return write(*arguments)
 
-    monkeypatch.setattr(Folder, "draft", draft_after_a_rival_write)
+    monkeypatch.setattr(KeyedTable, "_write", write_after_a_rival)
     with pytest.raises(RuntimeError, match="Another job"):
         table.upsert(small(spark, ORDERS, [("a", False, 2.0)]), ["paid"])
     assert_rows(table.read(), [("a", True, 1.0)])
@@ -128,7 +134,50 @@ def test_a_labelled_batch_is_applied_once_even_after_compaction(spark, folder):
     table.put(small(spark, "k int, n int", [(None, -1)]), label="batch-0")
     assert_rows(table.read(), [(None, 4), *((n, n) for n in range(5))])
     assert_rows(table.read(keys=small(spark, "k int", [(None,), (1,), (1,)])), [(None, 4), (1, 1)])
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert max(Counter(path.split("/")[-2] for path in table.read().inputFiles()).values()) <= 2
+
+
+def test_small_batches_read_and_rewrite_only_their_own_part(spark, folder, tmp_path):
+    table = KeyedTable(folder, "id bigint, n bigint", "id", compact_after=2, part_rows=100)
+    table.create(spark.range(1000).selectExpr("id", "0 AS n"))
+    created = set(table.read().inputFiles())
+    assert len(created) == 10 and len(table.read(keys=spark.range(1)).inputFiles()) == 1
+    for n in range(1, 4):
+        assert table.upsert(spark.range(1).withColumn("n", F.lit(n)), ["n"]) == UpsertCounts(0, 1)
+    assert len(set(table.read().inputFiles()) ^ created) == 1
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 1000 + 3 + 2
+    assert_rows(KeyedTable(folder, table.schema, "id").read(), [(0, 3), *((n, 0) for n in range(1, 1000))])
+
+
+def test_a_growing_table_gets_more_parts_and_knows_its_size(spark, folder, monkeypatch):
+    table = KeyedTable(folder, "id bigint", "id", part_rows=50)
+    table.upsert(spark.range(100), [])
+    table.upsert(spark.range(600), [], label="large")
+    assert len(table.read().inputFiles()) == 10 and table.changes("large").count() == 500
+    assert_rows(table.read(keys=spark.range(590, 700)), zip(range(590, 600)))
+    monkeypatch.delattr(KeyedTable, "read")
+    assert table.count() == 600
+
+
+def test_a_label_whose_commit_never_happened_does_not_block_its_batch(spark, folder):
+    table = KeyedTable(folder, "id bigint", "id")
+    with stopping(Folder, "publish_text", after=True), pytest.raises(Stopped):
+        table.put(spark.range(1), label="stopped")
+    table.put(spark.range(1, 2), label="other")
+    table.put(spark.range(1), label="stopped")
+    assert_rows(table.read(), [(0,), (1,)])
+
+
+def test_postgresql_gets_a_native_key_and_one_statement(spark):
+    transaction = Mock(**{"has_table.return_value": False, "numbers.side_effect": [[3, 3], [2, 1]]})
+    database = Mock(url="jdbc:postgresql:", is_postgresql=True, transaction=lambda: nullcontext(transaction))
+    table = DatabaseTable(database, "orders", ORDERS, "k", key_type="UUID")
+    table.create()
+    assert '"k" UUID NOT NULL' in transaction.execute.call_args.args[0]
+    assert table.upsert(small(spark, ORDERS, []), ["paid"]) == UpsertCounts(2, 1)
+    statement = transaction.numbers.call_args.args[0]
+    assert 'SELECT CAST(batch."k" AS UUID), "paid", "price" FROM' in statement
+    assert 'ON CONFLICT ("k") DO UPDATE SET "paid" = excluded."paid" WHERE "orders"."paid" IS DISTINCT' in statement
 
 
 def test_the_database_rolls_back_updates_when_an_insert_is_refused(spark):
