@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SECRET_KEY = f"k{token_hex(12)}"
 
 # A CSV field is an optional quoted part followed by anything up to a comma or a line end. The quantifiers
 # are possessive, so matching takes linear time and constant stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+# Whole fields, and then a quote that is not closed.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -27,15 +32,16 @@ def json_envelope(text: Column | str, schema: str) -> Column:
     """The text decoded inside an envelope, for `json_value` to take it out of.
 
     Plain `from_json` accepts trailing junk, takes an object for a list of one, and may return the readable
-    start of a cut-off document. None of that passes inside an envelope whose end must be reached.
+    start of a cut-off document. None of that passes inside an envelope that must have exactly two entries: the
+    text, and then a key that no text can know and so cannot forge.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, f"struct<values: array<{schema}>, closed: boolean>", _STANDARD_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_SECRET_KEY}":{{"value":'), text, F.lit(f',"{_SECRET_KEY}":null}}}}'))
+    return F.from_json(wrapped, f"struct<{_SECRET_KEY}: map<string, {schema}>>", _STANDARD_JSON)[_SECRET_KEY]
 
 
 def json_value(envelope: str) -> Column:
     """What is in the column `envelope`; null unless it is exactly one well-formed value of the right shape."""
-    return F.expr(f"if({envelope}.closed AND array_size({envelope}.values) = 1, get({envelope}.values, 0), NULL)")
+    return F.expr(f"if(map_keys({envelope}) = array('value', '{_SECRET_KEY}'), {envelope}['value'], NULL)")
 
 
 def csv_records(text: Column) -> Column:
@@ -44,6 +50,12 @@ def csv_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0), "")
 
 
+def csv_ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a line of CSV ends inside a quoted field, so that its record goes on in the next line."""
+    from_field_start = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), from_field_start.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
+
+
 def csv_fields(record: Column) -> Column:
     """All fields of one CSV record as written, still with their quotes.
 

@@ -4,8 +4,9 @@ Spark's CSV reader compares headers without regard to case, skips the columns th
 and cannot say which record of a file a row was. So files are cut into records and fields with column
 expressions. Both readers here return one row per record, the header included:
 
-* `record` is the text as written, and `is_header` tells whether it is its file's first.
-* `problem` is `empty` or `bad_header` on a header row, `wrong_width` or `wrong_type` on another, or null.
+* `record` is the text as written, `record_no` its place in the file, and `is_header` true for place 0.
+* `problem` is `empty` or `bad_header` on a header row, `wrong_width`, `wrong_type` or `unclosed_quote` on
+  another, or null. A refused file gives its header row alone.
 * The layout's fields follow, typed.
 """
 
@@ -13,15 +14,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import parse_timestamp
-from feedmill.functions.parsing import csv_fields, csv_records, csv_unquote, once
+from feedmill.functions.parsing import csv_ends_in_quotes, csv_fields, csv_records, csv_unquote, once
 from feedmill.functions.text import parse_integer
 from feedmill.operators.reshape import stack
+from feedmill.sources.landing import read_lines
 from feedmill.storage import materialize
 
+# Where a stretch of text may start, with regard to a quoted field.
+_STARTS = ("outside", "inside")
+
 
 @dataclass(frozen=True)
 class CsvField:
@@ -59,10 +64,7 @@ class CsvLayout:
 
 
 def parse_csv_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Cut each file's `body` into typed records, without a shuffle. The other columns are carried along.
-
-    `record_no` numbers a file's records from 0, the header. A refused file gives its header row alone.
-    """
+    """Cut each file's `body` into typed records, without a shuffle. The other columns are carried along."""
     carried = [name for name in files.columns if name != "body"]
     records = (
         files.select(*carried, once(csv_records(F.col("body"))).alias("records"))
@@ -78,30 +80,42 @@ def parse_csv_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """Read files too large for one task, each in many splits. They must have no quoted line breaks.
+    """Read each `file` at `path` in many splits, however large it is. Quoted line breaks may lie anywhere.
 
-    `position` orders the records by file path and then as they stand in the file. A refused file gives its
-    header row alone, without a position.
+    A split cannot know whether it begins inside a quoted field, so it is read both ways. Chaining the splits'
+    outcomes, one row each, then tells which reading is right and how many records came before. If a quote is
+    never closed, every line from there on is rejected by itself.
     """
-    lines = spark.read.text(path).where("value != ''").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS record"
+    lines = read_lines(spark, path).withColumns(
+        {f"open_{start}": csv_ends_in_quotes(F.col("line"), start == "inside") for start in _STARTS}
     )
-    headers = (
-        lines.where("split = 0")
-        .withColumn("stamp", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.expr("min_by(record, stamp) AS record"))
-        .withColumns({"is_header": F.lit(True), "problem": layout.header_problem(F.col("record"))})
+    in_split = Window.partitionBy("file", "split").orderBy("stamp")
+    has_text = ~F.col("line").isin("", "\r")
+    went_on = {f"went_on_{start}": F.lag(f"open_{start}", 1, start == "inside").over(in_split) for start in _STARTS}
+    begun = {f"records_{start}": F.count_if(has_text & ~F.col(f"went_on_{start}")).over(in_split) for start in _STARTS}
+    lines = materialize(_chain_quote_states(lines, in_split).withColumns(went_on).withColumns(begun))
+
+    placed = lines.join(_split_starts(lines), ["file", "split"]).selectExpr(
+        "file",
+        "records_before + if(starts_inside, records_inside, records_outside) - 1 AS record_no",
+        "if(starts_inside, open_inside, open_outside) AS goes_on",
+        "if(starts_inside, went_on_inside, went_on_outside) AS went_on",
+        "struct(split, stamp, if(endswith(line, '\\r') AND NOT goes_on, left(line, len(line) - 1), line) AS line) part",
+        "unclosed_no",
     )
-    headers = materialize(headers)
-    is_no_header = layout.header_problem(F.col("record")).isNotNull()
-    records = (
-        lines.where(~F.col("record").contains(layout.fields[0].heading) | is_no_header)
-        .selectExpr("file", "struct(file, split, monotonically_increasing_id() AS stamp) AS position", "record")
-        .join(headers.where("problem IS NOT NULL"), "file", "left_anti")
-        .withColumn("is_header", F.lit(False))
+    is_alone = F.expr("NOT (goes_on OR went_on) OR record_no <=> unclosed_no")
+    single = placed.where(is_alone & (F.col("part.line") != "")).selectExpr(
+        "file", "record_no", "part.line AS record", "if(goes_on, 'unclosed_quote', NULL) AS problem"
     )
-    return _type_records(stack(records, headers), layout)
+    joined = (
+        placed.where(~is_alone)
+        .groupBy("file", "record_no")
+        .agg(F.expr("array_join(sort_array(collect_list(part)).line, '\\n') AS record"))
+    )
+    records = stack(single, joined).withColumn("is_header", F.expr("record_no = 0"))
+    headers = materialize(records.where("is_header").withColumn("problem", layout.header_problem(F.col("record"))))
+    accepted = records.where("NOT is_header").join(headers.where("problem IS NULL"), "file", "left_semi")
+    return _type_records(stack(accepted, headers), layout)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -115,6 +129,41 @@ def rejected_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     return rejected.drop("is_header", *layout.names).withColumnRenamed("problem", "reason")
 
 
+def _chain_quote_states(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make `open_outside` and `open_inside` tell of all rows so far, instead of the row alone.
+
+    They say whether a quote is open after a stretch of text that starts outside or inside one. A stretch keeps
+    that state, flips it, or settles it. So what counts is the last one that settled it, and the flips since.
+    """
+    outside, inside, flipped = F.col("open_outside"), F.col("open_inside"), F.col("flipped")
+    return (
+        rows.withColumn("flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
+        .withColumn("settled", F.last(F.when(outside == inside, outside != flipped), True).over(in_order))
+        .withColumns({f"open_{start}": F.coalesce("settled", F.lit(start == "inside")) != flipped for start in _STARTS})
+        .drop("flipped", "settled")
+    )
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: whether it `starts_inside` quotes, the `records_before` it, and its file's `unclosed_no`."""
+    in_file = Window.partitionBy("file").orderBy("split")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    outcomes = [f"{outcome}_{start}" for outcome in ("open", "records") for start in _STARTS]
+    splits = lines.groupBy("file", "split").agg(*(F.max_by(name, "stamp").alias(name) for name in outcomes))
+    records = F.expr("if(starts_inside, records_inside, records_outside)")
+    return materialize(
+        _chain_quote_states(splits, in_file)
+        .withColumn("starts_inside", F.lag("open_outside", 1, False).over(in_file))
+        .select(
+            "file",
+            "split",
+            "starts_inside",
+            (F.sum(records).over(in_file) - records).alias("records_before"),
+            F.when(F.last("open_outside").over(whole_file), F.sum(records).over(whole_file) - 1).alias("unclosed_no"),
+        )
+    )
+
+
 def _type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add the layout's fields and settle `problem`. Each step is a generator, for the reason given at `once`."""
     tokens = ", ".join(f"'{token}'" for token in layout.null_tokens)
@@ -130,7 +179,7 @@ def _type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
         .select("*", F.inline(F.array(F.struct(*values))))
         .selectExpr(
             *(name for name in records.columns if name != "problem"),
-            f"""CASE WHEN is_header THEN problem
+            f"""CASE WHEN is_header OR problem IS NOT NULL THEN problem
                      WHEN size(_fields) != {len(layout.fields)} THEN 'wrong_width'
                      WHEN {' OR '.join(unreadable)} THEN 'wrong_type' END AS problem""",
             *layout.names,

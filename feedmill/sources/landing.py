@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.sources.tables import SCHEMAS
+from feedmill.storage import Folder
 
 _LAST_NUMBER = r"([0-9]+)[^0-9]*\z"
 
@@ -24,10 +25,20 @@ def is_table(place: str) -> bool:
     return place.rstrip("/").endswith(".parquet")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of files of any size. `file`, `split` and `stamp` put the lines in their written order."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS stamp",
+        "value AS line",
+    )
+
+
 def read_landed(spark: SparkSession, place: str, name: str, *, streaming: bool = False) -> DataFrame:
     """Read the documents at `place` with the columns of the table `name`, as a batch or as a stream."""
     reader = spark.readStream if streaming else spark.read
-    if is_table(place):
+    if is_table(place) or (not streaming and Folder(spark, place).is_empty()):
         return reader.schema(SCHEMAS[name]).parquet(place)
 
     id_field, *folder_fields, body_field = StructType.fromDDL(SCHEMAS[name])

@@ -76,7 +76,7 @@ def test_series_values_by_position(spark):
 
 def test_json_must_be_one_whole_value_of_the_declared_shape(spark):
     refused = ['[{"a": 1}, {"a"', '[{"a": 1}', '[{"a": 1}] x', "[]]", "[], []", '{"a": 1}', "[{'a': 1}]"]
-    refused += ["null", "", None]
+    refused += ["null", "", None, '[]],"x":[', '[],"x":[]', '[],"value":[]', "[]}}", '[]},"entries":{"value":[]']
     expected = {' [{"a": 1},\n{"b": 2}] ': [1, None], "[]": [], **dict.fromkeys(refused)}
     decoded = with_document(small(spark, "body string", zip(expected)), "array<struct<a: int>>")
     assert dict(decoded.select("body", "document.a").collect()) == expected
