@@ -16,7 +16,7 @@ from feedmill.functions.dates import timestamp
 from feedmill.functions.text import is_uuid
 from feedmill.operators.joins import lookup
 from feedmill.operators.quality import key_problem
-from feedmill.plans.orders.dataset import OrderInputs, dataset_rows
+from feedmill.plans.orders.dataset import OrderInputs, dataset_rows, order_total
 
 
 def email_owners(customers: DataFrame) -> DataFrame:
@@ -44,15 +44,44 @@ def with_owners(orders: DataFrame, customers: DataFrame, goods: DataFrame, how:
     return owned.selectExpr("*", "customers * goods AS matches")
 
 
-def matched_orders(inputs: OrderInputs) -> DataFrame:
-    """Each order of the dataset once, with its number of dataset rows in `matches`."""
-    return with_owners(lookup(inputs.orders, inputs.payments, ["uuid"]), inputs.customers, inputs.goods)
+def matched_orders(inputs: OrderInputs, *within: str) -> DataFrame:
+    """Each order of the dataset once, with its number of dataset rows in `matches`.
+
+    An order and its payment must also agree on the columns `within`.
+    """
+    return with_owners(lookup(inputs.orders, inputs.payments, ["uuid", *within]), inputs.customers, inputs.goods)
+
+
+def price_list(goods: DataFrame) -> DataFrame:
+    """`(good_title, price, goods)`: how many goods of each name have each price."""
+    return goods.groupBy(F.expr("name AS good_title"), "price").agg(F.expr("count(*) AS goods"))
+
+
+def with_goods_totals(orders: DataFrame, goods: DataFrame, counted: str = "true") -> DataFrame:
+    """Each order of a known title once, with its number of `goods` and the sum of its `total_price` over them.
+
+    A total is rounded for each good, so it is worked out once per title, amount and price. Goods whose total
+    fails the condition `counted` are left out.
+    """
+    totals = (
+        lookup(orders.select("good_title", "amount").distinct(), price_list(goods), ["good_title"])
+        .withColumn("total_price", order_total())
+        .where(counted)
+        .groupBy("good_title", "amount")
+        .agg(F.expr("sum(goods) AS goods"), F.expr("sum(goods * total_price) AS total_price"))
+    )
+    return lookup(orders, totals, ["good_title", "amount"], nulls_match=True)
+
+
+def stamped_rows(matched: DataFrame, run_at: datetime | Column, *also: str) -> DataFrame:
+    """Matched orders in the published table's columns, as inserted at `run_at`, then `also` and `matches`."""
+    stamped = matched.withColumns({"uuid": F.lower("uuid"), "last_modified_at": timestamp(run_at)})
+    return dataset_rows(stamped, F.col("last_modified_at"), "last_modified_at", *also, "matches")
 
 
 def loadable_rows(matched: DataFrame, run_at: datetime | Column, *also: str) -> DataFrame:
     """Rows for the published table from those orders whose lower-cased uuid is well-formed and unique."""
-    stamped = matched.withColumns({"uuid": F.lower("uuid"), "last_modified_at": timestamp(run_at)})
-    rows = dataset_rows(stamped, F.col("last_modified_at"), "last_modified_at", *also, "matches")
+    rows = stamped_rows(matched, run_at, *also)
     values = [name for name in rows.columns if name not in ("uuid", "matches")]
     return (
         rows.groupBy("uuid")

@@ -6,7 +6,6 @@ to match. Keys match exactly, and nulls match nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -57,16 +56,15 @@ class OrderInputs(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> OrderInputs:
         return cls.from_feeds(*read_feeds(spark, data_dir))
 
-    def joined(self, within: Sequence[str] = ()) -> DataFrame:
+    def joined(self) -> DataFrame:
         """One wide row per match of an order with a payment, a customer and a good.
 
         Unmatched orders go, and a shared email or goods name repeats an order. Clashing columns get the
-        suffix `_payment`, `_customer` or `_good`. Rows match only if they also agree on `within`.
+        suffix `_payment`, `_customer` or `_good`.
         """
-        same = {name: name for name in within}
-        wide = lookup(self.orders, self.payments, {"uuid": "uuid", **same}, suffix="_payment")
-        wide = lookup(wide, self.customers, {"email": "email", **same}, suffix="_customer")
-        return lookup(wide, self.goods, {"good_title": "name", **same}, suffix="_good")
+        wide = lookup(self.orders, self.payments, ["uuid"], suffix="_payment")
+        wide = lookup(wide, self.customers, ["email"], suffix="_customer")
+        return lookup(wide, self.goods, {"good_title": "name"}, suffix="_good")
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -1,28 +1,9 @@
 -- A uuid keeps the values of its first accepted row and takes the payment status of its last.
--- uses: orders_ingest_csv, payments_ingest_json, first_goods
-WITH batches AS (
-    SELECT lower(o.uuid) AS uuid,
-           o.username AS name,
-           trunc(ceil(epoch(o.run_at - c.birth_date::TIMESTAMP) / 86400) / 365.25)::INT AS age,
-           o.good_title,
-           o.date,
-           p.success AS payment_status,
-           round_even(g.price * o.amount * 100, 0) / 100 AS total_price,
-           o.amount,
-           o.run_at AS last_modified_at,
-           o.run_at
-    FROM orders_ingest_csv o
-    JOIN payments_ingest_json p ON p.run_at = o.run_at AND p.uuid = o.uuid
-    JOIN shop_customers c ON c.email = o.email
-    JOIN first_goods g ON g.name = o.good_title
-), accepted_runs AS (
-    SELECT run_at FROM batches GROUP BY run_at
-    HAVING count(*) = count(DISTINCT uuid)
-       AND bool_and(regexp_full_match(uuid, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}'))
-), history AS (
+-- uses: run_batches
+WITH history AS (
     SELECT *, TIMESTAMP '-infinity' AS run_at FROM order_target
     UNION ALL
-    SELECT * FROM batches SEMI JOIN accepted_runs USING (run_at)
+    SELECT * EXCLUDE (birth_date, is_sound, is_accepted) FROM run_batches WHERE is_accepted
 )
 SELECT * EXCLUDE (run_at)
          REPLACE (first_value(payment_status) OVER (PARTITION BY uuid ORDER BY run_at DESC) AS payment_status)

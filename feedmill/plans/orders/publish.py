@@ -4,6 +4,7 @@ The job keeps these in its work folder:
 
 * `staging/` has each run's inputs, rejects and compiled batch. The gate and the load both read from there.
 * `alerts/` is a table with one row per run whose gate failed, for a notifier to pick up.
+* `quarantine/` has the orders that the repair of a rejected run held back, with the reason.
 * `runs/` has one JSON report per finished run. It is written last, so a run without one is taken up again
   from its staged inputs, and a run with one is not repeated.
 """
@@ -12,27 +13,38 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import run_label
 from feedmill.functions.text import is_uuid
 from feedmill.operators.merge import UpsertCounts
-from feedmill.operators.quality import InputCheck, check_input, key_violations
-from feedmill.plans.orders.dataset import OrderInputs, dataset_rows
-from feedmill.plans.orders.ingest import runs_in, stage_orders, stage_payments, stage_shop
-from feedmill.plans.orders.target import UPDATE_COLUMNS, Target, as_target_rows, copy_of_target
+from feedmill.operators.quality import InputCheck, check_input, hold_back, key_violations
+from feedmill.operators.reshape import stack
+from feedmill.plans.orders.batch import matched_orders, stamped_rows
+from feedmill.plans.orders.dataset import OrderInputs
+from feedmill.plans.orders.ingest import (
+    SHOP_TABLES,
+    runs_in,
+    stage_order_export,
+    stage_orders,
+    stage_payment_extract,
+    stage_payments,
+    stage_shop,
+)
+from feedmill.plans.orders.target import UPDATE_COLUMNS, Target, copy_of_target
 from feedmill.session import in_parallel
 from feedmill.sinks.staging import Staging
 from feedmill.sources.database import Database
 from feedmill.sources.landing import read_landed
-from feedmill.sources.tables import table_path
-from feedmill.storage import Folder, scratch_folder
+from feedmill.sources.tables import DEFAULT_RUN_AT, table_path
+from feedmill.storage import Folder, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +57,13 @@ REPORT_SCHEMA = (
 ALERT_SCHEMA = "run_at timestamp_ntz, job string, step string, failed_inputs string, message string"
 
 
+class Extract(Folder):
+    """One large file, which a run reads whole and in many splits: CSV for orders, JSON Lines for payments."""
+
+
 @dataclass(frozen=True)
 class OrderSources:
-    """The landing places of order files and payment documents, and the shop's database or data folder."""
+    """Orders and payments, each a landing place or an `Extract`, and the shop's database or data folder."""
 
     order_files: Folder
     payment_docs: Folder
@@ -61,18 +77,36 @@ class OrderSources:
     def reachable(self) -> bool:
         return all(place.reachable() for place in (self.order_files, self.payment_docs, self.shop))
 
-    def landed(self) -> tuple[DataFrame, DataFrame]:
-        """The order files and the payment documents of all runs."""
-        spark = self.shop.spark
-        return (
-            read_landed(spark, self.order_files.path, "order_files"),
-            read_landed(spark, self.payment_docs.path, "payment_docs"),
-        )
+    def runs(self) -> list[datetime]:
+        """The runs for which something has landed."""
+        places = {"order_files": self.order_files, "payment_docs": self.payment_docs}
+        landed = [read_landed(at.spark, at.path, name) for name, at in places.items() if not isinstance(at, Extract)]
+        if not landed:
+            raise ValueError("Extracts belong to no run, so the run time must be given")
+        return runs_in(*landed)
+
+    def stage(self, staging: Staging, runs: Sequence[datetime]) -> None:
+        """Extract the four inputs of `runs` into the staging area, side by side."""
+
+        def stage_feed(place: Folder, name: str, stage_landed, stage_extract) -> None:
+            if isinstance(place, Extract):
+                for run_at in runs:
+                    stage_extract(place, staging, run_at)
+            else:
+                stage_landed(read_landed(place.spark, place.path, name), staging, runs)
+
+        if runs:
+            in_parallel(
+                self.shop.spark,
+                partial(stage_feed, self.order_files, "order_files", stage_orders, stage_order_export),
+                partial(stage_feed, self.payment_docs, "payment_docs", stage_payments, stage_payment_extract),
+                partial(stage_shop, self.shop, staging, runs),
+            )
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """How a run ended. Only `published` changes the target.
+    """How a run ended. Only `published` and `repaired` change the target.
 
     `alerted` means that the gate failed, `rejected` that the batch had `bad_keys`, and `skipped` that a
     source or the target was unreachable. A skipped run is not recorded.
@@ -88,6 +122,10 @@ class RunReport:
     bad_keys: int = 0
     inputs: tuple[InputCheck, ...] = ()
 
+    @property
+    def accepted(self) -> bool:
+        return self.outcome in ("published", "repaired")
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=datetime.isoformat)
 
@@ -119,7 +157,7 @@ class OrdersJob:
     def run(self, run_at: datetime, retry: bool = False) -> RunReport:
         """Do one run. With `retry`, one that was alerted or rejected is extracted afresh and tried again.
 
-        A run that is done after a later one only inserts, because its payment statuses are out of date.
+        A run that is done after later ones leaves their orders alone, because its statuses for them are older.
         """
         return self.catch_up([run_at], retry)[0]
 
@@ -131,35 +169,37 @@ class OrdersJob:
         if self.guarded and not (self.sources.reachable() and self.target.reachable()):
             log.warning("Job %s is skipped: a source or the target is unreachable", self.name)
             return [RunReport(run_at, "skipped") for run_at in sorted(runs or [])]
-        runs = runs_in(*self.sources.landed()) if runs is None else sorted(set(runs))
+        runs = self.sources.runs() if runs is None else sorted(set(runs))
 
         reports = {run_at: self._recorded(run_at) for run_at in runs}
-        due = [run for run, done in reports.items() if not done or (retry and done.outcome != "published")]
-        begun = {run_at for run_at in due if self._is_staged(run_at)}
+        due = [run for run, done in reports.items() if not done or (retry and not done.accepted)]
         self.target.create()
-        self.stage([run_at for run_at in due if retry or run_at not in begun])
+        self.sources.stage(self.staging, [run_at for run_at in due if retry or not self._is_staged(run_at)])
         checks = self._gate(due)
         bad_keys = self._compile([run_at for run_at in due if all(c.has_rows for c in checks[run_at])])
-
-        size = None
         for run_at in due:
-            # A run that was begun earlier may be in the target already, so the size before it is unknown.
-            report = self._finish(run_at, checks[run_at], bad_keys.get(run_at, 0), None if run_at in begun else size)
-            (self.work / "runs").publish_text(f"{run_label(run_at)}.json", report.to_json())
-            log.info("Job %s: %s", self.name, report)
-            reports[run_at], size = report, report.target_rows
+            reports[run_at] = self._record(self._finish(run_at, checks[run_at], bad_keys.get(run_at, 0)))
         return list(reports.values())
 
-    def stage(self, runs: Sequence[datetime]) -> None:
-        """Extract the four inputs of `runs` into the staging area, side by side."""
-        if runs:
-            files, docs = self.sources.landed()
-            in_parallel(
-                self.work.spark,
-                partial(stage_orders, files, self.staging, runs),
-                partial(stage_payments, docs, self.staging, runs),
-                partial(stage_shop, self.sources.shop, self.staging, runs),
-            )
+    def repair(self, run_at: datetime, retry_at: datetime) -> RunReport:
+        """Publish a rejected run from its staged inputs, without the orders whose uuid is malformed or repeated.
+
+        Those go to the quarantine. New orders are aged and stamped as of `retry_at`, and every status ends as
+        if the run had been accepted on time. A repair that stopped or finished can be repeated without harm.
+        """
+        report = self._recorded(run_at)
+        if not report or report.outcome not in ("rejected", "repaired"):
+            raise ValueError(f"The run of {run_at} was not rejected")
+        if report.accepted:
+            return report
+        batch = materialize(self._batches([run_at], retry_at))
+        sound, held_back = hold_back(batch, materialize(_bad_keys(batch)), ["run_at", "uuid"])
+        in_parallel(
+            self.work.spark,
+            partial((self.work / "quarantine" / f"run={run_label(run_at)}").publish, held_back.write.parquet),
+            partial(self.staging.save, "batch", sound, [run_at]),
+        )
+        return self._record(replace(report, outcome="repaired", **self._publish(run_at)._asdict()))
 
     def reports(self) -> DataFrame:
         """The reports of all finished runs."""
@@ -174,16 +214,23 @@ class OrdersJob:
 
     def _recorded(self, run_at: datetime) -> RunReport | None:
         folder, name = self.work / "runs", f"{run_label(run_at)}.json"
-        return RunReport.from_json(folder.read_text(name)) if (folder / name).exists() else None
+        return RunReport.from_json(folder.read_text(name)) if folder.has_text(name) else None
+
+    def _record(self, report: RunReport) -> RunReport:
+        report = replace(report, target_rows=self.target.count()) if self.guarded else report
+        (self.work / "runs").publish_text(f"{run_label(report.run_at)}.json", report.to_json())
+        log.info("Job %s: %s", self.name, report)
+        return report
 
     def _is_staged(self, run_at: datetime) -> bool:
-        return all(self.staging.has(name, [run_at]) for name in (*INPUT_NAMES, "order_rejects", "payment_rejects"))
+        return all(self.staging.place(name, run_at) for name in (*INPUT_NAMES, "order_rejects", "payment_rejects"))
 
-    def _is_overtaken(self, run_at: datetime) -> bool:
-        """Whether a later run has been published, whose payment statuses this one must not undo."""
+    def _accepted_after(self, run_at: datetime) -> list[datetime]:
         folder = self.work / "runs"
-        later = (name for name in folder.names() if name.removesuffix(".json") > run_label(run_at))
-        return any(RunReport.from_json(folder.read_text(name)).outcome == "published" for name in later)
+        folder.finish_swaps()
+        names = (name for name in folder.names() if name.removesuffix(".json") > run_label(run_at))
+        later = (RunReport.from_json(folder.read_text(name)) for name in names)
+        return [report.run_at for report in later if report.accepted]
 
     def _gate(self, runs: Sequence[datetime]) -> dict[datetime, tuple[InputCheck, ...]]:
         """Each run's input checks. An unguarded job makes none."""
@@ -199,30 +246,34 @@ class OrdersJob:
         """Stage each run's `batch`, and count the malformed or repeated uuids of the runs that have any."""
         if not runs:
             return {}
-        inputs = OrderInputs(*(self.staging.require(name, runs) for name in OrderInputs._fields))
-        dataset = dataset_rows(inputs.joined(within=["run_at"]), F.col("run_at"), "run_at")
-        batches = as_target_rows(dataset, self.target, F.col("run_at"))
-        self.staging.save("batch", batches.selectExpr("*", "last_modified_at AS run_at"), runs)
-        violations = key_violations(self.staging.require("batch", runs), ["run_at", "uuid"], is_uuid("uuid"))
-        return dict(violations.groupBy("run_at").count().collect())
-
-    def _finish(
-        self, run_at: datetime, checks: tuple[InputCheck, ...], bad_keys: int, size_before: int | None
-    ) -> RunReport:
+        self.staging.save("batch", self._batches(runs, F.col("run_at")), runs)
+        return dict(_bad_keys(self.staging.require("batch", runs)).groupBy("run_at").count().collect())
+
+    def _batches(self, runs: Sequence[datetime], stamp: datetime | Column) -> DataFrame:
+        """Each run's orders as target rows. A shared email or title adds to an order's `matches`, not to the rows."""
+        by_shop_copy = defaultdict(list)
+        for run_at in runs:
+            by_shop_copy[tuple(self.staging.place(name, run_at) for name in SHOP_TABLES)].append(run_at)
+        inputs = (
+            OrderInputs(*(self.staging.require(name, together) for name in OrderInputs._fields))
+            for together in by_shop_copy.values()
+        )
+        return stack(*(stamped_rows(matched_orders(staged, "run_at"), stamp, "run_at") for staged in inputs))
+
+    def _finish(self, run_at: datetime, checks: tuple[InputCheck, ...], bad_keys: int) -> RunReport:
         """Alert on, reject or publish one staged run."""
-        failed = ",".join(check.name for check in checks if not check.has_rows) or None
-        counts, alert, size = UpsertCounts(), None, None
-        if failed:
-            outcome, alert = "alerted", self._raise_alert(run_at, failed)
-        elif bad_keys:
-            outcome = "rejected"
-        else:
-            batch = self.staging.require("batch", [run_at])
-            update_columns = () if self._is_overtaken(run_at) else UPDATE_COLUMNS
-            outcome, counts = "published", self.target.upsert(batch, update_columns, run_label(run_at))
-        if self.guarded:
-            size = self.target.count() if size_before is None else size_before + counts.inserted
-        return RunReport(run_at, outcome, failed, *counts, size, alert, bad_keys, checks)
+        if failed := ",".join(check.name for check in checks if not check.has_rows):
+            return RunReport(run_at, "alerted", failed, alert=self._raise_alert(run_at, failed), inputs=checks)
+        if bad_keys:
+            return RunReport(run_at, "rejected", bad_keys=bad_keys, inputs=checks)
+        return RunReport(run_at, "published", None, *self._publish(run_at), inputs=checks)
+
+    def _publish(self, run_at: datetime) -> UpsertCounts:
+        """Upsert a run's staged batch. The label is this job's own, since other jobs may share the target."""
+        batch = self.staging.require("batch", [run_at])
+        if later := self._accepted_after(run_at):
+            batch = materialize(batch.join(self.staging.require("batch", later), "uuid", "left_anti"))
+        return self.target.upsert(batch, UPDATE_COLUMNS, f"{self.work.tag}-{run_label(run_at)}")
 
     def _raise_alert(self, run_at: datetime, failed: str) -> str:
         """Add the run's row to the alerts table. Its file is named by the run, so it cannot be repeated."""
@@ -235,18 +286,35 @@ class OrdersJob:
         return message
 
 
-def _publish_all_runs(spark: SparkSession, data_dir: str, guarded: bool) -> OrdersJob:
+def _bad_keys(batches: DataFrame) -> DataFrame:
+    return key_violations(batches, ["run_at", "uuid"], is_uuid("uuid"), weight="matches")
+
+
+def _job_on_copy(spark: SparkSession, data_dir: str, guarded: bool) -> OrdersJob:
     work = scratch_folder(spark, "orders")
-    job = OrdersJob(OrderSources.in_data_folder(spark, data_dir), copy_of_target(data_dir, work), work, guarded)
-    job.catch_up()
-    return job
+    return OrdersJob(OrderSources.in_data_folder(spark, data_dir), copy_of_target(data_dir, work), work, guarded)
 
 
 def orders_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table after every landed run. A batch with a bad uuid is rejected whole."""
-    return _publish_all_runs(spark, data_dir, guarded=False).target.read()
+    job = _job_on_copy(spark, data_dir, guarded=False)
+    job.catch_up()
+    return job.target.read()
 
 
 def orders_publish_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each landed run ends behind the quality gate, and what it does to the published table."""
-    return _publish_all_runs(spark, data_dir, guarded=True).reports().drop("bad_keys", "inputs")
+    job = _job_on_copy(spark, data_dir, guarded=True)
+    job.catch_up()
+    return job.reports().drop("bad_keys", "inputs")
+
+
+def orders_publish_retry(
+    spark: SparkSession, data_dir: str, retry_at: datetime = DEFAULT_RUN_AT + timedelta(hours=1)
+) -> DataFrame:
+    """The published table after every landed run, and then the repair of each rejected one."""
+    job = _job_on_copy(spark, data_dir, guarded=False)
+    for report in job.catch_up():
+        if report.outcome == "rejected":
+            job.repair(report.run_at, retry_at)
+    return job.target.read()

@@ -8,9 +8,9 @@ import pytest
 
 from feedmill import queries
 from feedmill.cli import main
-from feedmill.plans.orders.dataset import OrderInputs, compile_dataset, first_orders
-from feedmill.plans.orders.ingest import read_order_export, stage_orders, stage_payments
-from feedmill.plans.orders.publish import OrdersJob, OrderSources
+from feedmill.plans.orders.dataset import OrderInputs, compile_dataset
+from feedmill.plans.orders.ingest import stage_orders, stage_payments
+from feedmill.plans.orders.publish import Extract, OrdersJob, OrderSources
 from feedmill.plans.orders.rebuild import backfill, compile_staged, stage_inputs
 from feedmill.plans.orders.target import database_target, folder_target, upsert_with_quarantine
 from feedmill.plans.sales.summary import RevenueSummary, daily_revenue
@@ -24,7 +24,6 @@ from tests.helpers import (
     assert_rows,
     frame,
     rows_of,
-    settings,
     sql_rows,
     stopping,
     table_rows,
@@ -91,24 +90,6 @@ def test_the_last_entry_of_the_first_readable_document_wins(spark, folder):
     assert rows_of(staging.load("payment_rejects", RUNS[:1]), "doc_id", "body") == [(0, bodies[0])]
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        yield
-
-
-def test_a_large_export_keeps_its_order_across_splits(spark, tmp_path, tiny_splits):
-    (tmp_path / "1.csv").write_text("\ufeff" + order_file(*((n % 50, n, n) for n in range(3000))) + "\r\n\r\nbroken")
-    (tmp_path / "2.csv").write_text(order_file((0, 0, -1), (50, 50, 50)))
-    (tmp_path / "0.csv").write_text(order_file((0, 0, -2)).replace("email", "Email"))
-    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
-
-    lines, rejects = read_order_export(spark, str(tmp_path))
-    assert rows_of(first_orders(lines), "id", "amount") == [(n, n) for n in range(51)]
-    assert lines.count() == 3002
-    assert rows_of(rejects, "reason") == [("bad_header",), ("wrong_width",)]
-
-
 class Shop:
     """A landing area of raw files, and an orders job that reads it."""
 
@@ -162,6 +143,50 @@ def test_runs_publish_alert_or_reject_and_are_not_repeated(shop):
     assert rows_of(shop.job.alerts(), "run_at", "job", "step") == [(RUNS[1], "orders", "check_inputs")]
 
 
+def test_two_jobs_that_share_a_target_and_a_run_time_both_land_their_orders(spark, shop):
+    other = Shop(spark, shop.path / "other")
+    shop.land(RUNS[0], [(1, 1, 1)], {1: True})
+    other.land(RUNS[0], [(2, 2, 2), (3, 3, 3)], {2: True, 3: True})
+    assert outcome(shop.job.run(RUNS[0])) == ("published", None, 1, 0, 1)
+    second = OrdersJob(other.sources, folder_target(shop.job.target.folder), other.job.work)
+    assert outcome(second.run(RUNS[0])) == ("published", None, 2, 0, 3)
+    assert shop.published() == [(uuid_of(n), True, n, RUNS[0]) for n in (1, 2, 3)]
+
+
+def test_a_repaired_run_recovers_its_orders_and_undoes_no_later_status(spark, shop):
+    shop.land(RUNS[0], [(1, 1, 1), (2, 2, 2)], {1: True, 2: True})
+    shop.land(RUNS[1], [(1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 4, 4), (5, 4, 5)], dict.fromkeys([1, 2, 3, 4]))
+    shop.land(RUNS[2], [(1, 1, 1)], {1: True})
+    assert [report.outcome for report in shop.job.catch_up()] == ["published", "rejected", "published"]
+    with pytest.raises(ValueError, match="not rejected"):
+        shop.job.repair(RUNS[0], RUNS[3])
+
+    with stopping(KeyedTable, "upsert", after=True), pytest.raises(Stopped):
+        shop.job.repair(RUNS[1], RUNS[3])
+    for _ in range(2):
+        assert outcome(shop.job.repair(RUNS[1], RUNS[3])) == ("repaired", None, 1, 1, 3)
+    statuses = [(1, True, RUNS[0]), (2, None, RUNS[0]), (3, None, RUNS[3])]
+    assert shop.published() == [(uuid_of(n), status, n, stamp) for n, status, stamp in statuses]
+    held = rows_of(spark.read.parquet((shop.job.work / "quarantine").path), "run_at", "amount", "reason")
+    assert held == [(RUNS[1], 4, "repeated"), (RUNS[1], 5, "repeated")]
+
+
+def test_a_shared_email_rejects_the_batch_without_multiplying_it(shop):
+    write_data_folder(shop.path / "shop", shop_customers=[CUSTOMERS[0]] * 100, shop_goods=GOODS)
+    shop.land(RUNS[0], [(n, n, 1) for n in range(100)], dict.fromkeys(range(100), True))
+    report = shop.job.run(RUNS[0])
+    assert (report.outcome, report.bad_keys, shop.job.staging.load("batch", RUNS[:1]).count()) == ("rejected", 100, 100)
+
+
+def test_the_job_reads_one_large_export_and_extract(spark, shop):
+    (shop.path / "export.csv").write_text(order_file((1, 1, 1), (1, 1, 9), (2, 2, 2)).replace("Имя", '"two\nlines"'))
+    entries = [{uuid_of(1): {"success": False}}, "unreadable", {uuid_of(1): {"success": True}}]
+    (shop.path / "extract.jsonl").write_text("\n".join(map(json.dumps, entries)))
+    files = (Extract(spark, str(shop.path / name)) for name in ("export.csv", "extract.jsonl"))
+    OrdersJob(OrderSources(*files, shop.sources.shop), shop.job.target, shop.job.work).run(RUNS[0])
+    assert shop.published() == [(uuid_of(1), True, 1, RUNS[0])]
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_stopped_run_is_finished_from_its_staged_inputs(shop, after_commit):
     shop.land(RUNS[0], [(1, 1, 1)], {1: True})
