@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # Sketches of distinct values keep 2^14 entries, for a standard error below 1%.
 SKETCH_BITS = 14
 
 _TASKS_PER_MERGE = 1000
+_QUANTILE_POINTS = 500
+_QUANTILE_ACCURACY = 10_000
 
 
 def sketch_input(value: str) -> Column:
@@ -36,3 +40,28 @@ def estimate_overlap(left: DataFrame, left_key: str, right: DataFrame, right_key
             F.theta_sketch_estimate(F.theta_intersection(*sides)).alias("shared_keys"),
         )
     )
+
+
+def weighted_quantiles(
+    rows: DataFrame, groups: Sequence[str], value: str, weight: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Per group: the total of the positive whole `weight`, and for each named share a value that occurs.
+
+    Its rank is within 0.2% of that share of the total. Spark's sketch takes no weights, so there is one sketch
+    for each binary digit of the weights. Each is read at evenly spaced points, which are then ranked together.
+    """
+    digits = f"filter(sequence(0, length(bin({weight})) - 1), digit -> getbit({weight}, digit) = 1)"
+    places = f"array({', '.join(f'{(n + 0.5) / _QUANTILE_POINTS}D' for n in range(_QUANTILE_POINTS))})"
+    in_group = Window.partitionBy(*groups)
+    return (
+        rows.selectExpr(*groups, value, f"explode({digits}) AS digit")
+        .groupBy(*groups, "digit")
+        .agg(F.expr("count(*) AS count"), F.expr(f"percentile_approx({value}, {places}, {_QUANTILE_ACCURACY}) points"))
+        .selectExpr(*groups, "shiftleft(count, digit) AS mass", "explode(points) AS point")
+        .withColumn("reached", F.sum("mass").over(in_group.orderBy("point")) / F.sum("mass").over(in_group))
+        .groupBy(*groups)
+        .agg(
+            F.expr(f"sum(mass) DIV {_QUANTILE_POINTS}").alias(weight),
+            *(F.min(F.when(F.col("reached") >= share, F.col("point"))).alias(name) for name, share in shares.items()),
+        )
+    )

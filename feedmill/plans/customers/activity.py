@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import lookup
-from feedmill.plans.orders.dataset import OrderInputs, first_orders, latest_payments, order_total
+from feedmill.plans.orders.batch import with_goods_totals
+from feedmill.plans.orders.dataset import OrderInputs, first_orders, latest_payments
 from feedmill.sources.tables import read_table
 
 
-def rows_by_email(inputs: OrderInputs) -> DataFrame:
-    """The dataset rows that any one owner of an email gets.
+def orders_by_email(inputs: OrderInputs, counted: str = "true") -> DataFrame:
+    """The dataset rows that any one owner of an email gets: each order once, standing for `goods` rows.
 
-    Summing these per email before joining customers keeps a shared email from multiplying its orders.
+    Summing these per email before joining customers keeps a shared email or title from multiplying orders. Only
+    the rows whose `total_price` meets the condition `counted` are included.
     """
-    paid_for = lookup(inputs.orders.where("email IS NOT NULL"), inputs.payments, ["uuid"])
-    priced = lookup(paid_for, inputs.goods.select("name", "price"), {"good_title": "name"})
-    return priced.select("email", "line_no", "good_title", "date", "success", order_total())
+    priced = with_goods_totals(inputs.orders.where("email IS NOT NULL"), inputs.goods, counted)
+    return lookup(priced, inputs.payments, ["uuid"])
 
 
 def summarise_customers(inputs: OrderInputs) -> DataFrame:
     """Every customer's orders, spending, first and last order, and most ordered title (earliest on ties)."""
     per_title = (
-        rows_by_email(inputs)
+        orders_by_email(inputs)
         .groupBy("email", "good_title")
         .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("count_if(success) AS paid_orders"),
+            F.expr("sum(goods) AS orders"),
+            F.expr("sum(goods) FILTER (WHERE success) AS paid_orders"),
             F.expr("sum(total_price) FILTER (WHERE success) AS spent"),
             F.expr("min(date) AS first_order"),
             F.expr("max(date) AS last_order"),

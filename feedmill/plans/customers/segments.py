@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.dates import timestamp
 from feedmill.operators.joins import lookup
-from feedmill.plans.customers.activity import rows_by_email
+from feedmill.plans.customers.activity import orders_by_email
 from feedmill.plans.orders.dataset import OrderInputs
 from feedmill.sources.tables import DEFAULT_RUN_AT
 from feedmill.storage import materialize
@@ -25,12 +25,12 @@ _NO_SPREAD = 1e-12
 def buying_habits(inputs: OrderInputs, now: datetime) -> DataFrame:
     """Per customer with a paid order up to `now`: days since the last one, their number and their sum."""
     per_email = (
-        rows_by_email(inputs)
-        .where(F.expr("success AND total_price > 0") & (F.col("date") <= timestamp(now)))
+        orders_by_email(inputs, counted="total_price > 0")
+        .where(F.col("success") & (F.col("date") <= timestamp(now)))
         .groupBy("email")
         .agg(
             F.datediff(timestamp(now), F.max("date")).alias("recency_days"),
-            F.expr("count(*) AS orders"),
+            F.expr("sum(goods) AS orders"),
             F.expr("sum(total_price) AS spent"),
         )
     )

@@ -1,28 +1,43 @@
-"""Monthly sales reports. Each takes the rows of the orders dataset as they are, repeats included."""
+"""Monthly sales reports on the orders dataset, its repeats included.
+
+An order whose email has c owners and whose title names g goods stands for c x g rows of the dataset. The reports
+only add those rows up, so they carry them as weights and never produce them.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.dates import age_in_years
+from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import top_k
-from feedmill.plans.orders.dataset import orders_dataset
+from feedmill.operators.sketches import weighted_quantiles
+from feedmill.plans.orders.batch import email_owners, price_list, with_goods_totals
+from feedmill.plans.orders.dataset import OrderInputs, order_total
+from feedmill.sources.tables import DEFAULT_RUN_AT
 
 _ORDER_MONTH = "trunc(date(date), 'month') AS order_month"
 
-# A quantile's rank is off by at most one row in this many.
-_QUANTILE_ACCURACY = 10_000
 
-
-def revenue_cube(dataset: DataFrame) -> DataFrame:
+def revenue_cube(inputs: OrderInputs, run_at: datetime) -> DataFrame:
     """Paid orders, units and revenue by month and decade of age, with subtotals marked `all`.
 
     Subtotals are taken from the summed cells, so the orders are not copied once for each kind of subtotal.
     """
+    age = age_in_years("birth_date", run_at)
+    owners = inputs.customers.groupBy("email", F.when(age >= 0, age - age % 10).alias("decade")).count()
+    per_email = (
+        with_goods_totals(lookup(inputs.orders, inputs.payments.where("success"), ["uuid"]), inputs.goods)
+        .groupBy("email", F.expr(_ORDER_MONTH))
+        .agg(F.expr("sum(goods) orders"), F.expr("sum(goods * amount) units"), F.expr("sum(total_price) revenue"))
+    )
     cells = (
-        dataset.where("payment_status")
-        .groupBy(F.expr(_ORDER_MONTH), F.expr("if(age >= 0, age DIV 10 * 10, NULL) AS decade"))
-        .agg(F.expr("count(*) AS orders"), F.expr("sum(amount) AS units"), F.expr("sum(total_price) AS revenue"))
+        lookup(per_email, owners, ["email"])
+        .groupBy("order_month", "decade")
+        .agg(*(F.expr(f"sum({name} * count) AS {name}") for name in ("orders", "units", "revenue")))
         .selectExpr(
             "coalesce(substring_index(string(order_month), '-', 2), 'unknown') AS order_month",
             "coalesce(concat(decade, '-', decade + 9), 'unknown') AS age_band",
@@ -38,12 +53,12 @@ def revenue_cube(dataset: DataFrame) -> DataFrame:
     )
 
 
-def best_sellers(dataset: DataFrame, k: int = 10) -> DataFrame:
+def best_sellers(inputs: OrderInputs, k: int = 10) -> DataFrame:
     """Each month's `k` titles with most paid units, with their revenue and share of the month's units."""
     sold = (
-        dataset.where("payment_status AND date IS NOT NULL AND amount > 0")
-        .groupBy(F.expr(_ORDER_MONTH), "good_title")
-        .agg(F.expr("sum(amount) AS units"), F.expr("coalesce(sum(total_price), 0) AS revenue"))
+        with_goods_totals(_monthly_demand(inputs).where("payment_status AND amount > 0"), inputs.goods)
+        .groupBy("order_month", "good_title")
+        .agg(F.expr("sum(weight * goods * amount) AS units"), F.expr("nvl(sum(weight * total_price), 0) AS revenue"))
     )
     # A month's total, under a null title, outranks all its titles and so travels with the top k.
     with_totals = sold.groupingSets([["order_month", "good_title"], ["order_month"]], "order_month", "good_title")
@@ -63,29 +78,36 @@ def best_sellers(dataset: DataFrame, k: int = 10) -> DataFrame:
     ).where("place > 0")
 
 
-def value_quantiles(dataset: DataFrame) -> DataFrame:
+def value_quantiles(inputs: OrderInputs) -> DataFrame:
     """The median, 90th and 99th percentile of order value by month and payment status, from sketches."""
+    groups = ["order_month", "payment_status"]
+    values = lookup(_monthly_demand(inputs), price_list(inputs.goods), ["good_title"]).select(
+        *groups, order_total(), F.expr("weight * goods AS orders")
+    )
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return weighted_quantiles(values.where("total_price IS NOT NULL"), groups, "total_price", "orders", shares)
+
+
+def _monthly_demand(inputs: OrderInputs) -> DataFrame:
+    """Per month, payment status, title and amount: the `weight`, its number of order and customer pairs."""
+    dated = lookup(inputs.orders.where("date IS NOT NULL"), inputs.payments, ["uuid"])
     return (
-        dataset.where("date IS NOT NULL AND total_price IS NOT NULL")
-        .groupBy(F.expr(_ORDER_MONTH), "payment_status")
-        .agg(
-            F.expr("count(*) AS orders"),
-            F.percentile_approx("total_price", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("found"),
-        )
-        .selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+        lookup(dated, email_owners(inputs.customers), ["email"])
+        .groupBy(F.expr(_ORDER_MONTH), F.expr("success AS payment_status"), "good_title", "amount")
+        .agg(F.expr("sum(customers) AS weight"))
     )
 
 
 def revenue_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid orders and revenue by month and customer age band, with all subtotals."""
-    return revenue_cube(orders_dataset(spark, data_dir))
+    return revenue_cube(OrderInputs.read(spark, data_dir), DEFAULT_RUN_AT)
 
 
 def top_goods_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling goods of each month."""
-    return best_sellers(orders_dataset(spark, data_dir))
+    return best_sellers(OrderInputs.read(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value by month and payment status."""
-    return value_quantiles(orders_dataset(spark, data_dir))
+    return value_quantiles(OrderInputs.read(spark, data_dir))
