@@ -1,8 +1,8 @@
 """Offering each buyer goods that they have not ordered yet.
 
-The model is a set of association rules, "who orders this also orders that", counted over orders that lie
-close together in a buyer's history. A title scores the summed confidence of the rules that lead to it from
-the buyer's titles. Popularity breaks ties, and so ranks all the titles to which no rule leads.
+The model is a set of association rules, "who orders this also orders that", counted over buyers' whole
+histories. A title scores the confidence of the best rule that leads to it from one of the buyer's titles.
+Popularity breaks ties, and so ranks all the titles to which no rule leads.
 """
 
 from __future__ import annotations
@@ -13,65 +13,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import timestamp
+from feedmill.operators.cooccurrence import recurring_pairs
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import number_rows, top_k
 from feedmill.operators.reshape import repeat_rows, stack
-from feedmill.operators.sequences import with_previous
 from feedmill.plans.goods.affinity import purchases
 from feedmill.sources.tables import read_table
 from feedmill.storage import materialize
 
-# Orders up to this many apart in a history count as ordered together.
-_CONTEXT = 3
+# Added to a title's number of buyers, so that a few chance pairings of a rare title make a weak rule.
+DOUBT = 20
 
-# Added to a title's number of observations, so that one chance pairing of a rare title is a weak rule.
-_DOUBT = 20
 
+def recommend(history: DataFrame, k: int = 5) -> DataFrame:
+    """The `k` best new titles per email of `history (line_no, email, good_title)`, in order of `place`.
 
-def recommend(history: DataFrame, k: int = 5, min_confidence: float = 0.02) -> DataFrame:
-    """The `k` best new titles per email of `history (line_no, email, date, good_title)`, in order of `place`."""
-    history = materialize(history)
-    buyers_per_title = history.groupBy("good_title").agg(F.expr("count(DISTINCT email) AS buyers"))
-    titles = number_rows(buyers_per_title, [F.desc("buyers"), "good_title"], "title_no").drop("buyers")
-    history = materialize(lookup(history, titles, ["good_title"]).drop("good_title"))
+    In any ranking, a buyer with n titles finds k new ones among the first n + k. So only that many rules of
+    each title, and that many popular titles, are looked at; the result is that of scoring everything.
+    """
+    history = materialize(history.groupBy("email", "good_title").agg(F.expr("min(line_no) AS line_no")))
+    titles = number_rows(history.groupBy("good_title").count(), [F.desc("count"), "good_title"], "title_no")
+    owned = materialize(lookup(history, titles.withColumnRenamed("count", "buyers"), ["good_title"]).drop("good_title"))
+    depths = owned.groupBy("email").agg(F.expr(f"count(*) + {k:d} AS depth"))
 
-    owned = history.select("email", "title_no").distinct()
-    by_rule = lookup(owned, _rules(history, min_confidence), {"title_no": "premise"})
-    # A buyer with n titles finds k new ones among the n + k most popular, so no others can make the list.
-    popular = repeat_rows(owned.groupBy("email").agg(F.expr(f"count(*) + {k:d} AS depth")), "depth", "title_no")
+    rules = _ranked_rules(owned)
+    ranges = rules.groupBy("premise").agg(F.expr("min(rule_no) - 1 AS before"), F.expr("count(*) AS n_rules"))
+    premises = lookup(lookup(owned, depths, ["email"]), ranges, {"title_no": "premise"})
+    best_rules = repeat_rows(premises.withColumn("depth", F.least("depth", "n_rules")), "depth", "nth")
+    applied = lookup(best_rules.selectExpr("email", "buyers", "before + nth AS rule_no"), rules, ["rule_no"])
     scores = (
         stack(
-            by_rule.selectExpr("email", "conclusion AS title_no", "confidence"),
-            popular.select("email", "title_no"),
+            applied.selectExpr("email", "conclusion AS title_no", f"evidence / (buyers + {DOUBT}) AS confidence"),
+            repeat_rows(depths, "depth", "title_no").select("email", "title_no"),
             owned.selectExpr("email", "title_no", "true AS is_owned"),
         )
         .groupBy("email", "title_no")
-        .agg(F.expr("sum(confidence) AS score"), F.expr("count(is_owned) = 0 AS is_new"))
+        .agg(F.expr("max(confidence) AS score"), F.expr("count(is_owned) = 0 AS is_new"))
     )
     offers = top_k(scores.where("is_new"), k, [F.desc_nulls_last("score"), "title_no"], per=["email"])
     return lookup(offers, titles, ["title_no"]).select("email", "place", "good_title")
 
 
-def _rules(history: DataFrame, min_confidence: float) -> DataFrame:
-    """`(premise, conclusion, confidence)`. A premise's confidences add up to less than 1, so it has few.
+def _ranked_rules(owned: DataFrame) -> DataFrame:
+    """`(rule_no, premise, conclusion, evidence)`, numbered so that a premise's rules follow each other, best first.
 
-    Confidences are decimals, whose sums do not depend on the order of adding.
+    The first buyer of two titles only suggests a rule. The evidence is the number of others who confirm it.
     """
-    earlier = ", ".join(f"title_no_back{n}" for n in range(1, _CONTEXT + 1))
-    together = (
-        with_previous(history, "email", ["date", "line_no"], ["title_no"], depth=_CONTEXT)
-        .selectExpr("title_no", f"explode(array({earlier})) AS other_no")
-        .where("title_no != other_no")
-        .selectExpr("stack(2, title_no, other_no, other_no, title_no) AS (premise, conclusion)")
-        .groupBy("premise", "conclusion")
-        .count()
-    )
-    observed = together.groupBy("premise").agg(F.expr(f"sum(count) + {_DOUBT} AS observations"))
-    return (
-        lookup(together, observed, ["premise"])
-        .selectExpr("premise", "conclusion", "CAST(count / observations AS decimal(7, 6)) AS confidence")
-        .where(F.col("confidence") >= min_confidence)
+    pairs = recurring_pairs(owned.selectExpr("line_no AS row_id", "email AS basket", "title_no AS item"))
+    rules = pairs.toDF("a", "b", "together", "lift").selectExpr(
+        "stack(2, a, b, b, a) AS (premise, conclusion)", "together - 1 AS evidence"
     )
+    return number_rows(rules, ["premise", F.desc("evidence"), "conclusion"], "rule_no")
 
 
 def goods_recommendations(spark: SparkSession, data_dir: str, before: datetime = datetime(2020, 5, 1)) -> DataFrame:

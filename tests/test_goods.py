@@ -2,12 +2,13 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
+from random import Random
 
 import pytest
 
 from feedmill import queries
-from feedmill.plans.goods.recommendations import recommend
+from feedmill.plans.goods.recommendations import DOUBT, recommend
 from tests.brute_force import exact_pagerank, first_per_id, linked_groups
 from tests.helpers import assert_rows, rows_of, small, table_rows
 
@@ -65,6 +66,25 @@ def test_recommendations_are_new_to_the_buyer_and_beat_the_best_sellers(spark, d
     assert hits > best_seller_hits
 
 
+def test_pruned_recommendations_equal_scoring_every_title(spark):
+    random, titles = Random(2), [f"title {n:02d}" for n in range(70)]
+    popularity = [1 / (n + 1) for n in range(len(titles))]
+    owned = {f"buyer {n}": set(random.choices(titles, popularity, k=n % 6 + 1 if n else 150)) for n in range(300)}
+    together = Counter(pair for own in owned.values() for pair in product(own, own))
+
+    def ranking(own):
+        def order(title):
+            confidence = max(max(together[mine, title] - 1, 0) / (together[mine, mine] + DOUBT) for mine in own)
+            return -confidence, -together[title, title], title
+
+        return sorted({title for title, _ in together} - own, key=order)[:5]
+
+    bought = enumerate((email, title) for email, own in owned.items() for title in own)
+    history = small(spark, "line_no bigint, email string, good_title string", [(n, *row) for n, row in bought])
+    offers = [(email, *offer) for email, own in owned.items() for offer in enumerate(ranking(own), 1)]
+    assert_rows(recommend(history), offers)
+
+
 def test_a_buyer_gets_fewer_offers_only_if_fewer_exist(spark):
     bought = [("all", "x"), ("all", "y"), ("all", ""), ("one", "x"), ("one", "x"), ("two", "x"), ("two", "y")]
     rows = [(n, email, datetime(2020, 1, 1), title) for n, (email, title) in enumerate(bought)]
