@@ -10,6 +10,7 @@ not compared pair by pair. The same step is applied again to the pieces left out
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
@@ -25,24 +26,31 @@ BUCKET_NAMES = 128
 
 
 def within_edit_distance(
-    texts: DataFrame, names: DataFrame, max_distance: int = 2, bucket_names: int = BUCKET_NAMES
+    texts: DataFrame,
+    names: DataFrame,
+    max_distance: int = 2,
+    bucket_names: int = BUCKET_NAMES,
+    within: Sequence[str] = (),
+    condition: str = "true",
 ) -> DataFrame:
-    """Every `(text, name, distance)` with a Levenshtein distance in code points of at most `max_distance`.
+    """Every pair of rows whose `text` and `name` have a Levenshtein `distance` of at most `max_distance`.
 
-    `texts` has a column `text` and `names` a column `name`, both distinct and not null. `max_distance` is 1
-    or 2. `bucket_names` only decides when a bucket is split further; it never changes the result.
+    `texts` and `names` have distinct rows without nulls, and share only the columns `within`, on which a pair
+    must agree. It must also meet `condition`. Both are tested before pairs are formed or shuffled. Distances
+    count code points, and `max_distance` is 1 or 2. `bucket_names` only decides when a bucket is split further.
     """
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2")
     text_gaps = _gaps(max_distance)
     name_gaps = [gap for gap in text_gaps if gap[4:] == (0, 0)]
-    texts = texts.selectExpr("text", "0L AS bucket", "text AS rest")
-    names = names.selectExpr("name", "0L AS bucket", "name AS rest")
+    bucket = F.xxhash64(F.lit(0), *within)
+    texts = texts.withColumns({"bucket": bucket, "rest": F.col("text")})
+    names = names.withColumns({"bucket": bucket, "rest": F.col("name")}).drop(*within)
 
     candidates = []
     while True:
-        texts = _into_buckets(spread(texts, "text"), "text", text_gaps)
-        names = _into_buckets(spread(names, "name"), "name", name_gaps)
+        texts = _into_buckets(spread(texts, "text"), text_gaps)
+        names = _into_buckets(spread(names, "name"), name_gaps)
         # Names that differ in no more than `max_distance` characters cannot be told apart any further.
         sizes = names.where(f"length(rest) > {max_distance}").groupBy("bucket").count()
         crowded = sizes.where(f"count > {bucket_names:d}").select("bucket")
@@ -55,7 +63,7 @@ def within_edit_distance(
         names = materialize(lookup(names, texts.select("bucket").distinct(), ["bucket"], "left_semi"))
 
     distance = once(F.levenshtein("text", "name", max_distance)).alias("distance")
-    return stack(*candidates).distinct().select("text", "name", distance).where("distance >= 0")
+    return stack(*candidates).where(condition).distinct().select("*", distance).where("distance >= 0")
 
 
 def _gaps(max_distance: int) -> list[tuple[int, ...]]:
@@ -73,14 +81,15 @@ def _gaps(max_distance: int) -> list[tuple[int, ...]]:
     return one_gap + two_gaps if max_distance == 2 else one_gap
 
 
-def _into_buckets(rows: DataFrame, carried: str, gaps: list[tuple[int, ...]]) -> DataFrame:
+def _into_buckets(rows: DataFrame, gaps: list[tuple[int, ...]]) -> DataFrame:
     """One row per way to cut `rest`: `bucket` is refined by what is left in, `rest` is what is left out."""
+    carried = [name for name in rows.columns if name not in ("bucket", "rest")]
     choices = ", ".join(f"struct{gap}" for gap in gaps)
     return (
         rows.selectExpr("*", f"inline(array({choices})) AS (a, b, c, d, first_stretch, second_stretch)")
         .selectExpr("*", "length(rest) - first_stretch - second_stretch AS name_length")
         .selectExpr(
-            carried,
+            *carried,
             "rest",
             "xxhash64(bucket, name_length, a, c) AS bucket",
             "name_length",
@@ -91,7 +100,7 @@ def _into_buckets(rows: DataFrame, carried: str, gaps: list[tuple[int, ...]]) ->
         )
         .where("name_length >= 0 AND a <= b AND c <= d")
         .selectExpr(
-            carried,
+            *carried,
             "xxhash64(bucket, left(rest, a), substr(rest, b + 1, c - b), substr(rest, d + 1)) AS bucket",
             "substr(rest, a + 1, b - a) || substr(rest, c + 1, d - c) AS rest",
         )
@@ -102,4 +111,4 @@ def _matches(texts: DataFrame, names: DataFrame, max_distance: int) -> DataFrame
     """The pairs of a bucket whose left-out pieces are near enough. All else in them has the same hash."""
     # Spark's size estimates ignore that rows were multiplied, so it is told not to broadcast either side.
     paired = texts.join(names.withColumnRenamed("rest", "name_rest").hint("merge"), "bucket")
-    return paired.where(f"levenshtein(rest, name_rest, {max_distance}) >= 0").select("text", "name")
+    return paired.where(f"levenshtein(rest, name_rest, {max_distance}) >= 0").drop("bucket", "rest", "name_rest")

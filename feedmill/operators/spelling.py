@@ -5,7 +5,7 @@ So a model of which letter follows which is learnt from all the names, and a nam
 of another only if
 
 * they are at most two edits apart and have the same numbers, unlike "1st Lane" and "2nd Lane";
-* both are used in some one context, and the other is used at least as often; and
+* the other is used in the same context too, and overall at least as often; and
 * the other is so much likelier under the model, and so much commoner, that this outweighs how rare slips are.
 """
 
@@ -30,24 +30,25 @@ _UNSEEN_LETTER_CHANCE = 0.01
 
 
 def misspellings(usage: DataFrame) -> DataFrame:
-    """`(name, meant)` for the misspelt names of `usage (name, context, uses)`, none of which may be null.
+    """`(name, context, meant)` for the misspelt names of `usage (name, context, uses)`, without nulls.
 
-    What is meant is never itself a misspelling. `usage` is read several times, so pass a stored table.
+    A name may be a slip in one context and real in another. What is meant is never itself a misspelling there.
+    `usage` is read several times, so pass a stored table.
     """
-    names = materialize(_weighed_names(usage).withColumn("numbers", digits("name")))
-    near = within_edit_distance(names.selectExpr("name AS text"), names).toDF("name", "meant", "distance")
-    resized = "abs(length(name) - length(meant))"
-    against = f"{resized} * ln({_AGAINST_LOST_OR_EXTRA_LETTER}) + (distance - {resized}) * ln({_AGAINST_WRONG_LETTER})"
-    likely = (
-        lookup(lookup(near.where("distance > 0"), names, ["name"]), names, {"meant": "name"}, suffix="_meant")
-        .selectExpr("*", f"weight_meant - weight - ({against}) AS log_odds")
-        .where("log_odds > 0 AND uses <= uses_meant AND numbers = numbers_meant")
+    names = lookup(usage.select("name", "context").distinct(), _weighed_names(usage), ["name"])
+    names = materialize(names.withColumn("numbers", digits("name")))
+    near = within_edit_distance(
+        names.withColumnsRenamed({"name": "text", "uses": "text_uses", "weight": "text_weight"}),
+        names,
+        within=["context", "numbers"],
+        condition=f"text_uses <= uses AND weight - text_weight > ln({_AGAINST_LOST_OR_EXTRA_LETTER})",
     )
-    contexts = usage.select("name", "context").distinct()
-    in_context = lookup(likely, contexts, ["name"])
-    slips = materialize(lookup(in_context, contexts, {"meant": "name", "context": "context"}, "left_semi"))
-    final = lookup(slips, slips.select("name"), {"meant": "name"}, "left_anti")
-    return keep_first(final, ["name"], [F.desc(F.round("log_odds", 6)), "meant"]).select("name", "meant")
+    resized = "abs(length(text) - length(name))"
+    against = f"{resized} * ln({_AGAINST_LOST_OR_EXTRA_LETTER}) + (distance - {resized}) * ln({_AGAINST_WRONG_LETTER})"
+    log_odds = f"weight - text_weight - ({against}) AS log_odds"
+    slips = materialize(near.selectExpr("text AS name", "context", "name AS meant", log_odds).where("log_odds > 0"))
+    final = lookup(slips, slips.select("name", "context"), {"meant": "name", "context": "context"}, "left_anti")
+    return keep_first(final, ["name", "context"], [F.desc(F.round("log_odds", 6)), "meant"]).drop("log_odds")
 
 
 def _weighed_names(usage: DataFrame) -> DataFrame:

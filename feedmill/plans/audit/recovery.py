@@ -49,8 +49,9 @@ def suggest_goods(lines: DataFrame, goods: DataFrame, max_distance: int = 2) ->
 
     texts = unknown.select("text").distinct().join(names, F.expr("text = name"), "left")
     recased = texts.where("name IS NOT NULL").selectExpr("text", "good_name", "0 AS distance")
+    near = within_edit_distance(texts.where("name IS NULL").select("text"), names.select("name"), max_distance)
     misspelt = (
-        lookup(within_edit_distance(texts.where("name IS NULL"), names, max_distance), names, ["name"])
+        lookup(near, names, ["name"])
         .groupBy("text")
         .agg(F.expr("min(struct(distance, good_name)) AS nearest"))
         .select("text", "nearest.*")

@@ -43,6 +43,11 @@ def read_catalog(spark: SparkSession, place: str) -> DataFrame:
     )
 
 
+def chosen_datasets(catalog: DataFrame, category: int, word: str) -> DataFrame:
+    """The datasets in `category` with `word` in their caption, in any case."""
+    return catalog.where((F.col("category_code") == category) & contains_ignoring_case("caption", word))
+
+
 def chosen_pages(
     catalog: DataFrame, pages: DataFrame, category: int = WIFI_CATEGORY, word: str = WIFI_WORD
 ) -> DataFrame:
@@ -51,7 +56,7 @@ def chosen_pages(
     Other pages are never parsed. The chosen ids also reach the scan, which then skips the folders or
     Parquet row groups of other datasets.
     """
-    chosen = catalog.where((F.col("category_code") == category) & contains_ignoring_case("caption", word))
+    chosen = chosen_datasets(catalog, category, word)
     ids = [row.dataset_id for row in chosen.select("dataset_id").take(_MAX_IDS_IN_FILTER + 1)]
     if len(ids) <= _MAX_IDS_IN_FILTER:
         pages = pages.where(f"dataset_id IN ({', '.join(map(str, ids)) or 'NULL'})")
@@ -62,18 +67,19 @@ def read_wifi_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen_pages(read_table(spark, data_dir, "portal_catalog"), read_table(spark, data_dir, "portal_pages"))
 
 
-def page_records(pages: DataFrame, *cells: str, keep_unreadable: bool = False) -> DataFrame:
-    """One row per record, with its position `pos` on the page and the named `CELLS`, null where absent.
+def page_records(pages: DataFrame, *cells: str) -> DataFrame:
+    """One row per record, with its position `pos` on the page and the named `CELLS`, null where absent."""
+    return pages_with_records(pages, *cells).where("pos IS NOT NULL").drop("readable")
 
-    With `keep_unreadable`, a page that is null or malformed gives one row with a null `pos`.
-    """
+
+def pages_with_records(pages: DataFrame, *cells: str) -> DataFrame:
+    """Like `page_records`, but a page that is empty or not `readable` gives one row with a null `pos`."""
     carried = [name for name in pages.columns if name != "body"]
     fields = ", ".join("{}: {}".format(*CELLS[name]) for name in cells)
     return (
         with_document(spread(pages, "page_id"), f"array<struct<Cells: struct<{fields}>>>")
-        .where("document IS NULL OR size(document) > 0" if keep_unreadable else "size(document) > 0")
-        .selectExpr(*carried, "posexplode_outer(document) AS (pos, record)")
-        .selectExpr(*carried, "pos", *(f"record.Cells.{CELLS[name][0]} AS {name}" for name in cells))
+        .selectExpr(*carried, "document IS NOT NULL AS readable", "posexplode_outer(document) AS (pos, record)")
+        .selectExpr(*carried, "readable", "pos", *(f"record.Cells.{CELLS[name][0]} AS {name}" for name in cells))
     )
 
 

@@ -31,15 +31,16 @@ SHORT_FORMS = {
 
 
 def resolve_streets(sites: DataFrame) -> DataFrame:
-    """One row per `spelling` as written, with the `street` it means and that street's points and place.
+    """One row per `spelling` as written and `street` that it means, with that street's points and place.
 
     `match` is `standard` for the street's commonest spelling, `variant` for one that differs by rule, and
-    `misspelling` for one that was learnt. A spelling without any word is left out.
+    `misspelling` for one that was learnt. A spelling that is a slip in one town and a real street in another has
+    a row for each. A spelling without any word is left out.
     """
     usage = materialize(_usage(sites))
     slips = misspellings(usage.selectExpr("name", "town AS context", "sites AS uses"))
     spellings = materialize(
-        lookup(usage, slips, ["name"], "left")
+        lookup(usage, slips, {"name": "name", "town": "context"}, "left")
         .groupBy("spelling", F.expr("meant IS NOT NULL AS is_misspelt"), F.expr("nvl(meant, name) AS name"))
         .agg(F.expr("sum(sites) AS sites"), F.expr("sum(points) AS points"))
     )

@@ -15,8 +15,10 @@ from feedmill.operators.reshape import repeat_rows
 from feedmill.plans.portal.records import (
     WIFI_CATEGORY,
     WIFI_WORD,
+    chosen_datasets,
     chosen_pages,
     page_records,
+    pages_with_records,
     read_catalog,
     read_wifi_pages,
 )
@@ -74,8 +76,8 @@ def report_top_streets(
     spark = folder.spark
     catalog, pages = read_catalog(spark, catalog_place), read_landed(spark, pages_place, "portal_pages")
     pages = chosen_pages(catalog, pages, category, word)
-    with cached(page_records(pages, "location", "access_points", keep_unreadable=True)) as records:
-        problems = records.where("pos IS NULL OR NOT contains(location, ',')").selectExpr(
+    with cached(pages_with_records(pages, "location", "access_points")) as records:
+        problems = records.where("NOT readable OR NOT contains(location, ',')").selectExpr(
             "dataset_id", "page_id", "pos", "location", "if(pos IS NULL, 'unreadable_page', 'no_comma') problem"
         )
         written = in_parallel(
@@ -86,6 +88,38 @@ def report_top_streets(
     return StreetReport(*written)
 
 
+def check_datasets(
+    spark: SparkSession, catalog_place: str, pages_place: str, category: int = WIFI_CATEGORY, word: str = WIFI_WORD
+) -> DataFrame:
+    """For each chosen dataset, even one without pages: what the street ranking counts of it, and what it loses.
+
+    A record falls under the first that applies of `no_location`, `no_comma`, `no_points` and `counted`. The
+    places are those of `report_top_streets`.
+    """
+    catalog = read_catalog(spark, catalog_place)
+    pages = chosen_pages(catalog, read_landed(spark, pages_place, "portal_pages"), category, word)
+    fate = """CASE WHEN location IS NULL THEN 'no_location' WHEN NOT contains(location, ',') THEN 'no_comma'
+                   WHEN access_points > 0 THEN 'counted' ELSE 'no_points' END"""
+    counts = {
+        "pages": "count_if(nvl(pos, 0) = 0)",
+        "unreadable_pages": "count_if(NOT readable)",
+        "records": "count(pos)",
+        **{name: f"count_if(fate = '{name}')" for name in ("no_location", "no_comma", "no_points", "counted")},
+        "points": "sum(access_points) FILTER (WHERE fate = 'counted')",
+    }
+    per_dataset = (
+        pages_with_records(pages, "location", "access_points")
+        .selectExpr("*", f"if(pos IS NULL, NULL, {fate}) AS fate")
+        .groupBy("dataset_id")
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+    )
+    return (
+        chosen_datasets(catalog, category, word)
+        .join(per_dataset, "dataset_id", "left")
+        .selectExpr("dataset_id", "list_pos AS catalog_pos", "caption", *(f"nvl({name}, 0) {name}" for name in counts))
+    )
+
+
 def rank_normalized_streets(sites: DataFrame) -> DataFrame:
     """All streets with their place, after merging spellings that differ in case, spacing or abbreviation."""
     streets = (

@@ -94,7 +94,7 @@ def resolved_ranking(requests: DataFrame) -> DataFrame:
         .where("name != ''")
     )
     services = materialize(
-        lookup(spellings, misspellings(spellings), ["name"], "left")
+        lookup(spellings, misspellings(spellings), ["name", "context"], "left")
         .groupBy(F.expr("coalesce(meant, name) AS name"))
         .agg(
             F.expr("min_by(service_name, struct(-uses, service_name)) AS service_name"),

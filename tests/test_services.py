@@ -33,6 +33,15 @@ def test_variant_and_misspelt_names_count_for_their_service(spark):
     assert_rows(resolved_ranking(requests), [("Boat permit", 34, 4, 4, 1), *others, ("Goat permit", 3, 0, 1, 6)])
 
 
+def test_resolving_the_supplied_services_merges_slips_and_keeps_all_requests(spark, data_dir):
+    names = Counter(filter(None, (row["service_name"] for row in table_rows(data_dir, "service_orders"))))
+    found = queries.services_resolved_ranking(spark, data_dir).toPandas()
+    assert (found.orders.sum(), found.spellings.sum()) == (names.total(), len(names))
+    assert (found.orders - found.stray_orders == found.service_name.map(names)).all()
+    assert len(found) < len({" ".join(name.lower().split()) for name in names})
+    assert found.stray_orders.sum() < 0.1 * names.total()
+
+
 def test_frequent_services_among_more_names_than_the_sketch_holds(spark):
     names = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 198 = 1 THEN 'just above' WHEN id % 252 = 2 THEN 'below'"
     requests = spark.range(300_000).selectExpr(f"{names} ELSE string(id) END AS service_name")
