@@ -50,17 +50,23 @@ def streaks(
 
     `position` is a unique whole number that orders the rows, and `key` is not null. The result has `key`,
     `streak_no` from 1, `value`, `length`, `starts` (the first row's `time`) and `ends` (the next streak's
-    start). A key of more than `block_rows` rows is handled in blocks of that many positions.
+    start). A key of more than `block_rows` rows is handled in blocks of that many rows.
     """
     rows = rows.selectExpr(f"{key} AS key", f"{position} AS position", f"{value} AS value", f"{time} AS starts")
     short, long = _split_by_key_size(rows, "key", block_rows)
     found = _streaks_within(short, "key").select(*_STREAK_COLUMNS)
     if long is not None:
-        blocks = long.selectExpr("*", f"position DIV {block_rows:d} AS block")
+        blocks = with_blocks(long, "key", "position", block_rows)
         found = found.unionByName(_join_blocks(materialize(_streaks_within(blocks, "key, block"))))
     return found.withColumnsRenamed({"key": key, "value": value})
 
 
+def with_blocks(rows: DataFrame, key: str, position: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add a `block` that at most `block_rows` consecutive rows of a key share, however far apart their positions."""
+    numbered = number_rows(rows, [key, position], "block")
+    return numbered.withColumn("block", F.expr(f"(block - 1) DIV {block_rows:d}"))
+
+
 def _split_by_key_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most `limit` rows, and those of longer keys if there are any."""
     long_keys = rows.groupBy(key).count().where(f"count > {limit:d}").select(key)

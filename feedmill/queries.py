@@ -27,7 +27,7 @@ from feedmill.plans.orders.ingest import (
     payment_docs_check,
     payments_ingest_json,
 )
-from feedmill.plans.orders.publish import orders_publish, orders_publish_guarded
+from feedmill.plans.orders.publish import orders_publish, orders_publish_guarded, orders_publish_retry
 from feedmill.plans.orders.rebuild import orders_backfill, orders_recompile_staged
 from feedmill.plans.orders.target import (
     orders_load_database,
@@ -62,8 +62,9 @@ from feedmill.plans.services.rankings import (
     top_services_monthly,
 )
 from feedmill.streaming.monitors import stream_feed_gap_alerts, stream_payment_flips, stream_unpaid_order_alerts
-from feedmill.streaming.orders import stream_order_files_ingest, stream_orders_first_per_id, stream_refresh_upsert
+from feedmill.streaming.orders import stream_order_files_ingest, stream_orders_first_per_id
 from feedmill.streaming.rankings import stream_street_points, stream_top_services
+from feedmill.streaming.refresh import stream_refresh_all_inputs, stream_refresh_upsert
 from feedmill.streaming.regions import stream_regional_export
 
 __all__ = [
@@ -99,6 +100,7 @@ __all__ = [
     "orders_load_database",
     "orders_publish",
     "orders_publish_guarded",
+    "orders_publish_retry",
     "orders_recompile_staged",
     "orders_recover_normalized",
     "orders_upsert_quarantine",
@@ -130,6 +132,7 @@ __all__ = [
     "stream_order_files_ingest",
     "stream_orders_first_per_id",
     "stream_payment_flips",
+    "stream_refresh_all_inputs",
     "stream_refresh_upsert",
     "stream_regional_export",
     "stream_street_points",

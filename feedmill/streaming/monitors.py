@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.dates import timestamp
 from feedmill.operators.reshape import stack
-from feedmill.operators.sequences import BLOCK_ROWS
+from feedmill.operators.sequences import BLOCK_ROWS, with_blocks
 from feedmill.session import cached
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources.tables import DEFAULT_RUN_AT
@@ -69,8 +69,9 @@ def watch_unpaid_orders(
     alerts = KeyedTable(work / "alerts", orders.schema, "uuid")
 
     def write(updated: DataFrame, _: str) -> None:
-        listed = updated.join(alerts.read().selectExpr("uuid", "true AS is_listed"), "uuid", "left")
-        alerts.put(listed.where("is_open OR is_listed"))
+        with cached(updated):
+            listed = alerts.read(keys=updated).selectExpr("uuid", "true AS is_listed")
+            alerts.put(updated.join(listed, "uuid", "left").where("is_open OR is_listed"))
 
     def overdue() -> DataFrame:
         due = alerts.read().where(F.col("is_open") & (F.col("deadline") <= timestamp(now)))
@@ -84,12 +85,11 @@ def watch_payment_flips(entries: DataFrame, work: Folder, block_rows: int = BLOC
 
     Entries must arrive in ascending `entry_no`. A stretch of a uuid's entries is summed up by its counts
     and its first and last status, and such summaries can be chained. A batch is summed up in blocks of
-    `block_rows` entry numbers, which spreads a hot uuid, and the blocks are chained onto the stored summary.
+    `block_rows` entries, which spreads a hot uuid, and the blocks are chained onto the stored summary.
     """
     state = KeyedTable(work / "table", _FLIP_STATE, "uuid")
     singles = entries.where("uuid IS NOT NULL").selectExpr(
         "uuid",
-        f"entry_no DIV {block_rows:d} AS block",
         "entry_no AS first_entry_no",
         "success AS first_success",
         "1L AS entries",
@@ -99,6 +99,7 @@ def watch_payment_flips(entries: DataFrame, work: Folder, block_rows: int = BLOC
     )
 
     def write(batch: DataFrame, label: str) -> None:
+        batch = with_blocks(batch, "uuid", "first_entry_no", block_rows)
         with cached(_chain(batch, "uuid", "block").drop("block")) as blocks:
             state.put(_chain(blocks.unionByName(state.read(keys=blocks)), "uuid"), label)
 

@@ -1,20 +1,15 @@
-"""The steps of the orders job as streams: ingesting files, dropping resends, and publishing."""
+"""The first steps of the orders job as streams: ingesting files and dropping resends."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.plans.orders.batch import loadable_rows, with_owners
-from feedmill.plans.orders.dataset import ORDER_FIELDS, first_goods, first_orders, latest_payments, read_feeds
+from feedmill.plans.orders.dataset import ORDER_FIELDS
 from feedmill.plans.orders.ingest import ORDER_LAYOUT
-from feedmill.plans.orders.target import UPDATE_COLUMNS, Target, copy_of_target
 from feedmill.session import cached
 from feedmill.sources.csv_files import good_records, parse_csv_files, rejected_records
-from feedmill.sources.tables import DEFAULT_RUN_AT
-from feedmill.storage import Folder, materialize
+from feedmill.storage import Folder
 from feedmill.streaming.replay import replay_tables
 from feedmill.streaming.runner import StreamJob, append_once
 
@@ -45,46 +40,11 @@ def first_lines(lines: DataFrame, work: Folder) -> StreamJob:
     return StreamJob.mirror(firsts.select("id", "line.*", "copies"), "id", work)
 
 
-def publish_on_payment(
-    entries: DataFrame,
-    lines: DataFrame,
-    customers: DataFrame,
-    goods: DataFrame,
-    target: Target,
-    run_at: datetime,
-    work: Folder,
-) -> StreamJob:
-    """Upsert an order into `target` whenever a payment entry for it arrives, however late.
-
-    Only `entries` is a stream. Orders are matched to customers and goods once, when the job is built. The
-    state holds each uuid's highest entry, so an older entry that arrives late cannot undo a newer status.
-    """
-    unpaid = first_orders(lines).selectExpr("*", "uuid AS written_uuid", "boolean(NULL) AS success")
-    awaiting = materialize(loadable_rows(with_owners(unpaid, customers, first_goods(goods)), run_at, "written_uuid"))
-    target.create()
-
-    def write(statuses: DataFrame, _: str) -> None:
-        stored = materialize(statuses).toDF("written_uuid", "payment_status")
-        target.upsert(awaiting.drop("payment_status").join(stored, "written_uuid"), UPDATE_COLUMNS)
-
-    return StreamJob(latest_payments(entries), write, target.read, work)
-
-
 def stream_order_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good record of every order file, ingested as the files arrive."""
-    return replay_tables(spark, data_dir, ["order_files"], ingest_files, keys_per_row=0)
+    return replay_tables(spark, data_dir, ["order_files"], ingest_files)
 
 
 def stream_orders_first_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of every order, kept while lines stream in and are resent."""
     return replay_tables(spark, data_dir, ["order_feed"], first_lines)
-
-
-def stream_refresh_upsert(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
-    """The published table, kept current while payment entries stream in."""
-    lines, _, customers, goods = read_feeds(spark, data_dir)
-
-    def make_job(entries: DataFrame, work: Folder) -> StreamJob:
-        return publish_on_payment(entries, lines, customers, goods, copy_of_target(data_dir, work), run_at, work)
-
-    return replay_tables(spark, data_dir, ["payment_feed"], make_job)

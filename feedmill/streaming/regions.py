@@ -37,17 +37,15 @@ def export_series(docs: DataFrame, work: Folder) -> StreamJob:
         latest = materialize(without_superseded(decode_documents(batch), "feed_id"))
         newer = (
             valid_documents(latest)
-            .join(current.read().selectExpr("feed_id", f"{recency} AS stored"), "feed_id", "left")
+            .join(current.read(keys=latest).selectExpr("feed_id", f"{recency} AS stored"), "feed_id", "left")
             .where(f"stored IS NULL OR {recency} > stored")
         )
         append_once(work, label, rows=flatten_documents(newer, "feed_id", "doc_id"), invalid=invalid_documents(latest))
         current.put(newer.withColumn("batch", F.lit(label)), label)
 
     def current_rows() -> DataFrame:
-        documents = current.read()
-        batches_in_use = [row.batch for row in documents.select("batch").distinct().collect()]
         rows = (work / "rows").read_table(f"{EXPORT_SCHEMA}, doc_id bigint, batch string")
-        rows = lookup(rows.where(F.col("batch").isin(batches_in_use)), documents, ["doc_id"], "left_semi")
+        rows = lookup(rows, current.read(), ["batch", "doc_id"], "left_semi")
         return rows.select("feed_id", "doc_id", *SERIES_COLUMNS)
 
     return StreamJob(docs, write, current_rows, work)
@@ -55,4 +53,4 @@ def export_series(docs: DataFrame, work: Folder) -> StreamJob:
 
 def stream_regional_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed's newest series with one row per region and date, kept while documents stream in."""
-    return replay_tables(spark, data_dir, ["region_docs"], export_series, keys_per_row=0)
+    return replay_tables(spark, data_dir, ["region_docs"], export_series)

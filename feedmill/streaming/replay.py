@@ -21,7 +21,7 @@ class Replay:
     def __init__(self, rows: DataFrame, order: Column, folder: Folder, deliveries: int = DELIVERIES) -> None:
         self._waiting, self._inbox = folder / "waiting", (folder / "inbox").create()
         ordered = rows.withColumn("_order", order)
-        low, high, self.row_count = ordered.selectExpr("nvl(min(_order), 0)", "nvl(max(_order), 0)", "count(*)").first()
+        low, high = ordered.selectExpr("nvl(min(_order), 0)", "nvl(max(_order), 0)").first()
         share = f"(_order - {low}D) / {high - low + 1}D"
         cut = ordered.selectExpr(*rows.columns, f"least(int({share} * {deliveries}), {deliveries - 1}) AS delivery")
         cut.write.partitionBy("delivery").parquet(self._waiting.path)
@@ -36,21 +36,19 @@ class Replay:
 
 
 def replay_tables(
-    spark: SparkSession, data_dir: str, names: Sequence[str], make_job: Callable[..., StreamJob], keys_per_row: int = 1
+    spark: SparkSession, data_dir: str, names: Sequence[str], make_job: Callable[..., StreamJob]
 ) -> DataFrame:
     """Run `make_job(*streams, work=folder)` over whole tables, and return its result.
 
     Each table arrives in a few deliveries, in the order of its first column. As under a scheduler, the job
-    stops after each delivery and resumes from its checkpoint for the next. `keys_per_row` is about how much
-    state a row adds; with 0, for a job without state, the session's partitioning is left as it is.
+    stops after each delivery and resumes from its checkpoint for the next.
     """
     work = scratch_folder(spark, "stream")
     tables = {name: read_table(spark, data_dir, name) for name in names}
     replays = in_parallel(spark, *(partial(Replay, rows, rows[0], work / name) for name, rows in tables.items()))
-    max_keys = keys_per_row * sum(replay.row_count for replay in replays) if keys_per_row else None
     job = make_job(*(replay.stream for replay in replays), work=work / "job")
     for number in range(DELIVERIES):
         for replay in replays:
             replay.deliver(number)
-        job.drain(max_keys)
+        job.drain()
     return job.result()

@@ -2,37 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.session import in_parallel
+from feedmill.session import in_parallel, settings
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.storage import Folder
 
-# State is never evicted, so it is kept off the heap unless it is known to stay below `_HEAP_STATE_KEYS`.
+# State is never evicted, so it is kept off the heap.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_HEAP_STATE_KEYS = 1_000_000
 
-# State is split to use all cores from the first number of keys per partition, and further from the second.
-_KEYS_PER_PARTITION = (25_000, 1_000_000)
-
-# On a `file:` path Hadoop writes checksums itself, and Spark's default manager forks processes for each file.
+# On a `file:` path, Spark's default manager forks several processes for each file.
 _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 _STARTING = Lock()
@@ -57,11 +51,10 @@ class StreamJob:
         table = KeyedTable(work / "table", totals.schema, key)
         return cls(totals, lambda rows, _: table.put(rows), table.read, work)
 
-    def start(self, every: str | None = None, max_keys: int | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going with a batch `every` interval, like "1 minute".
 
-        `max_keys` is about how many keys the state will ever hold. It sizes the state on the first start.
-        Without it, the state goes to RocksDB in as many parts as the session has shuffle partitions.
+        State goes to RocksDB, in as many parts as the session has shuffle partitions at the first start.
         """
         writer = (
             self.updates.writeStream.outputMode("update")
@@ -69,27 +62,18 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda rows, batch_id: self.write(rows, f"{batch_id:08d}"))
         )
-        with _STARTING, _settings(self.work.spark, self._tuning(max_keys)):
+        with _STARTING, settings(self.work.spark, self._settings()):
             return writer.start()
 
-    def drain(self, max_keys: int | None = None) -> StreamJob:
+    def drain(self) -> StreamJob:
         """Process everything that has arrived, and return when that is done."""
-        self.start(max_keys=max_keys).awaitTermination()
+        self.start().awaitTermination()
         return self
 
-    def _tuning(self, max_keys: int | None) -> dict[str, str]:
-        """Settings for this stream. The session's own choice of state store and checkpoint manager wins."""
-        spark = self.work.spark
-        defaults = {
-            **(_DISK_STATE if max_keys is None or max_keys > _HEAP_STATE_KEYS else {}),
-            **(_MOUNTED_CHECKPOINT if self.work.uri.startswith("file:") else {}),
-        }
-        settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
-        if max_keys is not None:
-            most, fewest = (max_keys // keys + 1 for keys in _KEYS_PER_PARTITION)
-            partitions = max(fewest, min(most, spark.sparkContext.defaultParallelism))
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        return settings
+    def _settings(self) -> dict[str, str]:
+        """What the stream copies as it starts. The session's own state store and checkpoint manager win."""
+        defaults = _DISK_STATE | (_MOUNTED_CHECKPOINT if self.work.uri.startswith("file:") else {})
+        return {name: self.work.spark.conf.get(name, None) or value for name, value in defaults.items()}
 
 
 def append_once(work: Folder, label: str, **tables: DataFrame) -> None:
@@ -98,19 +82,3 @@ def append_once(work: Folder, label: str, **tables: DataFrame) -> None:
         partial((work / name / f"batch={label}").publish_once, rows.write.parquet) for name, rows in tables.items()
     )
     in_parallel(work.spark, *appends)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the block only. A stream takes its own copy of them as it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

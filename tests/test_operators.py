@@ -20,10 +20,12 @@ from feedmill.operators.quality import InputCheck, check_input, hold_back, key_v
 from feedmill.operators.ranking import number_rows, rank_by_count
 from feedmill.operators.reshape import conform, repeat_rows, stack
 from feedmill.operators.sampling import stratified_sample
-from feedmill.operators.sequences import streaks, with_previous
+from feedmill.operators.sequences import streaks, with_blocks, with_previous
 from feedmill.operators.similarity import within_edit_distance
+from feedmill.operators.sketches import weighted_quantiles
+from feedmill.session import settings
 from tests import brute_force
-from tests.helpers import assert_rows, rows_of, settings, small, uuid_of
+from tests.helpers import assert_rows, rows_of, small, uuid_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -124,6 +126,20 @@ def test_streaks(spark, block_rows):
     assert_rows(streaks(small(spark, "k string, n int, v int, t int", rows), "k", "n", "v", "t", block_rows), expected)
 
 
+@pytest.mark.parametrize("gap", [1, 100_000])
+def test_a_hot_key_is_cut_into_equal_blocks_however_sparse_its_positions(spark, gap):
+    rows = spark.range(0, 1000 * gap, gap).withColumn("k", F.lit("hot"))
+    blocks = with_blocks(rows, "k", "id", 100).groupBy("block").agg(F.min("id"), F.count("*"))
+    assert_rows(blocks, [(n, 100 * n * gap, 100) for n in range(10)])
+
+
+def test_weighted_quantiles_of_huge_and_tiny_weights(spark):
+    rows = spark.range(1, 20_001).selectExpr("0 AS g", "id", "id * id AS w")
+    _, total, half, most = weighted_quantiles(rows, ["g"], "id", "w", {"half": 0.5, "most": 0.99}).first()
+    assert total == sum(n * n for n in range(20_001))
+    assert [(half / 20_000) ** 3, (most / 20_000) ** 3] == pytest.approx([0.5, 0.99], abs=0.002)
+
+
 def test_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     stratum = "CASE WHEN id < 1 THEN 1 WHEN id < 101 THEN 2 WHEN id < 202 THEN 3 END AS s"
     rows = spark.range(200_202).selectExpr("id", stratum)

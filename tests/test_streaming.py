@@ -7,21 +7,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedmill.plans.orders.dataset import read_feeds
-from feedmill.plans.orders.target import copy_of_target
+from feedmill.plans.orders.target import copy_of_target, folder_target
 from feedmill.sources.landing import read_landed
 from feedmill.sources.tables import DEFAULT_RUN_AT, read_table
 from feedmill.storage import scratch_folder
 from feedmill.streaming.monitors import watch_feed_gaps, watch_payment_flips, watch_unpaid_orders
-from feedmill.streaming.orders import first_lines, ingest_files, publish_on_payment
+from feedmill.streaming.orders import first_lines, ingest_files
 from feedmill.streaming.rankings import count_street_points, rank_recent_services
+from feedmill.streaming.refresh import publish_on_last_record, publish_on_payment
 from feedmill.streaming.regions import export_series
 from feedmill.streaming.replay import Replay
 from feedmill.streaming.runner import StreamJob
-from tests.helpers import Stopped, assert_matches_sql, frame, rows_of, side_by_side
+from tests.helpers import Stopped, assert_matches_sql, frame, rows_of, side_by_side, uuid_of
 from tests.odd_rows import HEADER
 
 FEEDS = ["order_feed", "payment_feed"]
+IN_SOURCE_ORDER = ("stream_payment_flips", "stream_refresh_all_inputs")
 STREAMED_TABLES = {
+    "stream_refresh_all_inputs": [*FEEDS, "shop_customers", "shop_goods"],
     "stream_feed_gap_alerts": FEEDS,
     "stream_order_files_ingest": ["order_files"],
     "stream_orders_first_per_id": ["order_feed"],
@@ -40,11 +43,15 @@ def job_maker(spark, name, data_dir):
         target = copy_of_target(data_dir, work)
         return publish_on_payment(entries, lines, customers, goods, target, DEFAULT_RUN_AT, work)
 
+    def refresh_all(*feeds, work):
+        return publish_on_last_record(*feeds, copy_of_target(data_dir, work), DEFAULT_RUN_AT, work)
+
     return {
+        "stream_refresh_all_inputs": refresh_all,
         "stream_feed_gap_alerts": watch_feed_gaps,
         "stream_order_files_ingest": ingest_files,
         "stream_orders_first_per_id": first_lines,
-        "stream_payment_flips": watch_payment_flips,
+        "stream_payment_flips": partial(watch_payment_flips, block_rows=16),
         "stream_refresh_upsert": refresh,
         "stream_regional_export": export_series,
         "stream_street_points": partial(count_street_points, catalog=read_table(spark, data_dir, "portal_catalog")),
@@ -67,8 +74,9 @@ def stop_and_resume(spark, name, data_dir):
     work = scratch_folder(spark, name)
     replays = []
     for table in STREAMED_TABLES[name]:
-        order = F.col("entry_no") if name == "stream_payment_flips" else F.hash(F.monotonically_increasing_id())
-        replays.append(Replay(read_table(spark, data_dir, table), order, work / table, deliveries=3))
+        rows = read_table(spark, data_dir, table)
+        order = rows[0] if name in IN_SOURCE_ORDER else F.hash(F.monotonically_increasing_id())
+        replays.append(Replay(rows, order, work / table, deliveries=3))
 
     def job_after_delivery(number):
         for replay in replays:
@@ -93,12 +101,26 @@ def test_a_stopped_stream_loses_and_repeats_nothing(request, resumed, name):
     resumed[request.node].result()
 
 
+def test_an_order_that_arrives_after_its_payment_is_published(spark, folder):
+    entries = Replay(frame(spark, "payment_feed", [{"entry_no": 1, "uuid": uuid_of(1)}]), F.lit(0), folder / "entries")
+    shop = frame(spark, "shop_customers", [{"email": "a"}]), frame(spark, "shop_goods", [{"name": "tea"}])
+
+    def published_with(*lines):
+        inputs = entries.stream, frame(spark, "order_feed", lines), *shop
+        job = publish_on_payment(*inputs, folder_target(folder / "target"), DEFAULT_RUN_AT, folder / "job")
+        return rows_of(job.drain().result(), "uuid")
+
+    entries.deliver(0)
+    assert published_with() == []
+    assert published_with({"uuid": uuid_of(1), "email": "a", "good_title": "tea"}) == [(uuid_of(1),)]
+
+
 def test_a_running_job_clears_an_alert_when_late_rows_arrive(spark, folder):
     lines = Replay(frame(spark, "order_feed", [{"seen_at": DEFAULT_RUN_AT}]), F.lit(0), folder / "lines")
     entries = Replay(frame(spark, "payment_feed", [{"seen_at": DEFAULT_RUN_AT}]), F.lit(0), folder / "entries")
     job = watch_feed_gaps(lines.stream, entries.stream, folder / "job")
     session_settings = spark.conf.getAll
-    query = job.start(every="100 milliseconds", max_keys=1)
+    query = job.start(every="100 milliseconds")
     try:
         assert spark.conf.getAll == session_settings
         for feed, expected in [(lines, (1, 0, "no_payments")), (entries, (1, 1, None))]:
