@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.dedup import keep_first
 from feedmill.operators.reshape import stack
 from feedmill.plans.orders.dataset import first_orders
 from feedmill.sources.tables import read_table
@@ -27,9 +28,14 @@ def arrival_delays(rows: DataFrame, happened: str, arrived: str, hours: Sequence
 
 
 def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By month, how many orders and service requests arrived hours or days after they were placed."""
+    """By month, how many orders and service requests arrived hours or days after they were placed.
+
+    A resent order or redelivered request counts once, by its first arrival.
+    """
+    arrival = [F.asc_nulls_last("received_at"), F.asc_nulls_last("ordered_at")]
+    requests = keep_first(read_table(spark, data_dir, "service_orders"), ["order_id"], arrival)
     delays = {
         "orders": arrival_delays(first_orders(read_table(spark, data_dir, "order_feed")), "date", "seen_at"),
-        "services": arrival_delays(read_table(spark, data_dir, "service_orders"), "ordered_at", "received_at"),
+        "services": arrival_delays(requests, "ordered_at", "received_at"),
     }
     return stack(*(rows.selectExpr(f"'{feed}' AS feed", "*") for feed, rows in delays.items()))

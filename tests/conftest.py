@@ -28,15 +28,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the supplied tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
     """Enough rows for a model's accuracy or a sketch's error to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -153,15 +153,3 @@ def side_by_side(request, prepare: Callable[..., Callable[[], None]]) -> Iterato
         yield {test: pool.submit(prepare(**test.callspec.params)) for test in tests}
     finally:
         pool.shutdown(cancel_futures=True)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -99,3 +99,12 @@ def test_planted_anomalies_are_flagged_and_habits_are_not(spark):
     assert len(scored) == len(planted) + len(usual) and scored.score.notna().all()
     flagged = scored[scored.needs_review].sort_values("line_no")
     assert list(zip(flagged.line_no, flagged.reason)) == [(n, reason) for n, (reason, _) in enumerate(planted)]
+
+
+def test_every_supplied_order_is_scored_and_only_a_few_are_flagged(spark, data_dir):
+    orders = first_per_id(table_rows(data_dir, "order_feed"), "line_no")
+    scored = queries.order_anomaly_scores(spark, data_dir).toPandas().set_index("line_no")
+    assert sorted(scored.index) == sorted(order["line_no"] for order in orders)
+    impossible = [order["line_no"] for order in orders if order["amount"] is not None and order["amount"] <= 0]
+    assert impossible and scored.needs_review[impossible].all() and scored.needs_review.mean() < 0.1
+    assert scored.score[scored.needs_review].min() >= scored.score[~scored.needs_review].max()
