@@ -3,7 +3,7 @@
 1. Lines become ids. A line that occurs once is in no repeat, so it only ends the stretch of lines before it.
 2. The suffixes of those stretches are sorted by prefix doubling, as deep as any run needs to reach the limit.
 3. Neighbours in that order get the length of their longest common prefix (LCP). An interval in which it stays
-   at or above the limit holds all copies of one run.
+   at or above n holds all copies of one run of n lines.
 4. Every copy but an interval's earliest is marked, and marks that overlap or touch join into maximal runs.
 """
 
@@ -19,6 +19,7 @@ from feedmill.operators.ranking import number_rows
 
 _POSITION = [*DOCUMENT, "at"]
 _STRETCH = [*DOCUMENT, "stretch"]
+_INTERVAL = ["length", "opens"]
 _PLACES_PER_BLOCK = 1 << 16
 
 
@@ -53,27 +54,31 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> D
     Lines count from 0. The source is the document in which the run's beginning occurs first.
     """
     positions, levels = _sort_suffixes(_repeated_lines(docs, max(min_chars, 1), min_lines))
-    suffixes = positions.groupBy("rank", "needed").agg(F.min(F.struct(*_POSITION)).alias("first"))
-    intervals = _with_intervals(_with_lcp(number_rows(suffixes, ["rank"], "place"), levels))
-    earliest = lookup(intervals, intervals.groupBy("interval").agg(F.min("first").alias("source")), ["interval"])
-    copies = lookup(positions, earliest.select("rank", "source"), ["rank"])
+    suffixes = positions.groupBy("rank", "shortest", "longest").agg(F.min(F.struct(*_POSITION)).alias("first"))
+    members = _lcp_intervals(_with_lcp(number_rows(suffixes, ["rank"], "place"), levels))
+    sourced = lookup(members, members.groupBy(*_INTERVAL).agg(F.min("first").alias("source")), _INTERVAL)
+    copies = lookup(positions, sourced.select("rank", "length", "source"), ["rank"])
 
     down = Window.partitionBy(*DOCUMENT).orderBy("at")
-    at, stop = F.col("at"), F.col("at") + F.col("needed")
+    at, stop = F.col("at"), F.col("at") + F.col("length")
     reached = F.max(stop).over(down.rowsBetween(Window.unboundedPreceding, -1))
     return (
         copies.where(F.struct(*_POSITION) > F.col("source"))
         .withColumn("opens", F.coalesce(at > reached, F.lit(True)))
         .withColumn("first_line", F.max(F.when(F.col("opens"), at)).over(down))
         .groupBy(*DOCUMENT, "first_line")
-        .agg((F.max(stop) - F.min(at)).alias("n_lines"), F.min_by("source.doc_id", at).alias("source_doc_id"))
+        .agg(
+            (F.max(stop) - F.min(at)).alias("n_lines"),
+            F.expr("min_by(source.doc_id, struct(at, -length)) AS source_doc_id"),
+        )
     )
 
 
 def _repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """The lines that occur more than once, with their id as `rank` and the `stretch` of such lines they are in.
 
-    `needed` is the number of lines that make a run from here long enough, or null if the stretch ends first.
+    `shortest` is the number of lines that make a run from here long enough, or null if the stretch ends first.
+    Up to `longest` lines, the run would be too short without its first. Such runs cover every longer repeat.
     """
     lines = store(
         keyed_texts(docs)
@@ -82,26 +87,29 @@ def _repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFram
     )
     repeated = rerank(lines, sort_pairs(lines, drop_unique=True)).distinct()
     down = Window.partitionBy(*DOCUMENT).orderBy("at")
-    ahead = Window.partitionBy(*_STRETCH).orderBy("before").rangeBetween(0, min_chars - 1)
-    needed = F.greatest(F.count("*").over(ahead).cast("int"), F.lit(min_lines))
-    fits = F.col("at") + min_lines - 1 <= F.max("at").over(Window.partitionBy(*_STRETCH))
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("before")
+    ahead = in_stretch.rangeBetween(0, min_chars - 1)
+    shortest = F.greatest(F.count("*").over(ahead).cast("int"), F.lit(min_lines))
+    fits = (F.col("to_end") >= min_lines) & (F.sum("chars").over(ahead) >= min_chars)
     return store(
         repeated.withColumn("stretch", F.col("at") - F.row_number().over(down))
         .withColumn("before", F.sum("chars").over(down) - F.col("chars"))
-        .withColumn("needed", F.when(fits & (F.sum("chars").over(ahead) >= min_chars), needed))
-        .select(*_STRETCH, "at", "needed", "rank")
+        .withColumn("to_end", F.max("at").over(Window.partitionBy(*_STRETCH)) - F.col("at") + 1)
+        .withColumn("shortest", F.when(fits, shortest))
+        .withColumn("longest", F.greatest("shortest", F.coalesce(F.lead("shortest").over(in_stretch), "to_end")))
+        .select(*_STRETCH, "at", "shortest", "longest", "rank")
     )
 
 
 def _sort_suffixes(positions: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The positions ranked by their suffixes, and for each doubling the table of its ranks' two halves."""
-    depth = positions.agg(F.max("needed")).first()[0] or 1
+    depth = positions.agg(F.max("longest")).first()[0] or 1
     levels = []
     while (sorted_lines := 2 ** len(levels)) < depth:
         pairs = store(pair_up(positions, sorted_lines, _STRETCH))
         levels.append(store(sort_pairs(pairs, drop_unique=False)))
         positions = rerank(pairs, levels[-1])
-    return store(positions.where("needed IS NOT NULL").drop("stretch")), levels
+    return store(positions.where("shortest IS NOT NULL").drop("stretch")), levels
 
 
 def _with_lcp(suffix_array: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -122,24 +130,25 @@ def _with_lcp(suffix_array: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return rows.drop("own", "other")
 
 
-def _with_intervals(suffix_array: DataFrame) -> DataFrame:
-    """Add `interval`, the last place up to a suffix's own at which the LCP falls short of a long enough run.
+def _lcp_intervals(suffix_array: DataFrame) -> DataFrame:
+    """One row per suffix and `length` of run, with the place that `opens` the interval of that run's copies.
 
-    The array is scanned in blocks, and one row per block carries an open interval across block borders.
+    That is the last place up to its own at which the LCP falls below the length. The array is scanned in
+    blocks, and one row per block and length carries an open interval across the blocks' borders.
     """
     blocked = store(
-        suffix_array.selectExpr(
-            "place", "rank", "first", f"place DIV {_PLACES_PER_BLOCK} AS block", "if(lcp < needed, place, 0) AS opens"
-        )
+        suffix_array.selectExpr("place", "rank", "first", "lcp", "explode(sequence(shortest, longest)) AS length")
+        .withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
+        .withColumn("opens", F.expr("if(lcp < length, place, 0)"))
     )
     carried = (
-        blocked.groupBy("block")
+        blocked.groupBy("length", "block")
         .agg(F.max("opens").alias("opens"))
-        .selectExpr("block + 1 AS block", "max(opens) OVER (ORDER BY block) AS carried")
+        .selectExpr("length", "block + 1 AS block", "max(opens) OVER (PARTITION BY length ORDER BY block) AS carried")
     )
-    in_block = F.max("opens").over(Window.partitionBy("block").orderBy("place"))
-    scanned = blocked.join(carried, "block", "left")
-    return store(scanned.select("rank", "first", F.greatest(in_block, "carried").alias("interval")))
+    in_block = F.max("opens").over(Window.partitionBy("length", "block").orderBy("place"))
+    scanned = blocked.join(carried, ["length", "block"], "left")
+    return store(scanned.select("rank", "first", "length", F.greatest(in_block, "carried").alias("opens")))
 
 
 def _without_runs(text: Column, runs: Column) -> Column:

@@ -12,15 +12,16 @@ from tests.llm.corpus import ODD_TEXTS, assert_columns_pass_through, documents,
 
 
 def brute_force(rows, min_chars=50, min_lines=1):
-    """`(doc_id, text, lines removed, runs removed)` of each row."""
+    """`(doc_id, text, lines removed, runs removed)` of each row, from all its runs of up to 64 lines."""
     earlier, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: row[0]):
         lines, removed = [] if text is None else text.split("\n"), set()
         for start in range(len(lines)):
-            runs = (tuple(lines[start:stop]) for stop in range(start + min_lines, len(lines) + 1))
-            if run := next((run for run in runs if sum(len(line) + 1 for line in run) >= min_chars), None):
-                if run in earlier:
-                    removed.update(range(start, start + len(run)))
+            chars = 0
+            for stop in range(start + 1, min(start + 64, len(lines)) + 1):
+                run, chars = hash(tuple(lines[start:stop])), chars + len(lines[stop - 1]) + 1
+                if run in earlier and chars >= min_chars and stop - start >= min_lines:
+                    removed.update(range(start, stop))
                 earlier.add(run)
         kept = text and "\n".join(line for n, line in enumerate(lines) if n not in removed)
         results[doc_id] = doc_id, kept, len(removed), sum(n - 1 not in removed for n in removed)
@@ -32,7 +33,7 @@ def summary(result):
 
 
 def test_short_lines_go_only_as_part_of_a_long_run(spark):
-    menu, notice = "Home\nProducts\nAbout the company\nContact and directions", "n" * 49
+    menu, notice = "Home\nProducts\nAbout the company\nContact and directions\nJobs", "n" * 49
     docs = documents(
         spark,
         [
@@ -47,9 +48,9 @@ def test_short_lines_go_only_as_part_of_a_long_run(spark):
     result = remove_repeated_lines(docs)
     assert {(row.doc_id, row.text, *map(tuple, row.removed_runs)) for row in result.collect()} == {
         (1, f"{menu}\nfirst\n}}\n{notice}"),
-        (2, "Home\nProducts\nsecond\nend", (3, 2, 1), (6, 4, 1)),
+        (2, "Home\nProducts\nsecond\nend", (3, 2, 1), (6, 5, 1)),
         (3, f"{'m' * 60}\nthird", (2, 1, 3)),
-        (4, "", (0, 4, 1)),
+        (4, "", (0, 5, 1)),
         (4, "another text under the same id"),
         (None, menu),
     }
