@@ -4,8 +4,8 @@
 2. Nodes that agree in a whole band of the signature share a bucket.
 3. Each member of a bucket is compared exactly with one central member, and the links are joined into classes.
    A crowd of near copies is thus settled with work in step with its size.
-4. Members that share a bucket but not yet a class are compared too, unless they provably share too little with
-   any other class. That rules out texts which only have boilerplate in common, and loses no link.
+4. Members that share a bucket but not yet a class are compared too, unless their rarest shingles prove that
+   they cannot be similar. That rules out shared boilerplate and the fringe of a crowd, and loses no link.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import GOLDEN, cut_lists, expand, mix, run_starts, sliced_udf, text_batches
@@ -111,59 +111,66 @@ def _merges(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> list[
     unsettled = _unsettled(spokes, merged)
     if unsettled.isEmpty():
         return [merged]
-    links = _similar(_open_pairs(unsettled, shingled, similarity.threshold), shingled, similarity.threshold)
-    return [merged, connected_components(_renamed(_renamed(links, "a", merged), "b", merged))]
+    pairs = _open_pairs(unsettled.join(shingled, "node"), similarity.threshold)
+    links = _similar(pairs, shingled, similarity.threshold).selectExpr("class AS a", "class_right AS b")
+    return [merged, connected_components(links)]
 
 
 def _unsettled(spokes: DataFrame, merged: DataFrame) -> DataFrame:
-    """`(bucket, node, class, stray)` for the buckets that still hold several classes besides their pivot.
-
-    A stray is outside its pivot's class. Any two members in different classes include one.
-    """
-    classed = _renamed(_renamed(spokes.withColumn("class", F.col("node")), "class", merged), "pivot", merged)
-    classed = store(classed.selectExpr("bucket", "node", "class", "class != pivot AS stray"))
-    return store(lookup(classed, _in_several_classes(classed, "bucket"), ["bucket"], "left_semi"))
+    """`(node, class)` of the members of buckets that still hold several classes besides their pivot."""
+    classed = _renamed(spokes.selectExpr("bucket", "node", "node AS class"), "class", merged)
+    members = lookup(classed, _in_several_classes(classed, "bucket"), ["bucket"], "left_semi")
+    return store(members.select("node", "class").distinct())
 
 
-def _open_pairs(unsettled: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
-    """The pairs `(a, b)` of one bucket and different classes that could still be similar.
+def _open_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs `(a, class, b, class_right)` of different classes that pass the prefix filter (Xiao et al., 2008).
 
-    A node is no more similar to another class than the share of its shingles that other classes hold at all.
+    With shingles in order from rare to common, two texts share at most what is left of each from their first
+    common one. That sets the `largest` partner that a text can still match at each of its shingles, and ends
+    the search after a short prefix. Members of a class that are alike in this are tested together.
     """
-    held = (
-        unsettled.groupBy("node", "class")
-        .agg(F.max("stray").alias("stray"))
-        .join(shingled, "node")
-        .select("node", "class", "stray", F.size("shingles").alias("weight"), "shingles")
-        .select("node", "class", "stray", "weight", F.explode("shingles").alias("shingle"))
+    held = nodes.select("node", "class", F.size("shingles").alias("weight"), F.explode("shingles").alias("shingle"))
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    prefixes = store(
+        lookup(held, _in_several_classes(held, "shingle"), ["shingle"])
+        .withColumn("largest", _largest_total(left, threshold) - F.col("weight"))
+        .where(F.col("largest") >= F.floor(F.col("weight") * threshold))
+        .withColumn("kind", F.xxhash64("shingle", "class", "weight", "largest"))
     )
-    hopeful = (
-        lookup(held.where("stray"), _in_several_classes(held, "shingle"), ["shingle"], "left_semi")
-        .groupBy("node", "weight")
-        .count()
-        .where(F.col("count") / F.col("weight") >= threshold)
+    kinds, members = prefixes.drop("node").distinct(), prefixes.select("kind", "node", "class")
+    matching = (
+        lookup(kinds, kinds.where("weight <= largest"), ["shingle"])
+        .where("class != class_right AND weight_right <= largest AND weight <= largest_right")
+        .where("weight_right < weight OR weight_right = weight AND class_right < class")
+        .select("kind", "kind_right")
     )
-    strays = store(unsettled.where("stray").join(hopeful, "node", "left_semi"))
-    partners = unsettled.where("NOT stray").unionByName(strays)
     return (
-        lookup(partners, strays, ["bucket"])
-        .where("class != class_right")
-        .selectExpr("least(node, node_right) AS a", "greatest(node, node_right) AS b")
+        lookup(lookup(matching, members, ["kind"]), members, {"kind_right": "kind"})
+        .selectExpr("node AS a", "class", "node_right AS b", "class_right")
         .distinct()
     )
 
 
 def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.expr("min(class) != max(class) AS mixed")).where("mixed").select(key)
+    counted = rows.groupBy(key).agg(F.expr("min(class) != max(class) AS mixed"), F.expr("count(*) AS holders"))
+    return counted.where("mixed").drop("mixed")
 
 
 def _similar(pairs: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
     """The pairs `(a, b)` whose exact similarity reaches the threshold."""
     sets = shingled.select("node", "shingles")
     shared = F.size(F.array_intersect("shingles", "shingles_right"))
-    # shared / (total - shared) >= threshold, arranged so that the intersection is computed once.
-    needed = (F.size("shingles") + F.size("shingles_right")) * (threshold / (1 + threshold))
-    return lookup(lookup(pairs, sets, {"a": "node"}), sets, {"b": "node"}).where(shared + 1e-6 >= needed).select("a", "b")
+    return (
+        lookup(lookup(pairs, sets, {"a": "node"}), sets, {"b": "node"})
+        .where(F.size("shingles") + F.size("shingles_right") <= _largest_total(shared, threshold))
+        .select(pairs.columns)
+    )
+
+
+def _largest_total(shared: Column, threshold: float) -> Column:
+    """The largest sum of two weights at which `shared` shingles reach the threshold, safe against rounding."""
+    return F.floor(shared * (1 + 1 / threshold) + 1e-6)
 
 
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
