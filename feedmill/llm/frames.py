@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.session import settings
 from feedmill.storage import materialize
 
 # What tells documents apart. `version`, a hash of the text, matters only where rows share an id.
 DOCUMENT = ["doc_id", "version"]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def document_key() -> list[Column]:
@@ -48,10 +49,5 @@ def store(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs the disk space of its largest step, not that of all of them.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm.byte_bpe import ByteBpe
+from feedmill.llm.chat import format_conversations
 from feedmill.llm.line_dedup import remove_repeated_lines
 from feedmill.llm.near_dedup import with_duplicate_classes
 from feedmill.llm.neighbours import build_index, search
@@ -16,6 +17,19 @@ from feedmill.llm.substring_dedup import remove_repeated_passages
 from feedmill.llm.tables import over_all_cores, read_corpus, tokenizer_file
 from feedmill.llm.token_counts import with_token_counts
 
+__all__ = [
+    "bpe_round_trip",
+    "document_token_counts",
+    "formatted_conversations",
+    "near_duplicate_classes",
+    "nearest_neighbours",
+    "packed_pieces",
+    "quality_verdicts",
+    "repeated_lines",
+    "repeated_passages",
+    "shuffled_shards",
+]
+
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -105,6 +119,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's turns."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -21,17 +21,17 @@ ODD_TEXTS = [
     " leading and trailing  ",
     "tabs\t\tand\r\nbreaks \n \x0b\x0c end\n",
     "it's we're I'll he'd you've I'm don't 'rx 'v 'l ''s ' s 'S x.'t",
-    "no break    em 　wide \x85next \x1cfile ​zero",
+    "no\u00a0break \u00a0 \u2003em \u3000wide \x85next \x1cfile \u200bzero",
     "Привет, МИР! Ёж ΟΔΟΣ İstanbul STRAẞE ǅ",
-    "é combining ́alone ≠ 한국어 가 日本語のテキスト",
-    "emoji 👩‍👩‍👧 🇩🇪 \U0001d54f \x00 nul ￿",
+    "e\u0301 combining \u0301alone =\u0338 한국어 \u1100\u1161 日本語のテキスト",
+    "emoji 👩\u200d👩\u200d👧 🇩🇪 \U0001d54f \x00 nul \uffff",
     "1234567890 3.14 ½ ² ٣",
     "a<|endoftext|>b <|endoftext|> <|startoftext|>  <|endoftext <|ENDOFTEXT|>",
     "=" * 700 + " " * 300 + "ab" * 500 + "a" * 1001,
 ]
 
 # Names that the operators use for their own working columns, and some that are awkward to quote.
-CLASHING_COLUMNS = ["row", "version", "rank", "at", "spans", "runs", "result", "number", "place", "_key_0", "a.b", "x`y"]
+CLASHING_COLUMNS = "row version rank at spans runs result number place _key_0 a.b x`y".split()
 
 
 def prose(seed: int, n_words: int) -> str:

@@ -41,7 +41,8 @@ def assert_like_brute_force(spark, rows, width, **options):
 
 def test_copies_passages_near_the_threshold_periodic_runs_and_odd_rows(spark):
     chance, source, long_text = random.Random(0), prose(0, 400), prose(1, 60_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, source, source, long_text, edited(long_text, 0, 40), "a" * 49, "a" * 50, "a" * 9000]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, source, source, long_text, edited(long_text, 0, 40)]
+    texts += ["a" * 49, "a" * 50, "a" * 9000]
     for n in range(300):
         start = chance.randrange(300)
         texts.append(f"{prose(10 + n, n % 5)}{source[start : start + chance.randint(45, 70)]}{prose(900 + n, n % 7)}")
@@ -61,8 +62,8 @@ def test_other_thresholds_on_two_letters_with_tiny_blocks(spark, width, monkeypa
 
 def test_the_text_loses_cut_characters_whole_and_null_ids_take_no_part(spark):
     shared = "x" * 60
-    result = remove_repeated_passages(documents(spark, [(1, shared + "é"), (2, shared + "è!"), (None, shared), (3, None)]))
-    assert rows_of(result, "doc_id", "text", "kept_bytes") == [
+    docs = documents(spark, [(1, shared + "é"), (2, shared + "è!"), (None, shared), (3, None)])
+    assert rows_of(remove_repeated_passages(docs), "doc_id", "text", "kept_bytes") == [
         (None, shared, shared.encode()),
         (1, shared + "é", (shared + "é").encode()),
         (2, "!", b"\xa8!"),

@@ -15,7 +15,7 @@ from feedmill.llm.transducer import special_strings
 from tests.helpers import assert_rows, table_rows
 from tests.llm.corpus import ODD_TEXTS, assert_columns_pass_through, documents, prose
 
-FRAGMENTS = [*" \n\t'srevltmda1.é語 ", "  ", "the", "ing", "<|endoftext|>", "<|", "----", "😀"]
+FRAGMENTS = [*" \n\t'srevltmda1.é語\u00a0", "  ", "the", "ing", "<|endoftext|>", "<|", "----", "😀"]
 
 
 @pytest.fixture(scope="module")
