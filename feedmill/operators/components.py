@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from feedmill.operators.joins import lookup
 from feedmill.storage import materialize
 
-# One order of the nodes serves this many passes in a row, in which a hub gathers all its leaves.
-_PASSES_PER_ORDER = 4
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for the undirected `edges (a, b)` between whole-number nodes.
@@ -20,13 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes. Nodes that are linked only to themselves are left out.
 
     The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020) until no edge is left: every
-    node takes the name of its neighbour with the lowest hash, itself included. A pass removes a steady share of
-    the nodes, so even a long chain needs a logarithmic number of passes, and hubs are reduced before shuffling.
+    node takes the name of the node with the lowest hash within two steps. So a star is gone after one pass, and
+    even a long chain needs a logarithmic number of them. Hubs are reduced before shuffling.
     """
     renamings = []
     edges = materialize(edges.where("a != b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     while not edges.isEmpty():
-        renaming, edges = _contract(edges, seed=len(renamings) // _PASSES_PER_ORDER)
+        renaming, edges = _contract(edges, seed=len(renamings))
         renamings.append(renaming)
     if not renamings:
         return edges.toDF("node", "component")
@@ -35,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for renaming in reversed(renamings):
         named = lookup(renaming, labels, {"new_name": "node"}, "left")
         labels = named.selectExpr("node", "coalesce(component, new_name) AS component")
-    return materialize(labels)
+    return materialize(labels) if renamings else labels
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -58,12 +55,13 @@ def shared_value_edges(rows: DataFrame, node: str, values: Sequence[Column]) ->
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    lower = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
-    renaming = materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offered")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(offered, xxhash64(offered, {seed})) AS new_name"))
-    )
+    def lowest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.expr(f"min_by(new_name, xxhash64(new_name, {seed})) AS new_name"))
+
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    lower = f"if(xxhash64(node, {seed}) < xxhash64(other, {seed}), node, other)"
+    within_one_step = lowest(ends.selectExpr("node", f"{lower} AS new_name"))
+    renaming = materialize(lowest(lookup(ends, within_one_step, {"other": "node"})))
     renamed = lookup(lookup(edges, renaming, {"a": "node"}), renaming, {"b": "node"}, suffix="_b")
     remaining = renamed.where("new_name != new_name_b").selectExpr(
         "least(new_name, new_name_b) AS a", "greatest(new_name, new_name_b) AS b"
