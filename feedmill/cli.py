@@ -11,10 +11,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from feedmill import queries
-from feedmill.plans.orders.publish import OrdersJob, OrderSources
+from feedmill.plans.orders.publish import Extract, OrdersJob, OrderSources
 from feedmill.plans.orders.target import database_target, folder_target
 from feedmill.plans.portal.records import WIFI_CATEGORY, WIFI_WORD
-from feedmill.plans.portal.streets import report_top_streets
+from feedmill.plans.portal.streets import check_datasets, report_top_streets
 from feedmill.plans.regions.export import SeriesExport
 from feedmill.session import build_session
 from feedmill.sources.database import Database
@@ -47,11 +47,15 @@ def _publish_orders(spark: SparkSession, args: argparse.Namespace) -> int:
         where = getattr(args, role)
         return Database(spark, where, properties.get(role, {})) if where.startswith("jdbc:") else Folder(spark, where)
 
-    sources = OrderSources(Folder(spark, args.order_files), Folder(spark, args.payment_docs), place("shop"))
+    orders = Extract(spark, args.order_export) if args.order_export else Folder(spark, args.order_files)
+    payments = Extract(spark, args.payment_extract) if args.payment_extract else Folder(spark, args.payment_docs)
+    sources = OrderSources(orders, payments, place("shop"))
     home = place("target")
     target = database_target(home, args.table) if isinstance(home, Database) else folder_target(home)
     job = OrdersJob(sources, target, Folder(spark, args.work), guarded=not args.unguarded)
     reports = job.catch_up(args.run_at, args.retry)
+    if args.repair_at:
+        reports = [job.repair(r.run_at, args.repair_at) if r.outcome == "rejected" else r for r in reports]
     for report in reports:
         print(report.to_json())
     return int(any(report.outcome in ("alerted", "rejected") for report in reports))
@@ -70,6 +74,12 @@ def _top_streets(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _check_datasets(spark: SparkSession, args: argparse.Namespace) -> int:
+    losses = check_datasets(spark, args.catalog, args.pages, args.category, args.word)
+    (Folder(spark, args.folder) / "datasets").publish_table(losses).orderBy("catalog_pos").show()
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -82,8 +92,11 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_query)
 
     orders = commands.add_parser("publish-orders", help="the orders job; exits with 1 if a run is alerted or rejected")
-    orders.add_argument("--order-files", required=True, help="landing place of the CSV files")
-    orders.add_argument("--payment-docs", required=True, help="landing place of the JSON documents")
+    order_input, payment_input = (orders.add_mutually_exclusive_group(required=True) for _ in range(2))
+    order_input.add_argument("--order-files", help="landing place of the CSV files")
+    order_input.add_argument("--order-export", help="one CSV file of any size")
+    payment_input.add_argument("--payment-docs", help="landing place of the JSON documents")
+    payment_input.add_argument("--payment-extract", help="one JSON Lines file of any size")
     orders.add_argument("--shop", required=True, help="JDBC URL or data folder with customers and goods")
     orders.add_argument("--target", required=True, help="JDBC URL or folder of the published table")
     orders.add_argument("--table", default="dataset", help="name of the published table in a database")
@@ -91,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     orders.add_argument("--work", required=True, help="folder for staging, alerts and run reports")
     orders.add_argument("--run-at", type=datetime.fromisoformat, nargs="+", help="default: all landed runs")
     orders.add_argument("--retry", action="store_true", help="try alerted and rejected runs again")
+    orders.add_argument("--repair-at", type=datetime.fromisoformat, help="repair rejected runs as of this time")
     orders.add_argument("--unguarded", action="store_true", help="publish without the quality gate")
     orders.set_defaults(run=_publish_orders)
 
@@ -101,11 +115,14 @@ def _parser() -> argparse.ArgumentParser:
     series.set_defaults(run=_export_series)
 
     streets = commands.add_parser("top-streets", help="rank streets by Wi-Fi access points")
-    streets.add_argument("--catalog", required=True, help="the catalog as a JSON file or Parquet table")
-    streets.add_argument("--pages", required=True, help="landing place of the JSON pages")
-    streets.add_argument("--folder", required=True, help="folder for the ranking and the problem report")
-    streets.add_argument("--category", type=int, default=WIFI_CATEGORY, help="category of the datasets to use")
-    streets.add_argument("--word", default=WIFI_WORD, help="word that their captions must contain")
+    datasets = commands.add_parser("check-datasets", help="report what the street ranking loses of each dataset")
+    for portal in (streets, datasets):
+        portal.add_argument("--catalog", required=True, help="the catalog as a JSON file or Parquet table")
+        portal.add_argument("--pages", required=True, help="landing place of the JSON pages")
+        portal.add_argument("--folder", required=True, help="folder for the reports")
+        portal.add_argument("--category", type=int, default=WIFI_CATEGORY, help="category of the datasets to use")
+        portal.add_argument("--word", default=WIFI_WORD, help="word that their captions must contain")
+    datasets.set_defaults(run=_check_datasets)
     streets.add_argument("-k", type=int, default=5, help="number of streets")
     streets.set_defaults(run=_top_streets)
     return parser
