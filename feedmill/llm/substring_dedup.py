@@ -40,7 +40,7 @@ _CUT = pa.struct(
 )
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, parts: int = 2) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, parts: int = 3) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also occurs in a document with a smaller id.
 
     Adds `removed_spans`, the `(start, length)` of the maximal removed runs in the UTF-8 text, and `kept_bytes`,
