@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from feedmill.operators.ranking import number_rows
 _POSITION = [*DOCUMENT, "at"]
 _STRETCH = [*DOCUMENT, "stretch"]
 _INTERVAL = ["length", "opens"]
-_PLACES_PER_BLOCK = 1 << 16
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
@@ -55,7 +56,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> D
     """
     positions, levels = _sort_suffixes(_repeated_lines(docs, max(min_chars, 1), min_lines))
     suffixes = positions.groupBy("rank", "shortest", "longest").agg(F.min(F.struct(*_POSITION)).alias("first"))
-    members = _lcp_intervals(_with_lcp(number_rows(suffixes, ["rank"], "place"), levels))
+    suffix_array = number_rows(suffixes, ["rank"], "place")
+    members = _lcp_intervals(_with_lcp(suffix_array, levels), suffix_array.count())
     sourced = lookup(members, members.groupBy(*_INTERVAL).agg(F.min("first").alias("source")), _INTERVAL)
     copies = lookup(positions, sourced.select("rank", "length", "source"), ["rank"])
 
@@ -130,15 +132,15 @@ def _with_lcp(suffix_array: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return rows.drop("own", "other")
 
 
-def _lcp_intervals(suffix_array: DataFrame) -> DataFrame:
+def _lcp_intervals(suffix_array: DataFrame, size: int) -> DataFrame:
     """One row per suffix and `length` of run, with the place that `opens` the interval of that run's copies.
 
     That is the last place up to its own at which the LCP falls below the length. The array is scanned in
-    blocks, and one row per block and length carries an open interval across the blocks' borders.
+    sqrt(size) blocks, and one row per block and length carries an open interval across their borders.
     """
     blocked = store(
         suffix_array.selectExpr("place", "rank", "first", "lcp", "explode(sequence(shortest, longest)) AS length")
-        .withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
+        .withColumn("block", F.expr(f"place DIV {isqrt(size) + 1}"))
         .withColumn("opens", F.expr("if(lcp < length, place, 0)"))
     )
     carried = (
@@ -147,8 +149,8 @@ def _lcp_intervals(suffix_array: DataFrame) -> DataFrame:
         .selectExpr("length", "block + 1 AS block", "max(opens) OVER (PARTITION BY length ORDER BY block) AS carried")
     )
     in_block = F.max("opens").over(Window.partitionBy("length", "block").orderBy("place"))
-    scanned = blocked.join(carried, ["length", "block"], "left")
-    return store(scanned.select("rank", "first", "length", F.greatest(in_block, "carried").alias("opens")))
+    scanned = blocked.repartition("block").withColumn("opens", in_block).join(carried, ["length", "block"], "left")
+    return store(scanned.selectExpr("rank", "first", "length", "greatest(opens, carried) AS opens"))
 
 
 def _without_runs(text: Column, runs: Column) -> Column:

@@ -59,7 +59,7 @@ def test_short_lines_go_only_as_part_of_a_long_run(spark):
 
 @pytest.mark.parametrize(("min_chars", "min_lines"), [(24, 1), (1, 5)])
 def test_random_texts_of_few_lines_with_odd_rows_and_tiny_blocks(spark, min_chars, min_lines, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_PLACES_PER_BLOCK", 4)
+    monkeypatch.setattr(line_dedup, "isqrt", lambda size: 3)
     chance, lines = random.Random(0), ["", "a", "bb", "ccc", "é" * 7, "d" * 23]
     texts = ["\n".join(chance.choices(lines, [6, 6, 4, 4, 2, 1], k=chance.randint(1, 60))) for _ in range(150)]
     long_text = prose(0, 30_000).replace(" ", "\n")
