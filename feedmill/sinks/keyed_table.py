@@ -11,6 +11,7 @@ of every part. There must be one writer at a time. Folders that the newest commi
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -27,6 +28,7 @@ from feedmill.operators.reshape import conform
 from feedmill.storage import Folder
 
 _FEWEST_PARTS = 4
+_OWN_FOLDER = re.compile("commits|labels|version=[0-9]{12}-[0-9a-f]{32}")
 
 # A folder's name, and how many rows of one part it holds.
 _Layer = tuple[str, int]
@@ -82,7 +84,7 @@ class KeyedTable:
         """Create the typed table, empty or from `rows`, unless it exists. Its folder must hold nothing else."""
         if self.exists():
             return
-        if any(not name.startswith(("version=", "commits", "labels")) for name in self.folder.names()):
+        if not all(map(_OWN_FOLDER.fullmatch, self.folder.names())):
             raise ValueError(f"{self.folder.path} holds other data; pass its rows to create() on a new folder")
         created = self._known
         if rows is not None:
@@ -130,7 +132,7 @@ class KeyedTable:
         return UpsertCounts(written.inserted, written.changed)
 
     def changes(self, label: str) -> DataFrame:
-        """The rows that the upsert with this label wrote, with `change` and each replaced `old_<column>`."""
+        """The rows that the batch with this label wrote. An upsert's tell their `change` and `old_<column>`."""
         old = [StructField(f"old_{field.name}", field.dataType) for field in self.schema]
         schema = StructType([*self.schema, StructField("change", StringType()), *old])
         if not (written := self._labelled(label)):

@@ -103,7 +103,8 @@ def publish_on_last_record(
     publisher = _Publisher(target, work / "ready", work / "statuses")
 
     def write(batch: DataFrame, label: str) -> None:
-        arrived = {name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in feeds}
+        stored = materialize(batch)
+        arrived = {name: stored.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in feeds}
         firsts = partial(_first_arrivals, work, label)
 
         def new_orders() -> DataFrame:
