@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.frames import DOCUMENT
-from feedmill.operators.joins import lookup
 
 PAIR = ["head", "tail"]
 # The tail where no position follows. It sorts before every rank.
@@ -37,5 +36,8 @@ def sort_pairs(pairs: DataFrame, drop_unique: bool) -> DataFrame:
 
 
 def rerank(pairs: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Replace each position's pair by its `rank`. Positions whose pair was dropped as unique leave the sort."""
-    return lookup(pairs, ranks, PAIR).drop(*PAIR)
+    """Replace each position's pair by its `rank`. Positions whose pair was dropped as unique leave the sort.
+
+    Both sides are shuffled for this join alone, so adaptive execution can split a very frequent pair.
+    """
+    return pairs.join(ranks, PAIR).drop(*PAIR)
