@@ -22,16 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.batches import (
-    GOLDEN,
-    cut_lists,
-    eight_bytes,
-    flat_bytes,
-    mix,
-    overlapping_runs,
-    run_starts,
-    text_batches,
-)
+from feedmill.llm.batches import GOLDEN, cut_lists, eight_bytes, flat_bytes, mix, run_starts, text_batches
 from feedmill.llm.frames import DOCUMENT
 
 OPEN, COPY, CONTESTED = 0, 1, 2
@@ -130,8 +121,9 @@ def _merge_overlaps(rows: Segments) -> Segments:
     alike = [*DOCUMENT, "anchor", "digest"]
     rows = _take(rows, np.lexsort([rows[name] for name in ["start", *alike]]))
     starts = (np.cumsum(run_starts(*(rows[name] for name in alike))) << 32) + rows["start"]
-    firsts, stops = overlapping_runs(starts, starts + rows["length"])
-    return _take(rows, firsts) | {"length": (stops - starts[firsts]).astype(np.int32)}
+    reach = np.maximum.accumulate(starts + rows["length"])
+    opens = starts > np.append(-1, reach)[:-1]
+    return _take(rows, opens) | {"length": (reach[np.roll(opens, -1)] - starts[opens]).astype(np.int32)}
 
 
 def _take(segments: Segments, chosen: np.ndarray) -> Segments:

@@ -102,14 +102,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def overlapping_runs(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ranges sorted by start: the first of each run that overlaps or touches, and where that run stops."""
-    reach = np.maximum.accumulate(stops)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > reach[:-1]
-    return np.flatnonzero(opens), reach[np.roll(opens, -1)]
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit numbers."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]

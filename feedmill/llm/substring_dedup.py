@@ -12,14 +12,13 @@ from functools import partial, reduce
 from itertools import pairwise
 from operator import or_
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from feedmill.llm.anchors import CONTESTED, COPY, SHORTEST_WINDOW, screen_segments
-from feedmill.llm.batches import overlapping_runs, sliced_udf, text_batches
+from feedmill.llm.batches import sliced_udf, text_batches
 from feedmill.llm.frames import DOCUMENT, keyed_rows, keyed_texts, store, unwrap
 from feedmill.llm.prefix_doubling import END, PAIR, pair_up, rerank, sort_pairs
 from feedmill.operators.joins import lookup
@@ -105,13 +104,17 @@ def _span_lists(spans: DataFrame, *also_by: str) -> DataFrame:
     return spans.groupBy(*DOCUMENT, *also_by).agg(F.expr("collect_set(shiftleft(bigint(start), 32) + length) AS spans"))
 
 
-def _merged(spans: pa.ListScalar, shorten_by: int = 0) -> list[tuple[int, int]]:
-    """The `(start, stop)` of the maximal runs in one of `_span_lists`."""
-    if not spans.is_valid:
-        return []
-    starts, lengths = np.divmod(np.sort(spans.values.to_numpy()), 1 << 32)
-    firsts, stops = overlapping_runs(starts, starts + lengths - shorten_by)
-    return list(zip(starts[firsts].tolist(), stops.tolist()))
+def _merged(spans: pa.ListScalar, shorten_by: int = 0) -> list[list[int]]:
+    """The `[start, stop]` of the maximal runs in one of `_span_lists`."""
+    runs = []
+    for span in sorted(spans.values.to_numpy().tolist()) if spans.is_valid else ():
+        start = span >> 32
+        stop = start + (span & 0xFFFFFFFF) - shorten_by
+        if not runs or start > runs[-1][1]:
+            runs.append([start, stop])
+        elif stop > runs[-1][1]:
+            runs[-1][1] = stop
+    return runs
 
 
 def _read_passages(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +134,7 @@ def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(list(map(_cut, texts.cast(pa.binary()).to_pylist(), map(_merged, spans))), _CUT)
 
 
-def _cut(text: bytes | None, removed: list[tuple[int, int]]) -> tuple:
+def _cut(text: bytes | None, removed: list[list[int]]) -> tuple:
     if text is None:
         return None, b"", []
     kept = [text[start:stop] for (_, start), (stop, _) in pairwise([(0, 0), *removed, (len(text), 0)])]
