@@ -15,7 +15,10 @@ from feedmill.storage import materialize
 # What tells documents apart. `version`, a hash of the text, matters only where rows share an id.
 DOCUMENT = ["doc_id", "version"]
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def document_key() -> list[Column]:
@@ -47,7 +50,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """`materialize` the rows, and have Spark release the shuffle files of that write as soon as it ends.
 
-    A job of many steps then needs the disk space of its largest step, not that of all of them.
+    A job of many steps then needs the disk space of its largest step, not that of all of them. Texts
+    reach Python in small batches, since both sides hold several copies of a batch outside the heap.
     """
-    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with settings(rows.sparkSession, _FRUGAL):
         return materialize(rows)
