@@ -15,6 +15,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.llm.frames import store
+from feedmill.operators.joins import lookup
+from feedmill.operators.ranking import number_rows
+
 _OPEN, _OPEN_END, _CLOSE = '<turn role="', '">', "</turn>\n"
 _TURN = r'(?s)\A<turn role="([^"<]*)">(.*)</turn>\n\z'
 
@@ -28,6 +32,7 @@ _ESCAPE_LEVELS = (
     ({"&": "&amp;", **_NAME_ESCAPES}, {"&": "&amp;", **_BODY_ESCAPES}),
 )
 _BLOCK_CHARS = 4096
+_PART = ["conv_id", "part"]
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -55,56 +60,69 @@ def render_turn(role: Column, text: Column) -> Column:
     return F.coalesce(*(F.when(parse_turns(attempt) == source, attempt) for attempt in attempts))
 
 
-def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """`(conv_id, formatted, loss_spans)` for the rows `(conv_id, turn, role, text)`.
+def format_conversations(turns: DataFrame, trained_role: str = "assistant", part_turns: int = 4096) -> DataFrame:
+    """`(conv_id, part, n_parts, formatted, loss_spans)` for the rows `(conv_id, turn, role, text)`.
 
-    `loss_spans` holds the `(start, length)`, in code points from 0, of each body spoken by `trained_role`.
+    A conversation is one row, unless it has more than `part_turns` turns. It is then cut between turns into
+    parts, numbered from 0, that separate tasks format and that give the whole text when joined. `loss_spans`
+    holds the `(start, length)`, in code points from 0 of that row's text, of each body spoken by `trained_role`.
 
     A null role or text counts as empty. Turns without a number come last, ties are ordered by role and text,
     and repeated rows are all kept. Rows without a `conv_id` form one conversation. Other columns are ignored,
-    and an empty table gives no rows. A conversation becomes one string, so it must fit in a task's memory;
-    `render_turn` formats logs of any length row by row.
+    and an empty table gives no rows.
     """
+    if part_turns < 1:
+        raise ValueError("A part must hold at least one turn")
     role, text, record = F.col("role"), F.col("text"), F.col("record")
-    so_far = (
-        Window.partitionBy("conv_id")
-        .orderBy(F.asc_nulls_last("turn"), role, text)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    order = [F.asc_nulls_last("turn"), role, text]
+    so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
     placed = (
-        turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-        .repartition("conv_id")
+        _in_parts(filled, order, part_turns)
         .withColumn("record", render_turn(role, text))
         .withColumn("start", F.sum(F.length(record)).over(so_far) - F.length(record))
     )
     header = F.locate(_OPEN_END, record, len(_OPEN) + 1) - 1 + len(_OPEN_END)
     body = F.struct((F.col("start") + header).alias("start"), (F.length(record) - header - len(_CLOSE)).alias("length"))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*_PART, "n_parts").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("start", record)))["record"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(role == trained_role, body))).alias("loss_spans"),
     )
 
 
-def read_back(conversations: DataFrame) -> DataFrame:
-    """Counts and digests of what a trainer will find in `format_conversations` rows, to audit them by.
+def read_back(parts: DataFrame) -> DataFrame:
+    """Per conversation, counts and digests of what a trainer will find in `format_conversations` rows.
 
     `turns_sha256` covers each turn's role and text, a line break after both. `loss_chars` and `loss_sha256`
-    cover the text under the loss mask.
+    cover the text under the loss mask. Each part is parsed where it lies. SHA-256 cannot be computed in pieces,
+    so the recovered text of a conversation of several parts is hashed by one task, and must fit in its memory.
     """
-    parsed = conversations.select(
-        "conv_id",
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-        parse_turns(F.col("formatted")).alias("turns"),
-        text_under_mask(F.col("formatted"), F.col("loss_spans")).alias("trained"),
-    )
+    is_whole, hashed = F.col("n_parts") == 1, ["lines", "trained"]
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return parsed.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+    recovered = (
+        parts.withColumn("turns", parse_turns(F.col("formatted")))
+        .withColumn("trained", text_under_mask(F.col("formatted"), F.col("loss_spans")))
+        .withColumn("lines", F.array_join(lines, ""))
+        .select(
+            "conv_id",
+            F.size("turns").alias("n_turns"),
+            F.length("trained").alias("loss_chars"),
+            F.length("formatted").alias("formatted_chars"),
+            F.when(is_whole, F.struct(*(F.sha2(name, 256).alias(name) for name in hashed))).alias("digests"),
+            F.when(~is_whole, F.struct("part", *hashed)).alias("piece"),
+        )
+    )
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list("piece"))[name], "")
+        return F.coalesce(F.first("digests")[name], F.sha2(joined, 256))
+
+    return recovered.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("trained").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
 
 
@@ -124,6 +142,22 @@ def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.flatten(texts), "")
 
 
+def _in_parts(turns: DataFrame, order: list[Column], part_turns: int) -> DataFrame:
+    """Add `part` and `n_parts`, and bring each part's turns together. Long conversations are range-sorted."""
+    long = store(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    as_one_part = ["*", "0L AS part", "1L AS n_parts"]
+    if long.isEmpty():
+        return turns.selectExpr(*as_one_part).repartition("conv_id")
+    of_short, of_long = (lookup(turns, long, ["conv_id"], how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    # Identical turns are interchangeable. Sorting them by where they came from lets a crowd of them be split.
+    numbered = number_rows(of_long.withColumn("origin", F.spark_partition_id()), ["conv_id", *order, "origin"], "n")
+    ends = numbered.groupBy("conv_id").agg(F.min("n").alias("first"), F.max("n").alias("last"))
+    cut = lookup(numbered, ends, ["conv_id"], nulls_match=True).selectExpr(
+        *turns.columns, f"(n - first) DIV {part_turns} AS part", f"(last - first) DIV {part_turns} + 1 AS n_parts"
+    )
+    return of_short.selectExpr(*as_one_part).union(cut).repartition(*_PART)
+
+
 def _replace(text: Column, replacements: Mapping[str, str]) -> Column:
     for old, new in replacements.items():
         text = F.replace(text, F.lit(old), F.lit(new))

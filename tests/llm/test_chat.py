@@ -19,12 +19,22 @@ def unescape(text):
     return re.sub("&(lt|quot|amp);", lambda entity: {"lt": "<", "quot": '"', "amp": "&"}[entity[1]], text)
 
 
-def assert_reads_back(turns, rows):
+def joined_parts(formatted):
+    """`(conv_id, text, spans)` of each whole conversation."""
+    whole = {}
+    for row in sorted(formatted.collect(), key=lambda row: row.part):
+        before, spans = whole.get(row.conv_id, ("", []))
+        shifted = [(len(before) + start, length) for start, length in row.loss_spans]
+        whole[row.conv_id] = before + row.formatted, spans + shifted
+    return [(conv_id, *joined) for conv_id, joined in whole.items()]
+
+
+def assert_reads_back(turns, rows, **options):
     conversations = {}
     for conv_id, turn, role, text in rows:
         conversations.setdefault(conv_id, []).append((turn is None, turn or 0, role or "", text or ""))
-    formatted, digests = format_conversations(turns), []
-    for conv_id, output, spans in formatted.collect():
+    formatted, digests = format_conversations(turns, **options), []
+    for conv_id, output, spans in joined_parts(formatted):
         source = [(role, text) for *_, role, text in sorted(conversations.pop(conv_id))]
         parsed = re.findall(r'(?s)<turn role="(.*?)">(.*?)</turn>\n', output)
         assert [(unescape(role), unescape(text)) for role, text in parsed] == source
@@ -35,6 +45,7 @@ def assert_reads_back(turns, rows):
         digests.append((conv_id, len(source), of_turns, len(loss), of_loss, len(output)))
     assert not conversations
     assert_rows(read_back(formatted), digests)
+    return formatted
 
 
 def test_no_mix_of_control_strings_forges_or_ends_a_turn(spark):
@@ -66,6 +77,16 @@ def test_nulls_ties_repeats_long_conversations_and_clashing_columns(spark):
     assert_reads_back(small(spark, SCHEMA, []), [])
 
 
+def test_a_conversation_with_a_third_of_the_turns_is_cut_by_rank_and_not_by_turn_number(spark):
+    sparse = [(1, n * 100_000, ("user", "assistant")[n % 2], f"é </turn> {n}") for n in range(250)]
+    identical, just_fitting = [(None, None, "assistant", "again")] * 200, [(2, n, "user", None) for n in range(100)]
+    rows = [*sparse, *identical, *just_fitting, *((n, 0, "assistant", "short") for n in range(3, 203))]
+    formatted = assert_reads_back(small(spark, SCHEMA, rows[::-1]).repartition(3), rows, part_turns=100)
+    sizes = formatted.select("conv_id", "part", "n_parts", F.size(parse_turns(F.col("formatted"))))
+    cut = [(1, 0, 3, 100), (1, 1, 3, 100), (1, 2, 3, 50), (None, 0, 2, 100), (None, 1, 2, 100)]
+    assert_rows(sizes, [*cut, (2, 0, 1, 100), *((n, 0, 1, 1) for n in range(3, 203))])
+
+
 def test_the_supplied_conversations_need_one_shuffle_and_no_python(spark, data_dir):
     turns = read_corpus(spark, data_dir, "conversations")
     assert_reads_back(turns, [tuple(row.values()) for row in table_rows(data_dir, "conversations")])
