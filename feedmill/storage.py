@@ -1,7 +1,7 @@
 """Folders on any Hadoop-compatible file system, and the shared scratch area.
 
-Output is written under a hidden name and renamed into place, so readers never see half of it. Nothing
-here deletes: a replaced folder is kept under `_replaced`, from where a bad run can be rolled back.
+Output is written under a hidden name and renamed into place, so readers never see half of it. No output is
+ever deleted: a replaced folder is kept under `_replaced`, from where a bad run can be rolled back.
 
 A rename cannot overwrite a folder. So a replacement is first renamed into `_incoming`, which commits it, and then
 swapped in. If a job stops in between, `latest` still finds the replacement and `finish_swaps` completes the swap.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 from functools import cache, cached_property
 from hashlib import sha256
 from uuid import uuid4
@@ -20,6 +21,9 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The tables that this thread has materialized inside the innermost running `condense`.
+_WORKING_TABLES: ContextVar[list[Folder]] = ContextVar("working_tables")
+
 
 class Folder:
     """A path that every executor can reach. `folder / "name"` is a child."""
@@ -201,6 +205,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it gives Spark a measured size
     on which to decide whether the rows may be broadcast.
     """
-    path = scratch_folder(rows.sparkSession, "table").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(table.path)
+    _WORKING_TABLES.get([]).append(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
+def condense(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and then remove the tables that it materialized on the way.
+
+    A long job thus holds the working tables of one step at a time. `build` must hand them to nobody else.
+    Tables from before the call or from other threads stay, and nothing is removed unless the result is stored.
+    """
+    working: list[Folder] = []
+    outer = _WORKING_TABLES.set(working)
+    try:
+        rows = build()
+    finally:
+        _WORKING_TABLES.reset(outer)
+    result = materialize(rows)
+    for table in working:
+        table._file_system.delete(table._hadoop_path, True)
+    return result

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from feedmill.crosscheck import duckdb_sql
 from feedmill.sources.tables import SCHEMAS
+from feedmill.storage import Folder
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -141,6 +142,14 @@ def stopping(owner: type, method: str, at_call: int = 1, after: bool = False) ->
         yield
 
 
+@contextmanager
+def scratch_in(folder: Folder) -> Iterator[None]:
+    """Have `materialize` put its tables into `folder`, where a test can count them."""
+    numbers = count()
+    with patch("feedmill.storage.scratch_folder", lambda *_: folder / str(next(numbers))):
+        yield
+
+
 @contextmanager
 def side_by_side(request, prepare: Callable[..., Callable[[], None]]) -> Iterator[dict[object, Future]]:
     """Start `prepare(**parameters)()` for each selected test that uses the requesting fixture.

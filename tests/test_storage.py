@@ -17,8 +17,8 @@ from feedmill.sinks.database_table import DatabaseTable
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sinks.staging import Staging
 from feedmill.sources.database import Database, embedded_database
-from feedmill.storage import Folder, scratch_folder
-from tests.helpers import Stopped, assert_rows, small, stopping
+from feedmill.storage import Folder, condense, materialize, scratch_folder
+from tests.helpers import Stopped, assert_rows, scratch_in, small, stopping
 from tests.odd_rows import TEXTS
 
 MONDAY, TUESDAY = datetime(2020, 6, 1, 1), datetime(2020, 6, 2, 1)
@@ -49,6 +49,23 @@ def test_scratch_lies_in_the_shared_folder_which_a_cluster_must_name(spark):
         scratch_folder(cluster, "x")
 
 
+def test_condensing_removes_the_tables_made_on_the_way_and_no_others(spark, folder):
+    def doubled(rows):
+        return materialize(rows.selectExpr("2 * id AS id"))
+
+    with scratch_in(folder):
+        earlier = materialize(spark.range(3))
+        result = condense(lambda: doubled(condense(lambda: doubled(doubled(earlier)))))
+        assert len(folder.names()) == 2
+        with pytest.raises(Exception, match="stopped on purpose"):
+            condense(lambda: materialize(failing(doubled(earlier), "id")))
+        later = doubled(earlier)
+        condense(lambda: later)
+    assert_rows(earlier, [(0,), (1,), (2,)])
+    assert_rows(later, [(0,), (2,), (4,)])
+    assert_rows(result, [(0,), (8,), (16,)])
+
+
 def test_a_table_is_reachable_wherever_its_folder_can_be_made(spark, folder):
     folder.publish_text("file", "")
     assert KeyedTable(folder / "not" / "there" / "yet", ORDERS, "k").reachable()
