@@ -53,7 +53,7 @@ def _publish_orders(spark: SparkSession, args: argparse.Namespace) -> int:
     home = place("target")
     target = database_target(home, args.table) if isinstance(home, Database) else folder_target(home)
     job = OrdersJob(sources, target, Folder(spark, args.work), guarded=not args.unguarded)
-    reports = job.catch_up(args.run_at, args.retry)
+    reports = job.catch_up(args.run_at, args.retry, args.since)
     if args.repair_at:
         reports = [job.repair(r.run_at, args.repair_at) if r.outcome == "rejected" else r for r in reports]
     for report in reports:
@@ -102,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     orders.add_argument("--table", default="dataset", help="name of the published table in a database")
     orders.add_argument("--jdbc-properties", type=Path, help='JSON file like {"shop": {"user": ...}, "target": {...}}')
     orders.add_argument("--work", required=True, help="folder for staging, alerts and run reports")
-    orders.add_argument("--run-at", type=datetime.fromisoformat, nargs="+", help="default: all landed runs")
+    runs = orders.add_mutually_exclusive_group()
+    runs.add_argument("--run-at", type=datetime.fromisoformat, nargs="+", help="default: all landed runs")
+    runs.add_argument("--since", type=datetime.fromisoformat, help="do the landed runs from this time on")
     orders.add_argument("--retry", action="store_true", help="try alerted and rejected runs again")
     orders.add_argument("--repair-at", type=datetime.fromisoformat, help="repair rejected runs as of this time")
     orders.add_argument("--unguarded", action="store_true", help="publish without the quality gate")

@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.dates import run_label
+from feedmill.functions.dates import run_label, timestamp
 from feedmill.functions.text import is_uuid
 from feedmill.operators.merge import UpsertCounts
 from feedmill.operators.quality import InputCheck, check_input, hold_back, key_violations
@@ -77,13 +77,13 @@ class OrderSources:
     def reachable(self) -> bool:
         return all(place.reachable() for place in (self.order_files, self.payment_docs, self.shop))
 
-    def runs(self) -> list[datetime]:
-        """The runs for which something has landed."""
+    def runs(self, since: datetime | None = None) -> list[datetime]:
+        """The runs for which something has landed. With `since`, the documents of earlier ones are not opened."""
         places = {"order_files": self.order_files, "payment_docs": self.payment_docs}
         landed = [read_landed(at.spark, at.path, name) for name, at in places.items() if not isinstance(at, Extract)]
         if not landed:
             raise ValueError("Extracts belong to no run, so the run time must be given")
-        return runs_in(*landed)
+        return runs_in(*(rows.where(F.col("run_at") >= timestamp(since)) if since else rows for rows in landed))
 
     def stage(self, staging: Staging, runs: Sequence[datetime]) -> None:
         """Extract the four inputs of `runs` into the staging area, side by side."""
@@ -161,15 +161,18 @@ class OrdersJob:
         """
         return self.catch_up([run_at], retry)[0]
 
-    def catch_up(self, runs: Sequence[datetime] | None = None, retry: bool = False) -> list[RunReport]:
+    def catch_up(
+        self, runs: Sequence[datetime] | None = None, retry: bool = False, since: datetime | None = None
+    ) -> list[RunReport]:
         """Do several runs, by default all that have landed, with the same result as doing them one by one.
 
         Staging, compiling and the key check take one pass for all of them. Only the commits go in order.
+        With `since`, landed runs are looked for from that time on, so a long history costs nothing to read.
         """
         if self.guarded and not (self.sources.reachable() and self.target.reachable()):
             log.warning("Job %s is skipped: a source or the target is unreachable", self.name)
             return [RunReport(run_at, "skipped") for run_at in sorted(runs or [])]
-        runs = self.sources.runs() if runs is None else sorted(set(runs))
+        runs = self.sources.runs(since) if runs is None else sorted(set(runs))
 
         reports = {run_at: self._recorded(run_at) for run_at in runs}
         due = [run for run, done in reports.items() if not done or (retry and not done.accepted)]

@@ -143,6 +143,14 @@ def test_runs_publish_alert_or_reject_and_are_not_repeated(shop):
     assert rows_of(shop.job.alerts(), "run_at", "job", "step") == [(RUNS[1], "orders", "check_inputs")]
 
 
+def test_catching_up_since_a_time_leaves_earlier_runs_alone(shop):
+    for number, run_at in enumerate(RUNS[:2]):
+        shop.land(run_at, [(number, number, 1)], {number: True})
+    assert shop.job.catch_up(since=RUNS[2]) == []
+    assert [report.run_at for report in shop.job.catch_up(since=RUNS[1])] == [RUNS[1]]
+    assert shop.published() == [(uuid_of(1), True, 1, RUNS[1])]
+
+
 def test_two_jobs_that_share_a_target_and_a_run_time_both_land_their_orders(spark, shop):
     other = Shop(spark, shop.path / "other")
     shop.land(RUNS[0], [(1, 1, 1)], {1: True})
