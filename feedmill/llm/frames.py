@@ -6,11 +6,13 @@ working column. When the row is unwrapped, an output column replaces an input co
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.session import settings
-from feedmill.storage import materialize
+from feedmill.storage import condense, materialize
 
 # What tells documents apart. `version`, a hash of the text, matters only where rows share an id.
 DOCUMENT = ["doc_id", "version"]
@@ -55,3 +57,9 @@ def store(rows: DataFrame) -> DataFrame:
     """
     with settings(rows.sparkSession, _FRUGAL):
         return materialize(rows)
+
+
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what `build` returns, and release the tables that it stored on the way."""
+    with settings(spark, _FRUGAL):
+        return condense(build)

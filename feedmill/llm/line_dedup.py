@@ -9,12 +9,13 @@
 
 from __future__ import annotations
 
+from functools import partial
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.llm.frames import DOCUMENT, keyed_rows, keyed_texts, store, unwrap
+from feedmill.llm.frames import DOCUMENT, keyed_rows, keyed_texts, store, store_outcome, unwrap
 from feedmill.llm.prefix_doubling import pair_up, rerank, sort_pairs
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import number_rows
@@ -37,8 +38,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
     row with a null id takes no part and stays whole. An empty table gives no rows. Other columns pass through,
     unless a result has their name.
     """
-    run = F.struct("first_line", "n_lines", "source_doc_id")
-    runs = repeated_runs(docs, min_chars, min_lines).groupBy(*DOCUMENT).agg(F.collect_list(run).alias("runs"))
+    runs = store_outcome(docs.sparkSession, partial(_run_lists, docs, min_chars, min_lines))
     rows = lookup(keyed_rows(docs), runs, DOCUMENT, "left")
     removed = F.coalesce(F.sort_array("runs"), F.array())
     return unwrap(
@@ -76,6 +76,11 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> D
     )
 
 
+def _run_lists(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+    run = F.struct("first_line", "n_lines", "source_doc_id")
+    return repeated_runs(docs, min_chars, min_lines).groupBy(*DOCUMENT).agg(F.collect_list(run).alias("runs"))
+
+
 def _repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """The lines that occur more than once, with their id as `rank` and the `stretch` of such lines they are in.
 

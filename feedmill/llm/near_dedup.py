@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.batches import GOLDEN, cut_lists, expand, mix, run_starts, sliced_udf, text_batches
 from feedmill.llm.darts import dart_signatures, sorted_shingles
-from feedmill.llm.frames import DOCUMENT, keyed_rows, keyed_texts, store, unwrap
+from feedmill.llm.frames import DOCUMENT, keyed_rows, keyed_texts, store, store_outcome, unwrap
 from feedmill.operators.components import connected_components
 from feedmill.operators.joins import lookup
 
@@ -68,7 +68,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """`(doc_id, version, class_id, kept)`, one row per document."""
-    texts = keyed_texts(docs)
+    return store_outcome(docs.sparkSession, partial(_classify, keyed_texts(docs), similarity))
+
+
+def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
     signed = store(
         texts.mapInArrow(
             partial(_sign, similarity), "doc_id bigint, version bigint, digest binary, buckets array<bigint>"

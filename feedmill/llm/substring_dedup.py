@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from feedmill.llm.anchors import CONTESTED, COPY, SHORTEST_WINDOW, screen_segments
 from feedmill.llm.batches import sliced_udf, text_batches
-from feedmill.llm.frames import DOCUMENT, keyed_rows, keyed_texts, store, unwrap
+from feedmill.llm.frames import DOCUMENT, keyed_rows, keyed_texts, store, store_outcome, unwrap
 from feedmill.llm.prefix_doubling import END, PAIR, pair_up, rerank, sort_pairs
 from feedmill.operators.joins import lookup
 
@@ -53,7 +53,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, parts: int =
     """
     if min_bytes < SHORTEST_WINDOW:
         raise ValueError(f"Passages must have at least {SHORTEST_WINDOW} bytes")
-    texts = keyed_texts(docs)
+    spans = store_outcome(docs.sparkSession, partial(_repeated_spans, keyed_texts(docs), min_bytes, parts))
+    cut = sliced_udf(_cut_all, from_arrow_type(_CUT).simpleString())
+    rows = lookup(keyed_rows(docs), spans, DOCUMENT, "left").select("row", cut("row.text", "spans").alias("cut"))
+    return unwrap(rows, **{name: F.col("cut")[name] for name in _CUT.names})
+
+
+def _repeated_spans(texts: DataFrame, min_bytes: int, parts: int) -> DataFrame:
+    """The `_span_lists` of all that an earlier document has too."""
     screened = store(screen_segments(texts, min_bytes))
     contested = screened.where(F.col("verdict") == CONTESTED).withColumn("part", F.pmod("anchor", parts))
     passages = store(
@@ -61,13 +68,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, parts: int =
         .mapInArrow(partial(_read_passages, min_bytes), from_arrow_schema(_PASSAGES))
         .distinct()
     )
-    found = [store(_later_windows(passages.where(F.col("part") == part), min_bytes)) for part in range(parts)]
+    lots = (passages.where(F.col("part") == part) for part in range(parts))
+    found = [store_outcome(texts.sparkSession, partial(_later_windows, lot, min_bytes)) for lot in lots]
     copies = screened.where(F.col("verdict") == COPY).select(*DOCUMENT, "start", "length")
-
-    cut = sliced_udf(_cut_all, from_arrow_type(_CUT).simpleString())
-    rows = lookup(keyed_rows(docs), _span_lists(reduce(DataFrame.union, found, copies)), DOCUMENT, "left")
-    rows = rows.select("row", cut("row.text", "spans").alias("cut"))
-    return unwrap(rows, **{name: F.col("cut")[name] for name in _CUT.names})
+    return _span_lists(reduce(DataFrame.union, found, copies))
 
 
 def _later_windows(passages: DataFrame, min_bytes: int) -> DataFrame:
