@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: quality rules, three kinds of deduplication, and packing.
 
 Each stage works on all that the one before it kept, and is stored before the next begins, so a lost executor
-costs at most a part of one stage.
+costs at most a part of one stage. Its input is then released, so at most two copies of the corpus lie in scratch.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.llm.frames import store, unwrap
+from feedmill.llm.frames import store_outcome, unwrap
 from feedmill.llm.line_dedup import remove_repeated_lines
 from feedmill.llm.near_dedup import drop_near_duplicates
 from feedmill.llm.packing import pack_documents
@@ -55,10 +55,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. An empty table gives no pieces."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+
+    def output_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return store_outcome(spark, lambda: stage(spark, output_of(earlier), sf_dir))
+
+    return output_of(STAGES)
 
 
 def _rewrite_texts(docs: DataFrame, operator) -> DataFrame:
