@@ -9,7 +9,7 @@ from feedmill.llm.queries import PACKING_TOKENIZER
 from feedmill.llm.tables import tokenizer_file
 from feedmill.llm.word_encoding import ID_TYPE
 from feedmill.storage import materialize
-from tests.helpers import assert_rows, small, table_rows
+from tests.helpers import assert_rows, scratch_in, small, table_rows
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -57,7 +57,9 @@ def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_most_supplied_documents_are_packed_and_no_text_twice(spark, data_dir):
+def test_most_supplied_documents_are_packed_and_no_text_twice(spark, data_dir, folder):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
-    pieces = corpus_pipeline.run(spark, data_dir).where("start = 0 AND doc_tokens > 1").collect()
+    with scratch_in(folder):
+        pieces = corpus_pipeline.run(spark, data_dir).where("start = 0 AND doc_tokens > 1").collect()
+    assert len(folder.names()) == 1
     assert len({texts[piece.doc_id] for piece in pieces}) == len(pieces) > 0.7 * len(texts)
