@@ -1,7 +1,7 @@
 """Deleting the later copies of repeated runs of lines, with a suffix array over line ids. No Python runs.
 
 1. Lines become ids. A line that occurs once is in no repeat, so it only ends the stretch of lines before it.
-2. The suffixes of those stretches are sorted by prefix doubling, as deep as any run needs to reach the limit.
+2. The suffixes of those stretches are sorted by prefix doubling, as deep as any run needs to qualify.
 3. Neighbours in that order get the length of their longest common prefix (LCP). An interval in which it stays
    at or above n holds all copies of one run of n lines.
 4. Every copy but an interval's earliest is marked, and marks that overlap or touch join into maximal runs.
@@ -23,16 +23,22 @@ from feedmill.operators.ranking import number_rows
 _POSITION = [*DOCUMENT, "at"]
 _STRETCH = [*DOCUMENT, "stretch"]
 _INTERVAL = ["length", "opens"]
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+# Fewer characters than this of nothing but blank lines and punctuation are layout, and not a copy of anything.
+_LAYOUT_CHARS = 50
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
-    """Delete from `text` every run of whole lines that also starts earlier and is long enough.
+def remove_repeated_lines(docs: DataFrame, min_chars: int | None = None, min_lines: int = 1) -> DataFrame:
+    """Delete from `text` every run of whole lines that also starts earlier, unless it is mere layout.
 
-    Long enough is `min_chars` characters, a line break per line included, and `min_lines` lines. So a long line
-    goes on its own, while a short one such as `}` goes only as part of a longer repeat. Earlier means in a
+    A line with a letter or digit goes from its second copy on, however short. One without, such as a blank line
+    or `}`, goes only as part of a repeat that has a letter or digit, or 50 characters. Earlier means in a
     document with a smaller id, or further up in the same one. Lines end at `\\n` and are compared as written,
     through a 128-bit hash. Adds `removed_runs`, see `repeated_runs`, and `n_removed_lines`.
 
+    With `min_chars`, length alone decides: a run must have so many characters, a line break per line included.
+    Either way it must have `min_lines` lines.
+
     A null text stays null, and a text that loses all its lines becomes empty. Repeated rows count as one
     document and get the same result. Rows that share an id but not a text are ordered by a hash of the text. A
     row with a null id takes no part and stays whole. An empty table gives no rows. Other columns pass through,
@@ -49,12 +55,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
     )
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int | None = None, min_lines: int = 1) -> DataFrame:
     """`(doc_id, version, first_line, n_lines, source_doc_id)` for the maximal runs of lines to delete.
 
     Lines count from 0. The source is the document in which the run's beginning occurs first.
     """
-    positions, levels = _sort_suffixes(_repeated_lines(docs, max(min_chars, 1), min_lines))
+    positions, levels = _sort_suffixes(_repeated_lines(docs, min_chars, min_lines))
     suffixes = positions.groupBy("rank", "shortest", "longest").agg(F.min(F.struct(*_POSITION)).alias("first"))
     suffix_array = number_rows(suffixes, ["rank"], "place")
     members = _lcp_intervals(_with_lcp(suffix_array, levels), suffix_array.count())
@@ -76,28 +82,34 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> D
     )
 
 
-def _run_lists(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+def _run_lists(docs: DataFrame, min_chars: int | None, min_lines: int) -> DataFrame:
     run = F.struct("first_line", "n_lines", "source_doc_id")
     return repeated_runs(docs, min_chars, min_lines).groupBy(*DOCUMENT).agg(F.collect_list(run).alias("runs"))
 
 
-def _repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_chars: int | None, min_lines: int) -> DataFrame:
     """The lines that occur more than once, with their id as `rank` and the `stretch` of such lines they are in.
 
     `shortest` is the number of lines that make a run from here long enough, or null if the stretch ends first.
     Up to `longest` lines, the run would be too short without its first. Such runs cover every longer repeat.
+    Without `min_chars`, a line with a letter or digit counts as long enough on its own.
     """
+    enough = _LAYOUT_CHARS if min_chars is None else max(min_chars, 1)
+    chars = F.expr("length(line) + 1L")
+    if min_chars is None:
+        chars = F.when(F.col("line").rlike(_LETTER_OR_DIGIT), enough).otherwise(chars)
     lines = store(
         keyed_texts(docs)
         .select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .selectExpr(*_POSITION, "length(line) + 1L AS chars", "xxhash64(line) AS head", "xxhash64(1, line) AS tail")
+        .withColumn("chars", chars)
+        .selectExpr(*_POSITION, "chars", "xxhash64(line) AS head", "xxhash64(1, line) AS tail")
     )
     repeated = rerank(lines, sort_pairs(lines, drop_unique=True)).distinct()
     down = Window.partitionBy(*DOCUMENT).orderBy("at")
     in_stretch = Window.partitionBy(*_STRETCH).orderBy("before")
-    ahead = in_stretch.rangeBetween(0, min_chars - 1)
+    ahead = in_stretch.rangeBetween(0, enough - 1)
     shortest = F.greatest(F.count("*").over(ahead).cast("int"), F.lit(min_lines))
-    fits = (F.col("to_end") >= min_lines) & (F.sum("chars").over(ahead) >= min_chars)
+    fits = (F.col("to_end") >= min_lines) & (F.sum("chars").over(ahead) >= enough)
     return store(
         repeated.withColumn("stretch", F.col("at") - F.row_number().over(down))
         .withColumn("before", F.sum("chars").over(down) - F.col("chars"))

@@ -11,16 +11,18 @@ from tests.helpers import assert_rows, table_rows
 from tests.llm.corpus import ODD_TEXTS, assert_columns_pass_through, documents, prose
 
 
-def brute_force(rows, min_chars=50, min_lines=1):
+def brute_force(rows, min_chars=None, min_lines=1):
     """`(doc_id, text, lines removed, runs removed)` of each row, from all its runs of up to 64 lines."""
     earlier, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: row[0]):
         lines, removed = [] if text is None else text.split("\n"), set()
         for start in range(len(lines)):
-            chars = 0
+            chars, worded = 0, False
             for stop in range(start + 1, min(start + 64, len(lines)) + 1):
                 run, chars = hash(tuple(lines[start:stop])), chars + len(lines[stop - 1]) + 1
-                if run in earlier and chars >= min_chars and stop - start >= min_lines:
+                worded = worded or any(map(str.isalnum, lines[stop - 1]))
+                enough = (worded or chars >= 50) if min_chars is None else chars >= min_chars
+                if run in earlier and enough and stop - start >= min_lines:
                     removed.update(range(start, stop))
                 earlier.add(run)
         kept = text and "\n".join(line for n, line in enumerate(lines) if n not in removed)
@@ -32,7 +34,28 @@ def summary(result):
     return result.selectExpr("doc_id", "text", "n_removed_lines", "size(removed_runs)")
 
 
-def test_short_lines_go_only_as_part_of_a_long_run(spark):
+def test_a_short_line_goes_from_its_second_copy_on_and_only_layout_stays(spark):
+    # Made-up boilerplate between lines that occur once.
+    rule = "=" * 60
+    texts = [
+        f"one\nAll rights reserved.\ntwo\n\nthree\n}}\nfour\nЯ\nfive\n{rule}",
+        f"six\nAll rights reserved.\nseven\n\neight\n}}\nnine\nЯ\nten\n{rule}",
+        "7\neleven\n7",
+    ]
+    assert_rows(
+        summary(remove_repeated_lines(documents(spark, enumerate(texts)))),
+        [(0, texts[0], 0, 0), (1, "six\nseven\n\neight\n}\nnine\nten", 3, 3), (2, "7\neleven", 1, 1)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("min_chars", "second"),
+    [
+        (None, ("second\nend", (0, 2, 1), (3, 2, 1), (6, 5, 1))),
+        (50, ("Home\nProducts\nsecond\nend", (3, 2, 1), (6, 5, 1))),
+    ],
+)
+def test_short_runs_stay_only_if_a_minimum_is_asked_for(spark, min_chars, second):
     menu, notice = "Home\nProducts\nAbout the company\nContact and directions\nJobs", "n" * 49
     docs = documents(
         spark,
@@ -45,10 +68,10 @@ def test_short_lines_go_only_as_part_of_a_long_run(spark):
             (None, menu),
         ],
     )
-    result = remove_repeated_lines(docs)
+    result = remove_repeated_lines(docs, min_chars)
     assert {(row.doc_id, row.text, *map(tuple, row.removed_runs)) for row in result.collect()} == {
         (1, f"{menu}\nfirst\n}}\n{notice}"),
-        (2, "Home\nProducts\nsecond\nend", (3, 2, 1), (6, 5, 1)),
+        (2, *second),
         (3, f"{'m' * 60}\nthird", (2, 1, 3)),
         (4, "", (0, 5, 1)),
         (4, "another text under the same id"),
@@ -57,7 +80,7 @@ def test_short_lines_go_only_as_part_of_a_long_run(spark):
     assert_columns_pass_through(result)
 
 
-@pytest.mark.parametrize(("min_chars", "min_lines"), [(24, 1), (1, 5)])
+@pytest.mark.parametrize(("min_chars", "min_lines"), [(None, 1), (24, 1), (1, 5)])
 def test_random_texts_of_few_lines_with_odd_rows_and_tiny_blocks(spark, min_chars, min_lines, monkeypatch):
     monkeypatch.setattr(line_dedup, "isqrt", lambda size: 3)
     chance, lines = random.Random(0), ["", "a", "bb", "ccc", "é" * 7, "d" * 23]
