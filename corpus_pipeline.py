@@ -13,7 +13,7 @@ from feedmill.llm.frames import store_outcome, unwrap
 from feedmill.llm.line_dedup import remove_repeated_lines
 from feedmill.llm.near_dedup import drop_near_duplicates
 from feedmill.llm.packing import pack_documents
-from feedmill.llm.quality import keep_good_documents
+from feedmill.llm.quality import fit_rules, keep_good_documents
 from feedmill.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from feedmill.llm.substring_dedup import remove_repeated_passages
 from feedmill.llm.tables import over_all_cores, read_corpus, tokenizer_file
@@ -21,7 +21,8 @@ from feedmill.llm.tables import over_all_cores, read_corpus, tokenizer_file
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or incompressible. Null and empty texts are too short."""
-    return keep_good_documents(over_all_cores(docs))
+    docs = over_all_cores(docs)
+    return keep_good_documents(docs, fit_rules(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 Prose compresses to a share of its size that depends mostly on its length. Text far below that share repeats
 itself, and text far above it is noise, such as encoded files. The test is made on the whole document and on
 chunks of a fixed size, which show a bad stretch that the good text around it would average out.
+
+Fixed bands must be wide to suit any corpus. `fit_rules` raises the lower limits to what one corpus's prose allows.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from feedmill.llm.batches import sliced_udf
@@ -26,6 +29,12 @@ _SYMBOLS = b"#*$%&|<>"
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 # The frame and block headers of zstandard, which say nothing about the text.
 _HEADER_BYTES = 9
+# A fitted limit needs so many texts. It lies the usual 3.5 deviations for outliers below their median, and at
+# least a fixed share below it, since a class of very similar texts has hardly any spread.
+_FEWEST_TEXTS = 30
+_DEVIATIONS = 3.5
+_LEAST_MARGIN = 0.08
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
 
 _VERDICT = pa.struct(
     {
@@ -50,7 +59,8 @@ class QualityRules:
     """The limits. `bands` has rows of (bytes, lowest ratio, highest ratio), interpolated on a log scale.
 
     The default bands leave a wide margin around prose in alphabetic scripts. Chinese and Japanese compress
-    less and need higher upper limits.
+    less and need higher upper limits. `raised` comes from `fit_rules`, and has rows of (bytes per four characters,
+    bytes, factor on the lowest ratio of a whole text).
     """
 
     min_words: int = 20
@@ -68,6 +78,7 @@ class QualityRules:
         (16384, 0.18, 0.64),
         (65536, 0.15, 0.62),
     )
+    raised: tuple[tuple[int, float, float], ...] = ()
 
     def band(self, n_bytes: int) -> tuple[float, float]:
         """The lowest and highest ratio allowed for a text of this size."""
@@ -75,6 +86,47 @@ class QualityRules:
         at, knots = np.log(n_bytes), np.log(sizes)
         return float(np.interp(at, knots, lowest)), float(np.interp(at, knots, highest))
 
+    def factor(self, width: int, n_bytes: int) -> float:
+        """By how much the lowest ratio is raised. Texts shorter than any fitted size keep the fixed limit."""
+        knots = [knot for own_width, *knot in self.raised if own_width == width]
+        if not knots:
+            return 1.0
+        sizes, factors = zip(*knots)
+        return float(np.interp(np.log(n_bytes), np.log(sizes), factors, left=1.0))
+
+
+def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """`rules` with the lower limits for whole texts derived from the ratios of all `docs`, in one pass.
+
+    Texts are compared within classes of half a doubling in size and of the same bytes per character, because
+    scripts of wider characters compress further. Texts outside the fixed band do not count, and those of a class
+    that begin alike count once, so that a crowd of copies does not set the norm. No limit is ever lowered, and a
+    script with too few texts keeps the fixed ones. Only one row per class is collected.
+    """
+    measure = sliced_udf(partial(_ratios_in_band, rules), "double")
+    classes = (
+        docs.where(F.col("text") != "")
+        .select(
+            F.expr("4L * octet_length(text) DIV length(text)").alias("width"),
+            F.floor(2 * F.log2(F.octet_length("text"))).alias("step"),
+            F.xxhash64(F.substring("text", 1, 64)).alias("beginning"),
+            measure("text").alias("ratio"),
+        )
+        .where("ratio IS NOT NULL")
+        .groupBy("width", "step", "beginning")
+        .agg(F.min("ratio").alias("ratio"))
+        .groupBy("width", "step")
+        .agg(F.count("*").alias("n_texts"), F.percentile("ratio", [0.25, 0.5, 0.75]).alias("quartiles"))
+        .where(F.col("n_texts") >= _FEWEST_TEXTS)
+    )
+    raised = []
+    for width, step, _, (lower, median, upper) in sorted(classes.collect()):
+        n_bytes = 2 ** ((step + 0.5) / 2)
+        margin = max(_DEVIATIONS * (upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES, _LEAST_MARGIN * median)
+        lowest, _ = rules.band(n_bytes)
+        raised.append((width, n_bytes, max((median - margin) / lowest, 1.0) if lowest else 1.0))
+    return replace(rules, raised=tuple(raised))
+
 
 def with_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the measures of each whole `text` and the verdict on it. Nothing is shuffled.
@@ -100,21 +152,40 @@ def _judge_column(rules: QualityRules):
     return sliced_udf(partial(_judge_all, rules), from_arrow_type(_VERDICT).simpleString())("text")
 
 
+def _compressor(rules: QualityRules) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
+
+
+def _ratio(compressor: zstandard.ZstdCompressor, data: bytes) -> float:
+    return (len(compressor.compress(data)) - _HEADER_BYTES) / len(data)
+
+
+def _ratios_in_band(rules: QualityRules, texts: pa.Array) -> pa.Array:
+    """Null outside the fixed band. Rounding leaves few distinct values, so exact quartiles need little memory."""
+    compressor = _compressor(rules)
+
+    def in_band(text: bytes) -> float | None:
+        ratio, (low, high) = _ratio(compressor, text), rules.band(len(text))
+        return round(ratio, 3) if low <= ratio <= high else None
+
+    return pa.array([in_band(text) if text else None for text in texts.cast(pa.binary()).to_pylist()], pa.float64())
+
+
 def _judge_all(rules: QualityRules, texts: pa.Array) -> pa.Array:
-    compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
+    compressor = _compressor(rules)
     return pa.array([_judge(text or b"", rules, compressor) for text in texts.cast(pa.binary()).to_pylist()], _VERDICT)
 
 
 def _judge(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:
-    def ratio(data: bytes) -> float:
-        return (len(compressor.compress(data)) - _HEADER_BYTES) / len(data)
-
+    ratio = partial(_ratio, compressor)
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     repeated = _count_repeated_words(words, rules.repeat_window)
 
     whole = ratio(text) if text else None
     low, high = rules.band(max(len(text), 1))
+    if n_chars := len(text.translate(None, _UTF8_CONTINUATIONS)):
+        low *= rules.factor(4 * len(text) // n_chars, len(text))
     chunks = [ratio(text[start : start + rules.chunk_bytes]) for start in _chunk_starts(len(text), rules.chunk_bytes)]
     chunk_low, chunk_high = rules.band(rules.chunk_bytes)
     n_low, n_high = sum(chunk < chunk_low for chunk in chunks), sum(chunk > chunk_high for chunk in chunks)

@@ -11,7 +11,7 @@ from feedmill.llm.line_dedup import remove_repeated_lines
 from feedmill.llm.near_dedup import with_duplicate_classes
 from feedmill.llm.neighbours import build_index, search
 from feedmill.llm.packing import pack_documents
-from feedmill.llm.quality import with_quality
+from feedmill.llm.quality import fit_rules, with_quality
 from feedmill.llm.sharding import assign_shards
 from feedmill.llm.substring_dedup import remove_repeated_passages
 from feedmill.llm.tables import over_all_cores, read_corpus, tokenizer_file
@@ -55,7 +55,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression ratios, and whether it passes the quality rules."""
-    return with_quality(_documents(spark, data_dir)).drop("text")
+    docs = _documents(spark, data_dir)
+    return with_quality(docs, fit_rules(docs)).drop("text")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+from corpus_pipeline import filter_quality
 from feedmill.llm.quality import QualityRules, keep_good_documents, with_quality
 from feedmill.llm.queries import quality_verdicts
 from tests.helpers import assert_rows, final_plan, rows_of, table_rows
@@ -64,6 +65,17 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
     assert rows_of(keep_good_documents(docs)) == rows_of(docs.where("doc_id = 5"))
 
 
+def test_limits_fitted_to_the_corpus_reject_symbol_junk_and_spare_other_scripts(spark):
+    # Made-up texts: prose padded with symbols, prose in another script, and a crowd of copies that compress less.
+    junk = prose(0, 400).replace(" ", "###|### ")[:5000]
+    cyrillic = prose(1, 1000).translate({letter: letter + 975 for letter in range(97, 123)})[:2700]
+    copy = " ".join(f"{word}{n}" for n, word in enumerate(prose(2, 1000).split()))[:5000]
+    texts = [junk, cyrillic, *[copy] * 200, *(prose(seed, 1000)[:5000] for seed in range(3, 63))]
+    docs = documents(spark, enumerate(texts))
+    assert keep_good_documents(docs).count() == len(texts)
+    assert_rows(filter_quality(spark, docs, "").select("doc_id"), zip(range(1, len(texts))))
+
+
 def test_limits_fall_with_length():
     lows, highs = zip(*(QualityRules().band(2**power) for power in range(30)))
     assert list(lows) == sorted(lows, reverse=True) and list(highs) == sorted(highs, reverse=True)
