@@ -56,10 +56,11 @@ def _weighed_names(usage: DataFrame) -> DataFrame:
 
     A letter's own occurrence is taken out of the counts, so a slip cannot vouch for itself.
     """
-    letters = (
-        usage.groupBy("name")
-        .agg(F.expr("sum(uses) AS uses"))
-        .selectExpr("*", "explode(regexp_extract_all('  ' || name || ' ', '(?s)(?=(...)).')) AS trigram")
+    names = usage.groupBy("name").agg(F.expr("sum(uses) AS uses"))
+    names = materialize(names.withColumn("name_id", F.monotonically_increasing_id()))
+    # A letter carries only its name's number. With the text, a name would cost the square of its length.
+    letters = names.selectExpr(
+        "name_id", "explode(regexp_extract_all('  ' || name || ' ', '(?s)(?=(...)).')) AS trigram"
     )
 
     def others_with(start: int, length: int) -> str:
@@ -74,5 +75,7 @@ def _weighed_names(usage: DataFrame) -> DataFrame:
         .repartition("middle")
         .selectExpr("trigram", f"{after_two} AS chance")
     )
-    scored = lookup(letters, model, ["trigram"]).groupBy("name", "uses")
-    return scored.agg(F.expr("ln(uses) + sum(ln(chance)) AS weight"))
+    # Spark takes the letters to be as small as the names. As the left side of a left join they are never broadcast.
+    scored = lookup(letters, materialize(model), ["trigram"], "left")
+    chances = scored.groupBy("name_id").agg(F.expr("sum(ln(chance)) AS log_chance"))
+    return names.join(chances, "name_id", "left").selectExpr("name", "uses", "ln(uses) + log_chance AS weight")

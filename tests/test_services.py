@@ -1,5 +1,6 @@
 """Service rankings and the demand forecast."""
 
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -7,9 +8,10 @@ import pytest
 
 from feedmill import queries
 from feedmill.cli import main
+from feedmill.operators.spelling import _weighed_names
 from feedmill.plans.services.forecast import forecast_demand
 from feedmill.plans.services.rankings import frequent_services, resolved_ranking
-from tests.helpers import assert_rows, frame, rows_of, table_rows, write_data_folder
+from tests.helpers import assert_rows, final_plan, frame, rows_of, small, table_rows, write_data_folder
 
 START = date(2020, 5, 24)
 
@@ -33,6 +35,13 @@ def test_variant_and_misspelt_names_count_for_their_service(spark):
     assert_rows(resolved_ranking(requests), [("Boat permit", 34, 4, 4, 1), *others, ("Goat permit", 3, 0, 1, 6)])
 
 
+def test_the_letters_of_a_long_name_do_not_repeat_its_text_and_are_not_broadcast(spark):
+    usage = small(spark, "name string, context string, uses bigint", [("long " * 200, "", 1), ("short", "", 2)])
+    plan = final_plan(_weighed_names(usage))
+    assert set(re.findall(r"Generate explode\(regexp_extract_all.*\), \[(\w+)#\w+\], false", plan)) == {"name_id"}
+    assert "BuildLeft" not in plan
+
+
 def test_resolving_the_supplied_services_merges_slips_and_keeps_all_requests(spark, data_dir):
     names = Counter(filter(None, (row["service_name"] for row in table_rows(data_dir, "service_orders"))))
     found = queries.services_resolved_ranking(spark, data_dir).toPandas()
