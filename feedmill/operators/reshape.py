@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     )
 
 
+def tasks_for(rows: DataFrame, work: str, per_task: int) -> int:
+    """How many tasks take about `per_task` each of the `work` summed over `rows`; at least one per core.
+
+    Spark sizes a task by the compressed bytes that it reads, which say little if its rows then expand.
+    """
+    (total,) = rows.selectExpr(f"coalesce(sum({work}), 0)").first()
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / per_task))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal the rows of a small input to all cores by an evenly filled `key`, ahead of costly work on each row.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators.dedup import keep_last
-from feedmill.operators.reshape import spread
+from feedmill.operators.reshape import spread, tasks_for
 from feedmill.plans.regions.series import MAX_REGION_POPULATION, SERIES_COLUMNS, by_date
 from feedmill.sources.json_documents import with_document
 from feedmill.sources.tables import REGION_INFO, SERIES, read_table
@@ -18,6 +18,9 @@ DOCUMENT = f"struct<{ROOT_FIELD}: struct<dates: array<string>, data: map<string,
 NEWEST_LAST = ("fetched_at", "doc_id")
 INVALID_SCHEMA = "doc_id bigint, feed_id bigint, fetched_at timestamp_ntz, verdict string, bad_regions bigint"
 
+# The text that one task parses. Decoded, and again when flattened, it takes several times the room.
+_TASK_BYTES = 16 * 2**20
+
 
 def decode_documents(docs: DataFrame) -> DataFrame:
     """Replace `body` by `dates` and `entries`, and add the `verdict` with its number of `bad_regions`.
@@ -25,12 +28,16 @@ def decode_documents(docs: DataFrame) -> DataFrame:
     The verdict is the first that applies of `unreadable`, `no_root`, `no_dates`, `no_data`, `no_info` (an
     entry lacks its name or population) and `no_series` (a region lacks cases or cured), or else `ok`.
     """
+    return _decode(spread(docs, "doc_id"))
+
+
+def _decode(docs: DataFrame) -> DataFrame:
     carried = [name for name in docs.columns if name != "body"]
     lacks_info = "entry.info.name IS NULL OR entry.info.population IS NULL"
     has_series = "array_size(entry.cases) > 0 AND array_size(entry.cured) > 0"
     lacks_series = f"entry.info.population <= {MAX_REGION_POPULATION} AND ({has_series}) IS NOT TRUE"
     return (
-        with_document(spread(docs, "doc_id"), DOCUMENT)
+        with_document(docs, DOCUMENT)
         .selectExpr("*", f"document.{ROOT_FIELD}.dates", f"map_values(document.{ROOT_FIELD}.data) AS entries")
         .selectExpr(
             "*",
@@ -63,15 +70,32 @@ def valid_documents(decoded: DataFrame) -> DataFrame:
     return decoded.where("verdict = 'ok'")
 
 
-def without_superseded(decoded: DataFrame, *keys: str) -> DataFrame:
+def without_superseded(decoded: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """The newest valid document per `keys`, and every invalid one. An invalid one supersedes nothing.
 
     This is what a job stores in order to write both its rows and its report from one parse.
     """
     apart = decoded.selectExpr("*", "if(verdict = 'ok', NULL, doc_id) AS invalid_id")
+    apart = apart.repartition(tasks, *keys, "invalid_id") if tasks else apart
     return keep_last(apart, [*keys, "invalid_id"], NEWEST_LAST).drop("invalid_id")
 
 
+def document_tasks(docs: DataFrame) -> int:
+    """The number of tasks that gives each a bounded share of the documents' text."""
+    return tasks_for(docs, "octet_length(body)", _TASK_BYTES)
+
+
+def decode_newest(docs: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """The decoded documents `without_superseded`, in `tasks` partitions; by default in `document_tasks`.
+
+    Each task first drops what its own documents supersede, so a feed that is fetched very often fills none.
+    """
+    tasks = tasks or document_tasks(docs)
+    dealt = docs.selectExpr("*", f"pmod(xxhash64(doc_id), {tasks:d}) AS share").repartition(tasks, *keys, "share")
+    contenders = without_superseded(_decode(dealt), *keys, "share").drop("share")
+    return without_superseded(contenders, *keys, tasks=tasks)
+
+
 def flatten_documents(decoded: DataFrame, *carried: str) -> DataFrame:
     """One row per document, region and date, with `carried` and the series columns. Totals are dropped."""
     entries = decoded.selectExpr(*carried, "dates", "inline(entries)")

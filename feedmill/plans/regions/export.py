@@ -23,7 +23,8 @@ from feedmill.functions.dates import timestamp
 from feedmill.operators.joins import lookup
 from feedmill.plans.regions.documents import (
     INVALID_SCHEMA,
-    decode_documents,
+    decode_newest,
+    document_tasks,
     flatten_documents,
     invalid_documents,
     valid_documents,
@@ -53,21 +54,28 @@ class SeriesExport:
         """
         covered = self._last_fetch()
         since = covered and min(covered + timedelta.resolution, datetime.combine(run_date, time.min))
-        latest = materialize(self._newest_per_day(since))
+        docs = self._documents(since)
+        tasks = document_tasks(docs)
+        latest = materialize(_newest_per_day(docs, tasks))
+        of_the_day = latest.where(F.col("snapshot_date") == run_date).repartition(tasks, "feed_id", "doc_id")
         in_parallel(
             self.folder.spark,
             partial(self._replace_current, without_superseded(latest, "feed_id")),
-            partial(self._replace_snapshots, latest.where(F.col("snapshot_date") == run_date)),
+            partial(self._replace_snapshots, of_the_day),
         )
 
     def write_current(self, since: date | None = None) -> None:
         """Replace the current export, whole or not at all, from all documents or those fetched `since` a day."""
-        self._replace_current(materialize(without_superseded(decode_documents(self._documents(since)), "feed_id")))
+        self._replace_current(materialize(decode_newest(self._documents(since), "feed_id")))
 
     def write_snapshots(self, run_date: date | None = None) -> None:
         """Write the snapshot of `run_date`, or of every day with documents. Other days stay as they are."""
-        latest = self._newest_per_day(run_date, run_date and run_date + timedelta(days=1))
-        self._replace_snapshots(materialize(latest) if (self.folder / "snapshots").exists() else latest)
+        docs = self._documents(run_date, run_date and run_date + timedelta(days=1))
+        tasks = document_tasks(docs)
+        latest = _newest_per_day(docs, tasks)
+        if (self.folder / "snapshots").exists():
+            latest = materialize(latest).repartition(tasks, "feed_id", "doc_id")
+        self._replace_snapshots(latest)
 
     def read_current(self) -> DataFrame | None:
         """The current export, or `None` before the first one."""
@@ -120,9 +128,10 @@ class SeriesExport:
         docs = docs.where(F.col("fetched_at") >= timestamp(since)) if since else docs
         return docs.where(F.col("fetched_at") < timestamp(before)) if before else docs
 
-    def _newest_per_day(self, since: date | None, before: date | None = None) -> DataFrame:
-        docs = self._documents(since, before).selectExpr("*", "date(fetched_at) AS snapshot_date")
-        return without_superseded(decode_documents(docs), "snapshot_date", "feed_id")
+
+def _newest_per_day(docs: DataFrame, tasks: int) -> DataFrame:
+    dated = docs.selectExpr("*", "date(fetched_at) AS snapshot_date")
+    return decode_newest(dated, "snapshot_date", "feed_id", tasks=tasks)
 
 
 def _replace_feeds(written: DataFrame | None, latest: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from feedmill.operators.joins import lookup
 from feedmill.plans.regions.documents import (
     NEWEST_LAST,
-    decode_documents,
+    decode_newest,
     flatten_documents,
     invalid_documents,
     valid_documents,
-    without_superseded,
 )
 from feedmill.plans.regions.export import EXPORT_SCHEMA
 from feedmill.plans.regions.series import SERIES_COLUMNS
@@ -34,7 +33,7 @@ def export_series(docs: DataFrame, work: Folder) -> StreamJob:
     recency = f"struct({', '.join(NEWEST_LAST)})"
 
     def write(batch: DataFrame, label: str) -> None:
-        latest = materialize(without_superseded(decode_documents(batch), "feed_id"))
+        latest = materialize(decode_newest(batch, "feed_id"))
         newer = (
             valid_documents(latest)
             .join(current.read(keys=latest).selectExpr("feed_id", f"{recency} AS stored"), "feed_id", "left")

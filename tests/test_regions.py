@@ -95,6 +95,19 @@ def test_a_rerun_replaces_one_day_and_a_stopped_one_nothing(land, export):
     assert snapshots() == [(1, 1, "old"), (2, 1, "new"), (2, 1, "new"), (2, 2, "old")]
 
 
+@pytest.mark.parametrize("runs", [1, 2])
+def test_a_task_writes_a_bounded_share_of_the_snapshots(land, export, monkeypatch, runs):
+    body = document("abc", region("any", [1, 2, 3]))
+    monkeypatch.setattr("feedmill.plans.regions.documents._TASK_BYTES", 2 * len(body))
+    for feed_id in range(24):
+        land(feed_id, feed_id, 1, body)
+    for _ in range(runs):
+        export.write_snapshots()
+    files = export.read_snapshots().selectExpr("input_file_name() AS file")
+    sizes = [size for _, size in rows_of(files.groupBy("file").count())]
+    assert sum(sizes) == 72 and max(sizes) <= 18
+
+
 def test_a_daily_run_opens_no_document_of_the_day_before(land, export):
     land(1, 1, 1, document("a", region("first day", [1])))
     export.run(date(2020, 6, 1))
