@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import lookup
+from feedmill.operators.reshape import tasks_for
 from feedmill.session import in_parallel
 from feedmill.storage import materialize
 
 TILE_ITEMS = 128
+_TASK_PAIRS = 1_000_000
 
 
 def recurring_pairs(rows: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -61,17 +63,20 @@ def _members(rows: DataFrame) -> DataFrame:
 
 def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     """`(id_a, id_b, baskets)` for the pairs that recur, or that may once a left-out basket is added."""
+    members = materialize(members.selectExpr("basket_id", "item_id", "size", "left_out IS NOT NULL AS was_left_out"))
+    tasks = tasks_for(members.groupBy("basket_id").count(), "count * count / 2", _TASK_PAIRS)
     tiled = members.selectExpr("*", f"int(ceil(size / {tile_items:d})) AS tiles").selectExpr(
         "basket_id",
         "item_id",
-        "left_out IS NOT NULL AS was_left_out",
+        "was_left_out",
         "pmod(hash(item_id), tiles) AS own_tile",
         "explode(sequence(0, tiles - 1)) AS other_tile",
     )
-    left = tiled.toDF("basket_id", "id_a", "left_out_a", "tile_a", "tile_b")
-    right = tiled.toDF("basket_id", "id_b", "left_out_b", "tile_b", "tile_a")
+    tile = ["basket_id", "tile_a", "tile_b"]
+    left = tiled.toDF("basket_id", "id_a", "left_out_a", "tile_a", "tile_b").repartition(tasks, *tile)
+    right = tiled.toDF("basket_id", "id_b", "left_out_b", "tile_b", "tile_a").repartition(tasks, *tile)
     return (
-        left.join(right.hint("merge"), ["basket_id", "tile_a", "tile_b"])
+        left.join(right.hint("merge"), tile)
         .where("id_a < id_b")
         .groupBy("id_a", "id_b")
         .agg(F.expr("count(*) AS baskets"), F.expr("bool_or(left_out_a AND left_out_b) AS may_gain"))

@@ -16,7 +16,7 @@ from feedmill.functions.dates import timestamp
 from feedmill.operators.cooccurrence import recurring_pairs
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import number_rows, top_k
-from feedmill.operators.reshape import repeat_rows, stack
+from feedmill.operators.reshape import repeat_rows, stack, tasks_for
 from feedmill.plans.goods.affinity import purchases
 from feedmill.sources.tables import read_table
 from feedmill.storage import materialize
@@ -24,6 +24,8 @@ from feedmill.storage import materialize
 # Added to a title's number of buyers, so that a few chance pairings of a rare title make a weak rule.
 DOUBT = 20
 
+_TASK_CANDIDATES = 500_000
+
 
 def recommend(history: DataFrame, k: int = 5) -> DataFrame:
     """The `k` best new titles per email of `history (line_no, email, good_title)`, in order of `place`.
@@ -33,25 +35,38 @@ def recommend(history: DataFrame, k: int = 5) -> DataFrame:
     """
     history = materialize(history.groupBy("email", "good_title").agg(F.expr("min(line_no) AS line_no")))
     titles = number_rows(history.groupBy("good_title").count(), [F.desc("count"), "good_title"], "title_no")
-    owned = materialize(lookup(history, titles.withColumnRenamed("count", "buyers"), ["good_title"]).drop("good_title"))
-    depths = owned.groupBy("email").agg(F.expr(f"count(*) + {k:d} AS depth"))
+    emails = history.groupBy("email").agg(F.expr(f"count(*) + {k:d} AS depth"))
+    emails = materialize(emails.withColumn("buyer_no", F.monotonically_increasing_id()))
+    owned = lookup(history, emails, ["email"], nulls_match=True).drop("email")
+    owned = materialize(lookup(owned, titles.withColumnRenamed("count", "buyers"), ["good_title"]).drop("good_title"))
 
     rules = _ranked_rules(owned)
     ranges = rules.groupBy("premise").agg(F.expr("min(rule_no) - 1 AS before"), F.expr("count(*) AS n_rules"))
-    premises = lookup(lookup(owned, depths, ["email"]), ranges, {"title_no": "premise"})
-    best_rules = repeat_rows(premises.withColumn("depth", F.least("depth", "n_rules")), "depth", "nth")
-    applied = lookup(best_rules.selectExpr("email", "buyers", "before + nth AS rule_no"), rules, ["rule_no"])
+    premises = materialize(
+        lookup(owned, ranges, {"title_no": "premise"}, "left").selectExpr(
+            "buyer_no", "depth", "title_no", "buyers", "before", "least(depth, coalesce(n_rules, 0)) AS n_rules"
+        )
+    )
+    # Besides its rules, a title brings itself and at most k + 1 popular titles.
+    tasks = tasks_for(premises, f"n_rules + {k + 2:d}", _TASK_CANDIDATES)
+    best_rules = repeat_rows(premises.repartition(tasks, "buyer_no", "title_no"), "n_rules", "nth")
+    best_rules = best_rules.selectExpr("buyer_no", "depth", "buyers", "before + nth AS rule_no")
+    # Every rule is found. A left join keeps Spark from broadcasting the repeated rows, which it takes to be few.
+    applied = lookup(best_rules, rules.withColumnRenamed("conclusion", "title_no"), ["rule_no"], "left")
     scores = (
         stack(
-            applied.selectExpr("email", "conclusion AS title_no", f"evidence / (buyers + {DOUBT}) AS confidence"),
-            repeat_rows(depths, "depth", "title_no").select("email", "title_no"),
-            owned.selectExpr("email", "title_no", "true AS is_owned"),
+            applied.selectExpr("buyer_no", "depth", "title_no", f"evidence / (buyers + {DOUBT}) AS confidence"),
+            repeat_rows(emails.drop("email").repartition(tasks, "buyer_no"), "depth", "title_no"),
+            premises.selectExpr("buyer_no", "depth", "title_no", "true AS is_owned"),
         )
-        .groupBy("email", "title_no")
+        # A buyer has about depth squared candidates at most. They meet in one task unless they could fill it.
+        .selectExpr("*", f"title_no % ceil(depth * depth / {_TASK_CANDIDATES}) AS share")
+        .repartition(tasks, "buyer_no", "share")
+        .groupBy("buyer_no", "share", "title_no")
         .agg(F.expr("max(confidence) AS score"), F.expr("count(is_owned) = 0 AS is_new"))
     )
-    offers = top_k(scores.where("is_new"), k, [F.desc_nulls_last("score"), "title_no"], per=["email"])
-    return lookup(offers, titles, ["title_no"]).select("email", "place", "good_title")
+    offers = top_k(scores.where("is_new"), k, [F.desc_nulls_last("score"), "title_no"], per=["buyer_no"])
+    return lookup(lookup(offers, emails, ["buyer_no"]), titles, ["title_no"]).select("email", "place", "good_title")
 
 
 def _ranked_rules(owned: DataFrame) -> DataFrame:
@@ -59,7 +74,7 @@ def _ranked_rules(owned: DataFrame) -> DataFrame:
 
     The first buyer of two titles only suggests a rule. The evidence is the number of others who confirm it.
     """
-    pairs = recurring_pairs(owned.selectExpr("line_no AS row_id", "email AS basket", "title_no AS item"))
+    pairs = recurring_pairs(owned.selectExpr("line_no AS row_id", "buyer_no AS basket", "title_no AS item"))
     rules = pairs.toDF("a", "b", "together", "lift").selectExpr(
         "stack(2, a, b, b, a) AS (premise, conclusion)", "together - 1 AS evidence"
     )

@@ -1,5 +1,6 @@
 """Alias groups, purchase rank and recommendations."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import islice, pairwise, product
@@ -8,9 +9,10 @@ from random import Random
 import pytest
 
 from feedmill import queries
+from feedmill.operators.cooccurrence import recurring_pairs
 from feedmill.plans.goods.recommendations import DOUBT, recommend
 from tests.brute_force import exact_pagerank, first_per_id, linked_groups
-from tests.helpers import assert_rows, rows_of, small, table_rows
+from tests.helpers import assert_rows, final_plan, rows_of, small, table_rows
 
 
 def purchases(data_dir):
@@ -85,6 +87,22 @@ def test_pruned_recommendations_equal_scoring_every_title(spark):
     assert_rows(recommend(history), offers)
 
 
+def test_pairs_and_candidates_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    def tasks(result, column):
+        return int(re.search(rf"hashpartitioning\({column}#.*, (\d+)\), REPARTITION_BY_NUM", final_plan(result))[1])
+
+    random = Random(3)
+    bought = [(f"buyer {n}", f"title {title}") for n in range(20) for title in random.sample(range(20), 10)]
+    history = small(spark, "line_no bigint, email string, good_title string", [(n, *r) for n, r in enumerate(bought)])
+    expected = rows_of(recommend(history))
+    monkeypatch.setattr("feedmill.plans.goods.recommendations._TASK_CANDIDATES", 200)
+    monkeypatch.setattr("feedmill.operators.cooccurrence._TASK_PAIRS", 100)
+    offers = recommend(history)
+    assert tasks(offers, "buyer_no") >= 20
+    assert tasks(recurring_pairs(history.toDF("row_id", "basket", "item")), "basket_id") == 10
+    assert_rows(offers, expected)
+
+
 def test_a_buyer_gets_fewer_offers_only_if_fewer_exist(spark):
     bought = [("all", "x"), ("all", "y"), ("all", ""), ("one", "x"), ("one", "x"), ("two", "x"), ("two", "y")]
     rows = [(n, email, datetime(2020, 1, 1), title) for n, (email, title) in enumerate(bought)]
