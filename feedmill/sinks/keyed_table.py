@@ -6,14 +6,17 @@ has many layers, its newest are merged; a large old layer joins in only once the
 
 A write takes effect when its small file in `commits/` appears, by a single rename. That file lists the layers
 of every part. There must be one writer at a time. Folders that the newest commit does not list are history.
+
+A table that takes large batches can have Spark's buckets as its parts. Its stored rows are then joined where they
+lie, and only the batch is shuffled. Spark knows buckets from its catalog, so reading enters an external table there.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote
 from uuid import uuid4
@@ -25,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedmill.operators.dedup import keep_last
 from feedmill.operators.merge import UpsertCounts, upsert_changes
 from feedmill.operators.reshape import conform
-from feedmill.storage import Folder
+from feedmill.storage import DENSE_CODEC, Folder
 
 _FEWEST_PARTS = 4
 _OWN_FOLDER = re.compile("commits|labels|version=[0-9]{12}-[0-9a-f]{32}")
@@ -45,6 +48,7 @@ class _Commit:
     folder: str = ""
     inserted: int = 0
     changed: int = 0
+    bucketed: bool = False
 
 
 class KeyedTable:
@@ -53,6 +57,7 @@ class KeyedTable:
     A write may carry a `label` that names its batch, and must differ between jobs. A batch whose label is
     already in the table is not applied again, which makes a restarted job or a replayed micro-batch harmless.
     Rows are found by `key`, or by the column `found_by`, whose value must never change for a key.
+    With `buckets`, a new table starts with that many, and no value of `found_by` should have very many rows.
     """
 
     def __init__(
@@ -63,6 +68,7 @@ class KeyedTable:
         found_by: str | None = None,
         compact_after: int = 8,
         part_rows: int = 1_000_000,
+        buckets: int | None = None,
     ) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -70,7 +76,8 @@ class KeyedTable:
         self.found_by = found_by or key
         self.compact_after = compact_after
         self.part_rows = part_rows
-        self._known = _Commit(0, self._empty_parts(0), 0)
+        self.buckets = buckets
+        self._known = _Commit(0, self._empty_parts(0), 0, bucketed=bool(buckets))
 
     def reachable(self) -> bool:
         """Whether the table's folder exists or can be made."""
@@ -96,17 +103,28 @@ class KeyedTable:
 
         A part's oldest layer is not shuffled as long as its later changes and `keys` are small enough to broadcast.
         """
-        parts = dict(enumerate(self._head().parts))
+        head = self._head()
+        parts = dict(enumerate(head.parts))
         if keys is not None and any(parts.values()):
-            touched = {row[0]: parts[row[0]] for row in keys.select(self._part(len(parts))).distinct().collect()}
-            rows = self._match(self._scan(touched), keys, self.found_by, "left_semi")
-            return self._newest(rows, touched.values())
-        oldest = self._scan({part: layers[:1] for part, layers in parts.items()}).drop("version")
+            asked = keys.select(self._part(head), F.isnull(self.found_by)).distinct().collect()
+            touched = {part: parts[part] for part, _ in asked}
+            nulls_match = any(is_null for _, is_null in asked)
+            keys = self.aligned(keys.select(self.found_by))
+            rows = self._match(self._scan(head, touched), keys, self.found_by, "left_semi", nulls_match)
+            return self._newest(rows, head, touched)
+        if head.bucketed:
+            return self._newest(self._scan(head, parts), head, parts)
+        oldest = self._scan(head, {part: layers[:1] for part, layers in parts.items()}).drop("version")
         later = {part: layers[1:] for part, layers in parts.items()}
         if not any(later.values()):
             return oldest
-        changes = self._scan(later)
-        return self._match(oldest, changes, self.key, "left_anti").union(self._newest(changes, later.values()))
+        changes = self._scan(head, later)
+        return self._match(oldest, changes, self.key, "left_anti").union(self._newest(changes, head, later))
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """`rows` partitioned like the table's buckets, if it has any. Spark does not move rows that already are."""
+        head = self._head()
+        return rows.repartition(len(head.parts), self.found_by) if head.bucketed else rows
 
     def count(self) -> int:
         """The current number of rows. Upserts keep it up to date; only after a `put` are the rows counted."""
@@ -133,43 +151,83 @@ class KeyedTable:
 
     def changes(self, label: str) -> DataFrame:
         """The rows that the batch with this label wrote. An upsert's tell their `change` and `old_<column>`."""
-        old = [StructField(f"old_{field.name}", field.dataType) for field in self.schema]
-        schema = StructType([*self.schema, StructField("change", StringType()), *old])
         if not (written := self._labelled(label)):
             raise LookupError(f"{self.folder.path} has no batch {label}")
-        return (self.folder / written.folder).read_table(schema).drop("part")
+        if written.bucketed:
+            own = [[layer for layer in layers if layer[0] == written.folder] for layers in written.parts]
+            return self._scan_buckets(written, dict(enumerate(own))).drop("version", "part")
+        return (self.folder / written.folder).read_table(self._change_schema()).drop("part")
+
+    def _change_schema(self) -> StructType:
+        old = [StructField(f"old_{field.name}", field.dataType) for field in self.schema]
+        return StructType([*self.schema, StructField("change", StringType()), *old])
 
     def _empty_parts(self, n_rows: int) -> list[list[_Layer]]:
-        return [[] for _ in range(max(_FEWEST_PARTS, n_rows // self.part_rows))]
+        return [[] for _ in range(max(self.buckets or _FEWEST_PARTS, n_rows // self.part_rows))]
 
-    def _part(self, n_parts: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.found_by).cast(self.schema[self.found_by].dataType)), n_parts)
+    def _part(self, commit: _Commit) -> Column:
+        value = F.col(self.found_by).cast(self.schema[self.found_by].dataType)
+        return F.pmod(F.hash(value) if commit.bucketed else F.xxhash64(value), len(commit.parts))
 
-    def _scan(self, parts: dict[int, list[_Layer]]) -> DataFrame:
+    def _scan(self, commit: _Commit, parts: dict[int, list[_Layer]]) -> DataFrame:
+        if commit.bucketed and any(parts.values()):
+            return self._scan_buckets(commit, parts).select(*self.schema.names, "version")
         paths = [f"{self.folder.path}/{name}/part={part}" for part, layers in parts.items() for name, _ in layers]
         reader = self.folder.spark.read.schema(StructType([*self.schema, StructField("version", StringType())]))
         return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths).drop("part")
 
-    def _newest(self, rows: DataFrame, parts: Iterable[list[_Layer]]) -> DataFrame:
-        overlap = any(len(layers) > 1 for layers in parts)
-        return (keep_last(rows, [self.key], ["version"]) if overlap else rows).drop("version")
+    def _scan_buckets(self, commit: _Commit, parts: dict[int, list[_Layer]]) -> DataFrame:
+        spark, table = self.folder.spark, f"feedmill_{self.folder.tag}_{len(commit.parts)}"
+        location = self.folder.uri.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({self._change_schema().toNullable().toDDL()}) USING parquet
+                PARTITIONED BY (version string, part int)
+                CLUSTERED BY (`{self.found_by}`) INTO {len(commit.parts)} BUCKETS LOCATION '{location}'"""
+        )
+        versions = defaultdict(list)
+        for part, layers in parts.items():
+            for name, _ in layers:
+                versions[name.removeprefix("version=")].append(str(part))
+        if not versions:
+            return spark.table(table).limit(0)
+        added = (f"PARTITION (version = '{name}', part = {part})" for name in versions for part in versions[name])
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+        wanted = (f"version = '{name}' AND part IN ({', '.join(versions[name])})" for name in versions)
+        return spark.table(table).where(" OR ".join(wanted))
+
+    def _newest(self, rows: DataFrame, commit: _Commit, parts: dict[int, list[_Layer]]) -> DataFrame:
+        overlap = any(len(layers) > 1 for layers in parts.values())
+        keys = sorted({self.found_by, self.key}) if commit.bucketed else [self.key]
+        return (keep_last(rows, keys, ["version"]) if overlap else rows).drop("version")
 
     @staticmethod
-    def _match(rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
-        return rows.join(keys.selectExpr(f"`{column}` AS _key"), F.expr(f"`{column}` <=> _key"), how)
+    def _match(rows: DataFrame, keys: DataFrame, column: str, how: str, nulls_match: bool = True) -> DataFrame:
+        """Only plain equality leaves the rows partitioned by `column`, which spares the next steps their shuffles."""
+        equals = "<=>" if nulls_match else "="
+        return rows.join(keys.selectExpr(f"`{column}` AS _key"), F.expr(f"`{column}` {equals} _key"), how)
 
     def _write(self, rows: DataFrame, base: _Commit) -> _Commit:
         """Write `rows` as a new layer on the parts of `base`. Nobody sees them until the result is committed."""
         name = f"version={base.number + 1:012d}-{uuid4().hex}"
-        parted = rows.withColumn("part", self._part(len(base.parts))).hint("rebalance", "part")
-        parted.sortWithinPartitions("part", self.found_by).write.partitionBy("part").parquet((self.folder / name).path)
+        self._save(rows.withColumn("part", self._part(base)), base, self.folder / name)
         sizes, changes = Counter(), Counter()
         written = (self.folder / name).read_table("change string, part int")
         for part, change, count in written.groupBy("part", "change").count().collect():
             sizes[part] += count
             changes[change] += count
         parts = [[*layers, (name, sizes[part])] if sizes[part] else layers for part, layers in enumerate(base.parts)]
-        return _Commit(base.number, parts, base.size, "", name, changes["insert"], changes["update"])
+        return _Commit(base.number, parts, base.size, "", name, changes["insert"], changes["update"], base.bucketed)
+
+    def _save(self, parted: DataFrame, base: _Commit, layer: Folder) -> None:
+        if not base.bucketed:
+            writer = parted.hint("rebalance", "part").sortWithinPartitions("part", self.found_by).write
+            writer.partitionBy("part").parquet(layer.path, compression=DENSE_CODEC)
+            return
+        # Spark writes buckets only under a table's name. The table is external, so dropping it keeps the files.
+        table, buckets = f"feedmill_layer_{uuid4().hex}", len(base.parts)
+        writer = parted.repartition(buckets, self.found_by).write.bucketBy(buckets, self.found_by).sortBy(self.found_by)
+        writer.partitionBy("part").saveAsTable(table, "parquet", path=layer.uri, compression=DENSE_CODEC)
+        parted.sparkSession.sql(f"DROP TABLE {table}")
 
     def _tidy(self, head: _Commit) -> None:
         """Deal the table out anew each time it has doubled. Otherwise merge layers in the parts that have many."""
@@ -180,7 +238,7 @@ class KeyedTable:
         stay = [layers if len(layers) <= self.compact_after else _settled(layers) for layers in head.parts]
         merged = {part: layers[len(stay[part]) :] for part, layers in enumerate(head.parts)}
         if any(merged.values()):
-            self._commit(self._write(self._newest(self._scan(merged), merged.values()), replace(head, parts=stay)))
+            self._commit(self._write(self._newest(self._scan(head, merged), head, merged), replace(head, parts=stay)))
 
     def _commit(self, written: _Commit) -> _Commit:
         commit = replace(written, number=written.number + 1)
@@ -205,6 +263,8 @@ class KeyedTable:
             number, step = (number + step, 2 * step) if self._is_committed(number + step) else (number, step // 2)
         if number != self._known.number:
             self._known = self._load(number)
+        if self.buckets and not self._known.bucketed:
+            raise ValueError(f"{self.folder.path} was created without buckets; start again in a new folder")
         return self._known
 
     def _labelled(self, label: str) -> _Commit | None:

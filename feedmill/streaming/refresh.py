@@ -2,10 +2,14 @@
 
 What waits for a record is kept in tables and not in the stream's state. A batch then reads only the parts that
 its keys touch, and an email or title with very many orders is still read and joined by many tasks.
+
+The tables of orders and payments have the same buckets, by lower-cased uuid, so a batch moves none of their stored
+rows. If the target has those buckets too, publishing moves nothing either.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import partial
 
@@ -15,25 +19,33 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import is_uuid
 from feedmill.operators.dedup import keep_first
 from feedmill.operators.joins import lookup
-from feedmill.operators.reshape import stack
+from feedmill.operators.reshape import stack, tasks_for
 from feedmill.plans.orders.batch import loadable_rows, stamped_rows, with_owners
 from feedmill.plans.orders.dataset import first_goods, first_orders, read_feeds
 from feedmill.plans.orders.target import TARGET_SCHEMA, UPDATE_COLUMNS, Target, copy_of_target
-from feedmill.session import cached, in_parallel
+from feedmill.session import cached, in_parallel, settings
 from feedmill.sinks.keyed_table import KeyedTable
-from feedmill.sources.tables import DEFAULT_RUN_AT
+from feedmill.sources.tables import DEFAULT_RUN_AT, read_table
 from feedmill.storage import Folder, materialize, scratch_folder
 from feedmill.streaming.replay import replay_tables
 from feedmill.streaming.runner import StreamJob
 
+_BUCKET_ORDERS = 500_000
+_STATUS_SCHEMA = "uuid string, paid_uuid string, entry_no bigint, success boolean"
+
 
 class _Publisher:
     """Brings together the orders that lack only a payment and each uuid's highest payment entry."""
 
-    def __init__(self, target: Target, ready: Folder, statuses: Folder) -> None:
+    def __init__(self, target: Target, ready: Folder, statuses: Folder, buckets: int | None = None) -> None:
         self.target = target
-        self.ready = KeyedTable(ready, f"{TARGET_SCHEMA}, written_uuid string", "written_uuid")
-        self.statuses = KeyedTable(statuses, "written_uuid string, entry_no bigint, success boolean", "written_uuid")
+        self.buckets = buckets or ready.spark.sparkContext.defaultParallelism
+        self.ready = KeyedTable(ready, f"{TARGET_SCHEMA}, written_uuid string", "uuid", buckets=self.buckets)
+        self.statuses = KeyedTable(statuses, _STATUS_SCHEMA, "paid_uuid", found_by="uuid", buckets=self.buckets)
+
+    def grouping_into_buckets(self, batch: DataFrame) -> AbstractContextManager[None]:
+        """Have the stream's own session shuffle to the buckets, so that rows grouped by uuid need not move again."""
+        return settings(batch.sparkSession, {"spark.sql.shuffle.partitions": str(self.buckets)})
 
     def add_orders(self, orders: DataFrame, label: str) -> None:
         """Let orders wait for their entries, and publish those that have one already."""
@@ -44,20 +56,22 @@ class _Publisher:
 
     def add_entries(self, entries: DataFrame, label: str) -> None:
         """Note payment entries and publish their orders. An older entry that comes late undoes nothing."""
-        entries = entries.selectExpr("uuid AS written_uuid", "entry_no", "success").where("written_uuid IS NOT NULL")
-        latest = materialize(
-            entries.union(self.statuses.read(keys=entries))
-            .groupBy("written_uuid")
-            .agg(F.expr("max(entry_no) AS entry_no"), F.expr("max_by(success, entry_no) AS success"))
-        )
-        in_parallel(
-            entries.sparkSession,
-            partial(self.statuses.put, latest, label),
-            lambda: self._publish(self.ready.read(keys=latest), latest),
-        )
+        entries = entries.where("uuid IS NOT NULL")
+        entries = entries.selectExpr("lower(uuid) AS uuid", "uuid AS paid_uuid", "entry_no", "success")
+        with self.grouping_into_buckets(entries):
+            highest = (
+                entries.union(self.statuses.read(keys=entries.select("uuid").distinct()))
+                .groupBy("uuid", "paid_uuid")
+                .agg(F.expr("max(entry_no) AS entry_no"), F.expr("max_by(success, entry_no) AS success"))
+            )
+            self.statuses.put(highest, label)
+        latest = self.statuses.changes(label).select(self.statuses.schema.names)
+        self._publish(self.ready.read(keys=latest), latest)
 
     def _publish(self, orders: DataFrame, statuses: DataFrame) -> None:
-        with cached(orders.join(statuses, "written_uuid").withColumn("payment_status", F.col("success"))) as batch:
+        # Written as an equality, the test of the spelling would become a second join key and undo the buckets.
+        paid = orders.join(statuses, "uuid").where("written_uuid BETWEEN paid_uuid AND paid_uuid")
+        with cached(paid.withColumn("payment_status", F.col("success")).select(self.target.schema.names)) as batch:
             self.target.upsert(batch, UPDATE_COLUMNS)
 
 
@@ -69,16 +83,18 @@ def publish_on_payment(
     target: Target,
     run_at: datetime,
     work: Folder,
+    buckets: int | None = None,
 ) -> StreamJob:
     """Upsert an order into `target` whenever a payment entry for it arrives, however late.
 
     Only `entries` is a stream. Orders are matched to customers and goods each time the job is built, and those
     whose payment came in an earlier run are published at once. An order with several matches is held back.
+    The job's tables start with `buckets` buckets, by default one per core.
     """
     unpaid = first_orders(lines).selectExpr("*", "uuid AS written_uuid", "boolean(NULL) AS success")
     ready = loadable_rows(with_owners(unpaid, customers, first_goods(goods)), run_at, "written_uuid")
     target.create()
-    publisher = _Publisher(target, scratch_folder(work.spark, "ready"), work / "statuses")
+    publisher = _Publisher(target, scratch_folder(work.spark, "ready"), work / "statuses", buckets)
     publisher.add_orders(ready, "all")
     return StreamJob(entries, publisher.add_entries, target.read, work)
 
@@ -156,12 +172,20 @@ def _join_or_wait(work: Folder, label: str, orders: DataFrame, name: str, arriva
     return joined.where("is_matched").drop("is_matched")
 
 
+def _buckets_for(spark: SparkSession, data_dir: str) -> int:
+    """Enough buckets for a data folder's published and new orders."""
+    orders = stack(*(read_table(spark, data_dir, name).select("uuid") for name in ("order_target", "order_feed")))
+    return tasks_for(orders, "1", _BUCKET_ORDERS)
+
+
 def stream_refresh_upsert(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
     """The published table, kept current while payment entries stream in."""
     lines, _, customers, goods = read_feeds(spark, data_dir)
+    buckets = _buckets_for(spark, data_dir)
 
     def make_job(entries: DataFrame, work: Folder) -> StreamJob:
-        return publish_on_payment(entries, lines, customers, goods, copy_of_target(data_dir, work), run_at, work)
+        target = copy_of_target(data_dir, work, buckets)
+        return publish_on_payment(entries, lines, customers, goods, target, run_at, work, buckets)
 
     return replay_tables(spark, data_dir, ["payment_feed"], make_job)
 

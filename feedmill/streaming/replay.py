@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedmill.session import in_parallel
 from feedmill.sources.tables import read_table
-from feedmill.storage import Folder, scratch_folder
+from feedmill.storage import DENSE_CODEC, Folder, scratch_folder
 from feedmill.streaming.runner import StreamJob
 
 DELIVERIES = 3
@@ -24,7 +24,7 @@ class Replay:
         low, high = ordered.selectExpr("nvl(min(_order), 0)", "nvl(max(_order), 0)").first()
         share = f"(_order - {low}D) / {high - low + 1}D"
         cut = ordered.selectExpr(*rows.columns, f"least(int({share} * {deliveries}), {deliveries - 1}) AS delivery")
-        cut.write.partitionBy("delivery").parquet(self._waiting.path)
+        cut.write.partitionBy("delivery").parquet(self._waiting.path, compression=DENSE_CODEC)
         reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.path)
 
