@@ -32,9 +32,11 @@ def upsert_changes(stored: DataFrame, batch: DataFrame, key: str, update_columns
     check_update_columns(update_columns, stored.columns, key)
     is_new = f"stored.`{key}` IS NULL"
     differs = [f"stored.`{name}` IS DISTINCT FROM batch.`{name}`" for name in update_columns]
+    # With nothing to update, only new keys are returned, so no stored column but the key is read.
+    from_batch = [key, *update_columns] if update_columns else stored.columns
     merged = [
         f"batch.`{name}`"
-        if name == key or name in update_columns
+        if name in from_batch
         else f"if({is_new}, batch.`{name}`, stored.`{name}`) AS `{name}`"
         for name in stored.columns
     ]

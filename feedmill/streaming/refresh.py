@@ -26,11 +26,15 @@ from feedmill.plans.orders.target import TARGET_SCHEMA, UPDATE_COLUMNS, Target,
 from feedmill.session import cached, in_parallel, settings
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources.tables import DEFAULT_RUN_AT, read_table
-from feedmill.storage import Folder, materialize, scratch_folder
+from feedmill.storage import DENSE_CODEC, Folder, materialize, scratch_folder
 from feedmill.streaming.replay import replay_tables
 from feedmill.streaming.runner import StreamJob
 
 _BUCKET_ORDERS = 500_000
+_ORDER_SCHEMA = (
+    "uuid string, written_uuid string, line_no bigint, good_title string, "
+    "date timestamp_ntz, amount int, username string, email string"
+)
 _STATUS_SCHEMA = "uuid string, paid_uuid string, entry_no bigint, success boolean"
 
 
@@ -107,57 +111,71 @@ def publish_on_last_record(
     target: Target,
     run_at: datetime,
     work: Folder,
+    buckets: int | None = None,
 ) -> StreamJob:
     """Upsert an order into `target` as soon as its line, a payment entry, a customer and a good have all arrived.
 
     All four inputs are streams, each in source order. The first line of an id and then of a uuid is the order,
     the first customer with an email its buyer, and the first good of an id and then of a name its good. No later
     record changes those choices, so the result does not depend on how the streams interleave.
+    The job's tables of orders and payments start with `buckets` buckets, by default one per core.
     """
     feeds = {"line": lines, "entry": entries, "customer": customers, "good": goods}
     target.create()
-    publisher = _Publisher(target, work / "ready", work / "statuses")
+    publisher = _Publisher(target, work / "ready", work / "statuses", buckets)
+    orders = KeyedTable(work / "orders", _ORDER_SCHEMA, "uuid", buckets=publisher.buckets)
 
     def write(batch: DataFrame, label: str) -> None:
-        stored = materialize(batch)
-        arrived = {name: stored.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in feeds}
-        firsts = partial(_first_arrivals, work, label)
+        with publisher.grouping_into_buckets(batch), cached(batch):
+            publish({name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in feeds}, label)
+
+    def publish(arrived: dict[str, DataFrame], label: str) -> None:
+        def firsts(name: str, rows: DataFrame, key: str, order: str) -> DataFrame:
+            return _first_arrivals(KeyedTable(work / name, rows.schema, key), label, rows, order)
 
         def new_orders() -> DataFrame:
-            kept = firsts("order_ids", _with_id_key(arrived["line"]), "id_key", "line_no")
+            kept = _first_of_new_ids(work / "order_ids", label, arrived["line"], "line_no", publisher.buckets)
             kept = kept.withColumns({"written_uuid": F.col("uuid"), "uuid": F.lower("uuid")}).where(is_uuid("uuid"))
-            return firsts("orders", kept, "uuid", "line_no")
+            return _first_arrivals(orders, label, kept, "line_no")
 
         def new_prices() -> DataFrame:
-            kept = firsts("good_ids", _with_id_key(arrived["good"]), "id_key", "row_no")
+            kept = _first_of_new_ids(work / "good_ids", label, arrived["good"], "row_no")
             return firsts("prices", kept.selectExpr("name AS good_title", "row_no", "price"), "good_title", "row_no")
 
         accounts = arrived["customer"].selectExpr("email", "id AS customer_id", "birth_date")
-        orders, prices, buyers, _ = in_parallel(
+        added, prices, buyers, _ = in_parallel(
             work.spark,
             new_orders,
             new_prices,
             partial(firsts, "buyers", accounts, "email", "customer_id"),
             partial(publisher.add_entries, arrived["entry"], label),
         )
-        orders = _join_or_wait(work, label, orders, "buyers", buyers, "email")
-        orders = _join_or_wait(work, label, orders, "prices", prices, "good_title")
-        complete = orders.selectExpr("*", "boolean(NULL) AS success", "1 AS matches")
-        publisher.add_orders(stamped_rows(complete, run_at, "written_uuid"), label)
+        # Only an order's keys go looking for its buyer and good. The rest of it stays in its bucket.
+        matched = added.select("uuid", "email", "good_title")
+        matched = _join_or_wait(work, label, matched, "buyers", buyers.drop("customer_id"), "email")
+        matched = _join_or_wait(work, label, matched, "prices", prices.drop("row_no"), "good_title")
+        with cached(orders.aligned(matched)) as matched:
+            complete = orders.read(keys=matched).join(matched, "uuid")
+            complete = complete.selectExpr("*", "boolean(NULL) AS success", "1 AS matches", "uuid AS bucket_key")
+            # Stamping lower-cases the uuid once more, which would hide from Spark that the rows are in place.
+            stamped = stamped_rows(complete, run_at, "written_uuid", "bucket_key")
+            publisher.add_orders(stamped.withColumn("uuid", F.col("bucket_key")), label)
 
     records = stack(*(feed.select(F.struct("*").alias(name)) for name, feed in feeds.items()))
     return StreamJob(records, write, target.read, work)
 
 
-def _with_id_key(rows: DataFrame) -> DataFrame:
-    """Null ids form one group, which needs a key that is not null."""
-    return rows.selectExpr("*", "coalesce(string(id), 'none') AS id_key")
+def _first_of_new_ids(folder: Folder, label: str, rows: DataFrame, order: str, buckets: int | None = None) -> DataFrame:
+    """The first row of each id that no earlier batch had. Only the ids are stored, and null ids form one group."""
+    rows = rows.withColumn("id_key", F.expr("coalesce(string(id), 'none')")).drop("id")
+    seen = KeyedTable(folder, "id_key string", "id_key", buckets=buckets)
+    return keep_first(rows, ["id_key"], [order]).join(_first_arrivals(seen, label, rows, "id_key"), "id_key")
 
 
-def _first_arrivals(work: Folder, label: str, name: str, rows: DataFrame, key: str, order: str) -> DataFrame:
-    """The first row of each key that no earlier batch had, as added to the table `name`. A replay gets the same."""
-    seen = KeyedTable(work / name, rows.schema, key)
-    with cached(keep_first(rows.where(f"{key} IS NOT NULL"), [key], [order])) as candidates:
+def _first_arrivals(seen: KeyedTable, label: str, rows: DataFrame, order: str) -> DataFrame:
+    """The first row of each key that no earlier batch had, as added to the table `seen`. A replay gets the same."""
+    rows = rows.select(seen.schema.names).where(f"{seen.key} IS NOT NULL")
+    with cached(keep_first(rows, [seen.key], [order])) as candidates:
         seen.upsert(candidates, (), label)
     return seen.changes(label).select(rows.columns)
 
@@ -167,9 +185,11 @@ def _join_or_wait(work: Folder, label: str, orders: DataFrame, name: str, arriva
     partners = KeyedTable(work / name, arrivals.schema, on)
     waiting = KeyedTable(work / f"waiting_for_{name}", orders.schema, "uuid", found_by=on)
     due = orders.where(f"{on} IS NOT NULL").unionByName(waiting.read(keys=arrivals))
-    joined = materialize(lookup(due, partners.read(keys=due).withColumn("is_matched", F.lit(True)), [on], "left"))
+    wanted = orders.select(on).union(arrivals.select(on)).dropna().distinct()
+    found = partners.read(keys=wanted).withColumn("is_matched", F.lit(True))
+    joined = materialize(lookup(due, found, [on], "left"), DENSE_CODEC)
     waiting.put(joined.where("is_matched IS NULL"), label)
-    return joined.where("is_matched").drop("is_matched")
+    return joined.where("is_matched").drop("is_matched", on)
 
 
 def _buckets_for(spark: SparkSession, data_dir: str) -> int:
@@ -192,8 +212,9 @@ def stream_refresh_upsert(spark: SparkSession, data_dir: str, run_at: datetime =
 
 def stream_refresh_all_inputs(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
     """The published table, kept current while orders, payments, customers and goods all stream in."""
+    buckets = _buckets_for(spark, data_dir)
 
     def make_job(*feeds: DataFrame, work: Folder) -> StreamJob:
-        return publish_on_last_record(*feeds, copy_of_target(data_dir, work), run_at, work)
+        return publish_on_last_record(*feeds, copy_of_target(data_dir, work, buckets), run_at, work, buckets)
 
     return replay_tables(spark, data_dir, ["order_feed", "payment_feed", "shop_customers", "shop_goods"], make_job)

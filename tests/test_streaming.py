@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -115,6 +116,14 @@ def test_an_order_that_arrives_after_its_payment_is_published(spark, folder):
     assert published_with({"uuid": uuid_of(1), "email": "a", "good_title": "tea"}) == [(uuid_of(1),)]
 
 
+def test_orders_are_remembered_and_wait_by_their_keys_alone(spark, folder, odd_dir, tmp_path):
+    job = publish_on_last_record(*read_feeds(spark, odd_dir), copy_of_target(odd_dir, folder), DEFAULT_RUN_AT, folder)
+    job.write(job.updates, "all")
+    assert_matches_sql(job.result(), "stream_refresh_all_inputs", odd_dir)
+    whole = [file for file in tmp_path.rglob("*.parquet") if "date" in pq.read_schema(file).names]
+    assert {file.relative_to(tmp_path).parts[0] for file in whole} == {"orders", "ready", "target"}
+
+
 def test_a_running_job_clears_an_alert_when_late_rows_arrive(spark, folder):
     lines = Replay(frame(spark, "order_feed", [{"seen_at": DEFAULT_RUN_AT}]), F.lit(0), folder / "lines")
     entries = Replay(frame(spark, "payment_feed", [{"seen_at": DEFAULT_RUN_AT}]), F.lit(0), folder / "entries")
