stream_refresh_all_inputs: join a batch to each table once

Symptom: Every batch read its own rows again and again, and upserted the target twice.
Evidence: 31.3 million rows read in 162 file scans and 324 stages for 1.9 million input rows. Before each join the keys were read twice more, to find their parts and to filter the table, although a large batch touches every part.
Fix: Count the batch once and join it straight to tables up to five times its size; smaller batches still look up their keys. Publish new orders and payments in one upsert, and don't search write-once tables for a key's newest row.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1297 -> 1326 s, shuffle 4.14 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 43.88 -> 31.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 478 -> 285 MB; at 6 GB of input CPU 5806 -> 4437 s, shuffle 32.16 -> 29.36 GB, spill 0.36 -> 0.36 GB, read 259.06 -> 187.83 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1630 -> 1325 s, shuffle 4.03 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 43.31 -> 30.91 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 478 -> 285 MB.

@@ -31,6 +31,8 @@ from feedmill.operators.reshape import conform
 from feedmill.storage import DENSE_CODEC, Folder
 
 _FEWEST_PARTS = 4
+# A table of up to this many times a batch's rows is joined whole, which still costs in proportion to the batch.
+_LOOKUP_RATIO = 5
 _OWN_FOLDER = re.compile("commits|labels|version=[0-9]{12}-[0-9a-f]{32}")
 
 # A folder's name, and how many rows of one part it holds.
@@ -50,6 +52,11 @@ class _Commit:
     changed: int = 0
     bucketed: bool = False
 
+    @property
+    def stored(self) -> int:
+        """The rows of all layers, replaced ones included."""
+        return sum(size for layers in self.parts for _, size in layers)
+
 
 class KeyedTable:
     """A table with one row per value of `key`.
@@ -58,6 +65,7 @@ class KeyedTable:
     already in the table is not applied again, which makes a restarted job or a replayed micro-batch harmless.
     Rows are found by `key`, or by the column `found_by`, whose value must never change for a key.
     With `buckets`, a new table starts with that many, and no value of `found_by` should have very many rows.
+    With `write_once`, the caller promises never to write a key twice, so readers need not look for its newest row.
     """
 
     def __init__(
@@ -69,6 +77,7 @@ class KeyedTable:
         compact_after: int = 8,
         part_rows: int = 1_000_000,
         buckets: int | None = None,
+        write_once: bool = False,
     ) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -77,6 +86,7 @@ class KeyedTable:
         self.compact_after = compact_after
         self.part_rows = part_rows
         self.buckets = buckets
+        self.write_once = write_once
         self._known = _Commit(0, self._empty_parts(0), 0, bucketed=bool(buckets))
 
     def reachable(self) -> bool:
@@ -96,30 +106,32 @@ class KeyedTable:
         created = self._known
         if rows is not None:
             created = self._write(conform(rows, self.schema), replace(created, parts=self._empty_parts(rows.count())))
-        self._commit(replace(created, size=sum(size for layers in created.parts for _, size in layers)))
+        self._commit(replace(created, size=created.stored))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those found by a value in `keys`, which is read twice.
 
         A part's oldest layer is not shuffled as long as its later changes and `keys` are small enough to broadcast.
         """
+        return self._rows(self._head(), keys).drop("version")
+
+    def dwarfs(self, batch_rows: int) -> bool:
+        """Whether the table is so much larger than a batch that looking up the batch's keys pays."""
+        return self._head().stored > _LOOKUP_RATIO * batch_rows
+
+    def read_for(self, batch: DataFrame, batch_rows: int) -> DataFrame:
+        """Rows to join to a batch of about `batch_rows`: those it finds or, unless the table dwarfs it, all."""
+        if self.dwarfs(batch_rows):
+            return self.read(keys=batch)
+        # Sorted keys compress so well that Spark may take a large table for one that it can broadcast.
         head = self._head()
-        parts = dict(enumerate(head.parts))
-        if keys is not None and any(parts.values()):
-            asked = keys.select(self._part(head), F.isnull(self.found_by)).distinct().collect()
-            touched = {part: parts[part] for part, _ in asked}
-            nulls_match = any(is_null for _, is_null in asked)
-            keys = self.aligned(keys.select(self.found_by))
-            rows = self._match(self._scan(head, touched), keys, self.found_by, "left_semi", nulls_match)
-            return self._newest(rows, head, touched)
-        if head.bucketed:
-            return self._newest(self._scan(head, parts), head, parts)
-        oldest = self._scan(head, {part: layers[:1] for part, layers in parts.items()}).drop("version")
-        later = {part: layers[1:] for part, layers in parts.items()}
-        if not any(later.values()):
-            return oldest
-        changes = self._scan(head, later)
-        return self._match(oldest, changes, self.key, "left_anti").union(self._newest(changes, head, later))
+        return self.read().hint("merge") if head.bucketed and head.stored else self.read()
+
+    def read_after(self, label: str, batch: DataFrame, batch_rows: int, mark: str) -> DataFrame:
+        """Like `read_for`, as the write with this label left the table. The column `mark` tells that write's rows."""
+        written = self._required(label)
+        rows = self._rows(written, batch if self.dwarfs(batch_rows) else None)
+        return rows.withColumn(mark, F.col("version") == written.folder.removeprefix("version=")).drop("version")
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """`rows` partitioned like the table's buckets, if it has any. Spark does not move rows that already are."""
@@ -137,27 +149,55 @@ class KeyedTable:
             written = self._write(conform(rows, self.schema), self._head())
             self._tidy(self._commit(replace(written, label=label, size=None)))
 
-    def upsert(self, batch: DataFrame, update_columns: Sequence[str], label: str = "") -> UpsertCounts:
+    def upsert(
+        self, batch: DataFrame, update_columns: Sequence[str], label: str = "", batch_rows: int = 0
+    ) -> UpsertCounts:
         """Insert new keys and give stored keys the batch's `update_columns`. Only changes are written.
 
-        The batch's key must be unique and not null. The batch is read repeatedly, so pass a stored or cached one.
+        The batch's key must be unique and not null. The batch is read repeatedly, so pass a stored or cached one,
+        unless its rough size is given in `batch_rows` and the table does not dwarf that.
         """
         if not (written := self._labelled(label)):
             head, batch = self._head(), conform(batch, self.schema)
-            written = self._write(upsert_changes(self.read(keys=batch), batch, self.key, update_columns), head)
+            stored = self.read_for(batch, batch_rows)
+            written = self._write(upsert_changes(stored, batch, self.key, update_columns), head)
             size = None if head.size is None else head.size + written.inserted
             self._tidy(self._commit(replace(written, label=label, size=size)))
         return UpsertCounts(written.inserted, written.changed)
 
     def changes(self, label: str) -> DataFrame:
         """The rows that the batch with this label wrote. An upsert's tell their `change` and `old_<column>`."""
-        if not (written := self._labelled(label)):
-            raise LookupError(f"{self.folder.path} has no batch {label}")
+        written = self._required(label)
         if written.bucketed:
             own = [[layer for layer in layers if layer[0] == written.folder] for layers in written.parts]
             return self._scan_buckets(written, dict(enumerate(own))).drop("version", "part")
         return (self.folder / written.folder).read_table(self._change_schema()).drop("part")
 
+    def count_changes(self, label: str) -> int:
+        """How many rows the batch with this label wrote, without reading any; 0 if there was no such batch."""
+        if not (written := self._labelled(label)):
+            return 0
+        return sum(size for layers in written.parts for name, size in layers if name == written.folder)
+
+    def _rows(self, commit: _Commit, keys: DataFrame | None) -> DataFrame:
+        """The rows as of `commit`, each with the `version` of its layer."""
+        parts = dict(enumerate(commit.parts))
+        if keys is not None and any(parts.values()):
+            asked = keys.select(self._part(commit), F.isnull(self.found_by)).distinct().collect()
+            touched = {part: parts[part] for part, _ in asked}
+            nulls_match = any(is_null for _, is_null in asked)
+            keys = self.aligned(keys.select(self.found_by))
+            rows = self._match(self._scan(commit, touched), keys, self.found_by, "left_semi", nulls_match)
+            return self._newest(rows, commit, touched)
+        if commit.bucketed or self.write_once:
+            return self._newest(self._scan(commit, parts), commit, parts)
+        oldest = self._scan(commit, {part: layers[:1] for part, layers in parts.items()})
+        later = {part: layers[1:] for part, layers in parts.items()}
+        if not any(later.values()):
+            return oldest
+        changes = self._scan(commit, later)
+        return self._match(oldest, changes, self.key, "left_anti").union(self._newest(changes, commit, later))
+
     def _change_schema(self) -> StructType:
         old = [StructField(f"old_{field.name}", field.dataType) for field in self.schema]
         return StructType([*self.schema, StructField("change", StringType()), *old])
@@ -196,9 +236,10 @@ class KeyedTable:
         return spark.table(table).where(" OR ".join(wanted))
 
     def _newest(self, rows: DataFrame, commit: _Commit, parts: dict[int, list[_Layer]]) -> DataFrame:
-        overlap = any(len(layers) > 1 for layers in parts.values())
-        keys = sorted({self.found_by, self.key}) if commit.bucketed else [self.key]
-        return (keep_last(rows, keys, ["version"]) if overlap else rows).drop("version")
+        overlap = not self.write_once and any(len(layers) > 1 for layers in parts.values())
+        # With `found_by` first, a join on that column need not sort the rows again.
+        keys = list(dict.fromkeys([self.found_by, self.key])) if commit.bucketed else [self.key]
+        return keep_last(rows, keys, ["version"]) if overlap else rows
 
     @staticmethod
     def _match(rows: DataFrame, keys: DataFrame, column: str, how: str, nulls_match: bool = True) -> DataFrame:
@@ -275,6 +316,11 @@ class KeyedTable:
             return commit if commit.label == label else None
         return None
 
+    def _required(self, label: str) -> _Commit:
+        if not (written := self._labelled(label)):
+            raise LookupError(f"{self.folder.path} has no batch {label}")
+        return written
+
 
 def _settled(layers: list[_Layer]) -> list[_Layer]:
     """The old layers to leave alone: up to the last that is over twice the size of the two or more after it."""

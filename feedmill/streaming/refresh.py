@@ -5,11 +5,14 @@ its keys touch, and an email or title with very many orders is still read and jo
 
 The tables of orders and payments have the same buckets, by lower-cased uuid, so a batch moves none of their stored
 rows. If the target has those buckets too, publishing moves nothing either.
+
+Looking up a batch's keys reads them twice more. So a batch is counted first, and joined straight to each table that
+does not dwarf it.
 """
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -35,6 +38,7 @@ _ORDER_SCHEMA = (
     "uuid string, written_uuid string, line_no bigint, good_title string, "
     "date timestamp_ntz, amount int, username string, email string"
 )
+_READY_SCHEMA = f"{TARGET_SCHEMA}, written_uuid string"
 _STATUS_SCHEMA = "uuid string, paid_uuid string, entry_no bigint, success boolean"
 
 
@@ -44,7 +48,7 @@ class _Publisher:
     def __init__(self, target: Target, ready: Folder, statuses: Folder, buckets: int | None = None) -> None:
         self.target = target
         self.buckets = buckets or ready.spark.sparkContext.defaultParallelism
-        self.ready = KeyedTable(ready, f"{TARGET_SCHEMA}, written_uuid string", "uuid", buckets=self.buckets)
+        self.ready = KeyedTable(ready, _READY_SCHEMA, "uuid", buckets=self.buckets, write_once=True)
         self.statuses = KeyedTable(statuses, _STATUS_SCHEMA, "paid_uuid", found_by="uuid", buckets=self.buckets)
 
     def grouping_into_buckets(self, batch: DataFrame) -> AbstractContextManager[None]:
@@ -52,14 +56,11 @@ class _Publisher:
         return settings(batch.sparkSession, {"spark.sql.shuffle.partitions": str(self.buckets)})
 
     def add_orders(self, orders: DataFrame, label: str) -> None:
-        """Let orders wait for their entries, and publish those that have one already."""
+        """Let orders wait for their entries. An order must be added only once."""
         self.ready.put(orders, label)
-        if self.statuses.exists():
-            added = self.ready.changes(label).select(self.ready.schema.names)
-            self._publish(added, self.statuses.read(keys=added))
 
     def add_entries(self, entries: DataFrame, label: str) -> None:
-        """Note payment entries and publish their orders. An older entry that comes late undoes nothing."""
+        """Note payment entries. An older entry that comes late undoes nothing."""
         entries = entries.where("uuid IS NOT NULL")
         entries = entries.selectExpr("lower(uuid) AS uuid", "uuid AS paid_uuid", "entry_no", "success")
         with self.grouping_into_buckets(entries):
@@ -69,12 +70,26 @@ class _Publisher:
                 .agg(F.expr("max(entry_no) AS entry_no"), F.expr("max_by(success, entry_no) AS success"))
             )
             self.statuses.put(highest, label)
-        latest = self.statuses.changes(label).select(self.statuses.schema.names)
-        self._publish(self.ready.read(keys=latest), latest)
 
-    def _publish(self, orders: DataFrame, statuses: DataFrame) -> None:
+    def publish(self, label: str) -> None:
+        """Upsert, in one write, the paid orders whose order or entry was added under this label."""
+        n_orders, n_entries = self.ready.count_changes(label), self.statuses.count_changes(label)
+        n_rows = n_orders + n_entries
+        if n_orders and n_entries:
+            touched = stack(*(table.changes(label).select("uuid") for table in (self.ready, self.statuses)))
+            orders = self.ready.read_after(label, touched, n_rows, "is_new_order")
+            statuses = self.statuses.read_after(label, touched, n_rows, "is_new_entry")
+            self._publish(orders.join(statuses, "uuid").where("is_new_order OR is_new_entry"))
+        elif n_entries:
+            latest = self.statuses.changes(label).select(self.statuses.schema.names)
+            self._publish(self.ready.read_for(latest, n_rows).join(latest, "uuid"))
+        elif n_orders and self.statuses.exists():
+            added = self.ready.changes(label).select(self.ready.schema.names)
+            self._publish(added.join(self.statuses.read_for(added, n_rows), "uuid"))
+
+    def _publish(self, pairs: DataFrame) -> None:
         # Written as an equality, the test of the spelling would become a second join key and undo the buckets.
-        paid = orders.join(statuses, "uuid").where("written_uuid BETWEEN paid_uuid AND paid_uuid")
+        paid = pairs.where("written_uuid BETWEEN paid_uuid AND paid_uuid")
         with cached(paid.withColumn("payment_status", F.col("success")).select(self.target.schema.names)) as batch:
             self.target.upsert(batch, UPDATE_COLUMNS)
 
@@ -100,7 +115,13 @@ def publish_on_payment(
     target.create()
     publisher = _Publisher(target, scratch_folder(work.spark, "ready"), work / "statuses", buckets)
     publisher.add_orders(ready, "all")
-    return StreamJob(entries, publisher.add_entries, target.read, work)
+    publisher.publish("all")
+
+    def write(batch: DataFrame, label: str) -> None:
+        publisher.add_entries(batch, label)
+        publisher.publish(label)
+
+    return StreamJob(entries, write, target.read, work)
 
 
 def publish_on_last_record(
@@ -123,70 +144,88 @@ def publish_on_last_record(
     feeds = {"line": lines, "entry": entries, "customer": customers, "good": goods}
     target.create()
     publisher = _Publisher(target, work / "ready", work / "statuses", buckets)
-    orders = KeyedTable(work / "orders", _ORDER_SCHEMA, "uuid", buckets=publisher.buckets)
+    orders = KeyedTable(work / "orders", _ORDER_SCHEMA, "uuid", buckets=publisher.buckets, write_once=True)
 
     def write(batch: DataFrame, label: str) -> None:
         with publisher.grouping_into_buckets(batch), cached(batch):
-            publish({name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in feeds}, label)
+            # Counting also fills the cache, before steps that run side by side could each read the source.
+            sizes = batch.select(*(F.count(name).alias(name) for name in feeds)).first().asDict()
+            publish({name: batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in feeds}, sizes, label)
+
+    def publish(arrived: dict[str, DataFrame], sizes: dict[str, int], label: str) -> None:
+        n_lines, n_customers, n_goods = sizes["line"], sizes["customer"], sizes["good"]
 
-    def publish(arrived: dict[str, DataFrame], label: str) -> None:
-        def firsts(name: str, rows: DataFrame, key: str, order: str) -> DataFrame:
-            return _first_arrivals(KeyedTable(work / name, rows.schema, key), label, rows, order)
+        def firsts(name: str, rows: DataFrame, n_rows: int, key: str, order: str) -> DataFrame:
+            seen = KeyedTable(work / name, rows.schema, key, write_once=True)
+            return _first_arrivals(seen, label, rows, n_rows, order)
 
         def new_orders() -> DataFrame:
-            kept = _first_of_new_ids(work / "order_ids", label, arrived["line"], "line_no", publisher.buckets)
+            kept = _first_of_new_ids(work / "order_ids", label, arrived["line"], n_lines, "line_no", publisher.buckets)
             kept = kept.withColumns({"written_uuid": F.col("uuid"), "uuid": F.lower("uuid")}).where(is_uuid("uuid"))
-            return _first_arrivals(orders, label, kept, "line_no")
+            return _first_arrivals(orders, label, kept, n_lines, "line_no")
 
         def new_prices() -> DataFrame:
-            kept = _first_of_new_ids(work / "good_ids", label, arrived["good"], "row_no")
-            return firsts("prices", kept.selectExpr("name AS good_title", "row_no", "price"), "good_title", "row_no")
+            kept = _first_of_new_ids(work / "good_ids", label, arrived["good"], n_goods, "row_no")
+            kept = kept.selectExpr("name AS good_title", "row_no", "price")
+            return firsts("prices", kept, n_goods, "good_title", "row_no")
 
         accounts = arrived["customer"].selectExpr("email", "id AS customer_id", "birth_date")
         added, prices, buyers, _ = in_parallel(
             work.spark,
             new_orders,
             new_prices,
-            partial(firsts, "buyers", accounts, "email", "customer_id"),
+            partial(firsts, "buyers", accounts, n_customers, "email", "customer_id"),
             partial(publisher.add_entries, arrived["entry"], label),
         )
         # Only an order's keys go looking for its buyer and good. The rest of it stays in its bucket.
         matched = added.select("uuid", "email", "good_title")
-        matched = _join_or_wait(work, label, matched, "buyers", buyers.drop("customer_id"), "email")
-        matched = _join_or_wait(work, label, matched, "prices", prices.drop("row_no"), "good_title")
-        with cached(orders.aligned(matched)) as matched:
-            complete = orders.read(keys=matched).join(matched, "uuid")
+        matched = _join_or_wait(work, label, matched, n_lines, "buyers", buyers.drop("customer_id"), "email")
+        matched = _join_or_wait(work, label, matched, n_lines, "prices", prices.drop("row_no"), "good_title")
+        with _cached_for_lookup(orders, orders.aligned(matched), n_lines) as matched:
+            complete = orders.read_for(matched, n_lines).join(matched, "uuid")
             complete = complete.selectExpr("*", "boolean(NULL) AS success", "1 AS matches", "uuid AS bucket_key")
             # Stamping lower-cases the uuid once more, which would hide from Spark that the rows are in place.
             stamped = stamped_rows(complete, run_at, "written_uuid", "bucket_key")
             publisher.add_orders(stamped.withColumn("uuid", F.col("bucket_key")), label)
+        publisher.publish(label)
 
     records = stack(*(feed.select(F.struct("*").alias(name)) for name, feed in feeds.items()))
     return StreamJob(records, write, target.read, work)
 
 
-def _first_of_new_ids(folder: Folder, label: str, rows: DataFrame, order: str, buckets: int | None = None) -> DataFrame:
+def _cached_for_lookup(table: KeyedTable, rows: DataFrame, n_rows: int) -> AbstractContextManager[DataFrame]:
+    """Cache `rows` only if `table` will look up their keys. Otherwise they are read once."""
+    return cached(rows) if table.dwarfs(n_rows) else nullcontext(rows)
+
+
+def _first_of_new_ids(
+    folder: Folder, label: str, rows: DataFrame, n_rows: int, order: str, buckets: int | None = None
+) -> DataFrame:
     """The first row of each id that no earlier batch had. Only the ids are stored, and null ids form one group."""
     rows = rows.withColumn("id_key", F.expr("coalesce(string(id), 'none')")).drop("id")
-    seen = KeyedTable(folder, "id_key string", "id_key", buckets=buckets)
-    return keep_first(rows, ["id_key"], [order]).join(_first_arrivals(seen, label, rows, "id_key"), "id_key")
+    seen = KeyedTable(folder, "id_key string", "id_key", buckets=buckets, write_once=True)
+    new_ids = _first_arrivals(seen, label, rows, n_rows, "id_key")
+    # The first rows are sorted by id already, and the ids' files are too small a measure of what a broadcast takes.
+    return keep_first(rows, ["id_key"], [order]).join(new_ids.hint("merge"), "id_key")
 
 
-def _first_arrivals(seen: KeyedTable, label: str, rows: DataFrame, order: str) -> DataFrame:
+def _first_arrivals(seen: KeyedTable, label: str, rows: DataFrame, n_rows: int, order: str) -> DataFrame:
     """The first row of each key that no earlier batch had, as added to the table `seen`. A replay gets the same."""
     rows = rows.select(seen.schema.names).where(f"{seen.key} IS NOT NULL")
-    with cached(keep_first(rows, [seen.key], [order])) as candidates:
-        seen.upsert(candidates, (), label)
+    with _cached_for_lookup(seen, keep_first(rows, [seen.key], [order]), n_rows) as candidates:
+        seen.upsert(candidates, (), label, n_rows)
     return seen.changes(label).select(rows.columns)
 
 
-def _join_or_wait(work: Folder, label: str, orders: DataFrame, name: str, arrivals: DataFrame, on: str) -> DataFrame:
+def _join_or_wait(
+    work: Folder, label: str, orders: DataFrame, n_rows: int, name: str, arrivals: DataFrame, on: str
+) -> DataFrame:
     """Join the table `name` to new `orders` and to those that waited for its `arrivals`. The unmatched wait."""
-    partners = KeyedTable(work / name, arrivals.schema, on)
-    waiting = KeyedTable(work / f"waiting_for_{name}", orders.schema, "uuid", found_by=on)
+    partners = KeyedTable(work / name, arrivals.schema, on, write_once=True)
+    waiting = KeyedTable(work / f"waiting_for_{name}", orders.schema, "uuid", found_by=on, write_once=True)
     due = orders.where(f"{on} IS NOT NULL").unionByName(waiting.read(keys=arrivals))
     wanted = orders.select(on).union(arrivals.select(on)).dropna().distinct()
-    found = partners.read(keys=wanted).withColumn("is_matched", F.lit(True))
+    found = partners.read_for(wanted, n_rows).withColumn("is_matched", F.lit(True))
     joined = materialize(lookup(due, found, [on], "left"), DENSE_CODEC)
     waiting.put(joined.where("is_matched IS NULL"), label)
     return joined.where("is_matched").drop("is_matched", on)

@@ -176,6 +176,16 @@ def test_a_growing_table_gets_more_parts_and_knows_its_size(spark, folder, monke
     assert table.count() == 600
 
 
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_write_can_tell_its_rows_even_after_compaction(spark, folder, buckets):
+    table = KeyedTable(folder, "id bigint", "id", compact_after=1, buckets=buckets)
+    table.put(spark.range(20), label="first")
+    table.put(spark.range(15, 30), label="second")
+    assert [table.count_changes(label) for label in ("first", "second", "absent")] == [20, 15, 0]
+    assert_rows(table.read_after("second", spark.range(30), 30, "is_new"), [(n, n >= 15) for n in range(30)])
+    assert_rows(table.read_after("second", spark.range(14, 16), 2, "is_new"), [(14, False), (15, True)])
+
+
 def test_a_label_whose_commit_never_happened_does_not_block_its_batch(spark, folder):
     table = KeyedTable(folder, "id bigint", "id")
     with stopping(Folder, "publish_text", after=True), pytest.raises(Stopped):
