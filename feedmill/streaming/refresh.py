@@ -59,17 +59,22 @@ class _Publisher:
         """Let orders wait for their entries. An order must be added only once."""
         self.ready.put(orders, label)
 
-    def add_entries(self, entries: DataFrame, label: str) -> None:
-        """Note payment entries. An older entry that comes late undoes nothing."""
-        entries = entries.where("uuid IS NOT NULL")
-        entries = entries.selectExpr("lower(uuid) AS uuid", "uuid AS paid_uuid", "entry_no", "success")
-        with self.grouping_into_buckets(entries):
-            highest = (
-                entries.union(self.statuses.read(keys=entries.select("uuid").distinct()))
-                .groupBy("uuid", "paid_uuid")
-                .agg(F.expr("max(entry_no) AS entry_no"), F.expr("max_by(success, entry_no) AS success"))
-            )
-            self.statuses.put(highest, label)
+    def add_entries(self, entries: DataFrame, n_rows: int, label: str) -> None:
+        """Note a batch of `n_rows` payment entries. An older entry that comes late undoes nothing."""
+        highest = self.statuses.aligned(
+            entries.where("uuid IS NOT NULL")
+            .groupBy(F.expr("uuid AS paid_uuid"))
+            .agg(F.expr("max(entry_no) AS entry_no"), F.expr("max_by(success, entry_no) AS success"))
+            .withColumn("uuid", F.lower("paid_uuid"))
+        )
+        # BETWEEN tests the spelling without making it a second join key, which would undo the buckets.
+        outdated = F.expr(
+            """batch.uuid = stored.uuid AND batch.paid_uuid BETWEEN stored.paid_uuid AND stored.paid_uuid
+               AND (batch.entry_no <= stored.entry_no OR batch.entry_no IS NULL)"""
+        )
+        with self.grouping_into_buckets(entries), _cached_for_lookup(self.statuses, highest, n_rows):
+            stored = self.statuses.read_for(highest, n_rows)
+            self.statuses.put(highest.alias("batch").join(stored.alias("stored"), outdated, "left_anti"), label)
 
     def publish(self, label: str) -> None:
         """Upsert, in one write, the paid orders whose order or entry was added under this label."""
@@ -118,7 +123,8 @@ def publish_on_payment(
     publisher.publish("all")
 
     def write(batch: DataFrame, label: str) -> None:
-        publisher.add_entries(batch, label)
+        with cached(batch.select("entry_no", "uuid", "success")) as arrived:
+            publisher.add_entries(arrived, arrived.count(), label)
         publisher.publish(label)
 
     return StreamJob(entries, write, target.read, work)
@@ -175,7 +181,7 @@ def publish_on_last_record(
             new_orders,
             new_prices,
             partial(firsts, "buyers", accounts, n_customers, "email", "customer_id"),
-            partial(publisher.add_entries, arrived["entry"], label),
+            partial(publisher.add_entries, arrived["entry"], sizes["entry"], label),
         )
         # Only an order's keys go looking for its buyer and good. The rest of it stays in its bucket.
         matched = added.select("uuid", "email", "good_title")
