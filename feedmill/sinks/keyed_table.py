@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote
@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedmill.operators.dedup import keep_last
 from feedmill.operators.merge import UpsertCounts, upsert_changes
 from feedmill.operators.reshape import conform
+from feedmill.session import in_parallel
 from feedmill.storage import DENSE_CODEC, Folder
 
 _FEWEST_PARTS = 4
@@ -161,6 +162,8 @@ class KeyedTable:
             head, batch = self._head(), conform(batch, self.schema)
             stored = self.read_for(batch, batch_rows)
             written = self._write(upsert_changes(stored, batch, self.key, update_columns), head)
+            changed = self._count_updates(written) if update_columns else 0
+            written = replace(written, inserted=written.stored - head.stored - changed, changed=changed)
             size = None if head.size is None else head.size + written.inserted
             self._tidy(self._commit(replace(written, label=label, size=size)))
         return UpsertCounts(written.inserted, written.changed)
@@ -250,14 +253,15 @@ class KeyedTable:
     def _write(self, rows: DataFrame, base: _Commit) -> _Commit:
         """Write `rows` as a new layer on the parts of `base`. Nobody sees them until the result is committed."""
         name = f"version={base.number + 1:012d}-{uuid4().hex}"
-        self._save(rows.withColumn("part", self._part(base)), base, self.folder / name)
-        sizes, changes = Counter(), Counter()
-        written = (self.folder / name).read_table("change string, part int")
-        for part, change, count in written.groupBy("part", "change").count().collect():
-            sizes[part] += count
-            changes[change] += count
-        parts = [[*layers, (name, sizes[part])] if sizes[part] else layers for part, layers in enumerate(base.parts)]
-        return _Commit(base.number, parts, base.size, "", name, changes["insert"], changes["update"], base.bucketed)
+        layer = self.folder / name
+        self._save(rows.withColumn("part", self._part(base)), base, layer)
+        filled, parts = layer.names("part="), [list(layers) for layers in base.parts]
+        for part, size in zip(filled, in_parallel(layer.spark, *((layer / part).count_rows for part in filled))):
+            parts[int(part.removeprefix("part="))].append((name, size))
+        return _Commit(base.number, parts, base.size, folder=name, bucketed=base.bucketed)
+
+    def _count_updates(self, written: _Commit) -> int:
+        return (self.folder / written.folder).read_table("change string").where("change = 'update'").count()
 
     def _save(self, parted: DataFrame, base: _Commit, layer: Folder) -> None:
         if not base.bucketed:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterable
+from contextlib import closing
 from contextvars import ContextVar
 from functools import cache, cached_property
 from hashlib import sha256
@@ -187,6 +188,16 @@ class Folder:
         """The Parquet rows in this folder, or no rows if it does not exist."""
         return self.spark.read.schema(schema).parquet(*([self.path] if self.exists() else []))
 
+    def count_rows(self) -> int:
+        """How many rows the Parquet files directly in this folder hold. Only their footers are read."""
+        input_file = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        configuration, total = self.spark._jsc.hadoopConfiguration(), 0
+        for name in self.names():
+            with closing(reader.open(input_file.fromPath((self / name)._hadoop_path, configuration))) as file:
+                total += file.getRecordCount()
+        return total
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new path under `spark.checkpoint.dir`. Only a local session may do without that setting."""

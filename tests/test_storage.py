@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from feedmill.operators.merge import UpsertCounts
+from feedmill.session import settings
 from feedmill.sinks.csv_export import csv_writer, read_csv_export
 from feedmill.sinks.database_table import DatabaseTable
 from feedmill.sinks.keyed_table import KeyedTable
@@ -186,6 +187,19 @@ def test_a_write_can_tell_its_rows_even_after_compaction(spark, folder, buckets)
     assert_rows(table.read_after("second", spark.range(14, 16), 2, "is_new"), [(14, False), (15, True)])
 
 
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_written_rows_are_counted_without_reading_them_back(spark, folder, monkeypatch, buckets):
+    table = KeyedTable(folder, "id bigint", "id", buckets=buckets)
+    monkeypatch.delattr(Folder, "read_table")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "7"}):
+        table.create(spark.range(50))
+    assert table.upsert(spark.range(40, 60), []) == UpsertCounts(10, 0)
+    assert table.upsert(spark.range(0), []) == UpsertCounts(0, 0)
+    assert table.count() == 60
+    table.put(small(spark, "id bigint", [(None,), (1,)]), label="odd")
+    assert table.count_changes("odd") == 2
+
+
 def test_a_label_whose_commit_never_happened_does_not_block_its_batch(spark, folder):
     table = KeyedTable(folder, "id bigint", "id")
     with stopping(Folder, "publish_text", after=True), pytest.raises(Stopped):
