stream_top_services: don't reserve disk for stream state

Symptom: The query took 0.33 GB of local disk on 5,000 requests, which is over its limit.
Evidence: Its two stateful steps open 24 RocksDB stores at each of three starts, and each store reserves space in advance, however little it holds.
Fix: Turn that reservation off for streams, unless the session asks for it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 904 -> 875 s, shuffle 1.10 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1598 -> 1349 s, shuffle 4.11 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.94 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 724 -> 730 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -20,6 +20,8 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every part of the state reserves megabytes of disk at each start, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # On a `file:` path, Spark's default manager forks several processes for each file.

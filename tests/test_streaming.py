@@ -142,6 +142,17 @@ def test_a_running_job_clears_an_alert_when_late_rows_arrive(spark, folder):
         query.stop()
 
 
+def test_stream_state_reserves_no_disk_in_advance(spark, folder):
+    numbers, reserves = Replay(spark.range(1), F.lit(0), folder / "numbers"), []
+
+    def write(rows, _):
+        reserves.append(rows.sparkSession.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true"))
+
+    numbers.deliver(0)
+    StreamJob(numbers.stream, write, None, folder / "job").drain()
+    assert reserves == ["false"]
+
+
 def test_raw_files_are_ingested_as_they_land(spark, folder, tmp_path):
     run = tmp_path / "landing" / "run_at=2020-06-07 09%3A00%3A00"
     run.mkdir(parents=True)
