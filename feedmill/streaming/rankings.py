stream_top_services: count six windows in one row

Symptom: A service's name was shuffled and kept in the state once for each of a request's six overlapping windows.
Evidence: The shuffle into the counts moved 1,382,172 rows and 39 MB for 500,000 requests, over half of the query's 73 MB.
Fix: Count six consecutive windows as columns of one row. Tasks still combine their rows before the shuffle, so a popular service stays cheap. The state has a new layout, so an existing job needs a new work folder.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 904 -> 875 s, shuffle 1.10 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1598 -> 1349 s, shuffle 4.11 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.94 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 724 -> 730 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,6 +18,8 @@ from feedmill.streaming.replay import replay_tables
 from feedmill.streaming.runner import StreamJob
 
 _LEADERBOARD = "window_start timestamp_ntz, leaders array<struct<place: int, service_name: string, orders: bigint>>"
+# How many consecutive windows share a row of counts. More would mostly add zeros to the rows of rare services.
+_WINDOWS_PER_ROW = 6
 
 
 def count_street_points(pages: DataFrame, catalog: DataFrame, work: Folder) -> StreamJob:
@@ -30,6 +32,24 @@ def count_street_points(pages: DataFrame, catalog: DataFrame, work: Folder) -> S
     return StreamJob.mirror(totals, "street", work)
 
 
+def _sliding_counts(requests: DataFrame, span: str, every: str) -> DataFrame:
+    """`(window_start, service_name, orders)` for every window in which a service was ordered.
+
+    Windows overlap, so consecutive ones are counted as columns of one row. A name is then shuffled and kept in the
+    state once for all of them.
+    """
+    step, slots = f"INTERVAL '{every}'", [f"orders_{slot}" for slot in range(_WINDOWS_PER_ROW)]
+    return (
+        requests.select(F.window("ordered_at", span, every).start.cast("timestamp_ntz").alias("start"), "service_name")
+        .withColumn("slot", F.expr(f"pmod((start - TIMESTAMP_NTZ '1970-01-01') div {step}, {len(slots)})"))
+        .groupBy(F.expr(f"start - slot * {step} AS first_start"), "service_name")
+        .agg(*(F.count_if(F.col("slot") == slot).alias(name) for slot, name in enumerate(slots)))
+        .select("first_start", "service_name", F.posexplode(F.array(*slots)).alias("slot", "orders"))
+        .where("orders > 0")
+        .selectExpr(f"first_start + slot * {step} AS window_start", "service_name", "orders")
+    )
+
+
 def rank_recent_services(
     requests: DataFrame, work: Folder, k: int = 10, span: str = "24 hours", every: str = "4 hours"
 ) -> StreamJob:
@@ -38,13 +58,7 @@ def rank_recent_services(
     Counts only rise, so a window's new leaders are among its old leaders and the services that the batch
     touched. No window is ever ranked in full.
     """
-    counts = (
-        requests.where("ordered_at IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(F.window("ordered_at", span, every), "service_name")
-        .agg(F.expr("count(*) AS orders"))
-        .selectExpr("window.start AS window_start", "service_name", "orders")
-    )
+    counts = _sliding_counts(requests.where("ordered_at IS NOT NULL").dropDuplicates(), span, every)
     boards = KeyedTable(work / "table", _LEADERBOARD, "window_start")
 
     def leaders(windows: DataFrame | None = None) -> DataFrame:
