stream_top_services: cut a batch to its best before merging

Symptom: Every count that a batch touched was cached and shuffled again to meet the stored leaders.
Evidence: Ranking shuffled 646,702 rows and 17 MB for 11,390 rows of result.
Fix: Take the batch's own top ten of each window first, and cache and merge only those. Counts only rise, so no other touched service can lead.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 904 -> 875 s, shuffle 1.10 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1598 -> 1349 s, shuffle 4.11 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.94 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 724 -> 730 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -55,8 +55,8 @@ def rank_recent_services(
 ) -> StreamJob:
     """Keep the top `k` services of each sliding window. A redelivered row counts once; a late one counts.
 
-    Counts only rise, so a window's new leaders are among its old leaders and the services that the batch
-    touched. No window is ever ranked in full.
+    Counts only rise, so a window's new leaders are among its old leaders and the best `k` of the services that the
+    batch touched. No window is ever ranked in full.
     """
     counts = _sliding_counts(requests.where("ordered_at IS NOT NULL").dropDuplicates(), span, every)
     boards = KeyedTable(work / "table", _LEADERBOARD, "window_start")
@@ -65,9 +65,9 @@ def rank_recent_services(
         return boards.read(keys=windows).selectExpr("window_start", "inline(leaders)")
 
     def write(updated: DataFrame, _: str) -> None:
-        with cached(updated):
+        with cached(rank_services(updated, k, per=["window_start"])) as best:
             contenders = (
-                updated.unionByName(leaders(updated.select("window_start").distinct()).drop("place"))
+                best.unionByName(leaders(best.where("place = 1")))
                 .groupBy("window_start", "service_name")
                 .agg(F.expr("max(orders) AS orders"))
             )

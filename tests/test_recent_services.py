@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.session import cached
 from feedmill.streaming.rankings import rank_recent_services
 from feedmill.streaming.replay import Replay
 from tests.helpers import assert_rows, frame
@@ -51,3 +52,12 @@ def test_the_six_windows_of_a_request_share_two_rows_of_state(spark, folder):
     query.awaitTermination()
     state = {operator.operatorName: operator.numRowsTotal for operator in query.lastProgress.stateOperators}
     assert job.result().count() == 6 and state["stateStoreSave"] == 2
+
+
+def test_only_the_best_of_a_batch_are_kept_to_meet_the_stored_leaders(spark, folder, monkeypatch):
+    rows, kept = [request(number, f"{number:02d}", 9) for number in range(30)], []
+    monkeypatch.setattr("feedmill.streaming.rankings.cached", lambda best: kept.append(best.count()) or cached(best))
+    job = rank_recent_services(frame(spark, "service_orders", rows), folder, k=2)
+    job.write(job.updates, "all")
+    assert kept == [6 * 2]
+    assert_rows(job.result(), leaderboards(rows, 2, timedelta(hours=24), timedelta(hours=4)))
