stream_refresh_all_inputs: keep one task per bucket

Symptom: With a large batch no longer cached, one task wrote the order ids of all buckets of a first batch.
Evidence: Adaptive execution merged 258,072 ids into one task, because they shuffle to only 1.7 MB.
Fix: Don't merge shuffle partitions while a batch is grouped into buckets. Also notes the measurements.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1297 -> 1326 s, shuffle 4.14 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 43.88 -> 31.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 478 -> 285 MB; at 6 GB of input CPU 5806 -> 4437 s, shuffle 32.16 -> 29.36 GB, spill 0.36 -> 0.36 GB, read 259.06 -> 187.83 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1630 -> 1325 s, shuffle 4.03 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 43.31 -> 30.91 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 478 -> 285 MB.

@@ -53,7 +53,9 @@ class _Publisher:
 
     def grouping_into_buckets(self, batch: DataFrame) -> AbstractContextManager[None]:
         """Have the stream's own session shuffle to the buckets, so that rows grouped by uuid need not move again."""
-        return settings(batch.sparkSession, {"spark.sql.shuffle.partitions": str(self.buckets)})
+        # Keys compress so well that Spark would otherwise merge many buckets into one task.
+        unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        return settings(batch.sparkSession, {"spark.sql.shuffle.partitions": str(self.buckets)} | unmerged)
 
     def add_orders(self, orders: DataFrame, label: str) -> None:
         """Let orders wait for their entries. An order must be added only once."""
